@@ -58,14 +58,17 @@ def _clock_digits(clock: Column) -> Column:
 
 def utc_time(epoch_seconds: Column) -> Column:
     """Epoch seconds as UTC wall time; null outside the years 1 to 9999."""
-    moment = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * epoch_seconds
-    return F.when(epoch_seconds.between(*_CALENDAR_EPOCHS), moment)
+    return F.when(epoch_seconds.between(*_CALENDAR_EPOCHS), _after_1970(epoch_seconds))
 
 
 def local_time(epoch_seconds: Column, zone: str) -> Column:
     """Epoch seconds as wall time in `zone`; null before 1970 and after the start of 2100."""
-    moment = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(epoch_seconds))
-    return F.when(epoch_seconds.between(*_PLAUSIBLE_EPOCHS), moment)
+    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone))
+    return F.when(epoch_seconds.between(*_PLAUSIBLE_EPOCHS), _after_1970(shifted))
+
+
+def _after_1970(seconds: Column) -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * seconds
 
 
 def minutes_between(earlier: Column, later: Column) -> Column:

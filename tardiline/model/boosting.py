@@ -1,16 +1,16 @@
 """Boosted trees that minimise the absolute error of the delay rate."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline import files
-from tardiline.functions.numbers import finite
+from tardiline.functions.numbers import clip, finite
 from tardiline.model.encoding import (
     CATEGORIES,
     CODES_SCHEMA,
@@ -52,10 +52,18 @@ TREES_FOLDER = "model"
 _SCHEMA_FILE = "feature_schema.json"
 _CODES_FOLDER = "encodings"
 
-# Under absolute loss an MLlib tree moves a prediction by at most the step size, in units of the label. The
-# label is therefore the target divided by this many interquartile ranges, so that few trees go a long way.
+# What the trees see in place of a missing number: less than any real one, so that a split can set it apart.
+MISSING = -1e9
+
+# Under absolute loss an MLlib tree moves a prediction by up to the step size in units of the label, however
+# close the prediction already is. The unit is this many times the error that the first tree leaves: large
+# enough for few trees to go a long way, and small enough not to overshoot.
 _LABEL_UNIT = 4.5
 
+# The first tree takes means, which rare incidents would drag along. The outermost percent of targets is
+# therefore pulled in to this many interquartile ranges from the median. Later trees only see signs.
+_FENCE = 6
+
 _ROWS_PER_TASK = (20_000, 1_000_000)
 
 
@@ -83,14 +91,13 @@ class Boosting:
 
 @dataclass(frozen=True)
 class FeatureSchema:
-    """What a model expects and returns: its inputs in order, their stand-ins and the scale of its label."""
+    """What a model expects and returns: its inputs in order, the code of unseen values, its label's scale."""
 
     model_type: str
     features: list[str]
-    fills: dict[str, float]
     unseen_code: float
     label_centre: float
-    label_scale: float
+    label_scale: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -107,6 +114,12 @@ class DelayModel:
         rate = self.schema.label_centre + self.schema.label_scale * F.col("_label_estimate")
         return scored.select(*rows.columns, rate.alias(output))
 
+    def errors_by_tree(self, segments: DataFrame) -> list[float]:
+        """The mean absolute error on these segments after the first tree, the first two, and so on."""
+        examples = _with_label(_assemble(self.codes.encode(with_targets(segments)), self.schema), self.schema)
+        errors = self.trees.evaluateEachIteration(examples, "absolute")
+        return [self.schema.label_scale * error for error in errors]
+
     def save(self, folder: str) -> None:
         spark = self.codes.table.sparkSession
         run_together(
@@ -135,36 +148,48 @@ def load_schema_and_codes(spark: SparkSession, folder: str) -> tuple[FeatureSche
 def fit_model(features: DataFrame, settings: Boosting = Boosting()) -> DelayModel:
     """Fit on the rows of a stored training table that have a target."""
     segments = with_targets(features)
-    n_rows, centre, spread, fills = _measure(segments)
+    n_rows, centre, spread, fences = _measure_targets(segments)
     if settings.model_type == CATEGORICAL:
         codes = level_codes(segments, (F.col(TARGET) - centre) / spread)
         coded = codes.encode(segments)
     else:
         codes = mean_codes(segments)
         coded = encode_out_of_fold(segments, seed=settings.seed)
-    inputs = [*NUMERIC_FEATURES, *map(encoded, CATEGORIES)]
-    schema = FeatureSchema(settings.model_type, inputs, fills, codes.unseen, centre, _LABEL_UNIT * spread)
+    schema = FeatureSchema(settings.model_type, [*NUMERIC_FEATURES, *map(encoded, CATEGORIES)], codes.unseen, centre)
 
     # Even partitions in a fixed order make the fit independent of how the input is stored.
-    arranged = coded.repartition(_task_count(features.sparkSession, n_rows), *SEGMENT)
-    label = (F.col(TARGET) - schema.label_centre) / schema.label_scale
-    examples = _assemble(arranged.sortWithinPartitions(*SEGMENT), schema).withColumn("_label", label)
-    return DelayModel(_regressor(settings).fit(examples), schema, codes)
-
-
-def _measure(segments: DataFrame) -> tuple[int, float, float, dict[str, float]]:
-    """The number of segments, their targets' centre and spread, and each numeric feature's mean."""
-    n_rows, quartiles, deviation, *means = segments.agg(
-        F.count("*"),
-        F.percentile_approx(TARGET, [0.25, 0.5, 0.75]),
-        F.stddev_pop(TARGET),
-        *(F.avg(finite(F.col(name))) for name in NUMERIC_FEATURES),
-    ).first()
+    arranged = coded.repartition(_task_count(features.sparkSession, n_rows), *SEGMENT).sortWithinPartitions(*SEGMENT)
+    examples = _assemble(arranged, schema).select("_features", clip(F.col(TARGET), fences).alias(TARGET)).persist()
+    try:
+        schema = replace(schema, label_scale=_LABEL_UNIT * max(_first_tree_error(examples, settings), spread / 1e4))
+        trees = GBTRegressor(
+            **_tree_shape(settings),
+            labelCol="_label",
+            lossType="absolute",
+            maxIter=settings.max_trees,
+            stepSize=settings.step,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.column_share)),
+        ).fit(_with_label(examples, schema))
+    finally:
+        examples.unpersist()
+    return DelayModel(trees, schema, codes)
+
+
+def _measure_targets(segments: DataFrame) -> tuple[int, float, float, tuple[float, float]]:
+    """The number of targets, their centre and spread, and the fences beyond which they count as incidents."""
+    quantiles = F.percentile_approx(TARGET, [0.01, 0.25, 0.5, 0.75, 0.99])
+    n_rows, found, deviation = segments.agg(F.count("*"), quantiles, F.stddev_pop(TARGET)).first()
     if not n_rows:
         raise ValueError("no segment has a target to learn from")
-    lower, centre, upper = quartiles
-    fills = {name: _rough(mean or 0.0) for name, mean in zip(NUMERIC_FEATURES, means)}
-    return n_rows, _rough(centre), _rough(upper - lower or deviation or 1.0), fills
+    lowest, lower, centre, upper, highest = map(_rough, found)
+    spread = _rough(upper - lower or deviation or 1.0)
+    return n_rows, centre, spread, (min(lowest, centre - _FENCE * spread), max(highest, centre + _FENCE * spread))
+
+
+def _first_tree_error(examples: DataFrame, settings: Boosting) -> float:
+    fitted = DecisionTreeRegressor(**_tree_shape(settings), labelCol=TARGET).fit(examples).transform(examples)
+    return _rough(fitted.agg(F.avg(F.abs(F.col(TARGET) - F.col("_label_estimate")))).first()[0])
 
 
 def _rough(number: float) -> float:
@@ -183,8 +208,8 @@ def _assemble(coded: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Add the vector `_features`, leaving the rows' own columns as they are."""
     as_levels = {"ml_attr": {"type": "nominal", "num_vals": LEVELS}} if schema.model_type == CATEGORICAL else {}
     inputs = [
-        F.coalesce(finite(F.col(name).cast("double")), F.lit(schema.fills[name])).alias(f"_{name}")
-        if name in schema.fills
+        F.coalesce(finite(F.col(name).cast("double")), F.lit(MISSING)).alias(f"_{name}")
+        if name in NUMERIC_FEATURES
         else F.col(name).alias(f"_{name}", metadata=as_levels)
         for name in schema.features
     ]
@@ -192,18 +217,16 @@ def _assemble(coded: DataFrame, schema: FeatureSchema) -> DataFrame:
     return assembler.transform(coded.select("*", *inputs))
 
 
-def _regressor(settings: Boosting) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_label_estimate",
-        lossType="absolute",
-        maxDepth=settings.max_depth,
-        maxIter=settings.max_trees,
-        stepSize=settings.step,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=LEVELS,
-        seed=settings.seed,
-    )
+def _with_label(segments: DataFrame, schema: FeatureSchema) -> DataFrame:
+    return segments.withColumn("_label", (F.col(TARGET) - schema.label_centre) / schema.label_scale)
+
+
+def _tree_shape(settings: Boosting) -> dict[str, object]:
+    return {
+        "featuresCol": "_features",
+        "predictionCol": "_label_estimate",
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "maxBins": LEVELS,
+        "seed": settings.seed,
+    }

@@ -18,15 +18,14 @@ from tardiline.sources.tables import read_table
 
 def target_encoding_maps(spark: SparkSession, folder: str) -> DataFrame:
     """The mean delay rate of every category value, and of all segments."""
-    segments = TripRecords.read(spark, folder).rated_segments
+    segments = _categorized_targets(spark, folder)
     overall = F.lit(encoding.overall_mean(segments)).cast("double")
     return encoding.category_means(segments).withColumn("global_mean", overall)
 
 
 def target_encoding_oof(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's categories encoded by their mean delay rate in the other folds, with and without noise."""
-    segments = TripRecords.read(spark, folder).rated_segments
-    coded = encoding.encode_out_of_fold(segments.select(*SEGMENT, *encoding.CATEGORIES, "hour", "origin_seq", TARGET))
+    coded = encoding.encode_out_of_fold(_categorized_targets(spark, folder, *SEGMENT, "hour", "origin_seq"))
     per_feature = (
         F.struct(
             F.lit(feature).alias("feature"),
@@ -58,6 +57,11 @@ def group_kfold_cv(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.join(F.broadcast(metrics), "fold").select(*predictions.columns, "fold_mae", "fold_r2")
 
 
+def learning_curve(spark: SparkSession, folder: str, **settings: float) -> DataFrame:
+    """The training and held-out error after each tree, for choosing the `Boosting` settings."""
+    return validation.trace_learning(_features(spark, folder), Boosting(**settings))
+
+
 def time_split_validation(spark: SparkSession, folder: str, cut_off: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """The predictions for trips from the cut-off on, by a model that has seen only earlier ones."""
     stops = read_table(spark, folder, STOPS)
@@ -75,6 +79,11 @@ def prior_cv_report(spark: SparkSession, folder: str) -> DataFrame:
     return validation.cross_validate_priors(segment_rates(TripRecords.read(spark, folder).segments()))
 
 
+def _categorized_targets(spark: SparkSession, folder: str, *context: str) -> DataFrame:
+    rated = TripRecords.read(spark, folder).rated_segments()
+    return materialize(rated.select(*encoding.CATEGORIES, TARGET, *context), "targets")
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return TripRecords.read(spark, folder).stored_features(read_table(spark, folder, STOPS))
 

@@ -7,7 +7,7 @@ from tardiline.network.routes import DIRECTION, STOP_ORDER, build_stop_lists, dr
 from tardiline.network.schedule import Schedule
 from tardiline.network.timetable import EDGE_MINUTES, build_timetable, planned_hops, timed_stops, typical_minutes
 from tardiline.operators.scratch import scratch_folder
-from tardiline.schemas import STOP_TIMES, TRIPS
+from tardiline.schemas import STOP_TIMES
 from tardiline.sources.sinks import write_csv
 from tardiline.sources.tables import read_table
 
@@ -19,7 +19,8 @@ def schedule_seconds(spark: SparkSession, folder: str) -> DataFrame:
 
 def scheduled_hops(spark: SparkSession, folder: str) -> DataFrame:
     """Each scheduled stop paired with its trip's next one, and the planned running time."""
-    return planned_hops(build_timetable(read_table(spark, folder, STOP_TIMES)), read_table(spark, folder, TRIPS))
+    schedule = Schedule.read(spark, folder)
+    return planned_hops(build_timetable(schedule.stop_times), schedule.trips)
 
 
 def edge_hop_minutes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

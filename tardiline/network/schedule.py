@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tardiline.network.routes import build_stop_lists
-from tardiline.network.timetable import build_timetable, planned_hops, typical_minutes
+from tardiline.network.timetable import build_timetable, planned_hops, timed_stops, typical_minutes
 from tardiline.operators.scratch import materialize
 from tardiline.schemas import STOP_TIMES, TRIPS
 from tardiline.sources.tables import read_table
@@ -15,14 +15,14 @@ from tardiline.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Schedule:
-    """Trips and their stop times. Each derived table is computed and stored once, when first asked for."""
+    """Trips and their `timed_stops`. Each derived table is computed and stored once, when first asked for."""
 
     trips: DataFrame
     stop_times: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(read_table(spark, folder, TRIPS), read_table(spark, folder, STOP_TIMES))
+        return cls(read_table(spark, folder, TRIPS), timed_stops(read_table(spark, folder, STOP_TIMES)))
 
     @cached_property
     def timetable(self) -> DataFrame:

@@ -26,14 +26,10 @@ def timed_stops(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def build_timetable(stop_times: DataFrame) -> DataFrame:
+def build_timetable(timed: DataFrame) -> DataFrame:
     """`timed_stops` with each trip's next stop: `next_seq`, `next_stop_id` and the minutes to it, `hop_min`."""
-    onward = scan_groups(
-        timed_stops(stop_times),
-        ["trip_id"],
-        ["stop_sequence"],
-        {"next": next_row("stop_sequence", "stop_id", "arrival_sec")},
-    )
+    following = {"next": next_row("stop_sequence", "stop_id", "arrival_sec")}
+    onward = scan_groups(timed, ["trip_id"], ["stop_sequence"], following)
     return onward.withColumns(
         {
             "next_seq": F.col("next.stop_sequence"),

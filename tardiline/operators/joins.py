@@ -17,6 +17,6 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping keys with rows that may have a hot key.
 
     Spark splits a skewed join only when it shuffles both sides for that join, and it would not shuffle a side
-    that the aggregation has already partitioned. Rebalancing the aggregate gives that partitioning up.
+    that the aggregation has already partitioned. Coalescing moves no row but gives that partitioning up.
     """
-    return aggregated.hint("rebalance")
+    return aggregated.coalesce(int(aggregated.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -5,7 +5,9 @@ before any shuffle, and the middle is found from running counts, which `scan_gro
 Tallies can be added up and subtracted, so coarser groups and streams reuse them without the original rows.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from tardiline.operators.ordered import group_sum, scan_groups, sum_before
 from tardiline.operators.scratch import materialize
 
+_BINS = 4096
+
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Count how often each value, null included, occurs in each group: `keys`, `value` and `copies`.
@@ -26,7 +30,7 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None =
 def describe_tallies(tallies: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per group of a stored tally: `median`, `mean`, `n_values` (not null), `n_rows` and `extra` aggregates.
 
-    An even number of values gives the mean of the middle two. Without keys there is exactly one row.
+    An even number of values gives the mean of the middle two.
     """
     value = F.col("value").cast("double")
     counted = F.when(value.isNotNull(), F.col("copies")).otherwise(0)
@@ -47,8 +51,27 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str, weight: str | Non
 
 
 def exact_median(rows: DataFrame, value: str, weight: str | None = None) -> float | None:
-    """The median of a whole column; None if it holds no value."""
-    return describe(rows, [], value, weight).select("median").first()[0]
+    """The median of a stored column of finite numbers; None if it holds none.
+
+    Nothing is sorted. Each pass counts the remaining range into a histogram of fixed size and keeps the bin
+    with the middle, so a few passes over the one column single it out among trillions of values.
+    """
+    number = F.col(value)
+    extent = [F.min(number), F.max(number), F.count("*") if weight is None else F.sum(weight)]
+    low, high, total = rows.where(number.isNotNull()).agg(*extent).first()
+    if not total:
+        return None
+    below = 0
+    while low < high:
+        in_range = rows.where(number.between(low, high))
+        histogram = in_range.groupBy(F.width_bucket(number, F.lit(low), F.lit(high), _BINS)).agg(*extent)
+        _, lows, highs, counts = zip(*sorted(histogram.collect()))
+        starts = list(accumulate(counts, initial=below))
+        lower, upper = (bisect_right(starts, rank) - 1 for rank in ((total - 1) // 2, total // 2))
+        if lower != upper:
+            return (highs[lower] + lows[upper]) / 2
+        low, high, below = lows[lower], highs[lower], starts[lower]
+    return float(low)
 
 
 def copies_where(condition: Column) -> Column:

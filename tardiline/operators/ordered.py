@@ -18,6 +18,7 @@ from tardiline.operators.scratch import materialize
 MIN_BLOCK_ROWS_SETTING = "spark.tardiline.minBlockRows"
 _MIN_BLOCK_ROWS = 25_000
 _BLOCKS_PER_PARTITION = 4
+_MOST_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 32
 
 
@@ -81,34 +82,58 @@ def group_sum(value: Column) -> Scan:
     )
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """What a sample says about a table's groups: the rows a block should hold, and whether any needs cutting."""
+
+    block_rows: float
+    any_large: bool
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Size up the groups from their key columns. The answer also covers any finer grouping."""
+    conf = rows.sparkSession.conf
+    smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+    most_blocks = min(_MOST_BLOCKS, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
+    if not keys:
+        return GroupSizes(max(smallest, rows.count() / most_blocks), any_large=True)
+    share = _sample_share(smallest)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    block_rows = max(smallest, (sampled or 0) / share / most_blocks)
+    return GroupSizes(block_rows, any_large=(largest or 0) / share > 2 * block_rows)
+
+
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     scans: Mapping[str, Scan],
-    sized_like: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add one column per scan, computed over the rows that share `keys`.
 
     Null is a key like any other, and without keys the whole table is one group. `order` is ascending with
-    nulls last and must tell a group's rows apart. Measuring reads the key columns once; when `rows` is costly
-    to compute, `sized_like` names a cheaper table whose groups are about as large.
+    nulls last and must tell a group's rows apart. The rows should be cheap to read again. If they are not, pass
+    the `sizes` of a cheaper table with groups as large; the rows are then stored only if a group is cut.
     """
-    block_rows = _block_rows(rows if sized_like is None else sized_like, keys)
-    if block_rows is None:
+    measured = sizes or measure_groups(rows, keys)
+    if not measured.any_large:
         return _scan_within(rows, keys, order, scans)
 
-    if sized_like is not None:
-        rows = materialize(rows, "hot-groups")
-    place = _place(keys, order)
-    cuts, n_cuts = _sample_cuts(rows.select(place.alias("place")), block_rows)
-    blocks = _cut_into_blocks(rows, place, cuts, n_cuts)
-    scanned = _scan_within(blocks, [*keys, "_block"], order, scans)
-    if n_cuts:
-        # At most two rows per cut are broadcast, and there are only a few cuts per shuffle partition.
-        carried = F.broadcast(_carried_into_blocks(blocks, place, scans))
-        scanned = scanned.join(carried, ["_cut_group", "_block"], "left").withColumns(
-            {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+    if sizes is not None:
+        rows = materialize(rows, "large-groups")
+    group, place = _place(keys, []), _place(keys, order)
+    cuts = _sample_cuts(rows, group, place, measured.block_rows)
+    blocks = rows.withColumns({"_group": group, "_place": place}).withColumn("_block", cuts.passed(F.col("_place")))
+    scanned = _scan_within(blocks.drop("_group", "_place"), [*keys, "_block"], order, scans)
+    if cuts.count:
+        # At most two rows per cut are broadcast, and the number of cuts is bounded.
+        carried = F.broadcast(_carried_into_blocks(blocks, cuts, scans))
+        scanned = (
+            scanned.withColumn("_group", group)
+            .join(carried, ["_group", "_block"], "left")
+            .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
         )
     return scanned.select(*rows.columns, *scans)
 
@@ -120,74 +145,65 @@ def _scan_within(
     return rows.withColumns({name: scan.within_block(window) for name, scan in scans.items()})
 
 
-def _block_rows(rows: DataFrame, keys: Sequence[str]) -> float | None:
-    """The rows that a block should hold, or None if no group is worth cutting."""
-    conf = rows.sparkSession.conf
-    smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    most_blocks = _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    if not keys:
-        return max(smallest, rows.count() / most_blocks)
-    share = _sample_share(smallest)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    block_rows = max(smallest, (sampled or 0) / share / most_blocks)
-    return block_rows if (largest or 0) / share > 2 * block_rows else None
-
-
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     """One value that sorts by group and then like `order`. Structs put nulls first, hence the flags."""
-    fields = [(F.struct(*keys) if keys else F.lit(True)).alias("group")]
-    for number, name in enumerate(order):
-        fields += [F.isnull(name).alias(f"missing_{number}"), F.col(name).alias(f"value_{number}")]
-    return F.struct(*fields)
+    fields = [F.col(name) for name in keys] or [F.lit(True)]
+    for name in order:
+        fields += [F.isnull(name), F.col(name)]
+    return F.struct(*(field.alias(f"f{number}") for number, field in enumerate(fields)))
 
 
-def _sample_cuts(places: DataFrame, block_rows: float) -> tuple[Column, int]:
-    """The places at which blocks begin, as a sorted constant so that retried tasks see the same cuts.
+@dataclass(frozen=True)
+class _Cuts:
+    """The places at which blocks begin, and their groups, as sorted constants that every task sees alike."""
 
-    The sample holds a fixed number of rows per block, so it does not grow with the table.
-    """
+    places: Column
+    groups: Column
+    count: int
+
+    def passed(self, place: Column) -> Column:
+        """The number of cuts at or before a place, by binary search."""
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self.places, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+        strides = [2**bit for bit in range(self.count.bit_length(), -1, -1)]
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    def border(self, block: Column, group: Column) -> Column:
+        """Whether the block begins or ends inside the group."""
+        return (F.get(self.groups, block - 1) == group) | (F.get(self.groups, block) == group)
+
+
+def _sample_cuts(rows: DataFrame, group: Column, place: Column, block_rows: float) -> _Cuts:
+    """Evenly spaced places from a sample with a fixed number of rows per block, however large the table."""
     share = _sample_share(block_rows)
     spacing = round(block_rows * share)
+    placed = rows.select(place.alias("place"), group.alias("group"))
     in_order = F.sort_array(F.collect_list("place"))
-    text, n_cuts = (
-        places.sample(share, seed=1)
-        .groupBy("place.group")
+    text, count = (
+        placed.sample(share, seed=1)
+        .groupBy("group")
         .agg(F.filter(in_order, lambda _, rank: (rank + 1) % spacing == 0).alias("cuts"))
-        .agg(F.flatten(F.collect_list(F.when(F.size("cuts") > 0, F.col("cuts")))).alias("cuts"))
+        .agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
         .select(F.to_json("cuts"), F.size("cuts"))
         .first()
     )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))), n_cuts
-
-
-def _cut_into_blocks(rows: DataFrame, place: Column, cuts: Column, n_cuts: int) -> DataFrame:
-    """Add `_block`, which rises along the order, and `_cut_group`, the row's group if a cut falls in it."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= F.col("_place"), passed + stride).otherwise(passed)
-
-    # A binary search for the number of cuts at or before the row.
-    strides = [2**bit for bit in range(n_cuts.bit_length(), -1, -1)]
-    block, group = F.col("_block"), F.col("_place.group")
-    borders_on_cut = (F.get(cuts, block - 1)["group"] == group) | (F.get(cuts, block)["group"] == group)
-    return (
-        rows.withColumn("_place", place)
-        .withColumn("_block", F.aggregate(F.lit(strides), F.lit(0), advance))
-        .withColumn("_cut_group", F.when(borders_on_cut, group))
-        .drop("_place")
-    )
+    places, groups = (F.sort_array(F.from_json(F.lit(text), ArrayType(field.dataType))) for field in placed.schema)
+    return _Cuts(places, groups, count)
 
 
-def _carried_into_blocks(blocks: DataFrame, place: Column, scans: Mapping[str, Scan]) -> DataFrame:
+def _carried_into_blocks(blocks: DataFrame, cuts: _Cuts, scans: Mapping[str, Scan]) -> DataFrame:
     """For each block of a cut group, what the group's other blocks contribute to each scan."""
-    window = Window.partitionBy("_cut_group").orderBy("_block")
+    window = Window.partitionBy("_group").orderBy("_block")
     carried = [scan.across_blocks(F.col(name), window).alias(name) for name, scan in scans.items()]
+    # Unlike a filter, exploding drops the other groups' rows without making Spark search for each block again.
+    if_cut = F.when(cuts.border(F.col("_block"), F.col("_group")), F.array(F.struct("_group", "_block")))
     return (
-        blocks.where(F.col("_cut_group").isNotNull())
-        .groupBy("_cut_group", "_block")
-        .agg(*(scan.block_summary(place).alias(name) for name, scan in scans.items()))
-        .select("_cut_group", "_block", F.struct(*carried).alias("_carried"))
+        blocks.select(*(name for name in blocks.columns if name not in ("_group", "_block")), F.inline(if_cut))
+        .groupBy("_group", "_block")
+        .agg(*(scan.block_summary(F.col("_place")).alias(name) for name, scan in scans.items()))
+        .select("_group", "_block", F.struct(*carried).alias("_carried"))
     )
 
 

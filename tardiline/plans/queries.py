@@ -28,7 +28,7 @@ def schedule_archives_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored record of the schedule archives, with the columns that the warehouse uses."""
     output = _output(spark)
     ingest.store_schedules(spark, folder, output)
-    records = ingest.stack_tables(ingest.read_stored_schedules(spark, output))
+    records = ingest.stack_tables(ingest.read_stored_schedules(spark, output)).drop("route_short_name")
     origin = ["feed", "feed_date", "table_name"]
     return records.select(*origin, *(name for name in records.columns if name not in origin))
 
@@ -60,9 +60,12 @@ def edge_rate_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """The saved report of a cross-validated model, as one row."""
-    bundle = _output(spark)
-    training.train_model(spark, folder, bundle)
-    return spark.read.json(report_location(bundle, training.train_model), _TRAINING_REPORT.ddl, multiLine=True)
+    return _training_report(spark, folder, from_warehouse=False)
+
+
+def train_on_warehouse_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report for a model that learns from the delay log, the daily schedules and the hourly weather."""
+    return _training_report(spark, folder, from_warehouse=True)
 
 
 def predict_journeys(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +93,12 @@ def _output(spark: SparkSession) -> str:
     return scratch_folder(spark, "output")
 
 
+def _training_report(spark: SparkSession, folder: str, from_warehouse: bool) -> DataFrame:
+    bundle = scratch_folder(spark, "bundle")
+    training.train_model(spark, folder, bundle, from_warehouse=from_warehouse)
+    return spark.read.json(report_location(bundle, training.train_model), _TRAINING_REPORT.ddl, multiLine=True)
+
+
 def _trained_bundle(spark: SparkSession, folder: str) -> str:
     bundle = scratch_folder(spark, "bundle")
     training.train_model(spark, folder, bundle, validate=False)

@@ -1,13 +1,13 @@
 """Placing requested journeys on their routes.
 
 A route's directions, stops and hops are packed into one row. So a single join on the route gives a request
-all it needs, and requests are not shuffled at all while the network is small enough to broadcast.
+all it needs, and no journey has to be taken apart into hops and put together again by a shuffle.
 """
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.functions.delays import DEFAULT_HEADWAY_MINUTES
@@ -15,7 +15,8 @@ from tardiline.functions.numbers import finite, flag
 from tardiline.functions.times import DEFAULT_WEEKDAY, rush_flag, weekend_flag
 from tardiline.network.routes import DIRECTION
 from tardiline.operators.scratch import materialize
-from tardiline.schemas import EDGE, EVENT_MEASURES, EVENT_WEATHER
+from tardiline.schemas import EDGE, EVENT_MEASURES, EVENT_WEATHER, JOURNEY_REQUESTS
+from tardiline.sources.tables import read_table
 
 UNKNOWN_ROUTE = "unknown_route"
 BAD_STOP_ORDER = "bad_stop_order"
@@ -39,6 +40,11 @@ ASSUMED_DISTANCE_KM = 0.8
 FIRST_LAG_SHARE = 0.25
 
 
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A data folder's requests, dealt out anew: they are tiny on disk for the work that each one causes."""
+    return read_table(spark, folder, JOURNEY_REQUESTS).hint("rebalance")
+
+
 def pack_hops(onward_hops: DataFrame) -> DataFrame:
     """One row per route direction with its `stops` and its `hops`, both in order and as long as one trip."""
     hop = F.struct("stop_pos", *(name for name in onward_hops.columns if name != "stop_pos"))

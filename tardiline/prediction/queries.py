@@ -13,12 +13,12 @@ from tardiline.operators.scratch import materialize, scratch_folder
 from tardiline.prediction import forms
 from tardiline.prediction.backtest import replay_segments, summarize_replay
 from tardiline.prediction.bundle import Bundle
-from tardiline.prediction.journeys import hop_rows, index_routes, locate, pack_hops, plan_hops
+from tardiline.prediction.journeys import hop_rows, index_routes, locate, pack_hops, plan_hops, read_requests
 from tardiline.prediction.lookups import RouteLookups
 from tardiline.prediction.rollout import Predictor
 from tardiline.prediction.scenarios import SCENARIOS, Scenario, compare_scenarios, requested_journeys
 from tardiline.prediction.scorers import BatchScorer, FormulaScorer, Scorer
-from tardiline.schemas import DAILY_ROUTES, DELAY_LOG, EDGE, EVENT_WEATHER, JOURNEY_REQUESTS, STOPS
+from tardiline.schemas import DAILY_ROUTES, DELAY_LOG, EDGE, EVENT_WEATHER, STOPS
 from tardiline.segments.records import TripRecords, ground_truth
 from tardiline.sources.landing import read_landing
 from tardiline.sources.tables import read_table
@@ -48,7 +48,7 @@ def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's direction and the places of its two stops, or why it is rejected."""
     schedule = Schedule.read(spark, folder)
     routes = index_routes(build_stop_lists(schedule.stop_times, schedule.trips))
-    located = locate(_requests(spark, folder), routes)
+    located = locate(read_requests(spark, folder), routes)
     return located.select("request_id", "error", "direction_id", "origin_pos", "dest_pos")
 
 
@@ -81,7 +81,7 @@ def inference_features(spark: SparkSession, folder: str) -> DataFrame:
 def target_encoding_apply(spark: SparkSession, folder: str) -> DataFrame:
     """The categories of every requested hop, encoded by their mean delay rate."""
     records = TripRecords.read(spark, folder)
-    segments = records.rated_segments
+    segments = records.stored_segments
     codes, hops = run_together(
         spark,
         lambda: mean_codes(segments),
@@ -92,7 +92,7 @@ def target_encoding_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def journey_rollout(spark: SparkSession, folder: str, scorer: Scorer = MOMENTUM) -> DataFrame:
     """The delay gained on every requested journey according to the edge priors and any scorer."""
-    answers = Predictor.of(_lookups(spark, folder), scorer).predict(_requests(spark, folder), "request_id")
+    answers = Predictor.of(_lookups(spark, folder), scorer).predict(read_requests(spark, folder), "request_id")
     return answers.select("request_id", "error", "n_hops", "gain_sec", "predicted_delay_seconds")
 
 
@@ -113,12 +113,12 @@ def backtest_rollout_report(spark: SparkSession, folder: str, scorer: Scorer = M
 
 def explain_hop(spark: SparkSession, folder: str) -> DataFrame:
     """How a trained model's prediction comes about, for every request between adjacent stops."""
-    return _fit_bundle(spark, folder).explain(_requests(spark, folder), "request_id")
+    return _fit_bundle(spark, folder).explain(read_requests(spark, folder), "request_id")
 
 
 def journey_hop_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Where along each journey a trained model expects delay to build up."""
-    steps = _trained_predictor(spark, folder).trace(_requests(spark, folder), "request_id")
+    steps = _trained_predictor(spark, folder).trace(read_requests(spark, folder), "request_id")
     hop = ("dest_stop_id", "sched_hop_min", "prior_rate", "alpha")
     return steps.select("request_id", "hop_no", *hop, "lag1_inc_sec", "model_rate", "inc_sec", "running_gain_sec")
 
@@ -126,7 +126,7 @@ def journey_hop_trace(spark: SparkSession, folder: str) -> DataFrame:
 def scenario_grid(spark: SparkSession, folder: str) -> DataFrame:
     """A trained model's prediction for every requested journey under the standard scenarios."""
     predictor = _trained_predictor(spark, folder)
-    grid = compare_scenarios(requested_journeys(_requests(spark, folder), predictor), predictor)
+    grid = compare_scenarios(requested_journeys(read_requests(spark, folder), predictor), predictor)
     return grid.drop("error", "sched_min", "gain_sec")
 
 
@@ -155,10 +155,6 @@ def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, JOURNEY_REQUESTS)
-
-
 def _lookups(spark: SparkSession, folder: str) -> RouteLookups:
     records = TripRecords.read(spark, folder)
     return RouteLookups.learn(records.schedule, records.segments())
@@ -166,7 +162,7 @@ def _lookups(spark: SparkSession, folder: str) -> RouteLookups:
 
 def _requested_hops(spark: SparkSession, folder: str, lookups: RouteLookups) -> DataFrame:
     routes = index_routes(pack_hops(lookups.onward_hops()))
-    return hop_rows(plan_hops(locate(_requests(spark, folder), routes)), "request_id")
+    return hop_rows(plan_hops(locate(read_requests(spark, folder), routes)), "request_id")
 
 
 def _fit_bundle(spark: SparkSession, folder: str) -> Bundle:

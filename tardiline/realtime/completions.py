@@ -26,6 +26,8 @@ COMPLETED_STOPS = Table(
 # stays in the feed or however often it returns.
 _STRETCH = 128
 
+_SNAPSHOT = ["feed", "snapshot_no"]
+
 
 def feed_place() -> Column:
     """One value that sorts a feed's snapshots in their proper order."""
@@ -39,24 +41,6 @@ def sequence_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def follow_stops(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot's live stops, with its `next` snapshot and whether the stop `stays` in that one."""
-    sequence = sequence_snapshots(snapshots.select("feed", *FEED_ORDER)).drop("feed", "feed_date")
-    number = F.col("snapshot_no")
-    own_stretch = F.floor(number / _STRETCH)
-    # A stretch's first snapshot also closes the stretch before it.
-    stretches = F.sequence(F.floor((number - 1) / _STRETCH), own_stretch)
-    sightings = Window.partitionBy("feed", *STOP_KEY, "stretch").orderBy(number)
-    numbered = snapshots.join(materialize(sequence, "snapshot-order"), "snapshot_path")
-    return (
-        live_stops(numbered, "snapshot_path", "feed", "snapshot_no", "next")
-        .withColumn("stretch", F.explode(stretches))
-        .withColumn("stays", F.lead(number).over(sightings).eqNullSafe(number + 1))
-        .where(F.col("stretch") == own_stretch)
-        .drop("stretch", "snapshot_no")
-    )
-
-
 def detect_completions(snapshots: DataFrame, skip_corrupt: bool = False, close_open: bool = False) -> DataFrame:
     """One row each time a stop leaves its feed: `COMPLETED_STOPS`, `detected_on`, `detected_by` and `reason`.
 
@@ -66,10 +50,12 @@ def detect_completions(snapshots: DataFrame, skip_corrupt: bool = False, close_o
     """
     if skip_corrupt:
         snapshots = snapshots.where(~F.col("is_corrupt"))
+    sequence, sightings = _follow_stops(snapshots)
     has_next = F.col("next").isNotNull()
     return (
-        follow_stops(snapshots)
-        .where(~F.col("stays") & (has_next | F.lit(close_open)))
+        sightings.where(~F.col("stays"))
+        .join(sequence, _SNAPSHOT)
+        .where(has_next | F.lit(close_open))
         .withColumns(
             {
                 "event_time": utc_time(F.col("feed_epoch")),
@@ -99,19 +85,43 @@ def last_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def compare_neighbours(snapshots: DataFrame) -> DataFrame:
     """For each snapshot with a next one: how many stops left, were kept and entered between the two."""
-    counts = (
-        follow_stops(snapshots)
-        .groupBy("snapshot_path")
-        .agg(F.count("*").alias("n_live"), F.count_if("stays").alias("n_kept"))
+    sequence, sightings = _follow_stops(snapshots)
+    counts = sightings.groupBy(*_SNAPSHOT).agg(F.count("*").alias("n_live"), F.count_if("stays").alias("n_kept"))
+    counts = materialize(counts, "stop-counts")
+    counts_after = counts.select("feed", F.col("snapshot_no") - 1, "n_live").toDF(*_SNAPSHOT, "n_live_after")
+    return (
+        sequence.where(F.col("next").isNotNull())
+        .join(counts, _SNAPSHOT, "left")
+        .join(counts_after, _SNAPSHOT, "left")
+        .fillna(0)
+        .select(
+            "snapshot_path",
+            "feed",
+            F.col("next.snapshot_path").alias("next_snapshot_path"),
+            (F.col("n_live") - F.col("n_kept")).alias("n_left"),
+            "n_kept",
+            (F.col("n_live_after") - F.col("n_kept")).alias("n_entered"),
+        )
     )
-    listing = snapshots.select("feed", *FEED_ORDER)
-    counted = listing.join(counts, "snapshot_path", "left").fillna(0, ["n_live", "n_kept"])
-    paired = scan_groups(counted, ["feed"], FEED_ORDER, {"next": next_row("snapshot_path", "n_live")}, listing)
-    return paired.where(F.col("next").isNotNull()).select(
-        "snapshot_path",
-        "feed",
-        F.col("next.snapshot_path").alias("next_snapshot_path"),
-        (F.col("n_live") - F.col("n_kept")).alias("n_left"),
-        "n_kept",
-        (F.col("next.n_live") - F.col("n_kept")).alias("n_entered"),
+
+
+def _follow_stops(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored sequence of snapshots, and each one's live stops with whether the stop `stays` in the next.
+
+    Every snapshot repeats all live stops, so this is the largest shuffle of the warehouse. Stops go through it
+    with a snapshot's number only; its path can be joined back to the few that complete.
+    """
+    sequence = materialize(sequence_snapshots(snapshots.select("feed", *FEED_ORDER)), "snapshot-order")
+    number = F.col("snapshot_no")
+    own_stretch = F.floor(number / _STRETCH)
+    # A stretch's first snapshot also closes the stretch before it.
+    stretches = F.sequence(F.floor((number - 1) / _STRETCH), own_stretch)
+    same_stop = Window.partitionBy(*STOP_KEY, "feed", "stretch").orderBy(number)
+    numbered = snapshots.join(sequence.select("snapshot_path", number), "snapshot_path")
+    sightings = (
+        live_stops(numbered, *_SNAPSHOT)
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("stays", F.lead(number).over(same_stop).eqNullSafe(number + 1))
+        .where(F.col("stretch") == own_stretch)
     )
+    return sequence, sightings

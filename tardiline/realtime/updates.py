@@ -1,6 +1,7 @@
 """The stop-time updates of a snapshot.
 
-A snapshot is one row, so its updates are flattened and deduplicated inside that row, without a shuffle.
+A snapshot is one row, so its updates are flattened and deduplicated inside that row, without a shuffle. The
+work per update is done by whole-array functions, which Spark compiles, rather than by lambdas, which it does not.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,59 +11,58 @@ from tardiline.schemas import REPORTED_DELAYS
 
 STOP_KEY = ("trip_id", "stop_sequence")
 
-_UPDATE_FIELDS = (*STOP_KEY, "stop_id", *REPORTED_DELAYS)
-
 
 def all_updates(snapshots: DataFrame, *keep: str) -> DataFrame:
     """One row per update, repeats included: `keep`, `update_no` in message order and the stop's record."""
-    listed = snapshots.select(*keep, "feed_epoch", F.posexplode(_updates()).alias("place", "update"))
-    return listed.select(*keep, (F.col("place") + 1).alias("update_no"), *_record())
+    entries = F.posexplode(F.arrays_zip("trip_id", "update")).alias("place", "entry")
+    return (
+        _as_lists(snapshots, *keep)
+        .select(*keep, "feed_epoch", entries)
+        .where(F.col("entry.update").isNotNull())
+        .select(*keep, (F.col("place") + 1).alias("update_no"), *_record(F.col("entry")))
+    )
 
 
 def live_stops(snapshots: DataFrame, *keep: str) -> DataFrame:
     """One row per snapshot and stop key, holding `keep` and the whole record of the key's last update."""
-    by_key = F.sort_array(
-        F.transform(
-            _updates(),
-            lambda update, place: F.struct(
-                F.struct(*(update[name] for name in STOP_KEY)).alias("key"),
-                place.alias("place"),
-                update.alias("update"),
-            ),
-        )
+    sequences = F.transform(
+        "update", lambda update: F.when(update.isNotNull(), F.coalesce(update["stop_sequence"], F.lit(0)))
     )
-    ends_its_key = F.filter("by_key", lambda entry, at: ~entry["key"].eqNullSafe(F.get("by_key", at + 1)["key"]))
+    places = F.sequence(F.lit(1), F.size("update"))
+    by_key = F.sort_array(F.arrays_zip("trip_id", "stop_sequence", places.alias("place"), "update"))
+    following = (F.slice(F.col("entry")[name], 2, F.size("entry")).alias(f"next_{name}") for name in STOP_KEY)
+    same_trip, same_sequence = (F.col("entry")[name].eqNullSafe(F.col(f"next_{name}")) for name in STOP_KEY)
     return (
-        snapshots.withColumn("by_key", by_key)
-        .select(*keep, "feed_epoch", F.explode(ends_its_key["update"]).alias("update"))
-        .select(*keep, *_record())
+        _as_lists(snapshots, *keep)
+        .withColumn("stop_sequence", sequences)
+        .withColumn("entry", by_key)
+        .select(*keep, "feed_epoch", F.inline(F.arrays_zip("entry", *following)))
+        .where(F.col("entry.update").isNotNull() & ~(same_trip & same_sequence))
+        .select(*keep, *_record(F.col("entry")))
     )
 
 
-def _updates() -> Column:
-    """A snapshot's updates in message order. Unset ids read as empty text and 0, as they do in protobuf."""
-
-    def flattened(trip: Column, update: Column) -> Column:
-        estimates = (
-            update[event][measure] for event in ("arrival", "departure") for measure in ("delay", "uncertainty")
-        )
-        return F.struct(
-            F.coalesce(trip["trip_id"], F.lit("")).alias("trip_id"),
-            F.coalesce(update["stop_sequence"], F.lit(0)).alias("stop_sequence"),
-            F.coalesce(update["stop_id"], F.lit("")).alias("stop_id"),
-            *(estimate.alias(name) for estimate, name in zip(estimates, REPORTED_DELAYS)),
-        )
-
-    per_trip = F.transform(
-        "entities.trip_update",
-        lambda trip: F.transform(
-            F.filter(trip["stop_time_updates"], lambda update: update.isNotNull()),
-            lambda update: flattened(trip, update),
-        ),
+def _as_lists(snapshots: DataFrame, *keep: str) -> DataFrame:
+    """Each readable snapshot with two lists of equal length: every `update` in message order and its `trip_id`."""
+    trips = F.filter("entities.trip_update", lambda trip: trip["stop_time_updates"].isNotNull())
+    ids = F.transform(
+        "trips", lambda trip: F.array_repeat(F.coalesce(trip["trip_id"], F.lit("")), F.size(trip["stop_time_updates"]))
+    )
+    return (
+        snapshots.where(~F.col("is_corrupt"))
+        .withColumn("trips", trips)
+        .select(*keep, "feed_epoch", F.flatten(ids).alias("trip_id"), F.flatten("trips.stop_time_updates").alias("update"))
     )
-    return F.when(~F.col("is_corrupt"), F.flatten(F.filter(per_trip, lambda updates: updates.isNotNull())))
 
 
-def _record() -> list[Column]:
-    fields = [F.col("update")[name].alias(name) for name in _UPDATE_FIELDS]
-    return [*fields, F.coalesce("feed_epoch", F.lit(0)).alias("feed_epoch")]
+def _record(entry: Column) -> list[Column]:
+    """The columns of a stop's record. Unset ids and times read as empty text and 0, as they do in protobuf."""
+    update = entry["update"]
+    estimates = (update[event][part] for event in ("arrival", "departure") for part in ("delay", "uncertainty"))
+    return [
+        entry["trip_id"].alias("trip_id"),
+        F.coalesce(update["stop_sequence"], F.lit(0)).alias("stop_sequence"),
+        F.coalesce(update["stop_id"], F.lit("")).alias("stop_id"),
+        *(estimate.alias(name) for estimate, name in zip(estimates, REPORTED_DELAYS)),
+        F.coalesce("feed_epoch", F.lit(0)).alias("feed_epoch"),
+    ]

@@ -11,7 +11,7 @@ from tardiline.functions.numbers import clip, finite, flag
 from tardiline.functions.times import minutes_between
 from tardiline.operators.joins import join_null_safe
 from tardiline.operators.medians import exact_median
-from tardiline.operators.ordered import previous_row, scan_groups, sum_before
+from tardiline.operators.ordered import GroupSizes, measure_groups, previous_row, scan_groups, sum_before
 from tardiline.schemas import EDGE
 from tardiline.segments.observed import SEGMENT
 
@@ -57,10 +57,10 @@ def with_distance(segments: DataFrame, stops: DataFrame) -> DataFrame:
     return segments.withColumn("distance_km", distance).drop(*coordinates)
 
 
-def with_headway(segments: DataFrame, scope: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
+def with_headway(segments: DataFrame, scope: Sequence[str], sizes: GroupSizes | None = None) -> DataFrame:
     """Add `headway_min`, the minutes since the last departure within `SAME_TRIP` or `SAME_ROUTE`."""
     ordered = scan_groups(
-        segments, scope, ["event_ts", *SEGMENT], {"last_departure": previous_row("event_ts")}, sized_like
+        segments, scope, ["event_ts", *SEGMENT], {"last_departure": previous_row("event_ts")}, sizes
     )
     gap = clip(minutes_between(F.col("last_departure.event_ts"), F.col("event_ts")), HEADWAY_MINUTES)
     headway = F.coalesce(gap, F.lit(DEFAULT_HEADWAY_MINUTES))
@@ -91,7 +91,7 @@ def with_history_by_time(segments: DataFrame) -> DataFrame:
     timed = segments.where(F.col("event_ts").isNotNull())
     instants = timed.groupBy(*EDGE, "event_ts").agg(F.count(TARGET).alias("n"), F.sum(TARGET).alias("total"))
     earlier = {"n_earlier": sum_before(F.col("n")), "earlier_sum": sum_before(F.col("total"))}
-    history = scan_groups(instants, EDGE, ["event_ts"], earlier, sized_like=timed).drop("n", "total")
+    history = scan_groups(instants, EDGE, ["event_ts"], earlier, measure_groups(timed, EDGE)).drop("n", "total")
     return (
         join_null_safe(segments, history, [*EDGE, "event_ts"])
         .fillna({"n_earlier": 0})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tardiline.functions.delays import DELAY_SECONDS
 from tardiline.functions.numbers import clip, finite
 from tardiline.functions.times import calendar_columns, parse_wall_time
-from tardiline.operators.ordered import next_row, position, previous_row, scan_groups
+from tardiline.operators.ordered import GroupSizes, next_row, position, previous_row, scan_groups
 from tardiline.schemas import EVENT_MEASURES
 
 SEGMENT = ("trip_id", "segment_no")
@@ -24,23 +24,18 @@ def with_calendar(events: DataFrame) -> DataFrame:
 def attach_schedule(events: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Give each event its trip's and stop time's columns, and turn non-finite readings into nulls.
 
-    No event is lost, and one at a stop that its trip visits twice appears once per visit. Trips are joined
-    last, which leaves the rows partitioned by trip for the windows that follow.
+    No event is lost. One at a stop that its trip visits twice appears once per visit, unless the events have
+    a `stop_sequence` of their own. Trips are joined last, which leaves the rows partitioned by trip.
     """
+    call = [name for name in ("trip_id", "stop_id", "stop_sequence") if name in events.columns]
     return (
         events.withColumns({name: finite(F.col(name)) for name in _READINGS})
-        .join(stop_times, ["trip_id", "stop_id"], "left")
+        .join(stop_times, call, "left")
         .join(trips, "trip_id", "left")
     )
 
 
-def observe_segments(events: DataFrame, trips: DataFrame, timed_stops: DataFrame) -> DataFrame:
-    """The segments of all events that name a trip; see `pair_stops`."""
-    on_trips = events.where(F.col("trip_id").isNotNull())
-    return pair_stops(attach_schedule(with_calendar(on_trips), trips, timed_stops), sized_like=on_trips)
-
-
-def pair_stops(calls: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def pair_stops(calls: DataFrame, trip_sizes: GroupSizes | None = None) -> DataFrame:
     """Pair each observed call with its trip's next one, in order of stop sequence and then of logging.
 
     A segment keeps its origin's columns. It gains `segment_no`, the destination's stop, sequence and
@@ -52,7 +47,7 @@ def pair_stops(calls: DataFrame, sized_like: DataFrame | None = None) -> DataFra
         "before": previous_row("departure_delay_sec"),
         "dest": next_row("stop_id", "stop_sequence", "arrival_sec", "arrival_delay_sec"),
     }
-    paired = scan_groups(calls, ["trip_id"], ["stop_sequence", "event_no"], neighbours, sized_like)
+    paired = scan_groups(calls, ["trip_id"], ["stop_sequence", "event_no"], neighbours, trip_sizes)
     gain_before = F.col("arrival_delay_sec") - F.col("before.departure_delay_sec")
     measures = {
         "segment_no": F.col("segment_no").cast("int"),

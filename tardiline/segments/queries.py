@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.operators.concurrent import run_together
-from tardiline.operators.medians import describe
+from tardiline.operators.medians import exact_median
 from tardiline.operators.scratch import materialize
 from tardiline.operators.selection import first_rows, sample_exactly
-from tardiline.schemas import EDGE, STOP_EVENTS, STOPS
+from tardiline.schemas import EDGE, STOP_EVENTS, STOP_TIMES, STOPS, TRIPS
 from tardiline.segments import features, priors
 from tardiline.segments.observed import SEGMENT, attach_schedule, with_calendar
 from tardiline.segments.records import TRAINING_COLUMNS, TripRecords, ground_truth, training_table
@@ -22,8 +22,8 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_with_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each event with its route, direction, stop sequence and scheduled times."""
-    records = TripRecords.read(spark, folder)
-    return attach_schedule(records.events, records.schedule.trips, records.schedule.stop_times).select(
+    tables = (read_table(spark, folder, table) for table in (STOP_EVENTS, TRIPS, STOP_TIMES))
+    return attach_schedule(*tables).select(
         "event_no",
         "stop_sequence",
         "trip_id",
@@ -57,8 +57,7 @@ def sample_segments(spark: SparkSession, folder: str, n: int = 300, seed: int =
 
 def segment_sched_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's scheduled minutes, where they come from, and its delay rate."""
-    records = TripRecords.read(spark, folder)
-    rated = features.with_target(records.timetabled_segments(), records.schedule.edge_minutes)
+    rated = TripRecords.read(spark, folder).rated_segments()
     return rated.select(*SEGMENT, "sched_hop_min", "hop_source", features.TARGET)
 
 
@@ -71,7 +70,8 @@ def segment_distance(spark: SparkSession, folder: str) -> DataFrame:
 def headway_within_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes since each segment's own trip last left the same stop."""
     records = TripRecords.read(spark, folder)
-    return records.with_trip_headway(records.segments()).select(*SEGMENT, "origin_stop_id", "headway_min")
+    spaced = features.with_headway(records.segments(), features.SAME_TRIP, records.trip_sizes)
+    return spaced.select(*SEGMENT, "origin_stop_id", "headway_min")
 
 
 def headway_across_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,20 +82,20 @@ def headway_across_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_history_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The mean delay rate of the segments that come earlier in the day on each segment's edge."""
-    history = features.with_history_by_hour(TripRecords.read(spark, folder).rated_segments)
+    history = features.with_history_by_hour(_stored_targets(spark, folder, "hour", "origin_seq"))
     return history.select(*SEGMENT, "n_earlier", "edge_hist_rate_mean")
 
 
 def edge_history_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """The mean delay rate of the segments that began earlier in real time on each segment's edge."""
-    history = features.with_history_by_time(TripRecords.read(spark, folder).rated_segments)
+    history = features.with_history_by_time(_stored_targets(spark, folder, "event_ts"))
     return history.select(*SEGMENT, "event_ts", "n_earlier", "edge_hist_rate_mean")
 
 
 def segment_features(spark: SparkSession, folder: str) -> DataFrame:
     """The training table: every segment with all features and the target."""
     stops = read_table(spark, folder, STOPS)
-    return training_table(TripRecords.read(spark, folder).rated_segments, stops).select(*TRAINING_COLUMNS)
+    return training_table(TripRecords.read(spark, folder).stored_segments, stops).select(*TRAINING_COLUMNS)
 
 
 def segment_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +105,11 @@ def segment_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_rate_median(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median delay rate over all segments."""
-    return describe(priors.segment_rates(_segments(spark, folder)), [], "rate").select(
-        F.col("median").alias("global_rate_med"),
-        F.col("n_values").alias("n_rates"),
-        F.col("n_rows").alias("n_segments"),
+    rates = materialize(priors.segment_rates(_segments(spark, folder)).select("rate"), "rates")
+    return rates.agg(
+        F.lit(exact_median(rates, "rate")).cast("double").alias("global_rate_med"),
+        F.count("rate").alias("n_rates"),
+        F.count("*").alias("n_segments"),
     )
 
 
@@ -135,3 +136,8 @@ def worst_edges_per_route(spark: SparkSession, folder: str, k: int = 3) -> DataF
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return TripRecords.read(spark, folder).segments()
+
+
+def _stored_targets(spark: SparkSession, folder: str, *context: str) -> DataFrame:
+    rated = TripRecords.read(spark, folder).rated_segments()
+    return materialize(rated.select(*SEGMENT, *EDGE, features.TARGET, *context), "targets")

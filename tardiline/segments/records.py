@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.network.schedule import Schedule
-from tardiline.network.timetable import timed_stops
+from tardiline.operators.ordered import GroupSizes, measure_groups
 from tardiline.operators.scratch import materialize
 from tardiline.schemas import EDGE, EVENT_WEATHER, STOP_EVENTS
 from tardiline.segments.features import (
@@ -21,7 +21,7 @@ from tardiline.segments.features import (
     with_history_by_hour,
     with_target,
 )
-from tardiline.segments.observed import SEGMENT, observe_segments
+from tardiline.segments.observed import SEGMENT, attach_schedule, pair_stops, with_calendar
 from tardiline.sources.tables import read_table
 
 History = Callable[[DataFrame], DataFrame]
@@ -58,28 +58,31 @@ class TripRecords:
     def read(cls, spark: SparkSession, folder: str) -> Self:
         return cls(read_table(spark, folder, STOP_EVENTS), Schedule.read(spark, folder))
 
-    def segments(self) -> DataFrame:
-        """The observed segments, not stored: for a job that reads them once."""
-        return observe_segments(self.events, self.schedule.trips, timed_stops(self.schedule.stop_times))
+    @cached_property
+    def trip_sizes(self) -> GroupSizes:
+        return measure_groups(self.events.dropna(subset="trip_id"), ["trip_id"])
 
-    def timetabled_segments(self) -> DataFrame:
-        """Like `segments`, with the planned hop that starts at each origin."""
-        return observe_segments(self.events, self.schedule.trips, self.schedule.timetable)
+    def segments(self) -> DataFrame:
+        """The segments of all events that name a trip; see `pair_stops`."""
+        return self._paired_on(self.schedule.stop_times)
 
-    def with_trip_headway(self, segments: DataFrame) -> DataFrame:
-        """Add the headway within the trip, which reuses the partitioning that made the segments."""
-        departures = self.events.dropna(subset="trip_id").withColumnRenamed("stop_id", "origin_stop_id")
-        return with_headway(segments, SAME_TRIP, sized_like=departures)
+    def rated_segments(self) -> DataFrame:
+        """The segments with the headway within their trip, their scheduled minutes and the target."""
+        segments = with_headway(self._paired_on(self.schedule.timetable), SAME_TRIP, self.trip_sizes)
+        return with_target(segments, self.schedule.edge_minutes)
 
     @cached_property
-    def rated_segments(self) -> DataFrame:
-        """The segments with headway, scheduled minutes and target, stored for the steps that share them."""
-        segments = self.with_trip_headway(self.timetabled_segments())
-        return materialize(with_target(segments, self.schedule.edge_minutes), "segments")
+    def stored_segments(self) -> DataFrame:
+        """The rated segments, stored once for all the steps that build on them."""
+        return materialize(self.rated_segments(), "segments")
 
     def stored_features(self, stops: DataFrame, with_history: History = with_history_by_hour) -> DataFrame:
         """The `training_table`, stored for the many passes that fitting makes."""
-        return materialize(training_table(self.rated_segments, stops, with_history), "features")
+        return materialize(training_table(self.stored_segments, stops, with_history), "features")
+
+    def _paired_on(self, stop_times: DataFrame) -> DataFrame:
+        events = with_calendar(self.events.dropna(subset="trip_id"))
+        return pair_stops(attach_schedule(events, self.schedule.trips, stop_times), self.trip_sizes)
 
 
 def training_table(

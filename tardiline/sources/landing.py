@@ -1,6 +1,7 @@
 """The landing area: delivered files as rows of `file_path` and `file_bytes`, and the archives among them."""
 
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +22,23 @@ _FEED_AND_DATE = ("([a-z0-9]+)", r"(\d{4}-\d\d-\d\d)")
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's `raw_files` table or, without one, its own files. A missing folder holds no files."""
-    if files.exists(spark, f"{folder}/{RAW_FILES.name}.parquet"):
+    if files.exists(spark, RAW_FILES.location(folder)):
         return read_table(spark, folder, RAW_FILES)
     if not files.exists(spark, folder):
         return empty_table(spark, RAW_FILES.ddl)
     loose = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    relative = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
-    return loose.select(relative.alias("file_path"), F.col("content").alias("file_bytes"))
+    filled = as_landing(loose, folder)
+
+    # Spark lists files without a byte but reads no row for them, and here they are worth reporting.
+    root = urlsplit(files.qualified(spark, folder)).path
+    listed = [(unquote(urlsplit(uri).path).removeprefix(f"{root}/"), b"") for uri in loose.inputFiles()]
+    return filled.unionByName(spark.createDataFrame(listed, RAW_FILES.ddl).join(filled, "file_path", "anti"))
+
+
+def as_landing(binary_files: DataFrame, folder: str) -> DataFrame:
+    """The rows of Spark's binary file source as a landing table, with paths relative to the folder."""
+    relative = F.substr("path", F.lit(len(files.qualified(binary_files.sparkSession, folder)) + 2))
+    return binary_files.select(relative.alias("file_path"), F.col("content").alias("file_bytes"))
 
 
 def files_in(landing: DataFrame, subfolder: str, suffix: str) -> DataFrame:

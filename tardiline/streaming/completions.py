@@ -5,6 +5,7 @@ feed's last snapshot, which is exactly its live stops, is handed from batch to b
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from tardiline.operators.ordered import max_before, scan_groups
 from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import COMPLETED_STOPS, FEED_ORDER, detect_completions, feed_place, last_snapshots
 from tardiline.schemas import FEED_SNAPSHOTS, WEATHER_HOURS, Table, typed
+from tardiline.sources.snapshots import decode_archives, snapshots_of
 from tardiline.sources.tables import read_table
-from tardiline.streaming.runner import follow_inbox
+from tardiline.streaming.runner import run_batches, watch_inbox, watch_landing
 from tardiline.streaming.stores import BatchLog, Handover
 from tardiline.warehouse.cleaning import as_delays, in_winter, with_trip
 from tardiline.warehouse.facts import FACTS, join_facts
@@ -37,12 +39,17 @@ def stream_completed_stops(
     `LATE_SNAPSHOTS`. With `by_arrival`, so does one that landed after a later snapshot of its own batch, which
     makes the result independent of where batches end.
     """
-    stops = BatchLog(spark, output, DETECTED_STOPS)
+    handle = partial(_advance_feeds, output, BatchLog(spark, output, DETECTED_STOPS).append, by_arrival=by_arrival)
+    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS), output, handle, every)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _advance_feeds(batch, batch_id, output, by_arrival, lambda completed: stops.append(completed, batch_id))
 
-    return follow_inbox(spark, inbox, FEED_SNAPSHOTS, output, handle, every)
+def stream_archives(
+    spark: SparkSession, inbox: str, output: str, suffix: str = ".zip", every: str | None = None
+) -> StreamingQuery:
+    """Like `stream_completed_stops`, straight from the daily archives that arrive in a landing folder."""
+    snapshots = snapshots_of(decode_archives(watch_landing(spark, inbox), suffix))
+    handle = partial(_advance_feeds, output, BatchLog(spark, output, DETECTED_STOPS).append)
+    return run_batches(snapshots.withColumn("landed_at", F.localtimestamp()), output, handle, every)
 
 
 def stream_daily_facts(
@@ -63,10 +70,8 @@ def stream_daily_facts(
         gaps = versions.availability(delays).where(F.col("status") != COMPLETE)
         run_together(spark, lambda: facts.append(joined, batch_id), lambda: unscheduled.append(gaps, batch_id))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _advance_feeds(batch, batch_id, output, False, lambda completed: store_facts(completed, batch_id))
-
-    return follow_inbox(spark, inbox, FEED_SNAPSHOTS, output, handle, every)
+    handle = partial(_advance_feeds, output, store_facts)
+    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS), output, handle, every)
 
 
 def read_arrival_audit(spark: SparkSession, output: str) -> DataFrame:
@@ -79,17 +84,18 @@ def read_arrival_audit(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _advance_feeds(
-    batch: DataFrame, batch_id: int, output: str, by_arrival: bool, store: Callable[[DataFrame], None]
+    output: str, store: Callable[[DataFrame, int], None], batch: DataFrame, batch_id: int, by_arrival: bool = False
 ) -> None:
+    """Hand the stops that a batch completes to `store`, and each feed's last snapshot to the next batch."""
     spark = batch.sparkSession
     handover = Handover(spark, output, FEED_SNAPSHOTS)
     carried = handover.left_for(batch_id)
     arrivals = materialize(_judge_arrivals(batch, carried, by_arrival), "arrivals")
     late = arrivals.where("is_late")
-    in_order = batch.join(late, "snapshot_path", "anti").unionByName(carried)
+    in_order = batch.join(late, "snapshot_path", "anti").select(*carried.columns).unionByName(carried)
     run_together(
         spark,
-        lambda: store(detect_completions(in_order)),
+        lambda: store(detect_completions(in_order), batch_id),
         lambda: handover.leave(last_snapshots(in_order), batch_id),
         lambda: BatchLog(spark, output, ARRIVALS).append(arrivals, batch_id),
         lambda: BatchLog(spark, output, LATE_SNAPSHOTS).append(batch.join(late, "snapshot_path", "semi"), batch_id),

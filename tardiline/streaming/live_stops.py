@@ -9,7 +9,7 @@ from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import FEED_ORDER, feed_place
 from tardiline.realtime.updates import STOP_KEY, live_stops
 from tardiline.schemas import FEED_SNAPSHOTS, STOP_RECORD, Table
-from tardiline.streaming.runner import follow_inbox
+from tardiline.streaming.runner import run_batches, watch_inbox
 from tardiline.streaming.stores import DEFAULT_BUCKETS, BatchLog, BucketedTable
 
 _KEY = ("feed", *STOP_KEY)
@@ -30,7 +30,7 @@ def stream_stop_states(
         states.rewrite(states.touched_by(news), lambda known: _latest(known.unionByName(news), *_KEY), batch_id)
         heads.append(_latest(batch.select(*FEED_HEADS.columns), "feed"), batch_id)
 
-    return follow_inbox(spark, inbox, FEED_SNAPSHOTS, output, handle, every)
+    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS), output, handle, every)
 
 
 def read_stop_states(spark: SparkSession, output: str) -> DataFrame:

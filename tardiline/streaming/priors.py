@@ -15,7 +15,7 @@ from tardiline.operators.scratch import materialize
 from tardiline.schemas import EDGE, STOP_EVENTS, Table, typed
 from tardiline.segments.priors import EDGE_RATES, edge_rates, segment_rates
 from tardiline.segments.records import TripRecords
-from tardiline.streaming.runner import follow_inbox
+from tardiline.streaming.runner import run_batches, watch_inbox
 from tardiline.streaming.stores import DEFAULT_BUCKETS, BatchLog, BucketedTable
 
 TRIPS_SEEN = Table("trips_seen", {"trip_id": "string"})
@@ -63,7 +63,7 @@ def stream_edge_priors(
         tallies.rewrite(touched, lambda old: _net(tally(old.unionByName(changes), EDGE, "value", "copies")), batch_id)
         edges.rewrite(touched, lambda _: edge_rates(tallies.rows(touched)), batch_id)
 
-    return follow_inbox(spark, inbox, STOP_EVENTS, output, handle, every)
+    return run_batches(watch_inbox(spark, inbox, STOP_EVENTS), output, handle, every)
 
 
 def read_edge_priors(spark: SparkSession, output: str) -> DataFrame:

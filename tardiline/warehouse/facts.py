@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tardiline.functions.numbers import finite
 from tardiline.operators.joins import as_lookup
+from tardiline.operators.scratch import materialize
 from tardiline.schemas import WEATHER_MEASURES, Table, typed
 from tardiline.warehouse.versions import ScheduleVersions, type_stop_times
 
@@ -25,20 +26,25 @@ FACTS = Table(
 _HOUR = ["date", "hod"]
 
 
+def hourly_weather(weather: DataFrame) -> DataFrame:
+    """The readings by `date` and `hod`, null where they are not finite. An hour may be listed twice."""
+    measures = (finite(F.col(name)).alias(name) for name in WEATHER_MEASURES)
+    return weather.select(F.col("obs_date").alias("date"), "hod", *measures)
+
+
 def join_facts(delays: DataFrame, versions: ScheduleVersions, weather: DataFrame) -> DataFrame:
     """Left-join each delay to its day's trip, route and stop time and to its hour's weather.
 
     A key that a table repeats, like a stop that a trip visits twice, multiplies the delay's row. All days are
     joined in one plan, since the version is part of every key.
     """
-    key = list(versions.key)
-    trip, route, call = [*key, "trip_id"], [*key, "route_id"], [*key, "trip_id", "stop_id"]
+    trip, route, call = _join_keys(versions)
     return (
         delays.join(versions.stop_times.select(*call, "shape_dist_traveled"), call, "left")
         .join(versions.trips.select(*trip, "route_id", "direction_id"), trip, "left")
         .join(versions.routes.select(*route, "route_type"), route, "left")
-        .join(_hourly(weather), _HOUR, "left")
-        .select(*(name for name in key if name not in FACTS.columns), *FACTS.columns)
+        .join(hourly_weather(weather), _HOUR, "left")
+        .select(*(name for name in versions.key if name not in FACTS.columns), *FACTS.columns)
     )
 
 
@@ -47,26 +53,26 @@ def weigh_facts(delays: DataFrame, versions: ScheduleVersions, weather: DataFram
 
     Repeats in the schedule and weather are counted before the join, so a report never multiplies them out.
     """
-    key = list(versions.key)
+    trip, route, call = _join_keys(versions)
+    repeated_calls = _count_copies(versions.stop_times, call, "copies").where(F.col("copies") > 1)
     lookups = [
-        (versions.stop_times, [*key, "trip_id", "stop_id"], []),
-        (versions.trips, [*key, "trip_id"], ["route_id", "direction_id"]),
-        (versions.routes, [*key, "route_id"], ["route_type"]),
-        (_hourly(weather), _HOUR, WEATHER_MEASURES),
+        (materialize(repeated_calls, "repeated-calls"), call),
+        (_count_copies(versions.trips, [*trip, "route_id", "direction_id"], "copies"), trip),
+        (_count_copies(versions.routes, [*route, "route_type"], "copies"), route),
+        (_count_copies(hourly_weather(weather), [*_HOUR, *WEATHER_MEASURES], "copies"), _HOUR),
     ]
     facts = delays.withColumn("weight", F.lit(1).cast("bigint"))
-    for table, on, attributes in lookups:
-        matched = facts.join(_count_copies(table, [*on, *attributes], "copies"), on, "left")
-        facts = matched.withColumn("weight", F.col("weight") * F.coalesce("copies", F.lit(1))).drop("copies")
+    for lookup, on in lookups:
+        weight = F.col("weight") * F.coalesce("copies", F.lit(1))
+        facts = facts.join(lookup, on, "left").withColumn("weight", weight).drop("copies")
     return facts
 
 
 def audit_matches(delays: DataFrame, versions: ScheduleVersions, weather: DataFrame) -> DataFrame:
     """Per date, how many delays `join_facts` leaves unmatched or multiplies, worked out from counts alone."""
-    key = list(versions.key)
-    trip, route, call = [*key, "trip_id"], [*key, "route_id"], [*key, "trip_id", "stop_id"]
+    trip, route, call = _join_keys(versions)
     trip_matches = (
-        versions.trips.join(_count_copies(versions.routes, route, "routes"), route, "left")
+        versions.trips.join(as_lookup(_count_copies(versions.routes, route, "routes")), route, "left")
         .groupBy(*trip)
         .agg(F.sum(F.coalesce("routes", F.lit(1))).alias("trips"))
     )
@@ -74,7 +80,7 @@ def audit_matches(delays: DataFrame, versions: ScheduleVersions, weather: DataFr
         _count_copies(delays, [*call, "hod"], "delays")
         .join(_count_copies(versions.stop_times, call, "stop_times"), call, "left")
         .join(as_lookup(trip_matches), trip, "left")
-        .join(_count_copies(_hourly(weather), _HOUR, "hours"), _HOUR, "left")
+        .join(_count_copies(hourly_weather(weather), _HOUR, "hours"), _HOUR, "left")
     )
     trips, stop_times, hours = (F.coalesce(name, F.lit(1)) for name in ("trips", "stop_times", "hours"))
     facts_each = trips * stop_times * hours
@@ -98,8 +104,6 @@ def join_by_sequence(delays: DataFrame, versions: ScheduleVersions) -> DataFrame
     """
     trip = [*versions.key, "trip_id"]
     call = [*trip, "stop_id", "stop_sequence"]
-    nulls_last = F.struct(F.isnull("route_id"), "route_id", F.isnull("direction_id"), "direction_id")
-    lines = versions.trips.groupBy(*trip).agg(F.min(nulls_last).alias("line"))
     distances = (
         type_stop_times(versions.stop_times)
         .groupBy(*call)
@@ -107,15 +111,15 @@ def join_by_sequence(delays: DataFrame, versions: ScheduleVersions) -> DataFrame
     )
     return (
         delays.join(as_lookup(distances), call, "left")
-        .join(as_lookup(lines), trip, "left")
-        .select(*delays.columns, "line.route_id", "line.direction_id", "shape_dist_traveled")
+        .join(as_lookup(versions.single_trips()), trip, "left")
+        .select(*delays.columns, "route_id", "direction_id", "shape_dist_traveled")
     )
 
 
-def _hourly(weather: DataFrame) -> DataFrame:
-    measures = (finite(F.col(name)).alias(name) for name in WEATHER_MEASURES)
-    return weather.select(F.col("obs_date").alias("date"), "hod", *measures)
+def _join_keys(versions: ScheduleVersions) -> tuple[list[str], list[str], list[str]]:
+    """The keys of a version's trips, routes and stop times."""
+    return [*versions.key, "trip_id"], [*versions.key, "route_id"], [*versions.key, "trip_id", "stop_id"]
 
 
 def _count_copies(table: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    return as_lookup(table.groupBy(*columns).agg(F.count("*").alias(name)))
+    return table.groupBy(*columns).agg(F.count("*").alias(name))

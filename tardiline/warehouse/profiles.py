@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardiline.functions.times import is_winter
+from tardiline.operators.scratch import materialize
 from tardiline.warehouse.cleaning import DELAY_COLUMNS
+from tardiline.warehouse.versions import COMPLETE, MISSING, ScheduleVersions
 
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _SKETCH_SIZE_LOG2 = 14
@@ -66,5 +68,28 @@ def estimate_trip_stops(clean_delays: DataFrame) -> DataFrame:
     return periods.unionByName(overall).select("period", "n_rows", estimate)
 
 
+def cover_dates(clean_delays: DataFrame, versions: ScheduleVersions, weather: DataFrame) -> DataFrame:
+    """For every day that the schedule versions span: its delays, its `schedule` status and hours of weather.
+
+    `is_ready` marks the days on which nothing is lacking; the others are what a backfill has to supply.
+    """
+    sizes = materialize(versions.sizes(), "version-sizes")
+    days = sizes.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    delays = clean_delays.groupBy("date").agg(F.count("*").alias("n_delays"))
+    hours = (
+        weather.where(F.col("hod").between(0, 23))
+        .groupBy(F.col("obs_date").alias("date"))
+        .agg(F.count_distinct("hod").alias("n_weather_hours"))
+    )
+    is_ready = (F.col("n_delays") > 0) & (F.col("schedule") == COMPLETE) & (F.col("n_weather_hours") == 24)
+    return (
+        days.join(delays, "date", "left")
+        .join(sizes.select("date", F.col("status").alias("schedule")), "date", "left")
+        .join(hours, "date", "left")
+        .fillna({"n_delays": 0, "schedule": MISSING, "n_weather_hours": 0})
+        .withColumn("is_ready", is_ready)
+    )
+
+
 def _as_rows(rows: DataFrame, lines: list[Column]) -> DataFrame:
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -11,8 +11,15 @@ from tardiline.sources.tables import read_table
 from tardiline.warehouse.cleaning import dated_delays, localize_delays, winter_delays, with_trip
 from tardiline.warehouse.daily_store import read_date
 from tardiline.warehouse.facts import audit_matches, join_by_sequence, weigh_facts
-from tardiline.warehouse.profiles import count_nulls, count_seasons, count_trip_stops, estimate_trip_stops
+from tardiline.warehouse.profiles import (
+    count_nulls,
+    count_seasons,
+    count_trip_stops,
+    cover_dates,
+    estimate_trip_stops,
+)
 from tardiline.warehouse.reports import compare_weather, profile_route_hours
+from tardiline.warehouse.runs import observed_calls, planned_calls
 from tardiline.warehouse.versions import ScheduleVersions, type_stop_times
 
 
@@ -81,6 +88,18 @@ def join_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_matches(*_fact_inputs(spark, folder))
 
 
+def date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, whether delays, schedule and weather are all there."""
+    delays = with_trip(dated_delays(read_table(spark, folder, DELAY_LOG)))
+    return cover_dates(delays, ScheduleVersions.read(spark, folder), read_table(spark, folder, WEATHER_HOURS))
+
+
+def warehouse_stop_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The delay log as the model's stop events: one per run and scheduled stop, with that hour's weather."""
+    calls = planned_calls(ScheduleVersions.read(spark, folder))
+    return observed_calls(read_table(spark, folder, DELAY_LOG), calls, read_table(spark, folder, WEATHER_HOURS))
+
+
 def _fact_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ScheduleVersions, DataFrame]:
     versions = ScheduleVersions.read(spark, folder)
     delays = versions.joinable(winter_delays(read_table(spark, folder, DELAY_LOG)))

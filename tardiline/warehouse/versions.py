@@ -45,6 +45,12 @@ class ScheduleVersions:
         tables = (table.where(wanted) for table in (self.trips, self.routes, self.stop_times))
         return type(self)(*tables, key=self.key)
 
+    def single_trips(self) -> DataFrame:
+        """One row per version and trip. Of repeated rows the first by route and direction counts, nulls last."""
+        line = F.min(F.struct(F.isnull("route_id"), "route_id", F.isnull("direction_id"), "direction_id"))
+        trips = self.trips.groupBy(*self.key, "trip_id").agg(line.alias("line"))
+        return trips.select(*self.key, "trip_id", "line.route_id", "line.direction_id")
+
     def sizes(self) -> DataFrame:
         """Per version: `n_trips`, `n_routes`, `n_stop_times` and whether that is complete or partial."""
         tables = {"n_trips": self.trips, "n_routes": self.routes, "n_stop_times": self.stop_times}
