@@ -1,8 +1,10 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,6 +58,30 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_agree, found, wanted)), f"{found} != {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Override some of Spark's defaults within a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The data files below a folder and when each was written."""
+    return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def _arrow(ddl: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
