@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALTS_PER_PARTITION = 8
+
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, null matching null. The result holds the key columns of `rows`."""
@@ -13,10 +15,24 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column | None, by: str) -> DataFrame:
+    """A left join in which rows with a hot key are scattered `by` a column, and meet copies of their matches."""
+    if is_hot is None:
+        return rows.join(lookup, list(keys), "left")
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*keys, "_salt"], "left").drop("_salt")
+
+
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping keys with rows that may have a hot key.
 
     Spark splits a skewed join only when it shuffles both sides for that join, and it would not shuffle a side
     that the aggregation has already partitioned. Coalescing moves no row but gives that partitioning up.
     """
-    return aggregated.coalesce(int(aggregated.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return aggregated.coalesce(_shuffle_partitions(aggregated))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tardiline.functions.numbers import flag
 from tardiline.operators.scratch import materialize
 
 MIN_BLOCK_ROWS_SETTING = "spark.tardiline.minBlockRows"
 _MIN_BLOCK_ROWS = 25_000
 _BLOCKS_PER_PARTITION = 4
-_MOST_BLOCKS = 16_384
+_MOST_BLOCKS = 8192
 _SAMPLES_PER_BLOCK = 32
 
 
@@ -84,24 +85,29 @@ def group_sum(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """What a sample says about a table's groups: the rows a block should hold, and whether any needs cutting."""
+    """The rows that a block should hold, and the test for a row of a large group; None if there is no such."""
 
     block_rows: float
-    any_large: bool
+    is_large: Column | None
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-    """Size up the groups from their key columns. The answer also covers any finer grouping."""
+    """Size up the groups on a sample of their key columns. The answer also covers any finer grouping."""
     conf = rows.sparkSession.conf
     smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
     most_blocks = min(_MOST_BLOCKS, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
     if not keys:
-        return GroupSizes(max(smallest, rows.count() / most_blocks), any_large=True)
-    share = _sample_share(smallest)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        return GroupSizes(max(smallest, rows.count() / most_blocks), F.lit(True))
+
+    share, group = _sample_share(smallest), F.xxhash64(*keys)
+    sizes = rows.select(group.alias("group")).sample(share, seed=0).groupBy("group").count()
     sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     block_rows = max(smallest, (sampled or 0) / share / most_blocks)
-    return GroupSizes(block_rows, any_large=(largest or 0) / share > 2 * block_rows)
+    if (largest or 0) <= 2 * block_rows * share:
+        return GroupSizes(block_rows, None)
+    # A large group fills more than two blocks, so there are fewer of them than blocks.
+    large = sizes.where(F.col("count") > 2 * block_rows * share).collect()
+    return GroupSizes(block_rows, group.isin([size.group for size in large]))
 
 
 def scan_groups(
@@ -115,36 +121,39 @@ def scan_groups(
 
     Null is a key like any other, and without keys the whole table is one group. `order` is ascending with
     nulls last and must tell a group's rows apart. The rows should be cheap to read again. If they are not, pass
-    the `sizes` of a cheaper table with groups as large; the rows are then stored only if a group is cut.
+    the `sizes` of a cheaper table with the same keys; the rows of large groups are then stored first.
     """
     measured = sizes or measure_groups(rows, keys)
-    if not measured.any_large:
+    if measured.is_large is None:
         return _scan_within(rows, keys, order, scans)
-
+    large = rows.where(measured.is_large)
     if sizes is not None:
-        rows = materialize(rows, "large-groups")
-    group, place = _place(keys, []), _place(keys, order)
-    cuts = _sample_cuts(rows, group, place, measured.block_rows)
-    blocks = rows.withColumns({"_group": group, "_place": place}).withColumn("_block", cuts.passed(F.col("_place")))
-    scanned = _scan_within(blocks.drop("_group", "_place"), [*keys, "_block"], order, scans)
-    if cuts.count:
-        # At most two rows per cut are broadcast, and the number of cuts is bounded.
-        carried = F.broadcast(_carried_into_blocks(blocks, cuts, scans))
-        scanned = (
-            scanned.withColumn("_group", group)
-            .join(carried, ["_group", "_block"], "left")
-            .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
-        )
-    return scanned.select(*rows.columns, *scans)
+        large = materialize(large, "large-groups")
+    scanned = _scan_in_blocks(large, keys, order, scans, measured.block_rows)
+    return scanned.unionByName(_scan_within(rows.where(~measured.is_large), keys, order, scans)) if keys else scanned
 
 
-def _scan_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
-) -> DataFrame:
+def _scan_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
     return rows.withColumns({name: scan.within_block(window) for name, scan in scans.items()})
 
 
+def _scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan], block_rows: float
+) -> DataFrame:
+    placed = rows.withColumns({"_group": _place(keys, []), "_place": _place(keys, order)})
+    cuts = _sample_cuts(placed, block_rows)
+    blocks = _with_block(placed, cuts)
+    # One task per block. Left to itself, Spark would merge the blocks of a group whose rows compress well.
+    scanned = _scan_within(blocks.repartitionById(len(cuts) + 1, "_block"), [*keys, "_block"], order, scans)
+    if cuts:
+        carried = F.broadcast(_carried_into_blocks(blocks, scans))
+        completed = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+        regrouped = scanned.withColumn("_group", _place(keys, []))
+        scanned = regrouped.join(carried, ["_group", "_block"], "left").withColumns(completed)
+    return scanned.select(*rows.columns, *scans)
+
+
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     """One value that sorts by group and then like `order`. Structs put nulls first, hence the flags."""
     fields = [F.col(name) for name in keys] or [F.lit(True)]
@@ -153,57 +162,44 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*(field.alias(f"f{number}") for number, field in enumerate(fields)))
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The places at which blocks begin, and their groups, as sorted constants that every task sees alike."""
-
-    places: Column
-    groups: Column
-    count: int
+def _sample_cuts(placed: DataFrame, block_rows: float) -> list[str]:
+    """The places at which blocks begin, in order, as JSON.
 
-    def passed(self, place: Column) -> Column:
-        """The number of cuts at or before a place, by binary search."""
+    They come from a sample with a fixed number of rows per block, which therefore does not grow with the table.
+    """
+    share = _sample_share(block_rows)
+    spacing = round(block_rows * share)
+    as_constant = F.from_json(F.to_json("_place"), placed.schema["_place"].dataType)
+    evenly_spaced = F.filter(F.sort_array(F.collect_list(as_constant)), lambda _, rank: (rank + 1) % spacing == 0)
+    return placed.sample(share, seed=1).agg(F.transform(evenly_spaced, lambda cut: F.to_json(cut))).first()[0]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.places, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-        strides = [2**bit for bit in range(self.count.bit_length(), -1, -1)]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_block(placed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add `_block`, the number of cuts at or before the row, by a binary search with one projection per step.
 
-    def border(self, block: Column, group: Column) -> Column:
-        """Whether the block begins or ends inside the group."""
-        return (F.get(self.groups, block - 1) == group) | (F.get(self.groups, block) == group)
+    The cuts are constants of the plan, so every task, retried or not, draws the same blocks.
+    """
+    places, block = ArrayType(placed.schema["_place"].dataType), F.col("_block")
+    searched = placed.withColumn("_block", F.lit(0))
+    for stride in (2**step for step in reversed(range(len(cuts).bit_length() or 1))):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), places)
+        searched = searched.withColumn("_block", 2 * block + flag(F.get(midpoints, block) <= F.col("_place")))
+    return searched
 
 
-def _sample_cuts(rows: DataFrame, group: Column, place: Column, block_rows: float) -> _Cuts:
-    """Evenly spaced places from a sample with a fixed number of rows per block, however large the table."""
-    share = _sample_share(block_rows)
-    spacing = round(block_rows * share)
-    placed = rows.select(place.alias("place"), group.alias("group"))
-    in_order = F.sort_array(F.collect_list("place"))
-    text, count = (
-        placed.sample(share, seed=1)
-        .groupBy("group")
-        .agg(F.filter(in_order, lambda _, rank: (rank + 1) % spacing == 0).alias("cuts"))
-        .agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
-        .select(F.to_json("cuts"), F.size("cuts"))
-        .first()
-    )
-    places, groups = (F.sort_array(F.from_json(F.lit(text), ArrayType(field.dataType))) for field in placed.schema)
-    return _Cuts(places, groups, count)
+def _carried_into_blocks(blocks: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    """What a group's other blocks contribute to each of its blocks: at most two rows per cut.
 
-
-def _carried_into_blocks(blocks: DataFrame, cuts: _Cuts, scans: Mapping[str, Scan]) -> DataFrame:
-    """For each block of a cut group, what the group's other blocks contribute to each scan."""
-    window = Window.partitionBy("_group").orderBy("_block")
-    carried = [scan.across_blocks(F.col(name), window).alias(name) for name, scan in scans.items()]
-    # Unlike a filter, exploding drops the other groups' rows without making Spark search for each block again.
-    if_cut = F.when(cuts.border(F.col("_block"), F.col("_group")), F.array(F.struct("_group", "_block")))
+    The summaries take a pass over the rows, so they are stored rather than computed while a broadcast waits.
+    """
+    group = Window.partitionBy("_group")
+    carried = [scan.across_blocks(F.col(name), group.orderBy("_block")).alias(name) for name, scan in scans.items()]
+    summaries = (scan.block_summary(F.col("_place")).alias(name) for name, scan in scans.items())
     return (
-        blocks.select(*(name for name in blocks.columns if name not in ("_group", "_block")), F.inline(if_cut))
-        .groupBy("_group", "_block")
-        .agg(*(scan.block_summary(F.col("_place")).alias(name) for name, scan in scans.items()))
-        .select("_group", "_block", F.struct(*carried).alias("_carried"))
+        materialize(blocks.groupBy("_group", "_block").agg(*summaries), "block-summaries")
+        .withColumns({"_carried": F.struct(*carried), "_is_cut": F.count("*").over(group) > 1})
+        .where("_is_cut")
+        .select("_group", "_block", "_carried")
     )
 
 

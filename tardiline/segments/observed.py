@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tardiline.functions.delays import DELAY_SECONDS
 from tardiline.functions.numbers import clip, finite
 from tardiline.functions.times import calendar_columns, parse_wall_time
-from tardiline.operators.ordered import GroupSizes, next_row, position, previous_row, scan_groups
+from tardiline.operators.joins import join_salted
+from tardiline.operators.ordered import GroupSizes, measure_groups, next_row, position, previous_row, scan_groups
 from tardiline.schemas import EVENT_MEASURES
 
 SEGMENT = ("trip_id", "segment_no")
@@ -21,18 +22,19 @@ def with_calendar(events: DataFrame) -> DataFrame:
     return timed.withColumns(calendar_columns(F.col("event_ts"))).drop("event_time")
 
 
-def attach_schedule(events: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+def attach_schedule(events: DataFrame, trips: DataFrame, stop_times: DataFrame, salted: bool = False) -> DataFrame:
     """Give each event its trip's and stop time's columns, and turn non-finite readings into nulls.
 
     No event is lost. One at a stop that its trip visits twice appears once per visit, unless the events have
-    a `stop_sequence` of their own. Trips are joined last, which leaves the rows partitioned by trip.
+    a `stop_sequence` of their own. Trips are joined last, which leaves the rows partitioned by trip; `salted`
+    gives that up to scatter the events of overgrown trips.
     """
     call = [name for name in ("trip_id", "stop_id", "stop_sequence") if name in events.columns]
-    return (
-        events.withColumns({name: finite(F.col(name)) for name in _READINGS})
-        .join(stop_times, call, "left")
-        .join(trips, "trip_id", "left")
-    )
+    joined = events.withColumns({name: finite(F.col(name)) for name in _READINGS})
+    for lookup, keys in ((stop_times, call), (trips, ["trip_id"])):
+        is_hot = measure_groups(events, keys).is_large if salted else None
+        joined = join_salted(joined, lookup, keys, is_hot, by="event_no")
+    return joined
 
 
 def pair_stops(calls: DataFrame, trip_sizes: GroupSizes | None = None) -> DataFrame:

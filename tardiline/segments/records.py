@@ -67,14 +67,14 @@ class TripRecords:
         return self._paired_on(self.schedule.stop_times)
 
     def rated_segments(self) -> DataFrame:
-        """The segments with the headway within their trip, their scheduled minutes and the target."""
-        segments = with_headway(self._paired_on(self.schedule.timetable), SAME_TRIP, self.trip_sizes)
-        return with_target(segments, self.schedule.edge_minutes)
+        """The segments with their scheduled minutes and the target."""
+        return with_target(self._paired_on(self.schedule.timetable), self.schedule.edge_minutes)
 
     @cached_property
     def stored_segments(self) -> DataFrame:
-        """The rated segments, stored once for all the steps that build on them."""
-        return materialize(self.rated_segments(), "segments")
+        """The rated segments with the headway within their trip, stored once for all that builds on them."""
+        spaced = with_headway(self._paired_on(self.schedule.timetable), SAME_TRIP, self.trip_sizes)
+        return materialize(with_target(spaced, self.schedule.edge_minutes), "segments")
 
     def stored_features(self, stops: DataFrame, with_history: History = with_history_by_hour) -> DataFrame:
         """The `training_table`, stored for the many passes that fitting makes."""
@@ -82,7 +82,8 @@ class TripRecords:
 
     def _paired_on(self, stop_times: DataFrame) -> DataFrame:
         events = with_calendar(self.events.dropna(subset="trip_id"))
-        return pair_stops(attach_schedule(events, self.schedule.trips, stop_times), self.trip_sizes)
+        salted = self.trip_sizes.is_large is not None
+        return pair_stops(attach_schedule(events, self.schedule.trips, stop_times, salted), self.trip_sizes)
 
 
 def training_table(
