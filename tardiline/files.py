@@ -28,9 +28,17 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the folder's direct subfolders that hold a file of this name."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, pattern = locate(spark, f"{literal_folder}/*/{file_name}")
-    return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
+    return [path.getParent().getName() for path in _glob(spark, folder, f"*/{file_name}")]
+
+
+def holds_only_output(spark: SparkSession, location: str) -> bool:
+    """Whether the location is free, or a folder of nothing but Spark's part files, partitions and markers."""
+    system, path = locate(spark, location)
+    if system.isFile(path):
+        return False
+    # Part files can be many, so the file system is asked for everything else.
+    others = _glob(spark, location, "{[!_.p],p[!a],pa[!r],par[!t],part[!-]}*")
+    return all("=" in other.getName() for other in others)
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -58,3 +66,9 @@ def read_json(spark: SparkSession, location: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, paths = locate(spark, f"{literal_folder}/{pattern}")
+    return [found.getPath() for found in system.globStatus(paths) or []]

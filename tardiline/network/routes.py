@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tardiline.functions.draws import draw_below
 from tardiline.operators.scratch import materialize
 from tardiline.operators.selection import top_per_group
+from tardiline.sources.sinks import write_text_lines
 
 DIRECTION = ("route_id", "direction_id")
 STOP_ORDER = "route_stop_order"
@@ -34,7 +35,7 @@ def write_stop_lists(stop_lists: DataFrame, location: str) -> None:
     """Store the lists as JSON lines, one per route: `{"route": {"direction": ["stop", ...]}}`."""
     directions = F.map_from_entries(F.sort_array(F.collect_list(F.struct("direction_id", "stops"))))
     routes = stop_lists.groupBy("route_id").agg(directions.alias("directions"))
-    routes.select(F.to_json(F.create_map("route_id", "directions"))).write.mode("overwrite").text(location)
+    write_text_lines(routes.select(F.to_json(F.create_map("route_id", "directions"))), location)
 
 
 def read_stop_lists(spark: SparkSession, location: str) -> DataFrame:

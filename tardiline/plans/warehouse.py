@@ -15,7 +15,7 @@ from tardiline.plans.job import Outcome, job
 from tardiline.schemas import DELAY_LOG, WEATHER_HOURS
 from tardiline.sources.sinks import read_parquet, write_json_lines, write_parquet
 from tardiline.sources.tables import read_table
-from tardiline.warehouse.cleaning import as_delays, dated_delays, in_winter, malformed_rows, winter_delays, with_trip
+from tardiline.warehouse.cleaning import dated_delays, in_winter, malformed_rows, winter_delays, with_trip
 from tardiline.warehouse.daily_store import finished_dates, write_dates
 from tardiline.warehouse.facts import FACTS, join_facts
 from tardiline.warehouse.profiles import count_nulls, count_seasons
@@ -74,7 +74,9 @@ def build_warehouse(spark: SparkSession, source: str, output: str, suffix: str =
         lambda: extract_completed_stops(spark, source, output, suffix),
         lambda: store_schedules(spark, source, output),
     )
-    _, winter = _store_delays(with_trip(as_delays(stops.table, F.col("event_time"), "feed")), output)
+    as_logged = stops.table.withColumn("event_time", F.col("event_time").cast("string"))
+    log = write_parquet(as_logged, DELAY_LOG.location(output))
+    _, winter = _store_delays(with_trip(dated_delays(log, "feed")), output)
 
     versions = ScheduleVersions.of(**read_stored_schedules(spark, output), per_feed=True)
     key = list(versions.key)

@@ -27,13 +27,13 @@ _NO_CELL = "\ufdd0\ufdd1\ufdd2"
 
 def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `location` with these rows, as ZSTD Parquet, and return it as stored."""
-    _parquet_writer(rows, partition_by).option("partitionOverwriteMode", "static").parquet(location)
+    _write_parquet(rows, location, partition_by, overwrite="static")
     return read_parquet(rows.sparkSession, location, rows.schema)
 
 
 def write_partitions(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows fall in and leave all others untouched."""
-    _parquet_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(location)
+    _write_parquet(rows, location, partition_by, overwrite="dynamic")
 
 
 def replace_partitions(
@@ -67,8 +67,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_csv(rows: DataFrame, location: str) -> DataFrame:
     """Replace the folder at `location` with CSV files that each have a header, and return it as stored."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _CSV_RECORDS_PER_FILE)
-    writer.options(**_CSV_DIALECT).csv(location)
+    _replacing(rows, location).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_RECORDS_PER_FILE).csv(location)
     return read_csv(rows.sparkSession, location, rows.schema)
 
 
@@ -80,12 +79,25 @@ def read_csv(spark: SparkSession, location: str | list[str], schema: StructType
 
 def write_json_lines(rows: DataFrame, location: str) -> DataFrame:
     """Replace the folder at `location` with one JSON object per row, and return it as stored."""
-    rows.write.mode("overwrite").json(location)
+    _replacing(rows, location).json(location)
     return rows.sparkSession.read.schema(rows.schema).json(location)
 
 
-def _parquet_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def write_text_lines(lines: DataFrame, location: str) -> None:
+    """Replace the folder at `location` with the lines of a single text column."""
+    _replacing(lines, location).text(location)
+
+
+def _write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str], overwrite: str) -> None:
     if partition_by:
         # Few files per partition, while a partition that is too large for one task is still split.
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.mode("overwrite").option("compression", "zstd").partitionBy(*partition_by)
+    writer = _replacing(rows, location).options(compression="zstd", partitionOverwriteMode=overwrite)
+    writer.partitionBy(*partition_by).parquet(location)
+
+
+def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that may replace an earlier result, but nothing that somebody else put there."""
+    if not files.holds_only_output(rows.sparkSession, location):
+        raise FileExistsError(f"{location} holds something other than a job's output and is left alone")
+    return rows.write.mode("overwrite")

@@ -25,9 +25,9 @@ def malformed_rows(log: DataFrame) -> DataFrame:
     return log.where(_is_malformed())
 
 
-def dated_delays(log: DataFrame) -> DataFrame:
+def dated_delays(log: DataFrame, *keep: str) -> DataFrame:
     """The delays of all log rows that are not malformed. A missing time gives a null date."""
-    return as_delays(log.where(~_is_malformed()), _logged_at())
+    return as_delays(log.where(~_is_malformed()), _logged_at(), *keep)
 
 
 def with_trip(delays: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -77,6 +78,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def run_side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Do the work for all cases, a few at a time. A case's failure shows when its own result is asked for."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The data files below a folder and when each was written."""
     return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("part-*")}

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, duckdb_over, physical_plan, sample_data
+from tardiline.operators.ordered import MIN_BLOCK_ROWS_SETTING
+from tests.support import assert_same_rows, configured, duckdb_over, physical_plan, run_side_by_side, sample_data
 
 PACKAGES = ("sources", "realtime", "warehouse", "network", "segments", "model", "prediction", "plans")
 
@@ -37,7 +38,10 @@ def stated_queries():
         queries, statements = (importlib.import_module(f"tardiline.{package}.{part}") for part in ("queries", "sql"))
         for name, query in vars(queries).items():
             if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                yield query, getattr(statements, name.upper())
+
+
+STATEMENTS = dict(stated_queries())
 
 
 @pytest.fixture(scope="module")
@@ -60,12 +64,21 @@ def rough_data(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_its_statement(spark, rough_data, query, statement):
-    result = query(spark, rough_data)
-    expected = duckdb_over(rough_data).sql(statement).to_arrow_table()
+@pytest.fixture(scope="module")
+def results(spark, rough_data):
+    def run(query):
+        result = query(spark, rough_data)
+        return result.toArrow(), physical_plan(result)
+
+    with configured(spark, {MIN_BLOCK_ROWS_SETTING: "2"}):
+        return run_side_by_side(run, STATEMENTS)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_agrees_with_its_statement(rough_data, results, query):
+    rows, plan = results[query].result()
+    expected = duckdb_over(rough_data).sql(STATEMENTS[query]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in physical_plan(result)
+        assert slow_step not in plan

@@ -49,3 +49,14 @@ def test_replaced_partitions_keep_no_stale_rows(spark, tmp_path):
     replace_partitions(frame(spark, ddl, [(days[1], 2)]), location, ["day"], [(day,) for day in days[1:]])
     assert values(read_parquet(spark, location, ddl)) == [(days[0], 1), (days[1], 2)]
     assert data_files(tmp_path / "day=2024-01-01") == untouched
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "parts.csv", "photos/1.jpg"])
+def test_other_peoples_files_are_never_replaced(spark, tmp_path, name):
+    precious = tmp_path / "odd [name]" / name
+    precious.parent.mkdir(parents=True)
+    precious.write_text("keep")
+    for location in (tmp_path / "odd [name]", precious):
+        with pytest.raises(FileExistsError):
+            write_parquet(spark.range(1), str(location))
+    assert precious.read_text() == "keep"
