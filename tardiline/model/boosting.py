@@ -121,13 +121,18 @@ class DelayModel:
         return [self.schema.label_scale * error for error in errors]
 
     def save(self, folder: str) -> None:
+        """Replace the folder's model. The schema is blanked meanwhile, so that a cut-off save cannot be loaded."""
         spark = self.codes.table.sparkSession
+        trees, schema = f"{folder}/{TREES_FOLDER}", f"{folder}/{_SCHEMA_FILE}"
+        if files.exists(spark, trees) and not files.exists(spark, schema):
+            raise FileExistsError(f"{trees} is not a saved delay model and is left alone")
+        files.write_json(spark, schema, None)
         run_together(
             spark,
-            lambda: self.trees.write().overwrite().save(f"{folder}/{TREES_FOLDER}"),
+            lambda: self.trees.write().overwrite().save(trees),
             lambda: write_parquet(self.codes.table, f"{folder}/{_CODES_FOLDER}"),
         )
-        files.write_json(spark, f"{folder}/{_SCHEMA_FILE}", asdict(self.schema))
+        files.write_json(spark, schema, asdict(self.schema))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -140,7 +145,10 @@ def load_schema_and_codes(spark: SparkSession, folder: str) -> tuple[FeatureSche
     for part in (TREES_FOLDER, _SCHEMA_FILE, _CODES_FOLDER):
         if not files.exists(spark, f"{folder}/{part}"):
             raise MissingModelError(f"{folder} holds no trained model: {part} is missing")
-    schema = FeatureSchema(**files.read_json(spark, f"{folder}/{_SCHEMA_FILE}"))
+    fields = files.read_json(spark, f"{folder}/{_SCHEMA_FILE}")
+    if fields is None:
+        raise MissingModelError(f"{folder} holds no trained model: saving it was cut short")
+    schema = FeatureSchema(**fields)
     codes = read_parquet(spark, f"{folder}/{_CODES_FOLDER}", CODES_SCHEMA)
     return schema, CategoryCodes(codes, schema.unseen_code)
 

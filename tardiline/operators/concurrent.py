@@ -9,11 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list[Any]:
     """Run the steps at once, so that one's short stages fill the cores another leaves idle.
 
     Results come in the order of the steps. The caller's job group and scratch scope apply to all of them.
     """
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(at_most or len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,9 +1,9 @@
 """Window functions over groups of any size.
 
 A Spark window sorts each group in one task, so a hub stop, a busy edge or a trip that was logged over and
-over would hold up a whole job. `scan_groups` first measures the groups on a sample. If none is large, it is
-a plain window. Otherwise it cuts the large groups into consecutive blocks, runs the window in each block and
-adds what the other blocks contribute. The sample only places the cuts; the result is exact wherever they are.
+over would hold up a whole job. `scan_groups` first measures the groups on a sample. Ordinary groups get a plain
+window. Large ones are cut into consecutive blocks; the window runs in each block, and what the other blocks
+contribute is added. The sample only places the cuts: the result is exact wherever they fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -85,7 +85,7 @@ def group_sum(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The rows that a block should hold, and the test for a row of a large group; None if there is no such."""
+    """How many rows a block should hold, and a test for the rows of large groups, None if no group is large."""
 
     block_rows: float
     is_large: Column | None
@@ -97,7 +97,8 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
     most_blocks = min(_MOST_BLOCKS, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
     if not keys:
-        return GroupSizes(max(smallest, rows.count() / most_blocks), F.lit(True))
+        n_rows = rows.count()
+        return GroupSizes(max(1, min(smallest, n_rows / _BLOCKS_PER_PARTITION), n_rows / most_blocks), F.lit(True))
 
     share, group = _sample_share(smallest), F.xxhash64(*keys)
     sizes = rows.select(group.alias("group")).sample(share, seed=0).groupBy("group").count()

@@ -33,7 +33,7 @@ from tardiline.sources.deliveries import (
     read_weather_files,
     schedule_tables,
 )
-from tardiline.sources.landing import read_landing
+from tardiline.sources.landing import EVENTS, GTFS, REALTIME, SCHEDULE, WEATHER, read_landing
 from tardiline.sources.sinks import (
     empty_table,
     read_csv,
@@ -56,7 +56,7 @@ def extract_completed_stops(spark: SparkSession, source: str, output: str, suffi
     Writes `completed_stops`, which a rerun replaces, and lists unreadable archives and corrupt snapshots in
     `realtime_problems`.
     """
-    decoded = materialize(decode_archives(read_landing(spark, source), suffix), "snapshots")
+    decoded = materialize(decode_archives(read_landing(spark, source, REALTIME), suffix), "snapshots")
 
     def write_stops() -> DataFrame:
         stops = detect_completions(snapshots_of(decoded)).select("feed", *DELAY_LOG.columns)
@@ -109,7 +109,7 @@ def store_schedules(spark: SparkSession, source: str, output: str) -> Outcome:
     A rerun replaces the versions that it finds and keeps the others. Archives that are unreadable or
     incomplete store nothing; `schedule_archives` says so. Returns the versions stored by this run.
     """
-    chunks = materialize(chunk_schedules(read_landing(spark, source)), "schedule-chunks")
+    chunks = materialize(chunk_schedules(read_landing(spark, source, SCHEDULE)), "schedule-chunks")
     archives = chunks.select(*VERSION, F.coalesce("problem", F.lit("stored")).alias("status")).distinct()
     archives = write_json_lines(archives, f"{output}/schedule_archives")
     stored = archives.where(F.col("status") == "stored").select(*VERSION)
@@ -140,7 +140,7 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
 @job
 def convert_weather(spark: SparkSession, source: str, output: str) -> Outcome:
     """Convert the stations' hourly CSV files into one typed weather table, replacing the old one."""
-    stored = write_parquet(read_weather_files(read_landing(spark, source)), WEATHER_HOURS.location(output))
+    stored = write_parquet(read_weather_files(read_landing(spark, source, WEATHER)), WEATHER_HOURS.location(output))
     undated = F.count_if(F.isnull("obs_date") | F.isnull("hod")).alias("n_undated")
     return Outcome(stored, stored.agg(F.count("*").alias("n_rows"), undated).first().asDict())
 
@@ -152,14 +152,14 @@ def import_training_files(spark: SparkSession, source: str, output: str, time_ti
     `time_title` is the header of the events' time column. The routes become today's version of the daily
     routes. Returns the stop events, numbered in order of file and record.
     """
-    landing = read_landing(spark, source)
+    schedule = read_landing(spark, source, GTFS)
 
     def listed(member: str, table: Table) -> DataFrame:
-        records = read_records(landing.where(F.col("file_path") == f"gtfs/{member}.txt"), table)
+        records = read_records(schedule.where(F.col("file_path") == f"{GTFS}/{member}.txt"), table)
         placed = records.withColumns({"line_no": F.col("record_no"), "feed_date": F.current_date()})
         return placed.select(*table.columns)
 
-    records = materialize(read_event_files(landing, time_title), "event-records")
+    records = materialize(read_event_files(read_landing(spark, source, EVENTS), time_title), "event-records")
     events = scan_groups(records, [], ["file_path", "record_no"], {"event_no": position()})
     tables = [
         (STOP_EVENTS, events.select(*STOP_EVENTS.columns)),

@@ -48,12 +48,15 @@ def clean_history(spark: SparkSession, source: str, output: str) -> Outcome:
 
 
 @job
-def build_daily_facts(spark: SparkSession, source: str, output: str, before: date | None = None) -> Outcome:
+def build_daily_facts(
+    spark: SparkSession, source: str, output: str, before: date | None = None, zone: str | None = None
+) -> Outcome:
     """Join the log's winter delays to their day's schedule and weather, for the dates not yet written.
 
-    `before` leaves later dates to another run. `read_date_report` tells what happened to each date.
+    `before` leaves later dates to another run. Days and hours are UTC unless schedule and weather are kept in
+    another `zone`. `read_date_report` tells what happened to each date.
     """
-    delays = winter_delays(read_table(spark, source, DELAY_LOG))
+    delays = winter_delays(read_table(spark, source, DELAY_LOG), zone=zone)
     if before is not None:
         delays = delays.where(F.col("date") < before)
     versions = ScheduleVersions.read(spark, source)

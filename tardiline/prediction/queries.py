@@ -20,7 +20,7 @@ from tardiline.prediction.scenarios import SCENARIOS, Scenario, compare_scenario
 from tardiline.prediction.scorers import BatchScorer, FormulaScorer, Scorer
 from tardiline.schemas import DAILY_ROUTES, DELAY_LOG, EDGE, EVENT_WEATHER, STOPS
 from tardiline.segments.records import TripRecords, ground_truth
-from tardiline.sources.landing import read_landing
+from tardiline.sources.landing import REQUESTS, read_landing
 from tardiline.sources.tables import read_table
 from tardiline.warehouse.cleaning import winter_delays
 
@@ -40,7 +40,7 @@ def sorted_options(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
     """The form posts, validated and with ids in place of names."""
     routes = forms.current_routes(read_table(spark, folder, DAILY_ROUTES))
-    posts = forms.read_posts(read_landing(spark, folder))
+    posts = forms.read_posts(read_landing(spark, folder, REQUESTS))
     return forms.resolve_posts(posts, routes, read_table(spark, folder, STOPS))
 
 

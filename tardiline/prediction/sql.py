@@ -21,15 +21,15 @@ _ROUTING_ERRORS = """
     WHEN route_id IS NULL OR route_id NOT IN (SELECT route_id FROM stop_order) THEN 'unknown_route'
     WHEN served_by IS NULL THEN 'bad_stop_order'"""
 
-_THEN_JUDGED = f"""
-judged AS (
+_THEN_CHECKED = f"""
+checked AS (
     SELECT *, CASE {_ROUTING_ERRORS}
                    WHEN (departure_hour IS NOT NULL AND state IS NOT NULL AND isfinite(temp_c)
                          AND isfinite(wind_ms) AND isfinite(visibility_km)) IS NOT TRUE
                    THEN 'invalid_request' END AS error,
            coalesce({finite('origin_departure_delay_sec')}, 0) AS departure_delay
     FROM journey_requests LEFT JOIN served USING (route_id, origin_stop_id, dest_stop_id)),
-accepted AS (SELECT * FROM judged WHERE error IS NULL)"""
+accepted AS (SELECT * FROM checked WHERE error IS NULL)"""
 
 _THEN_ROUTE_HOPS = f"""
 neighbours AS (
@@ -42,7 +42,7 @@ route_hops AS (
            CASE WHEN edge_rate_med IS NULL THEN 0 ELSE n END AS prior_n, prior_n / (prior_n + 20) AS alpha
     FROM neighbours LEFT JOIN edge_minutes USING ({EDGE}) LEFT JOIN edge_rates USING ({EDGE}))"""
 
-_WITH_REQUESTED_HOPS = f"""{WITH_SEGMENTS}, {_THEN_SERVED}, {_THEN_JUDGED}, {_THEN_ROUTE_HOPS},
+_WITH_REQUESTED_HOPS = f"""{WITH_SEGMENTS}, {_THEN_SERVED}, {_THEN_CHECKED}, {_THEN_ROUTE_HOPS},
 requested_hops AS (
     SELECT r.* EXCLUDE (route_id, origin_stop_id, dest_stop_id), h.*, stop_pos - origin_pos + 1 AS hop_no
     FROM accepted r JOIN route_hops h ON h.route_id = r.route_id AND h.direction_id = served_by
@@ -94,9 +94,9 @@ SELECT v.file_path, error, route_id, origin_stop_id, dest_stop_id, hour(departur
        (isodow(departure) - 1)::INT AS dow, (dow >= 5)::INT AS is_weekend, state, temp_c, wind_ms, visibility_km
 FROM verdicts v LEFT JOIN fields f ON f.file_path = v.file_path AND error IS NULL"""
 
-RESOLVE_DIRECTION = f"""WITH {WITH_NETWORK}, {_THEN_SERVED}, {_THEN_JUDGED}
+RESOLVE_DIRECTION = f"""WITH {WITH_NETWORK}, {_THEN_SERVED}, {_THEN_CHECKED}
 SELECT request_id, j.error, a.served_by AS direction_id, a.origin_pos, a.dest_pos
-FROM judged j LEFT JOIN accepted a USING (request_id)"""
+FROM checked j LEFT JOIN accepted a USING (request_id)"""
 
 JOURNEY_HOPS = f"""WITH {_WITH_REQUESTED_HOPS}
 SELECT request_id, hop_no, {EDGE}, sched_hop_min, prior_rate, prior_n, alpha FROM requested_hops"""
@@ -125,7 +125,7 @@ JOURNEY_ROLLOUT = f"""WITH RECURSIVE {_WITH_REQUESTED_HOPS},
 starts AS (SELECT request_id AS journey, served_by AS direction_id, * FROM accepted), {_THEN_WALK}
 SELECT request_id, error, walk.dest_pos - origin_pos AS n_hops, gain_sec,
        CASE WHEN gain_sec < 0 THEN 0 ELSE gain_sec END AS predicted_delay_seconds
-FROM judged LEFT JOIN walk ON journey = request_id AND stop_pos = walk.dest_pos"""
+FROM checked LEFT JOIN walk ON journey = request_id AND stop_pos = walk.dest_pos"""
 
 ROUTE_DELAY_MATRIX = f"""WITH RECURSIVE {WITH_SEGMENTS}, {_THEN_ROUTE_HOPS},
 starts AS (

@@ -48,11 +48,8 @@ def _as_lists(snapshots: DataFrame, *keep: str) -> DataFrame:
     ids = F.transform(
         "trips", lambda trip: F.array_repeat(F.coalesce(trip["trip_id"], F.lit("")), F.size(trip["stop_time_updates"]))
     )
-    return (
-        snapshots.where(~F.col("is_corrupt"))
-        .withColumn("trips", trips)
-        .select(*keep, "feed_epoch", F.flatten(ids).alias("trip_id"), F.flatten("trips.stop_time_updates").alias("update"))
-    )
+    lists = F.flatten(ids).alias("trip_id"), F.flatten("trips.stop_time_updates").alias("update")
+    return snapshots.where(~F.col("is_corrupt")).withColumn("trips", trips).select(*keep, "feed_epoch", *lists)
 
 
 def _record(entry: Column) -> list[Column]:

@@ -76,9 +76,14 @@ class TripRecords:
         spaced = with_headway(self._paired_on(self.schedule.timetable), SAME_TRIP, self.trip_sizes)
         return materialize(with_target(spaced, self.schedule.edge_minutes), "segments")
 
-    def stored_features(self, stops: DataFrame, with_history: History = with_history_by_hour) -> DataFrame:
-        """The `training_table`, stored for the many passes that fitting makes."""
-        return materialize(training_table(self.stored_segments, stops, with_history), "features")
+    def stored_features(
+        self, stops: DataFrame, with_history: History = with_history_by_hour, real_headway: bool = False
+    ) -> DataFrame:
+        """The `training_table`, stored for fitting. `real_headway` measures between all trips of a route."""
+        segments = self.stored_segments
+        if real_headway:
+            segments = materialize(with_headway(segments, SAME_ROUTE), "segments")
+        return materialize(training_table(segments, stops, with_history), "features")
 
     def _paired_on(self, stop_times: DataFrame) -> DataFrame:
         events = with_calendar(self.events.dropna(subset="trip_id"))

@@ -12,21 +12,27 @@ from tardiline.schemas import RAW_FILES
 from tardiline.sources.sinks import empty_table
 from tardiline.sources.tables import read_table
 
+# The subfolders of a landing area.
 REALTIME = "realtime"
 SCHEDULE = "schedule"
+WEATHER = "weather"
+EVENTS = "events"
+REQUESTS = "requests"
+GTFS = "gtfs"
 
 # Each kind's path, without its suffix, from the feed's name and the date.
 _ARCHIVE_PATHS = {REALTIME: "realtime/%s-TripUpdates-%s", SCHEDULE: "schedule/GTFS-%s-%s"}
 _FEED_AND_DATE = ("([a-z0-9]+)", r"(\d{4}-\d\d-\d\d)")
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's `raw_files` table or, without one, its own files. A missing folder holds no files."""
+def read_landing(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
+    """The folder's `raw_files` table or, without one, the files of these subfolders, which may be missing."""
     if files.exists(spark, RAW_FILES.location(folder)):
         return read_table(spark, folder, RAW_FILES)
-    if not files.exists(spark, folder):
+    present = [f"{folder}/{name}" for name in subfolders if files.exists(spark, f"{folder}/{name}")]
+    if not present:
         return empty_table(spark, RAW_FILES.ddl)
-    loose = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    loose = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
     filled = as_landing(loose, folder)
 
     # Spark lists files without a byte but reads no row for them, and here they are worth reporting.

@@ -9,25 +9,25 @@ from tardiline.realtime.completions import sequence_snapshots
 from tardiline.realtime.updates import all_updates
 from tardiline.sources.csv_files import profile_headers
 from tardiline.sources.deliveries import chunk_schedules, read_event_files
-from tardiline.sources.landing import list_archives, plan_backfill, read_landing
+from tardiline.sources.landing import EVENTS, REALTIME, SCHEDULE, list_archives, plan_backfill, read_landing
 from tardiline.sources.snapshots import barren_archives, decode_archives, snapshots_of
 
 
 def archive_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The daily realtime and schedule archives, found by name and numbered by date."""
-    return list_archives(read_landing(spark, folder))
+    return list_archives(read_landing(spark, folder, REALTIME, SCHEDULE))
 
 
 def archive_backfill_plan(
     spark: SparkSession, folder: str, first: date = date(2023, 10, 26), last: date = date(2024, 5, 7)
 ) -> DataFrame:
     """Which archives of a date range are present and which still have to be fetched."""
-    return plan_backfill(read_landing(spark, folder), first, last)
+    return plan_backfill(read_landing(spark, folder, REALTIME, SCHEDULE), first, last)
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's snapshots in order, with their status, and the archives that hold none."""
-    decoded = materialize(decode_archives(read_landing(spark, folder)).drop("entities"), "manifest")
+    decoded = materialize(decode_archives(read_landing(spark, folder, REALTIME)).drop("entities"), "manifest")
     numbered = sequence_snapshots(snapshots_of(decoded))
     manifest = numbered.unionByName(barren_archives(decoded), allowMissingColumns=True)
     return manifest.select("feed", "feed_date", "member_path", "snapshot_no", "status", "n_updates")
@@ -35,14 +35,14 @@ def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_updates_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every stop-time update of every snapshot in the realtime archives."""
-    return all_updates(decode_archives(read_landing(spark, folder)), "feed", "feed_date", "member_path")
+    return all_updates(decode_archives(read_landing(spark, folder, REALTIME)), "feed", "feed_date", "member_path")
 
 
 def schedule_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns each day's schedule files have, where, and how well they are filled."""
-    return profile_headers(chunk_schedules(read_landing(spark, folder)), ["feed", "feed_date", "table_name"])
+    return profile_headers(chunk_schedules(read_landing(spark, folder, SCHEDULE)), ["feed", "feed_date", "table_name"])
 
 
 def event_batches_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered CSV batches of stop events as one typed table."""
-    return read_event_files(read_landing(spark, folder))
+    return read_event_files(read_landing(spark, folder, EVENTS))

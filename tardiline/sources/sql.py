@@ -23,7 +23,7 @@ wanted AS (
          (VALUES ('realtime', 'realtime/{{}}-TripUpdates-{{}}.zip'),
                  ('schedule', 'schedule/GTFS-{{}}-{{}}.zip')) kinds(kind, template),
          generate_series(DATE '2023-10-26', DATE '2024-05-07', INTERVAL 1 DAY) days(day)),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN file_path IN (SELECT file_path FROM archives) THEN 'present' ELSE 'missing' END AS status
     FROM wanted)
-SELECT *, count(*) OVER (PARTITION BY feed, kind, status) AS status_total FROM judged"""
+SELECT *, count(*) OVER (PARTITION BY feed, kind, status) AS status_total FROM checked"""

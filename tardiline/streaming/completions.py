@@ -16,6 +16,7 @@ from tardiline.operators.ordered import max_before, scan_groups
 from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import COMPLETED_STOPS, FEED_ORDER, detect_completions, feed_place, last_snapshots
 from tardiline.schemas import FEED_SNAPSHOTS, WEATHER_HOURS, Table, typed
+from tardiline.sources.landing import REALTIME
 from tardiline.sources.snapshots import decode_archives, snapshots_of
 from tardiline.sources.tables import read_table
 from tardiline.streaming.runner import run_batches, watch_inbox, watch_landing
@@ -47,7 +48,7 @@ def stream_archives(
     spark: SparkSession, inbox: str, output: str, suffix: str = ".zip", every: str | None = None
 ) -> StreamingQuery:
     """Like `stream_completed_stops`, straight from the daily archives that arrive in a landing folder."""
-    snapshots = snapshots_of(decode_archives(watch_landing(spark, inbox), suffix))
+    snapshots = snapshots_of(decode_archives(watch_landing(spark, inbox, REALTIME), suffix))
     handle = partial(_advance_feeds, output, BatchLog(spark, output, DETECTED_STOPS).append)
     return run_batches(snapshots.withColumn("landed_at", F.localtimestamp()), output, handle, every)
 
@@ -90,7 +91,7 @@ def _advance_feeds(
     spark = batch.sparkSession
     handover = Handover(spark, output, FEED_SNAPSHOTS)
     carried = handover.left_for(batch_id)
-    arrivals = materialize(_judge_arrivals(batch, carried, by_arrival), "arrivals")
+    arrivals = materialize(_mark_late(batch, carried, by_arrival), "arrivals")
     late = arrivals.where("is_late")
     in_order = batch.join(late, "snapshot_path", "anti").select(*carried.columns).unionByName(carried)
     run_together(
@@ -102,7 +103,7 @@ def _advance_feeds(
     )
 
 
-def _judge_arrivals(batch: DataFrame, carried: DataFrame, by_arrival: bool) -> DataFrame:
+def _mark_late(batch: DataFrame, carried: DataFrame, by_arrival: bool) -> DataFrame:
     """`ARRIVALS` for a batch: a snapshot is late if its feed had already reached or passed its place."""
     listing = batch.select("feed", "landed_at", *FEED_ORDER)
     reached = F.col("carried")

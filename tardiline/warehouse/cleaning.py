@@ -40,9 +40,10 @@ def in_winter(delays: DataFrame) -> DataFrame:
     return delays.where(is_winter(F.col("date")))
 
 
-def winter_delays(log: DataFrame, *keep: str) -> DataFrame:
-    """The log's clean delays of the snow season. Malformed times fall out with the season filter."""
-    return in_winter(with_trip(as_delays(log, _logged_at(), *keep)))
+def winter_delays(log: DataFrame, *keep: str, zone: str | None = None) -> DataFrame:
+    """The log's clean delays of the snow season, by UTC or a `zone`'s time. Malformed times fall out."""
+    moment = F.convert_timezone(F.lit("UTC"), F.lit(zone), _logged_at()) if zone else _logged_at()
+    return in_winter(with_trip(as_delays(log, moment, *keep)))
 
 
 def localize_delays(log: DataFrame, zone: str) -> DataFrame:

@@ -18,7 +18,8 @@ from tests.feeds import zipped
 from tests.support import duckdb_over, frame, sample_data, store, values
 
 SCHEDULE = {
-    "trips.txt": '\ufeffroute_id,trip_id,trip_headsign\r\n01,007,"Old ""Gate"",\r\nnorth"\r\n\r\n02\r\n, x ,,surplus\r\n',
+    "trips.txt": '\ufeffroute_id,trip_id,trip_headsign\r\n'
+    '01,007,"Old ""Gate"",\r\nnorth"\r\n\r\n02\r\n, x ,,surplus\r\n',
     "routes.txt": "route_id,route_type,Route_ID,feed,odd.name\n01,3,a,b,c\n01,3,a,b,c\n",
     "stop_times.txt": "trip_id,stop_id",
 }
@@ -112,6 +113,13 @@ def test_weather_cells_that_do_not_fit_become_null(spark, tmp_path):
     assert outcome.table.where("record_no = hod").count() == 8192
 
 
+def test_a_landing_folder_can_hold_its_own_tables(spark, tmp_path):
+    (tmp_path / "weather").mkdir()
+    (tmp_path / "weather/a.csv").write_text("Date,HOD\n2024-01-01,7\n")
+    for _ in range(2):
+        assert values(ingest.convert_weather(spark, str(tmp_path), str(tmp_path)).table, "hod") == [7]
+
+
 def test_default_weather_is_for_absent_columns_only(spark, tmp_path):
     delivered = {
         "events/a.csv": b"stop_id,trip_id,arrival_delay_sec\n 01,007, 5 \n",

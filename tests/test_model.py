@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardiline.model import validation
-from tardiline.model.boosting import CATEGORICAL, NUMERIC_FEATURES, TARGET_ENCODED, Boosting, DelayModel, fit_model
+from tardiline.model.boosting import (
+    CATEGORICAL,
+    NUMERIC_FEATURES,
+    TARGET_ENCODED,
+    Boosting,
+    DelayModel,
+    MissingModelError,
+    fit_model,
+)
 from tardiline.model.encoding import CATEGORIES
 from tardiline.model.queries import target_encoding_oof, time_split_validation
 from tardiline.model.sql import OUT_OF_FOLD_ENCODINGS
@@ -18,6 +26,7 @@ from tardiline.prediction.scorers import BatchScorer
 from tardiline.schemas import STOPS
 from tardiline.segments.features import TARGET, with_history_by_time
 from tardiline.segments.records import TripRecords
+from tardiline.segments.sql import HEADWAY_ACROSS_TRIPS
 from tardiline.sources.tables import read_table
 from tests.support import assert_same_rows, duckdb_over, frame, sample_data, values
 
@@ -85,6 +94,22 @@ def test_a_model_learns_and_survives_saving(spark, features, tmp_path, model_typ
     np.testing.assert_allclose(scorer.model(scored), scored.predicted_rate, atol=1e-9)
 
 
+def test_features_can_carry_the_real_headway(records, stops):
+    headways = records.stored_features(stops, real_headway=True).select("trip_id", "segment_no", "headway_min")
+    expected = duckdb_over(sample_data("sf0.01")).sql(HEADWAY_ACROSS_TRIPS).to_arrow_table()
+    assert_same_rows(headways, expected.select(headways.columns))
+
+
+def test_a_cut_off_save_cannot_be_loaded(spark, bundle_folder, tmp_path):
+    model = DelayModel.load(spark, bundle_folder)
+    model.save(str(tmp_path))
+    failing = model.codes.table.withColumn("code", F.raise_error(F.lit("made-up fault")).cast("double"))
+    with pytest.raises(Exception, match="made-up fault"):
+        replace(model, codes=replace(model.codes, table=failing)).save(str(tmp_path))
+    with pytest.raises(MissingModelError, match="cut short"):
+        DelayModel.load(spark, str(tmp_path))
+
+
 def test_thousands_of_stops_are_told_apart(spark):
     draw = random.Random(4)
     rates = {f"{stop:05d}": draw.choice([-20.0, 0.0, 40.0]) for stop in range(3000)}

@@ -26,7 +26,8 @@ def test_events_pair_up_by_sequence_then_by_log_order(spark):
 
 def test_target_and_prior_measure_a_skipped_stop_differently(spark):
     stop_times = [*calls("skips", "ABC", minutes=[0, 4, 10]), *calls("gaps", "ABD", [10, 20, 30], [0, 6, 9])]
-    events = [seen("skips", "A"), seen("skips", "C", 20), seen("gaps", "A"), seen("gaps", "B", 10), seen("gaps", "?", 17)]
+    events = [seen("skips", "A"), seen("skips", "C", 20)]
+    events += [seen("gaps", "A"), seen("gaps", "B", 10), seen("gaps", "?", 17)]
     segments = records_of(spark, events, stop_times).stored_segments
     assert values(segments, "dest_stop_id", "hop_source", "sched_hop_min", features.TARGET) == [
         ("?", "default", 3.5, 2),

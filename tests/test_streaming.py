@@ -148,7 +148,8 @@ def test_a_late_event_splits_a_segment(spark, tmp_path):
     rig = Rig(spark, tmp_path, STOP_EVENTS, partial(priors.stream_edge_priors, tables=str(tables), buckets=64))
 
     def edges():
-        return values(priors.read_edge_priors(spark, rig.output), "origin_stop_id", "dest_stop_id", "edge_rate_med", "n")
+        stored = priors.read_edge_priors(spark, rig.output)
+        return values(stored, "origin_stop_id", "dest_stop_id", "edge_rate_med", "n")
 
     rig.deliver(events[:4])
     assert edges() == [("A", "B", 3, 1), ("A", "C", 2, 1)]

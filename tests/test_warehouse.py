@@ -88,6 +88,11 @@ def test_a_restart_writes_only_what_is_missing(spark, source, tmp_path):
     assert data_files(facts) == complete
 
 
+def test_a_time_zone_moves_delays_to_the_local_day(spark, source, tmp_path):
+    facts = warehouse.build_daily_facts(spark, source, str(tmp_path), zone="Atlantic/Azores").table
+    assert values(facts.where("trip_id = 'night'"), "date", "hod", "shape_dist_traveled") == [(day(1), 23, "0")]
+
+
 def test_a_failing_date_does_not_stop_the_others(spark, tmp_path):
     rows = spark.range(3).select(
         F.date_add(F.lit(day(1)), F.col("id").cast("int")).alias("date"),

@@ -15,7 +15,8 @@ def calls(trip, stops, sequences=None, minutes=None):
 
 
 def seen(trip, stop, delay=0, time=None):
-    return {"trip_id": trip, "stop_id": stop, "event_time": time, "arrival_delay_sec": delay, "departure_delay_sec": delay}
+    delays = {"arrival_delay_sec": delay, "departure_delay_sec": delay}
+    return {"trip_id": trip, "stop_id": stop, "event_time": time, **delays}
 
 
 def numbered(events):
