@@ -6,11 +6,11 @@ from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline import files
-from tardiline.functions.numbers import clip, finite
+from tardiline.functions.numbers import finite
 from tardiline.model.encoding import (
     CATEGORIES,
     CODES_SCHEMA,
@@ -58,7 +58,7 @@ MISSING = -1e9
 # Under absolute loss an MLlib tree moves a prediction by up to the step size in units of the label, however
 # close the prediction already is. The unit is this many times the error that the first tree leaves: large
 # enough for few trees to go a long way, and small enough not to overshoot.
-_LABEL_UNIT = 4.5
+_LABEL_UNIT = 4
 
 # The first tree takes means, which rare incidents would drag along. The outermost percent of targets is
 # therefore pulled in to this many interquartile ranges from the median. Later trees only see signs.
@@ -81,7 +81,7 @@ class Boosting:
     step: float = 0.08
     row_share: float = 1.0
     column_share: float = 1.0
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 10
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -167,7 +167,7 @@ def fit_model(features: DataFrame, settings: Boosting = Boosting()) -> DelayMode
 
     # Even partitions in a fixed order make the fit independent of how the input is stored.
     arranged = coded.repartition(_task_count(features.sparkSession, n_rows), *SEGMENT).sortWithinPartitions(*SEGMENT)
-    examples = _assemble(arranged, schema).select("_features", clip(F.col(TARGET), fences).alias(TARGET)).persist()
+    examples = _assemble(arranged, schema).select("_features", _without_incidents(centre, fences)).persist()
     try:
         schema = replace(schema, label_scale=_LABEL_UNIT * max(_first_tree_error(examples, settings), spread / 1e4))
         trees = GBTRegressor(
@@ -195,6 +195,13 @@ def _measure_targets(segments: DataFrame) -> tuple[int, float, float, tuple[floa
     return n_rows, centre, spread, (min(lowest, centre - _FENCE * spread), max(highest, centre + _FENCE * spread))
 
 
+def _without_incidents(centre: float, fences: tuple[float, float]) -> Column:
+    """The target within the fences, which move out for an edge whose history shows that it is extreme by nature."""
+    leeway = _FENCE / 2 * F.abs(F.col("edge_hist_rate_mean") - centre)
+    low, high = F.least(F.lit(fences[0]), centre - leeway), F.greatest(F.lit(fences[1]), centre + leeway)
+    return F.least(F.greatest(TARGET, low), high).alias(TARGET)
+
+
 def _first_tree_error(examples: DataFrame, settings: Boosting) -> float:
     fitted = DecisionTreeRegressor(**_tree_shape(settings), labelCol=TARGET).fit(examples).transform(examples)
     return _rough(fitted.agg(F.avg(F.abs(F.col(TARGET) - F.col("_label_estimate")))).first()[0])

@@ -24,6 +24,11 @@ class Schedule:
     def read(cls, spark: SparkSession, folder: str) -> Self:
         return cls(read_table(spark, folder, TRIPS), timed_stops(read_table(spark, folder, STOP_TIMES)))
 
+    def of_trips(self, trip_ids: DataFrame) -> Self:
+        """The part of the schedule that concerns these trips, stored so that the rest is read only once."""
+        tables = (self.trips, self.stop_times)
+        return type(self)(*(materialize(table.join(trip_ids, "trip_id", "semi"), "schedule") for table in tables))
+
     @cached_property
     def timetable(self) -> DataFrame:
         return materialize(build_timetable(self.stop_times), "timetable")

@@ -46,16 +46,12 @@ def stream_edge_priors(
         logged = events.with_batch_ids().where(F.col("batch_id").isin(batches)).drop("batch_id")
         return materialize(logged.join(trips, "trip_id", "semi"), "earlier-events")
 
-    def signed_rates(trip_events: DataFrame, sign: int) -> DataFrame:
-        return segment_rates(TripRecords(trip_events, schedule).segments()).withColumn("sign", F.lit(sign))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = materialize(batch.select("trip_id").distinct(), "batch-trips")
-        known = earlier_events(trips, batch_id)
-        corrections = signed_rates(known, -1).unionByName(signed_rates(known.unionByName(batch), 1))
+        known, planned = run_together(spark, lambda: earlier_events(trips, batch_id), lambda: schedule.of_trips(trips))
         changes, *_ = run_together(
             spark,
-            lambda: materialize(_net(tally(corrections, EDGE, "rate", weight="sign")), "tally-changes"),
+            lambda: _tally_changes(TripRecords(known, planned), TripRecords(known.unionByName(batch), planned)),
             lambda: events.append(batch, batch_id),
             lambda: trips_seen.append(trips, batch_id),
         )
@@ -71,5 +67,13 @@ def read_edge_priors(spark: SparkSession, output: str) -> DataFrame:
     return BucketedTable(spark, output, EDGE_RATES, EDGE).rows()
 
 
+def _tally_changes(before: TripRecords, after: TripRecords) -> DataFrame:
+    taken_back, added = (
+        segment_rates(records.segments()).withColumn("sign", F.lit(sign))
+        for records, sign in ((before, -1), (after, 1))
+    )
+    return materialize(_net(tally(taken_back.unionByName(added), EDGE, "rate", weight="sign")), "tally-changes")
+
+
 def _net(tallies: DataFrame) -> DataFrame:
     return tallies.where(F.col("copies") != 0)

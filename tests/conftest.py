@@ -14,8 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The plans are many and the tables tiny, so the optimizing compiler would only take up cores.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests generate far more code than one job does.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         # A zone with summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

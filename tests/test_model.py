@@ -31,6 +31,7 @@ from tardiline.sources.tables import read_table
 from tests.support import assert_same_rows, duckdb_over, frame, sample_data, values
 
 QUICK = Boosting(max_depth=3, max_trees=4)
+CUT_OFF = datetime(2024, 3, 1)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,25 @@ def features(records, stops):
     return records.stored_features(stops)
 
 
+@pytest.fixture(scope="module")
+def features_by_time(records, stops):
+    return records.stored_features(stops, with_history_by_time)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, features, features_by_time):
+    """The full-size fits by name. They mostly wait for Spark, so they run side by side."""
+    fits = {
+        "later months": lambda: time_split_validation(spark, sample_data("sf0.1")),
+        "folds": lambda: validation.cross_validate(features),
+        "forward": lambda: validation.validate_forward(features_by_time, CUT_OFF),
+        CATEGORICAL: lambda: fit_model(features, Boosting(CATEGORICAL)),
+        TARGET_ENCODED: lambda: fit_model(features, Boosting(TARGET_ENCODED)),
+    }
+    results = run_side_by_side(lambda name: fits[name](), fits)
+    return lambda name: results[name].result()
+
+
 def error_ratio(scored):
     """The mean absolute error as a share of that of the median."""
     known = scored.dropna(subset=TARGET)
@@ -78,8 +98,8 @@ def test_out_of_fold_encodings_and_their_noise(spark):
 
 
 @pytest.mark.parametrize("model_type", [CATEGORICAL, TARGET_ENCODED])
-def test_a_model_learns_and_survives_saving(spark, features, tmp_path, model_type):
-    model = fit_model(features, Boosting(model_type))
+def test_a_model_learns_and_survives_saving(spark, features, fitted, tmp_path, model_type):
+    model = fitted(model_type)
     strangers = features.withColumns({name: F.lit("unseen") for name in ("trip_id", *CATEGORIES)})
     rows = features.unionByName(strangers.withColumn("temp_c", F.lit(math.nan)))
     model.save(str(tmp_path))
@@ -100,8 +120,8 @@ def test_features_can_carry_the_real_headway(records, stops):
     assert_same_rows(headways, expected.select(headways.columns))
 
 
-def test_a_cut_off_save_cannot_be_loaded(spark, bundle_folder, tmp_path):
-    model = DelayModel.load(spark, bundle_folder)
+def test_a_cut_off_save_cannot_be_loaded(spark, fitted, tmp_path):
+    model = fitted(CATEGORICAL)
     model.save(str(tmp_path))
     failing = model.codes.table.withColumn("code", F.raise_error(F.lit("made-up fault")).cast("double"))
     with pytest.raises(Exception, match="made-up fault"):
@@ -130,8 +150,8 @@ def test_a_constant_target_is_learned_and_no_target_is_refused(spark):
         validation.cross_validate(planted_segments(spark, {"A": 1.0}, visits=1), QUICK)
 
 
-def test_cross_validation_keeps_trips_whole_and_beats_the_median(features):
-    held_out = validation.cross_validate(features).toArrow().to_pandas()
+def test_cross_validation_keeps_trips_whole_and_beats_the_median(features, fitted):
+    held_out = fitted("folds").toArrow().to_pandas()
     assert len(held_out) == len(held_out.drop_duplicates(["trip_id", "segment_no"]))
     assert len(held_out) == features.dropna(subset=TARGET).count()
     assert held_out.groupby("trip_id").fold.nunique().max() == 1
@@ -155,19 +175,16 @@ def test_more_trees_lower_the_held_out_error(features):
     assert all(last < first for first, last in zip(curve[0][1:], curve[-1][1:]))
 
 
-def test_a_model_of_the_whole_network_holds_up_in_later_months(spark):
-    assert error_ratio(time_split_validation(spark, sample_data("sf0.1")).toArrow().to_pandas()) < 0.9
-
+def test_a_model_of_the_whole_network_holds_up_in_later_months(fitted):
+    assert error_ratio(fitted("later months").toArrow().to_pandas()) < 0.9
 
-def test_forward_validation_beats_its_baseline_although_many_later_routes_are_new(records, stops):
-    features = records.stored_features(stops, with_history_by_time)
-    cut_off = datetime(2024, 3, 1)
-    scored = validation.validate_forward(features, cut_off).toArrow().to_pandas()
 
-    known = features.toArrow().to_pandas().dropna(subset=TARGET)
-    is_later = known.groupby("trip_id").event_ts.transform("min") >= cut_off
+def test_forward_validation_beats_its_baseline_although_many_later_routes_are_new(features_by_time, fitted):
+    scored = fitted("forward").toArrow().to_pandas()
+    known = features_by_time.toArrow().to_pandas().dropna(subset=TARGET)
+    is_later = known.groupby("trip_id").event_ts.transform("min") >= CUT_OFF
     assert sorted(scored.trip_id) == sorted(known.trip_id[is_later])
     assert set(scored.baseline_rate) == {known[TARGET][~is_later].median()}
     model_error, baseline_error = (scored[TARGET] - scored[rate] for rate in ("predicted_rate", "baseline_rate"))
     assert model_error.abs().mean() < baseline_error.abs().mean()
-    assert validation.validate_forward(features.dropna(subset="event_ts"), datetime(1900, 1, 1)).isEmpty()
+    assert validation.validate_forward(features_by_time.dropna(subset="event_ts"), datetime(1900, 1, 1)).isEmpty()
