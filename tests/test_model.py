@@ -28,7 +28,7 @@ from tardiline.segments.features import TARGET, with_history_by_time
 from tardiline.segments.records import TripRecords
 from tardiline.segments.sql import HEADWAY_ACROSS_TRIPS
 from tardiline.sources.tables import read_table
-from tests.support import assert_same_rows, duckdb_over, frame, sample_data, values
+from tests.support import assert_same_rows, duckdb_over, frame, run_side_by_side, sample_data, values
 
 QUICK = Boosting(max_depth=3, max_trees=4)
 CUT_OFF = datetime(2024, 3, 1)
