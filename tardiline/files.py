@@ -3,6 +3,7 @@
 import json
 import re
 from typing import Any
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +27,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString().rstrip("/")
 
 
+def task_location(spark: SparkSession, location: str) -> str:
+    """The location as a URI that tasks can open with PyArrow. A mount table is resolved to the store behind it."""
+    system, path = locate(spark, location)
+    known, rest = system.makeQualified(path), ""
+    while not system.exists(known):
+        known, rest = known.getParent(), f"/{quote(known.getName())}{rest}"
+    resolved = system.resolvePath(known).toUri()
+    scheme = resolved.getScheme().replace("s3a", "s3")
+    return f"{scheme}://{resolved.getAuthority() or ''}{quote(resolved.getPath())}{rest}"
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the folder's direct subfolders that hold a file of this name."""
     return [path.getParent().getName() for path in _glob(spark, folder, f"*/{file_name}")]
