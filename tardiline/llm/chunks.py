@@ -59,7 +59,7 @@ class ChunkCache:
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = _CACHE_BYTES) -> None:
-        self._encode, self._limit = encode, limit
+        self.encode, self._limit = encode, limit
         self._clear()
 
     def encode_texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +78,7 @@ class ChunkCache:
         missing = np.flatnonzero(entries < 0)
         if len(missing):
             new = chunks.dictionary.take(missing)
-            encoded = arrays.binary_array(*self._encode(new))
+            encoded = arrays.binary_array(*self.encode(new))
             entries[missing] = len(self._ids) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, encoded])
             self._known.add(new)

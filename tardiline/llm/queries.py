@@ -8,7 +8,11 @@ from tardiline.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from tardiline.llm.exact_dedup import find_exact_duplicates
 from tardiline.llm.language_id import identify_languages, learn_references
 from tardiline.llm.licenses import scan_licenses
+from tardiline.llm.lm_scoring import train_language_model
 from tardiline.llm.mixing import cycling_weights, plan_mix
+from tardiline.llm.near_dedup import Similarity, find_near_duplicates
+from tardiline.llm.neighbours import build_index, search_index
+from tardiline.llm.page_text import extract_main_text
 from tardiline.llm.token_files import read_token_files, write_token_files
 from tardiline.operators.scratch import scratch_folder
 
@@ -37,6 +41,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without the site's template around it."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of them so that the rest can measure the accuracy."""
     documents = read_corpus_table(spark, folder, "documents")
@@ -58,3 +67,22 @@ def byte_bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How likely every document is under a model, and a unigram baseline, learned from four fifths of them."""
+    documents = read_corpus_table(spark, folder, "documents")
+    model = train_language_model(documents.where(~is_held_out(5)), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    scores = model.score(documents)
+    return scores.select("doc_id", is_held_out(5).alias("held_out"), *scores.columns[1:])
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of documents that share four fifths of their four-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, folder, "documents"), Similarity(words=4))
