@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tardiline.llm import arrays
 
-_SQUARINGS = 8
+_SAFE_EXPONENT = 30
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 
@@ -97,14 +97,14 @@ class Network:
         embedded += w["position"]
         current = embedded[:, -self.stride :].reshape(-1, self.width)
         queries = (current @ w["query"]).reshape(-1, self.stride, self.width)
-        attention = _exponentiate(queries @ embedded.mT)
-        attention *= np.tri(self.stride, self.context, self.context - self.stride, attention.dtype)
+        future = np.triu(np.full((self.stride, self.context), -np.inf, embedded.dtype), self.context - self.stride + 1)
+        attention = _odds(queries @ embedded.mT, future)
         attention *= 1 / _row_sums(attention)
         gathered = (attention @ embedded).reshape(current.shape)
         attended = current + gathered @ w["value"]
         hidden = np.maximum(_plus(attended @ w["widen"], w["widen_bias"], self.stride), 0)
         final = attended + hidden @ w["narrow"]
-        odds = _exponentiate(_plus(final @ w["output"], w["output_bias"], self.stride))
+        odds = _odds(_plus(final @ w["output"], w["output_bias"], self.stride))
         return embedded, current, queries, attention, gathered, attended, hidden, final, odds
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
@@ -145,18 +145,15 @@ class Adam:
         self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    """The exponential in place, as (1 + x / 256) ** 256: a third of the cost where NumPy has no vector `exp`.
-
-    Its error does no harm, since the results are divided by their own sum and so remain a distribution.
-    """
-    values *= 0.5**_SQUARINGS
-    values += 1
-    if not 0.85 < values.min() <= values.max() < 1.15:
-        np.clip(values, 0.85, 1.15, out=values)
-    for _ in range(_SQUARINGS):
-        np.square(values, out=values)
-    return values
+def _odds(scores: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+    """The softmax of each row up to a factor, in place. Row maxima are slow, and subtracted only if need be."""
+    if not -_SAFE_EXPONENT < scores.min() <= scores.max() < _SAFE_EXPONENT:
+        scores -= (scores if mask is None else scores + mask).max(axis=-1, keepdims=True)
+        # The floor keeps every probability above zero.
+        np.maximum(scores, -2 * _SAFE_EXPONENT, out=scores)
+    if mask is not None:
+        scores += mask
+    return np.exp(scores, out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

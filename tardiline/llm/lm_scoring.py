@@ -47,7 +47,7 @@ class Training:
     """
 
     network: Network = Network()
-    rate: float = 0.02
+    rate: float = 0.01
     shard_words: int = 500_000
     most_shards: int = 4096
     least_words: int = 1_500_000
