@@ -29,8 +29,8 @@ class Rule(NamedTuple):
 
 # A sentence without any of these stems says nothing about licensing.
 _CUES = (
-    "licen[cs]", "copyright", "rights reserved", "permission", "warrant", "public domain", "redistribut",
-    "endorse or promote", "creative ?commons", "gpl", "cc[- ]by", "cc0",
+    *("licen[cs]", "copyright", "reserved", "permission", "warrant", r"public\W+domain", "redistribut", "endorse"),
+    *(r"creative\W*commons", "gpl", r"cc\W+by", "cc0", r"under\W+(?:the\W+)?(?:mit|bsd|isc|apache|mpl|epl)\b"),
 )
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)(?<!\binc\.)[\"')]*\s+|\n[\s*#/;-]*\n|(?=spdx-licen[cs]e-identifier)"
 # Spellings that mean the same, applied in this order to lower-case sentences.
