@@ -27,6 +27,8 @@ _STATE_SETTINGS = {
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.boundedMemoryUsage": "true",
     "rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every partition's store reserves megabytes of disk before it holds a row.
+    "rocksdb.allowFAllocate": "false",
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 _ROW = "struct<doc_id: bigint, file: string, position: bigint>"
