@@ -9,7 +9,7 @@ Only line hashes take part in the pairing, and a host of any size is spread over
 """
 
 import zlib
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -50,12 +50,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_lines(lines: Sequence[Line], shared: Collection[int]) -> list[str]:
     """The page's text without the lines at the `shared` positions, corrected by what the markup says."""
-    content = {at: line for at, line in enumerate(lines) if not line.block.in_furniture}
-    if article := {at: line for at, line in content.items() if line.block.in_article}:
-        has_headline = any(line.block.tag == "h1" for line in article.values())
-        content = {at: line for at, line in content.items() if at in article or line.block.tag == "h1" and not has_headline}
-    content = {at: line for at, line in content.items() if not _is_navigation(line)}
+    content = {at: line for at, line in enumerate(lines) if not (line.block.in_furniture or _is_navigation(line))}
     own = [at for at in content if at not in shared] or list(content)
+    inside = _declared_article(content) or _around_headline(content, own)
+    content, own = {at: content[at] for at in inside}, sorted(set(own) & set(inside)) or inside
     own_places = {_place(content[at]) for at in own}
 
     def is_quoted_text(at: int, line: Line) -> bool:
@@ -95,6 +93,33 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     return row
 
 
+def _declared_article(content: Mapping[int, Line]) -> list[int]:
+    """The lines that the markup calls the article, if any, and the headline even if that stands outside."""
+    article = [at for at, line in content.items() if line.block.in_article]
+    headlines = [at for at, line in content.items() if line.block.tag == "h1"]
+    return article if not article or set(headlines) & set(article) else sorted(article + headlines)
+
+
+def _around_headline(content: Mapping[int, Line], own: Sequence[int]) -> list[int]:
+    """The lines of the smallest element that holds the page's own headline and most of its own other text."""
+    headline = next((at for at in own if content[at].block.tag == "h1"), None)
+    if headline is None:
+        return list(content)
+    # For every element, how far up from the headline it is joined.
+    heights, element = {}, content[headline].block
+    while element:
+        heights[element], element = len(heights), element.parent
+    for line in content.values():
+        passed = [line.block]
+        while passed[-1] not in heights:
+            passed.append(passed[-1].parent)
+        heights.update(dict.fromkeys(passed, heights[passed[-1]]))
+    sizes = [len(content[at].text) * (at != headline) for at in own]
+    held = np.bincount([heights[content[at].block] for at in own], sizes).cumsum()
+    reach = np.searchsorted(held, held[-1] / 2, "right")
+    return [at for at, line in content.items() if heights[line.block] <= reach]
+
+
 def _place(line: Line) -> tuple:
     return line.block.parent, line.block.tag, line.block.names
 

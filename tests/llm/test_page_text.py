@@ -50,6 +50,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<div class='page has-sidebar'><p>text<aside>side</aside><p hidden>x<ul><li><a href=/>Home</a>", ["text"]),
         ("<p class=notice>Cookies!<p>text <svg><text>icon</text></svg><svg/>on</div></b>", ["text on"]),
         ("<h1>Title</h1><div>stray</div><article><table><tr><td>a<td>b</table></article>", ["Title", "a", "b"]),
+        ("<div>Buy now</div><div><div><h1>Title</h1>by us</div><p>A long enough text</div>Nice!", ["Title", "by us", "A long enough text"]),
         ("<div>" * 20_000 + "deep<p", ["deep"]),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
