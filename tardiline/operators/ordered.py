@@ -91,10 +91,13 @@ class GroupSizes:
     is_large: Column | None
 
 
-def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-    """Size up the groups on a sample of their key columns. The answer also covers any finer grouping."""
+def measure_groups(rows: DataFrame, keys: Sequence[str], least_block_rows: int = _MIN_BLOCK_ROWS) -> GroupSizes:
+    """Size up the groups on a sample of their key columns. The answer also covers any finer grouping.
+
+    Rows that each cause much work call for a lower `least_block_rows`.
+    """
     conf = rows.sparkSession.conf
-    smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+    smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(least_block_rows)))
     most_blocks = min(_MOST_BLOCKS, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
     if not keys:
         n_rows = rows.count()
