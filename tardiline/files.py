@@ -6,7 +6,7 @@ from typing import Any
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +38,30 @@ def task_location(spark: SparkSession, location: str) -> str:
     return f"{scheme}://{resolved.getAuthority() or ''}{quote(resolved.getPath())}{rest}"
 
 
+def literal(location: str) -> str:
+    """The location as a pattern that matches nothing else."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
+
+
+def partition_folder(spark: SparkSession, table: str, column: str, value: str) -> str:
+    """The folder in which Spark keeps the rows of a partitioned table that have this value."""
+    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{table}/{catalog.getPartitionPathString(column, value)}"
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `uri` of every file that the rows are read from. Spark's listing becomes a table without leaving the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in the folder, which may be missing."""
+    return [path.getName() for path in _glob(spark, folder, "*")]
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the folder's direct subfolders that hold a file of this name."""
     return [path.getParent().getName() for path in _glob(spark, folder, f"*/{file_name}")]
@@ -81,6 +105,5 @@ def read_json(spark: SparkSession, location: str) -> Any:
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, paths = locate(spark, f"{literal_folder}/{pattern}")
+    system, paths = locate(spark, f"{literal(folder)}/{pattern}")
     return [found.getPath() for found in system.globStatus(paths) or []]
