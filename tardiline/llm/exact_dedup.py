@@ -9,7 +9,6 @@ the largest `doc_id` stays, a null id counting as the smallest. Rows are told ap
 repeated rows exactly one stays.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -17,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardiline.files import literal
 from tardiline.llm.corpus import broadcast_if_few, lower_ascii, text_or_empty, without
 from tardiline.operators.joins import join_null_safe
 from tardiline.operators.scratch import materialize, scratch_folder, scratch_scope
@@ -56,9 +56,9 @@ class ExactDeduplicator:
     def catch_up(self) -> None:
         """Take in the files that arrived since the last call. A batch that is cut off is redone by the next one."""
         session = self._stateful_session()
-        schema = self.spark.read.parquet(_literal(self.source)).select("doc_id", "text").schema
+        schema = self.spark.read.parquet(literal(self.source)).select("doc_id", "text").schema
         # A pattern, unlike a plain path, may name a single file as well as a folder.
-        parent, _, name = _literal(self.source.rstrip("/")).rpartition("/")
+        parent, _, name = literal(self.source.rstrip("/")).rpartition("/")
         pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
         arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
         digest, arrival = self.digest(F.col("text")).alias("digest"), F.current_timestamp().alias("arrival")
@@ -98,7 +98,7 @@ class ExactDeduplicator:
     def survivors(self) -> DataFrame:
         """The source's rows, with all their columns, less those that `decisions` drops."""
         dropped = materialize(self.decisions().where(~F.col("kept")).select("file", "position"), "copies")
-        rows = self.spark.read.parquet(_literal(self.source))
+        rows = self.spark.read.parquet(literal(self.source))
         origin = rows.metadataColumn("_metadata")
         return without(rows, dropped, [origin["file_path"], origin["row_index"]])
 
@@ -125,8 +125,8 @@ class ExactDeduplicator:
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return _located(self.spark.read.parquet(_literal(self.source))).limit(0)
-        return _located(self.spark.read.parquet(*(_literal(unquote(path)) for path in paths)))
+            return _located(self.spark.read.parquet(literal(self.source))).limit(0)
+        return _located(self.spark.read.parquet(*(literal(unquote(path)) for path in paths)))
 
     def _stateful_session(self) -> SparkSession:
         """A session like the caller's, whose own streams keep the state store they have."""
@@ -163,7 +163,3 @@ def _located(rows: DataFrame) -> DataFrame:
 
 def _files(rows: DataFrame) -> list[str]:
     return [row.file for row in rows.select("file").distinct().collect()]
-
-
-def _literal(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
