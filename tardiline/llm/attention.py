@@ -40,7 +40,9 @@ class Network:
         named["output_bias"][:] = np.log(class_shares * self.classes)
         return weights
 
-    def windows(self, tokens: np.ndarray, offsets: np.ndarray, filler: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(
+        self, tokens: np.ndarray, offsets: np.ndarray, filler: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut texts into rows of `context + 1` tokens, of which the last `stride` are to be predicted.
 
         `filler` precedes each text and follows it, once as its end and then as padding. Also returned are which

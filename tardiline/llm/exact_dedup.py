@@ -108,10 +108,10 @@ class ExactDeduplicator:
             entries = materialize(entries.where("copies > 1 OR file IS NOT NULL"), "entries", self.spark)
             hits = entries.where("file IS NULL").drop("file")
             arrived = self._read(_files(entries.where("file IS NOT NULL")))
-            marked = arrived.withColumn("digest", self.digest(F.col("text"))).join(
-                broadcast_if_few(hits), "digest", "left"
-            )
-            marked = materialize(marked.withColumn("text", F.when(F.col("row") != F.col("first"), F.col("text"))), "hits")
+            hashed = arrived.withColumn("digest", self.digest(F.col("text")))
+            text_of_hits = F.when(F.col("row") != F.col("first"), F.col("text"))
+            marked = hashed.join(broadcast_if_few(hits), "digest", "left").withColumn("text", text_of_hits)
+            marked = materialize(marked, "hits")
 
             wanted = hits.select("first")
             firsts = self._read(_files(wanted.select("first.file"))).toDF("first", "first_text")

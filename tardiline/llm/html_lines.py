@@ -55,10 +55,11 @@ class Element:
         """The element that this start tag opens here."""
         names = " ".join(_NAMING.findall(attributes)).lower() if attributes and tag in _BLOCKS else ""
         is_header = tag == "header" or bool(names and _HEADER_NAMES.search(names))
-        is_furniture = tag in _FURNITURE or is_header and not self.in_article or names and _FURNITURE_NAMES.search(names)
+        is_named_furniture = bool(names and _FURNITURE_NAMES.search(names))
+        is_furniture = tag in _FURNITURE or is_named_furniture or (is_header and not self.in_article)
         is_article = tag in ("article", "main") or bool(names and _ARTICLE_ROLES.search(attributes))
         # A page's main element is content even inside a form or a wrapper that is named like furniture.
-        in_furniture = tag not in ("html", "body", "main") and bool(self.in_furniture or is_furniture)
+        in_furniture = tag not in ("html", "body", "main") and (self.in_furniture or is_furniture)
         is_invisible = self.is_invisible or tag in _CONTROLS or bool(attributes and _HIDDEN.search(attributes))
         in_link = self.in_link or tag == "a"
         return Element(tag, names, self, self.in_article or is_article, in_furniture, in_link, is_invisible)

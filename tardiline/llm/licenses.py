@@ -101,18 +101,11 @@ SENTENCES = {f"grants-{name}": rf"{_GRANT}{pattern}\b" for name, _, pattern in _
     "copyright": r"^copyright (?:c )?\d{4}|^copyright c ",
     "rights-reserved": r"(?<!not )\ball rights reserved",
 }
+_BSD_CLAUSES = ("rights-reserved?", "redistribution-permitted", "source-keeps-notice", "binary-keeps-notice")
 # An earlier rule uses up its sentences, so longer statements come before their parts.
 RULES = (
-    Rule(
-        "BSD-3-Clause",
-        "permissive",
-        ["rights-reserved?", "redistribution-permitted", "source-keeps-notice", "binary-keeps-notice", "no-endorsement"],
-    ),
-    Rule(
-        "BSD-2-Clause",
-        "permissive",
-        ["rights-reserved?", "redistribution-permitted", "source-keeps-notice", "binary-keeps-notice"],
-    ),
+    Rule("BSD-3-Clause", "permissive", [*_BSD_CLAUSES, "no-endorsement"]),
+    Rule("BSD-2-Clause", "permissive", _BSD_CLAUSES),
     Rule("MIT", "permissive", ["rights-reserved?", "free-of-charge", "include-notice", "as-is?"]),
     Rule("MIT-0", "permissive", ["rights-reserved?", "free-of-charge", "as-is"]),
     Rule("ISC", "permissive", ["rights-reserved?", "with-or-without-fee", "as-is?"]),

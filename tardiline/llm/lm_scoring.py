@@ -128,7 +128,8 @@ class LanguageModel:
 
     def _score_texts(self, documents: DataFrame) -> DataFrame:
         network, subwords, vocabulary, weights = self.settings.network, self.subwords, self.vocabulary, self.weights
-        common = PerWorker(documents.sparkSession, _index_counts, _commonest(self.word_counts, self.settings.common_words))
+        commonest = _commonest(self.word_counts, self.settings.common_words)
+        common = PerWorker(documents.sparkSession, _index_counts, commonest)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.bounded(batches, "text"):
@@ -210,7 +211,8 @@ def _descend(
             for chosen, inputs, targets in vocabulary.steps(windows, network.stride):
                 adam.step(network.gradient(adam.weights, inputs, vocabulary.classes.take(targets), counted[chosen]))
         if adam.steps:
-            yield pa.record_batch({"at": np.arange(len(weights)), "value": (adam.weights * _FIXED_POINT).astype(np.int64)})
+            fixed = (adam.weights * _FIXED_POINT).astype(np.int64)
+            yield pa.record_batch({"at": np.arange(len(fixed)), "value": fixed})
 
     reached = shards.mapInArrow(descend, "at bigint, value bigint").groupBy("at")
     means = reached.agg((F.sum("value") / F.count("*") / _FIXED_POINT).alias("mean")).toArrow().sort_by("at")

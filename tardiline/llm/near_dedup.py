@@ -96,8 +96,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
     """A numbered `node` per distinct set, with the smallest `doc_id` and the number of `copies` that have it."""
-    by_set = sketched.where("n_shingles > 0").groupBy("fingerprint")
-    sets = by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+    summary = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    sets = sketched.where("n_shingles > 0").groupBy("fingerprint").agg(*summary)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -108,7 +108,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches, "text"):
             values, offsets = shingles.shingle_sets(batch["text"], words)
-            sets = pa.record_batch({"node": batch["node"], "shingles": arrays.list_array(values.view(np.int64), offsets)})
+            sets = batch.select(["node"]).append_column("shingles", arrays.list_array(values.view(np.int64), offsets))
             # An id that several texts share brings them all.
             yield sets.filter(pc.equal(shingles.fingerprints(values, offsets), batch["fingerprint"]))
 
@@ -160,8 +160,8 @@ def _within_reach(rare: DataFrame) -> DataFrame:
 def _stars_around_centres(rare: DataFrame) -> DataFrame:
     """One star per bucket, around the member that has least of its own: for edited copies, their original."""
     centrality = F.struct(F.col("reach") / F.col("size"), F.xxhash64("bucket", "node"))
-    centres = rare.groupBy("bucket").agg(F.max_by(F.struct("node", "component", "size", "reach"), centrality).alias("c"))
-    return _spokes(as_lookup(centres.select("bucket", "c.*")), rare)
+    centre = F.max_by(F.struct("node", "component", "size", "reach"), centrality).alias("centre")
+    return _spokes(as_lookup(rare.groupBy("bucket").agg(centre).select("bucket", "centre.*")), rare)
 
 
 def _stars_around_minorities(rare: DataFrame) -> DataFrame:
@@ -182,6 +182,5 @@ def _per_document(sketched: DataFrame, nodes: DataFrame, labels: DataFrame) -> D
     groups = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.sum("copies").alias("n"))
     grouped = labelled.join(as_lookup(groups.where("n > 1")), "component").select("fingerprint", "smallest")
     component_id = F.coalesce("smallest", "doc_id")
-    return sketched.join(grouped, "fingerprint", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    verdict = component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return sketched.join(grouped, "fingerprint", "left").select("doc_id", "n_shingles", *verdict)

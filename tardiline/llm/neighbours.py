@@ -118,7 +118,9 @@ class Forest:
         return max(settings.trees, math.ceil(np.quantile(found_after or [0], settings.recall)))
 
 
-def build_index(embeddings: DataFrame, settings: ForestSettings = ForestSettings(), folder: str | None = None) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, settings: ForestSettings = ForestSettings(), folder: str | None = None
+) -> DataFrame:
     """Index every usable row, and store the index in a new Parquet `folder`, by default a scratch one.
 
     A row is unusable if its `vec_id` is null, or its `embedding` is null, empty, zero or holds a null or non-finite

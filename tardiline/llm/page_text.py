@@ -44,8 +44,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     marked = join_null_safe(keyed, materialize(per_page, "shared-lines"), ["page_id", "version"])
     schema = marked.select("page_id", "url", F.col("html").alias("text"), F.lit(0).alias("n_shared_lines")).schema
-    extracted = marked.mapInArrow(_extract, schema)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared_lines")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return marked.mapInArrow(_extract, schema).select("page_id", "url", "text", n_chars, "n_shared_lines")
 
 
 def main_lines(lines: Sequence[Line], shared: Collection[int]) -> list[str]:
@@ -134,7 +134,8 @@ def _outline(pages: DataFrame) -> DataFrame:
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches, "html"):
-            hashes = [[zlib.crc32(line.text.encode()) for line in page_lines(html)] for html in batch["html"].to_pylist()]
+            parsed = map(page_lines, batch["html"].to_pylist())
+            hashes = [[zlib.crc32(line.text.encode()) for line in lines] for lines in parsed]
             lines = pa.array(hashes, pa.list_(pa.uint32())).view(pa.list_(pa.int32()))
             yield batch.drop_columns("html").append_column("lines", lines)
 
@@ -163,6 +164,6 @@ def _shared_lines(page: dict) -> list[int]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded(batches, "html"):
         shared = [set(places or ()) for places in batch["shared"].to_pylist()]
-        texts = ["\n".join(main_lines(page_lines(html), places)) for html, places in zip(batch["html"].to_pylist(), shared)]
-        counts = pa.array(map(len, shared), pa.int32())
-        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts)).append_column("n_shared_lines", counts)
+        kept = map(main_lines, map(page_lines, batch["html"].to_pylist()), shared)
+        found = {"text": pa.array(map("\n".join, kept)), "n_shared_lines": pa.array(map(len, shared), pa.int32())}
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **found})

@@ -17,10 +17,12 @@ NEAR_DUPLICATES = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS} AS w FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+           unnest(list_transform(range(1, greatest(len(w) - 2, 2)),
+                                 lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
     FROM split WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)),

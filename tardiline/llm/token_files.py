@@ -23,6 +23,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -103,7 +104,8 @@ def write_token_files(
                 yield pa.record_batch({"shard": [name], "n_documents": [rows.num_rows], "n_tokens": [len(ranks)]})
 
         ordered = tokenized.repartitionByRange("doc_id", "ids").sortWithinPartitions("doc_id", "ids")
-        written = materialize(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write_shards, _INDEX), "shards")
+        numbered = ordered.withColumn("part", F.spark_partition_id())
+        written = materialize(numbered.mapInArrow(write_shards, _INDEX), "shards")
         index = scan_groups(written, [], ["shard"], {"start": sum_before(F.col("n_tokens"))})
         totals = write_parquet(index, f"{folder}/index").agg(F.sum("n_documents"), F.sum("n_tokens")).first()
     manifest = {"n_documents": totals[0] or 0, "n_tokens": totals[1] or 0, "end_id": end_id, "id_of_rank": by_frequency}
@@ -173,19 +175,19 @@ def _cached_tokenizer(definition: str) -> ChunkCache:
     word_ends = np.array([id_ for token, id_ in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
 
     def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
+        calls = map(list, batched(texts, _WORDS_PER_CALL))
         return ragged_ids([one.ids for call in calls for one in tokenizer.encode_batch_fast(call, False, False)])
 
     def encode(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Plain words are tokenized many to a text, which is twice as fast, and told apart by their end marks."""
         texts = chunks.cast(pa.large_string())
         is_word = pc.match_substring_regex(texts, r"^ \pL+$").to_numpy(zero_copy_only=False) & bool(suffix)
-        words = texts.filter(is_word).to_pylist()
-        ids, _ = encode_each(["".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)])
+        words, others = texts.filter(is_word).to_pylist(), texts.filter(~is_word).to_pylist()
+        ids, _ = encode_each(list(map("".join, batched(words, _WORDS_PER_CALL))))
         bounds = np.append(0, np.flatnonzero(np.isin(ids, word_ends)) + 1)
         if len(bounds) != len(words) + 1:
             return encode_each(texts.to_pylist())
-        parts = [arrays.binary_array(ids, bounds), arrays.binary_array(*encode_each(texts.filter(~is_word).to_pylist()))]
+        parts = [arrays.binary_array(ids, bounds), arrays.binary_array(*encode_each(others))]
         places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
         packed, offsets = arrays.flat_bytes(pa.concat_arrays(parts).take(places))
         return packed.view(np.int32), offsets // 4

@@ -38,7 +38,8 @@ def test_an_index_never_confuses_strings_with_one_hash(monkeypatch):
 
 def test_batches_are_cut_by_bytes_and_a_long_row_stays_whole():
     batch = pa.record_batch({"text": ["ab", "cd", "efghij", "", "k"]})
-    assert [part["text"].to_pylist() for part in arrays.bounded([batch], "text", 4)] == [["ab", "cd"], ["efghij"], ["", "k"]]
+    parts = arrays.bounded([batch], "text", 4)
+    assert [part["text"].to_pylist() for part in parts] == [["ab", "cd"], ["efghij"], ["", "k"]]
 
 
 @given(st.lists(TEXTS, max_size=4))

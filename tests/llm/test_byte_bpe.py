@@ -58,9 +58,10 @@ def test_the_table_spells_every_prefix_of_a_piece(encoder, expected):
 
 
 @settings(deadline=None)
-@given(tokens=st.lists(st.text("ab", min_size=2, max_size=4), unique=True, max_size=12), text=st.text("ab", max_size=14))
+@given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True, max_size=12), st.text("ab", max_size=14))
 def test_any_order_of_merges_is_followed(tokens, text):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
+    vocabulary = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
     encoder = PrefixEncoder(ranks)
     assert encoder.ids(encoder.table(text)) == library_encoder(ranks)(text)
 

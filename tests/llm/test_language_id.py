@@ -46,7 +46,8 @@ def test_held_out_sample_documents_are_identified(spark):
 
 def test_the_whole_text_decides_and_nothing_else(spark, references):
     mostly_south = f"{prose(3000, 1, SYLLABLES['north'])} {prose(9000, 2, SYLLABLES['south'])}"
-    rows = [(1, mostly_south, "north"), (2, prose(9, 3, SYLLABLES["east"]).upper(), "north"), (3, "REN!! TUMI!!", "east")]
+    shouted = prose(9, 3, SYLLABLES["east"]).upper()
+    rows = [(1, mostly_south, "north"), (2, shouted, "north"), (3, "REN!! TUMI!!", "east")]
     assert values(identify_languages(documents(spark, rows), references), "doc_id", "lang_pred") == [
         (1, "south"),
         (2, "east"),

@@ -83,7 +83,8 @@ def test_each_class_shares_out_all_its_probability(model):
 
 def test_attention_learns_what_no_neighbouring_word_tells(spark, model):
     swapped = dict(zip(PAIRS, reversed(PAIRS.values())))
-    (_, right), (_, wrong) = values(model.score(documents(spark, [(1, phrases(900)), (2, phrases(900, swapped))])), "doc_id", "score")
+    unseen = documents(spark, [(1, phrases(900)), (2, phrases(900, swapped))])
+    (_, right), (_, wrong) = values(model.score(unseen), "doc_id", "score")
     assert wrong + 50 < right < 50 * math.log10(1 / 4) * 0.9
 
 
@@ -91,14 +92,16 @@ def test_odd_rows_get_the_exact_baseline_although_few_words_are_broadcast(spark,
     rows = [*odd_rows(), (99, phrases(7))]
     found = values(model.score(documents(spark, rows)))
     expected = baseline([text for _, text in training], [text for _, text in rows])
-    assert [row[:-1] for row in found] == list(map(pytest.approx, in_order((row[0], *rest) for row, rest in zip(rows, expected))))
+    expected = in_order((row[0], *rest) for row, rest in zip(rows, expected))
+    assert [row[:-1] for row in found] == list(map(pytest.approx, expected))
     assert all(-math.inf < score < 0 for *_, score in found)
     by_id = {key: score for key, *_, score in found}
     assert [by_id[2], by_id[4]] == pytest.approx([by_id[3]] * 2, rel=1e-5)
 
 
 def test_the_model_does_not_depend_on_partitions(spark, model, training):
-    again = train_language_model(documents(spark, training).repartition(5), tokenizer_file(queries.BYTE_VOCABULARY), QUICK)
+    dealt_anew = documents(spark, training).repartition(5)
+    again = train_language_model(dealt_anew, tokenizer_file(queries.BYTE_VOCABULARY), QUICK)
     assert (again.weights == model.weights).all()
 
 

@@ -49,7 +49,8 @@ def test_odd_rows_are_planned_and_copied(spark):
     given = documents(spark, [*rows, (90, "left out", None, "unweighed"), (91, None, None, "wordless")])
     plan = plan_mix(given, named_weights({"a": 1, "b": 2, None: 1}), budget=2).cache()
     planned = values(plan, "doc_id", "size", "copies", "rate")
-    assert Counter(row[:2] for row in planned) == Counter([*((row[0], len(words(row[1]))) for row in rows), (90, 2), (91, 0)])
+    sizes = [(doc_id, len(words(text))) for doc_id, text in odd_rows()]
+    assert Counter(row[:2] for row in planned) == Counter([*sizes, (90, 2), (91, 0)])
     assert all(math.floor(rate) <= copies <= math.ceil(rate) <= 3 for *_, copies, rate in planned)
     assert values(plan.where("doc_id >= 90"), "doc_id", "copies") == [(90, 0), (91, 1)]
 

@@ -55,7 +55,8 @@ def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable, start=-9), (None, [1.0, 1.0]), *((key, [1.0, 1.0]) for key in range(900))]
     given = embeddings(spark, [*rows, *[(-1, [3e38, 0.0, 0.0])] * 2, (-2, [-3e38, 0.0, 0.0]), (-3, [5.0])])
-    found = search_index(build_index(given, ForestSettings(shard_size=400)), given.where("vec_id < 0 OR vec_id = 1"), k=2)
+    index = build_index(given, ForestSettings(shard_size=400))
+    found = search_index(index, given.where("vec_id < 0 OR vec_id = 1"), k=2)
     far = pytest.approx(6e38)
     assert values(found) == [(-2, 1, -1, far), (-2, 2, -1, far), (-1, 1, -2, far), (1, 1, 0, 0), (1, 2, 2, 0)]
 

@@ -22,7 +22,8 @@ def pages(spark, rows):
 def unmarked_page(site, paragraphs):
     """A page whose markup doesn't tell the template from the article."""
     article = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
-    return f"<div class=a>Welcome to {site}</div><div>Today on {site}</div><div class=b>{article}</div><div>{site} Ltd</div>"
+    top = f"<div class=a>Welcome to {site}</div><div>Today on {site}</div>"
+    return f"{top}<div class=b>{article}</div><div>{site} Ltd</div>"
 
 
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 4), max_size=14))
@@ -31,7 +32,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     def longest(one, other):
         if one == len(ours) or other == len(theirs):
             return 0
-        return max(longest(one + 1, other), longest(one, other + 1), (ours[one] == theirs[other]) + longest(one + 1, other + 1))
+        paired = (ours[one] == theirs[other]) + longest(one + 1, other + 1)
+        return max(longest(one + 1, other), longest(one, other + 1), paired)
 
     places, rest = common_subsequence(ours, theirs), iter(theirs)
     assert places == sorted(set(places))
@@ -44,13 +46,14 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     [
         ("<p>A &amp;lt; b&nbsp;&#233;\n\t<B>bo</B>ld < 3<br>next", ["A &lt; b é bold < 3", "next"]),
         ('<title>t</title><script>"</p><p>x"</script><!-- <p>y --><p title="a>b">kept<style>p{}', ["kept"]),
-        ("<header>site</header><article><header><h1>Title</h1></header>body<footer>tags</footer></article>", ["Title", "body"]),
-        ("<article><p>text<div class='ad-slot'>buy</div><p>more</article><div id=comments><article>hi", ["text", "more"]),
+        ("<header>site</header><article><header><h1>Title</h1></header>body<footer>tags", ["Title", "body"]),
+        ("<article><p>text<div class='ad-slot'>buy</div><p>more</article><p id=reply>hi", ["text", "more"]),
         ("<form><main><p>text</p><form>Name <button>Send</button></form></main></form>", ["text"]),
         ("<div class='page has-sidebar'><p>text<aside>side</aside><p hidden>x<ul><li><a href=/>Home</a>", ["text"]),
         ("<p class=notice>Cookies!<p>text <svg><text>icon</text></svg><svg/>on</div></b>", ["text on"]),
         ("<h1>Title</h1><div>stray</div><article><table><tr><td>a<td>b</table></article>", ["Title", "a", "b"]),
-        ("<div>Buy now</div><div><div><h1>Title</h1>by us</div><p>A long enough text</div>Nice!", ["Title", "by us", "A long enough text"]),
+        ("<p>Buy<div><div><h1>Title</h1>us</div><p>A longer text</div>Nice!", ["Title", "us", "A longer text"]),
+        ("<article>text</article><div id=comments><article>hi", ["text"]),
         ("<div>" * 20_000 + "deep<p", ["deep"]),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",

@@ -87,7 +87,8 @@ def test_no_documents_give_an_empty_folder(spark, vocabulary, tmp_path):
 
 def test_digests_of_the_sample_documents(spark, encode):
     expected, start = [], 0
-    for doc_id, text in duckdb_over(sample_data("sf0.001")).sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
+    rows = duckdb_over(sample_data("sf0.001")).sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall()
+    for doc_id, text in rows:
         ids = encode(text)
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
