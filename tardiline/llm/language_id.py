@@ -14,18 +14,20 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardiline.functions.draws import lottery_number
+from tardiline.functions.draws import draw_below
 from tardiline.llm import arrays
 from tardiline.llm.chunks import PerWorker
 from tardiline.llm.corpus import broadcast_if_few, spread, text_or_empty
-from tardiline.operators.joins import join_null_safe
 from tardiline.operators.scratch import materialize
 
 UNDETERMINED = "und"
 _WINDOW = 256
+_LOTS = 2**52
+# Excerpts are this many times their share of a reference, since some texts are short and all shrink when reduced.
+_SPARE = 2
 _BLANK = ord(" ")
 # Neither occurs in a reduced text.
 _PADDING, _TEXT_END = 0, 1
@@ -151,26 +153,27 @@ def learn_references(
 ) -> dict[str, bytes]:
     """A reference text for every value of `lang`, from a bounded sample that doesn't depend on the partitioning.
 
-    Up to `documents_per_language` rows are drawn by `doc_id`, and each gives an equally long excerpt. A reference has
+    Up to `documents_per_language` rows are drawn by a hash, and each gives an equally long excerpt. A reference has
     at most `bytes_per_language` bytes, and fewer if all together would exceed `total_bytes`; a worker needs about
     250 bytes of memory for each. Rows with a null label or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("lang", lottery_number(seed, "doc_id", "text").alias("lot"), "text")
-    language = Window.partitionBy("lang")
-    ranked = usable.select("lang", "lot", F.row_number().over(language.orderBy("lot")).alias("rank"))
-    drawn = ranked.where(F.col("rank") <= documents_per_language).select("lang", "lot").distinct()
-    drawn = materialize(drawn.withColumn("n_drawn", F.count("*").over(language)), "language-sample")
-    size = min(bytes_per_language, total_bytes // max(1, drawn.select("lang").distinct().count()))
-
-    first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
-    excerpt = F.substring("text", first_letter, F.ceil(1.25 * size / F.col("n_drawn")).cast("int"))
-    sample = join_null_safe(usable, broadcast_if_few(drawn), ["lang", "lot"], "inner")
+    lot = draw_below(F.lit(_LOTS), seed, "doc_id", "text") / _LOTS
+    usable = usable.select("lang", lot.alias("lot"), "text")
+    languages = usable.groupBy("lang").agg(F.count("*").alias("n"), F.min("lot").alias("first"))
+    languages = materialize(languages, "languages")
+    size = min(bytes_per_language, total_bytes // max(1, languages.count()))
+
+    # A threshold on the lots draws about the right number without sorting a language's rows in one task.
+    sample = usable.join(broadcast_if_few(languages), "lang")
+    sample = sample.where(F.col("lot") <= F.col("first") + documents_per_language / F.col("n"))
+    length = F.ceil(_SPARE * size / F.least("n", F.lit(documents_per_language))).cast("int")
+    excerpt = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), length)
     excerpts: dict[str, list[str]] = {}
-    for name, _, text in sorted(sample.select("lang", "lot", excerpt).distinct().collect()):
+    for name, _, text in sorted(sample.select("lang", "lot", F.make_valid_utf8(excerpt)).distinct().collect()):
         excerpts.setdefault(name, []).append(text)
-    reduce = _Reducer()
-    return {name: reduce([" ".join(texts)])[0][:size].tobytes() for name, texts in excerpts.items()}
+    joined = {name: " ".join(texts[:documents_per_language]) for name, texts in excerpts.items()}
+    return {name: _Reducer()([text])[0][:size].tobytes() for name, text in joined.items()}
 
 
 def identify_languages(documents: DataFrame, references: Mapping[str, bytes]) -> DataFrame:
