@@ -1,28 +1,41 @@
-"""Boosted trees that minimise the absolute error of the delay rate."""
+"""Boosted trees that minimise the absolute error of the delay rate.
+
+The rate is modelled as `centre + spread * sinh(scale * sum of the trees)`. That link is one-to-one and keeps the order
+of rates, so no target is cut off, and every gradient, the sign of an error, is the one on the rate itself. It is there
+for MLlib's first tree, which takes means whatever the loss and would otherwise chase single incidents.
+"""
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline import files
+from tardiline.functions.draws import draw_below
 from tardiline.functions.numbers import finite
 from tardiline.model.encoding import (
     CATEGORIES,
     CODES_SCHEMA,
     LEVELS,
     CategoryCodes,
+    count_digits,
     encode_out_of_fold,
     encoded,
-    level_codes,
+    identity_codes,
     mean_codes,
+    with_masked_copies,
     with_targets,
 )
 from tardiline.operators.concurrent import run_together
+from tardiline.operators.scratch import enable_checkpoints
 from tardiline.segments.features import TARGET
 from tardiline.segments.observed import SEGMENT
 from tardiline.sources.sinks import read_parquet, write_parquet
@@ -30,6 +43,9 @@ from tardiline.sources.sinks import read_parquet, write_parquet
 CATEGORICAL = "categorical"
 TARGET_ENCODED = "target_encoded"
 
+# Each model type's limits on the depth and the number of its trees.
+PRESETS = {CATEGORICAL: {"max_depth": 8, "max_trees": 1200}, TARGET_ENCODED: {"max_depth": 10, "max_trees": 600}}
+
 NUMERIC_FEATURES = (
     "hour",
     "is_rush",
@@ -56,15 +72,17 @@ _CODES_FOLDER = "encodings"
 MISSING = -1e9
 
 # Under absolute loss an MLlib tree moves a prediction by up to the step size in units of the label, however
-# close the prediction already is. The unit is this many times the error that the first tree leaves: large
+# close the prediction already is. The unit is this many times the usual scatter among like segments: large
 # enough for few trees to go a long way, and small enough not to overshoot.
-_LABEL_UNIT = 4
+_LABEL_UNIT = 3.5
+
+# One trip in this many is set aside to choose the number of trees.
+_TRIPS_PER_WATCHED_TRIP = 5
 
-# The first tree takes means, which rare incidents would drag along. The outermost percent of targets is
-# therefore pulled in to this many interquartile ranges from the median. Later trees only see signs.
-_FENCE = 6
+# However few the rows, the least size of a leaf leaves room for this many.
+_LEAST_LEAVES = 32
 
-_ROWS_PER_TASK = (20_000, 1_000_000)
+_ROWS_PER_TASK = (2_000, 1_000_000)
 
 
 class MissingModelError(FileNotFoundError):
@@ -73,31 +91,48 @@ class MissingModelError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit. `max_trees` is the number of boosting iterations; the shares are sampled for each tree."""
+    """How to fit. Depth and trees default to the model type's preset; the shares are sampled for each tree.
+
+    Trees are added for as long as each lowers the error on held-out trips by the share `min_gain`.
+    """
 
     model_type: str = CATEGORICAL
-    max_depth: int = 5
-    max_trees: int = 16
+    max_depth: int | None = None
+    max_trees: int | None = None
+    min_gain: float = 0.001
     step: float = 0.08
     row_share: float = 1.0
     column_share: float = 1.0
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 50
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.model_type not in (CATEGORICAL, TARGET_ENCODED):
+        if self.model_type not in PRESETS:
             raise ValueError(f"model_type must be {CATEGORICAL} or {TARGET_ENCODED}, not {self.model_type}")
+        for name, preset in PRESETS[self.model_type].items():
+            if getattr(self, name) is None:
+                object.__setattr__(self, name, preset)
 
 
 @dataclass(frozen=True)
 class FeatureSchema:
-    """What a model expects and returns: its inputs in order, the code of unseen values, its label's scale."""
+    """What a model expects and returns: its inputs in order, the code of unseen values, its link.
+
+    A feature in `digits` reaches the trees as that many nominal columns, the digits of its code.
+    """
 
     model_type: str
     features: list[str]
+    digits: dict[str, int]
     unseen_code: float
     label_centre: float
-    label_scale: float = 1.0
+    label_spread: float
+    label_scale: float
+
+    def columns(self) -> list[tuple[str, int | None]]:
+        """For each column that the trees see, its feature and, for a digit, its place value."""
+        places = {name: [LEVELS**place for place in range(count)] for name, count in self.digits.items()}
+        return [(name, place) for name in self.features for place in places.get(name, [None])]
 
 
 @dataclass(frozen=True)
@@ -111,15 +146,10 @@ class DelayModel:
     def score(self, rows: DataFrame, output: str = "predicted_rate") -> DataFrame:
         """Add the predicted rate, which is finite also for missing features and unseen categories."""
         scored = self.trees.transform(_assemble(self.codes.encode(rows), self.schema))
-        rate = self.schema.label_centre + self.schema.label_scale * F.col("_label_estimate")
+        link = F.sinh(self.schema.label_scale * F.col("_label_estimate"))
+        rate = self.schema.label_centre + self.schema.label_spread * link
         return scored.select(*rows.columns, rate.alias(output))
 
-    def errors_by_tree(self, segments: DataFrame) -> list[float]:
-        """The mean absolute error on these segments after the first tree, the first two, and so on."""
-        examples = _with_label(_assemble(self.codes.encode(with_targets(segments)), self.schema), self.schema)
-        errors = self.trees.evaluateEachIteration(examples, "absolute")
-        return [self.schema.label_scale * error for error in errors]
-
     def save(self, folder: str) -> None:
         """Replace the folder's model. The schema is blanked meanwhile, so that a cut-off save cannot be loaded."""
         spark = self.codes.table.sparkSession
@@ -153,95 +183,129 @@ def load_schema_and_codes(spark: SparkSession, folder: str) -> tuple[FeatureSche
     return schema, CategoryCodes(codes, schema.unseen_code)
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Training rows as MLlib takes them. A fifth of the trips are watched: they tell when to stop adding trees."""
+
+    rows: DataFrame
+    schema: FeatureSchema
+    codes: CategoryCodes
+    settings: Boosting
+
+    def useful_trees(self) -> int:
+        """After how many trees fitted on the other trips the error on the watched ones stops falling.
+
+        If trips are too few for both parts, all of them serve as both.
+        """
+        rows, is_watched = self.rows, F.col("_is_watched")
+        if not rows.agg(F.bool_or(is_watched) & F.bool_or(~is_watched)).first()[0]:
+            rows = rows.union(rows.withColumn("_is_watched", ~is_watched))
+        stopping = {"validationIndicatorCol": "_is_watched", "validationTol": self.settings.min_gain}
+        return _learner(self.settings).setParams(**stopping).fit(rows).getNumTrees
+
+    def fit(self, n_trees: int) -> DelayModel:
+        """Fit this many trees on all trips."""
+        return DelayModel(_learner(self.settings).setMaxIter(n_trees).fit(self.rows), self.schema, self.codes)
+
+
 def fit_model(features: DataFrame, settings: Boosting = Boosting()) -> DelayModel:
-    """Fit on the rows of a stored training table that have a target."""
-    segments = with_targets(features)
-    n_rows, centre, spread, fences = _measure_targets(segments)
+    """Fit on all rows of a stored training table that have a target, with as many trees as pay off."""
+    with arranged_examples(features, settings) as examples:
+        return examples.fit(examples.useful_trees())
+
+
+@contextmanager
+def arranged_examples(features: DataFrame, settings: Boosting) -> Iterator[Examples]:
+    """Encode, shuffle and cache the rows that have a target, once for all the fits within the block."""
+    spark, segments = features.sparkSession, with_targets(features)
+    is_watched = draw_below(F.lit(_TRIPS_PER_WATCHED_TRIP), settings.seed, F.lit("watched"), "trip_id") == 0
+    (n_rows, centre, spread), scatter = run_together(
+        spark, lambda: _measure_targets(segments), lambda: _usual_scatter(segments)
+    )
     if settings.model_type == CATEGORICAL:
-        codes = level_codes(segments, (F.col(TARGET) - centre) / spread)
-        coded = codes.encode(segments)
+        codes = identity_codes(segments, F.when(~is_watched, (F.col(TARGET) - centre) / (2 * spread)))
+        coded = with_masked_copies(codes.encode(segments), codes, settings.seed)
+        digits, order = count_digits(codes), [*SEGMENT, "_mask"]
     else:
         codes = mean_codes(segments)
         coded = encode_out_of_fold(segments, seed=settings.seed)
-    schema = FeatureSchema(settings.model_type, [*NUMERIC_FEATURES, *map(encoded, CATEGORIES)], codes.unseen, centre)
-
-    # Even partitions in a fixed order make the fit independent of how the input is stored.
-    arranged = coded.repartition(_task_count(features.sparkSession, n_rows), *SEGMENT).sortWithinPartitions(*SEGMENT)
-    examples = _assemble(arranged, schema).select("_features", _without_incidents(centre, fences)).persist()
+        digits, order = {}, SEGMENT
+    inputs = [*NUMERIC_FEATURES, *map(encoded, CATEGORIES)]
+    scale = _LABEL_UNIT * min(scatter or spread, spread) / spread
+    schema = FeatureSchema(settings.model_type, inputs, digits, codes.unseen, centre, spread, scale)
+
+    # MLlib's result depends on the partitions, so these follow from the rows alone: not from cores or input files.
+    arranged = coded.repartition(_task_count(n_rows), *SEGMENT).sortWithinPartitions(*order)
+    label = F.asinh((F.col(TARGET) - centre) / spread) / scale
+    rows = _assemble(arranged, schema).select("_features", label.alias("_label"), is_watched.alias("_is_watched"))
+    settings = replace(settings, min_leaf_rows=min(settings.min_leaf_rows, math.ceil(n_rows / _LEAST_LEAVES)))
+    enable_checkpoints(spark)
     try:
-        schema = replace(schema, label_scale=_LABEL_UNIT * max(_first_tree_error(examples, settings), spread / 1e4))
-        trees = GBTRegressor(
-            **_tree_shape(settings),
-            labelCol="_label",
-            lossType="absolute",
-            maxIter=settings.max_trees,
-            stepSize=settings.step,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.column_share)),
-        ).fit(_with_label(examples, schema))
+        yield Examples(rows.persist(), schema, codes, settings)
     finally:
-        examples.unpersist()
-    return DelayModel(trees, schema, codes)
+        rows.unpersist()
 
 
-def _measure_targets(segments: DataFrame) -> tuple[int, float, float, tuple[float, float]]:
-    """The number of targets, their centre and spread, and the fences beyond which they count as incidents."""
-    quantiles = F.percentile_approx(TARGET, [0.01, 0.25, 0.5, 0.75, 0.99])
-    n_rows, found, deviation = segments.agg(F.count("*"), quantiles, F.stddev_pop(TARGET)).first()
-    if not n_rows:
+def _measure_targets(segments: DataFrame) -> tuple[int, float, float]:
+    """The number of targets, their median and their spread, which is half the interquartile range unless that is 0."""
+    histogram = _histogram(segments, TARGET, F.lit(1))
+    if not histogram:
         raise ValueError("no segment has a target to learn from")
-    lowest, lower, centre, upper, highest = map(_rough, found)
-    spread = _rough(upper - lower or deviation or 1.0)
-    return n_rows, centre, spread, (min(lowest, centre - _FENCE * spread), max(highest, centre + _FENCE * spread))
+    n_rows = sum(histogram.values())
+    lower, centre, upper = (_quantile(histogram, share) for share in (0.25, 0.5, 0.75))
+    mean_distance = sum(count * abs(value - centre) for value, count in histogram.items()) / n_rows
+    return n_rows, centre, (upper - lower) / 2 or mean_distance or 1.0
 
 
-def _without_incidents(centre: float, fences: tuple[float, float]) -> Column:
-    """The target within the fences, which move out for an edge whose history shows that it is extreme by nature."""
-    leeway = _FENCE / 2 * F.abs(F.col("edge_hist_rate_mean") - centre)
-    low, high = F.least(F.lit(fences[0]), centre - leeway), F.greatest(F.lit(fences[1]), centre + leeway)
-    return F.least(F.greatest(TARGET, low), high).alias(TARGET)
+def _usual_scatter(segments: DataFrame) -> float:
+    """The median deviation of the targets that share an edge and a weather state; 0 if none do."""
+    groups = segments.groupBy(*CATEGORIES).agg(F.round(F.stddev(TARGET), 6).alias("scatter"), F.count("*").alias("n"))
+    histogram = _histogram(groups.where("n > 1"), "scatter", F.col("n"))
+    return _quantile(histogram, 0.5) if histogram else 0.0
 
 
-def _first_tree_error(examples: DataFrame, settings: Boosting) -> float:
-    fitted = DecisionTreeRegressor(**_tree_shape(settings), labelCol=TARGET).fit(examples).transform(examples)
-    return _rough(fitted.agg(F.avg(F.abs(F.col(TARGET) - F.col("_label_estimate")))).first()[0])
+def _histogram(rows: DataFrame, value: str, weight: Column) -> dict[float, int]:
+    """Weights by a value's first three digits, in order. Unlike a sketch, it is the same for any partitioning."""
+    return dict(sorted(rows.groupBy(F.format_string("%.2e", value).cast("double")).agg(F.sum(weight)).collect()))
 
 
-def _rough(number: float) -> float:
-    """Two digits are enough, and they don't vary with the order in which tasks finish."""
-    return float(f"{number:.2g}")
+def _quantile(histogram: dict[float, int], share: float) -> float:
+    ranks = list(accumulate(histogram.values()))
+    return list(histogram)[bisect_left(ranks, share * ranks[-1])]
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    """Use every core that would get enough rows, and more tasks than cores where rows abound."""
+def _task_count(n_rows: int) -> int:
+    """Tasks and their rows both grow as the root of all rows, until a task has as many as it should hold."""
     fewest_rows, most_rows = _ROWS_PER_TASK
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)
-    return max(busy_cores, math.ceil(n_rows / most_rows))
+    return max(math.isqrt(n_rows // fewest_rows), math.ceil(n_rows / most_rows))
 
 
 def _assemble(coded: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Add the vector `_features`, leaving the rows' own columns as they are."""
-    as_levels = {"ml_attr": {"type": "nominal", "num_vals": LEVELS}} if schema.model_type == CATEGORICAL else {}
+    as_levels = {"ml_attr": {"type": "nominal", "num_vals": LEVELS}}
+    names = [f"_input_{number}" for number, _ in enumerate(schema.columns())]
     inputs = [
-        F.coalesce(finite(F.col(name).cast("double")), F.lit(MISSING)).alias(f"_{name}")
-        if name in NUMERIC_FEATURES
-        else F.col(name).alias(f"_{name}", metadata=as_levels)
-        for name in schema.features
+        (F.floor(F.col(feature) / place) % LEVELS).cast("double").alias(name, metadata=as_levels)
+        if place
+        else F.coalesce(finite(F.col(feature).cast("double")), F.lit(MISSING)).alias(name)
+        for name, (feature, place) in zip(names, schema.columns())
     ]
-    assembler = VectorAssembler(inputCols=[f"_{name}" for name in schema.features], outputCol="_features")
-    return assembler.transform(coded.select("*", *inputs))
-
-
-def _with_label(segments: DataFrame, schema: FeatureSchema) -> DataFrame:
-    return segments.withColumn("_label", (F.col(TARGET) - schema.label_centre) / schema.label_scale)
-
-
-def _tree_shape(settings: Boosting) -> dict[str, object]:
-    return {
-        "featuresCol": "_features",
-        "predictionCol": "_label_estimate",
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": LEVELS,
-        "seed": settings.seed,
-    }
+    return VectorAssembler(inputCols=names, outputCol="_features").transform(coded.select("*", *inputs))
+
+
+def _learner(settings: Boosting) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol="_features",
+        labelCol="_label",
+        predictionCol="_label_estimate",
+        lossType="absolute",
+        maxIter=settings.max_trees,
+        maxDepth=settings.max_depth,
+        maxBins=LEVELS,
+        stepSize=settings.step,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.column_share)),
+        cacheNodeIds=True,
+        seed=settings.seed,
+    )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tardiline.functions.draws import standard_normal
+from tardiline.functions.draws import draw_below, standard_normal
 from tardiline.functions.numbers import clip
 from tardiline.operators.joins import join_null_safe
 from tardiline.operators.ordered import position, scan_groups
@@ -72,17 +72,49 @@ def mean_codes(segments: DataFrame) -> CategoryCodes:
     return CategoryCodes(materialize(table, "mean-codes"), overall_mean(segments))
 
 
-def level_codes(segments: DataFrame, leaning: Column) -> CategoryCodes:
-    """Sort each feature's values into `LEVELS` categories, few enough for a tree to split on as sets.
+def identity_codes(segments: DataFrame, leaning: Column) -> CategoryCodes:
+    """Give every value of each feature a number of its own, whose digits to the base `LEVELS` trees split on as sets.
 
-    `leaning` is the target in units of its spread around its centre. Values that lean alike share a level,
-    and rare ones are drawn towards the middle level, where unseen values go. No value is left out.
+    `leaning` is the target in units of its spread around its centre, or null where it must not be used. The last
+    digit is shared by values that lean alike, rare ones being drawn towards the middle, so that one split can part
+    thousands of stops. The other digits tell those values apart. No value ends in 0, the code of the unseen ones.
     """
-    leanings = segments.withColumn("leaning", clip(leaning, _USUAL_LEANING))
-    smoothed = F.sum("leaning") / (F.count("*") + _LEVEL_SMOOTHING)
-    level = F.floor(LEVELS / (1 + F.exp(-_LEVEL_STEEPNESS * smoothed))).cast("double")
-    table = _by_category(leanings, "leaning").groupBy("feature", "value").agg(level.alias("code"))
-    return CategoryCodes(materialize(table, "level-codes"), LEVELS / 2)
+    # Decimals add up to the same sum in any order.
+    leanings = segments.withColumn("leaning", clip(leaning, _USUAL_LEANING).cast("decimal(8, 6)"))
+    smoothed = F.coalesce(F.sum("leaning").cast("double"), F.lit(0.0)) / (F.count("leaning") + _LEVEL_SMOOTHING)
+    level = 1 + F.floor((LEVELS - 1) / (1 + F.exp(-_LEVEL_STEEPNESS * smoothed)))
+    values = _by_category(leanings, "leaning").groupBy("feature", "value")
+    levels = materialize(values.agg(level.alias("level"), (-F.count("*")).alias("rarity")), "levels")
+    numbered = scan_groups(levels, ["feature", "level"], ["rarity", "value"], {"place": position()})
+    code = (F.col("level") + LEVELS * (F.col("place") - 1)).cast("double")
+    return CategoryCodes(materialize(numbered.select("feature", "value", code.alias("code")), "codes"), 0.0)
+
+
+def with_masked_copies(coded: DataFrame, codes: CategoryCodes, seed: int) -> DataFrame:
+    """The rows as they are, and copies of some that know no more than a request may, told apart by `_mask`.
+
+    A quarter are copied with their route and stops coded as unseen. A tree sends a category that it has never met the
+    way of the highest rates; from these it learns what to expect on a new route. Another quarter are copied without
+    the past delays of trip and edge, which a journey can only estimate, so that these don't pass for the weather.
+    """
+    draw = draw_below(F.lit(4), seed, F.lit("mask"), *SEGMENT)
+    drawn = F.when(draw == 0, "place").when(draw == 1, "past").otherwise("none")
+    masks = {
+        "place": dict.fromkeys(map(encoded, ("route_id", "origin_stop_id", "dest_stop_id")), codes.unseen),
+        "past": {"lag1_inc_sec": 0.0, "origin_dep_delay_sec": 0.0, "edge_hist_rate_mean": None},
+    }
+    masked = {
+        name: F.when(F.col("_mask") == mask, blank).otherwise(F.col(name))
+        for mask, blanks in masks.items()
+        for name, blank in blanks.items()
+    }
+    return coded.withColumn("_mask", F.explode(F.array_distinct(F.array(F.lit("none"), drawn)))).withColumns(masked)
+
+
+def count_digits(codes: CategoryCodes) -> dict[str, int]:
+    """By encoded column, how many digits its `identity_codes` have."""
+    digits = F.length(F.conv(F.max("code").cast("bigint").cast("string"), 10, LEVELS))
+    return {encoded(feature): count for feature, count in codes.table.groupBy("feature").agg(digits).collect()}
 
 
 def encode_out_of_fold(segments: DataFrame, folds: int = 5, noise: float = 0.02, seed: int = 42) -> DataFrame:

@@ -53,6 +53,14 @@ def materialize(rows: DataFrame, label: str, session: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's own iterative algorithms cut their lineage in the shared folder, unless they already have one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+        system, path = files.locate(spark, spark.sparkContext.getCheckpointDir())
+        system.deleteOnExit(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tardiline.functions.draws import standard_normal
 from tardiline.model import validation
 from tardiline.model.boosting import (
     CATEGORICAL,
     NUMERIC_FEATURES,
+    PRESETS,
     TARGET_ENCODED,
     Boosting,
     DelayModel,
@@ -140,6 +142,43 @@ def test_thousands_of_stops_are_told_apart(spark):
     assert values(scored) == values(fit_model(segments.repartition(7), settings).score(segments))
 
 
+def test_rare_bad_weather_is_learned_at_its_true_size(spark):
+    is_snowy = F.col("segment_no") == 0
+    usual = planted_segments(spark, dict.fromkeys(map(str, range(200)), 0.0), visits=50)
+    rate = F.when(is_snowy, 100.0).otherwise(4.0) + standard_normal(1, "trip_id", "segment_no")
+    segments = usual.withColumns({"origin_stop_id": F.lit("A"), "is_snow": is_snowy.cast("double"), TARGET: rate})
+    scored = fit_model(segments, Boosting(max_trees=6)).score(segments)
+    assert values(scored.where(is_snowy), "predicted_rate") == pytest.approx([100] * 50, rel=0.1)
+
+
+def test_routes_of_equal_mean_keep_their_own_peaks(spark):
+    case = F.col("segment_no")
+    rate = F.lit([20.0, 4.0, 4.0, 20.0])[case] + 0.1 * standard_normal(1, "trip_id", "segment_no")
+    segments = planted_segments(spark, dict.fromkeys("abcd", 0.0), visits=200).withColumns(
+        {
+            "origin_stop_id": F.lit("A"),
+            "route_id": F.lit(["east", "east", "west", "west"])[case],
+            "hour": F.lit([8.0, 17.0, 8.0, 17.0])[case],
+            TARGET: rate,
+        }
+    )
+    scored = fit_model(segments, QUICK).score(segments).select("segment_no", "predicted_rate").distinct()
+    assert [rate for _, rate in values(scored)] == pytest.approx([20, 4, 4, 20], abs=1)
+
+
+def test_the_number_of_cores_does_not_change_the_model(spark, features, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return values(fit_model(features.repartition(cores), QUICK).score(features), "predicted_rate")
+
+    assert predictions(2) == predictions(5)
+
+
+def test_presets_stop_long_before_their_ceiling(fitted):
+    assert [(Boosting(kind).max_depth, Boosting(kind).max_trees) for kind in PRESETS] == [(8, 1200), (10, 600)]
+    assert all(1 < fitted(kind).trees.getNumTrees < 200 for kind in PRESETS)
+
+
 def test_a_constant_target_is_learned_and_no_target_is_refused(spark):
     constant = planted_segments(spark, {"A": 7.0, "B": 7.0}, visits=30)
     predictions = values(fit_model(constant, QUICK).score(constant), "predicted_rate")
