@@ -19,7 +19,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot:
     """A left join in which rows with a hot key are scattered `by` a column, and meet copies of their matches."""
     if is_hot is None:
         return rows.join(lookup, list(keys), "left")
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*keys, "_salt"], "left").drop("_salt")
@@ -31,8 +31,9 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     Spark splits a skewed join only when it shuffles both sides for that join, and it would not shuffle a side
     that the aggregation has already partitioned. Coalescing moves no row but gives that partitioning up.
     """
-    return aggregated.coalesce(_shuffle_partitions(aggregated))
+    return aggregated.coalesce(shuffle_partitions(aggregated))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of tasks after a shuffle. Asking for it by number keeps Spark from merging small ones."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
