@@ -12,7 +12,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from tardiline.model.boosting import Boosting
-from tardiline.plans import ingest, serving, training, warehouse
+from tardiline.plans import datasets, ingest, serving, training, warehouse
 from tardiline.plans.job import Outcome
 from tardiline.session import build_session
 from tardiline.streaming import completions, live_stops, predictions, priors
@@ -23,12 +23,14 @@ JOBS = (
     ingest.publish_delay_log,
     ingest.store_schedules,
     ingest.convert_weather,
-    ingest.import_training_files,
+    datasets.import_training_files,
     warehouse.clean_history,
     warehouse.build_daily_facts,
     warehouse.build_warehouse,
+    warehouse.measure_adherence,
     training.build_priors,
     training.train_model,
+    training.compare_presets,
     serving.predict_requests,
     serving.answer_forms,
     serving.run_backtest,
@@ -62,7 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, session: Callable[[], SparkSession] = build_session) -> int:
-    """Run the job that the arguments name. A batch job prints its report; a stream is waited for."""
+    """Run the job that the arguments name. A batch job prints its report; a stream is waited for.
+
+    The status is 1 if part of the job's work failed.
+    """
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     if "settings" in inspect.signature(job).parameters:
@@ -71,8 +76,8 @@ def main(arguments: Sequence[str] | None = None, session: Callable[[], SparkSess
     result = job(session(), **options)
     if isinstance(result, Outcome):
         print(json.dumps(result.report, indent=2, default=str))
-    else:
-        result.awaitTermination()
+        return int(result.has_failures)
+    result.awaitTermination()
     return 0
 
 

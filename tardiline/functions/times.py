@@ -67,8 +67,13 @@ def local_time(epoch_seconds: Column, zone: str) -> Column:
     return F.when(epoch_seconds.between(*_PLAUSIBLE_EPOCHS), _after_1970(shifted))
 
 
+def after_seconds(moment: Column, seconds: Column) -> Column:
+    """The wall time so many seconds after another, or after a date's midnight."""
+    return moment.cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * seconds
+
+
 def _after_1970(seconds: Column) -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * seconds
+    return after_seconds(F.expr("DATE '1970-01-01'"), seconds)
 
 
 def minutes_between(earlier: Column, later: Column) -> Column:

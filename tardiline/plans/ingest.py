@@ -9,31 +9,12 @@ from pyspark.sql import functions as F
 
 from tardiline import files
 from tardiline.operators.concurrent import run_together
-from tardiline.operators.ordered import position, scan_groups
 from tardiline.operators.scratch import materialize
 from tardiline.plans.job import Outcome, count_by, job
 from tardiline.realtime.completions import COMPLETED_STOPS, completions_between, detect_completions
-from tardiline.schemas import (
-    DAILY_ROUTES,
-    DELAY_LOG,
-    FEED_SNAPSHOTS,
-    STOP_EVENTS,
-    STOP_TIMES,
-    STOPS,
-    TRIPS,
-    WEATHER_HOURS,
-    Table,
-)
-from tardiline.sources.deliveries import (
-    SCHEDULE_TABLES,
-    VERSION,
-    chunk_schedules,
-    read_event_files,
-    read_records,
-    read_weather_files,
-    schedule_tables,
-)
-from tardiline.sources.landing import EVENTS, GTFS, REALTIME, SCHEDULE, WEATHER, read_landing
+from tardiline.schemas import DELAY_LOG, FEED_SNAPSHOTS, WEATHER_HOURS
+from tardiline.sources.deliveries import SCHEDULE_TABLES, VERSION, chunk_schedules, read_weather_files, schedule_tables
+from tardiline.sources.landing import REALTIME, SCHEDULE, WEATHER, read_landing
 from tardiline.sources.sinks import (
     empty_table,
     read_csv,
@@ -43,7 +24,7 @@ from tardiline.sources.sinks import (
     write_json_lines,
     write_parquet,
 )
-from tardiline.sources.snapshots import BAD_ARCHIVE, CORRUPT, NO_SNAPSHOTS, decode_archives, snapshots_of
+from tardiline.sources.snapshots import PROBLEMS, decode_archives, problems_of, snapshots_of
 from tardiline.sources.tables import read_table
 
 _BATCH_IS_WHOLE = "_WHOLE"
@@ -63,8 +44,7 @@ def extract_completed_stops(spark: SparkSession, source: str, output: str, suffi
         return write_csv(stops, f"{output}/{COMPLETED_STOPS.name}")
 
     def report_problems() -> dict[str, int]:
-        problems = decoded.where(F.col("status").isin(BAD_ARCHIVE, NO_SNAPSHOTS, CORRUPT))
-        write_json_lines(problems.select("feed", "feed_date", "member_path", "status"), f"{output}/realtime_problems")
+        write_json_lines(problems_of(decoded), f"{output}/{PROBLEMS.name}")
         return count_by(decoded, "status")
 
     stops, statuses = run_together(spark, write_stops, report_problems)
@@ -145,30 +125,5 @@ def convert_weather(spark: SparkSession, source: str, output: str) -> Outcome:
     return Outcome(stored, stored.agg(F.count("*").alias("n_rows"), undated).first().asDict())
 
 
-@job
-def import_training_files(spark: SparkSession, source: str, output: str, time_title: str = "event_time") -> Outcome:
-    """Make the model's tables from an unpacked schedule in `gtfs/` and stop events in `events/*.csv`.
-
-    `time_title` is the header of the events' time column. The routes become today's version of the daily
-    routes. Returns the stop events, numbered in order of file and record.
-    """
-    schedule = read_landing(spark, source, GTFS)
-
-    def listed(member: str, table: Table) -> DataFrame:
-        records = read_records(schedule.where(F.col("file_path") == f"{GTFS}/{member}.txt"), table)
-        placed = records.withColumns({"line_no": F.col("record_no"), "feed_date": F.current_date()})
-        return placed.select(*table.columns)
-
-    records = materialize(read_event_files(read_landing(spark, source, EVENTS), time_title), "event-records")
-    events = scan_groups(records, [], ["file_path", "record_no"], {"event_no": position()})
-    tables = [
-        (STOP_EVENTS, events.select(*STOP_EVENTS.columns)),
-        (DAILY_ROUTES, listed("routes", DAILY_ROUTES)),
-        *((table, listed(table.name, table)) for table in (TRIPS, STOP_TIMES, STOPS)),
-    ]
-    stored = run_together(spark, *(partial(write_parquet, rows, table.location(output)) for table, rows in tables))
-    return Outcome(stored[0], {table.name: rows.count() for (table, _), rows in zip(tables, stored)})
-
-
 def _schedule_location(output: str, table: str) -> str:
     return f"{output}/daily_{table}.parquet"

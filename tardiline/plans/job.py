@@ -16,10 +16,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """A job's main table, read back from where it was stored, and a few figures about the run."""
+    """A job's main table, read back from where it was stored, and a few figures about the run.
+
+    A job that went on after part of its work failed says so in `has_failures`.
+    """
 
     table: DataFrame
     report: dict[str, object]
+    has_failures: bool = False
 
 
 Options = ParamSpec("Options")

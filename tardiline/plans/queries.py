@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.operators.scratch import scratch_folder
-from tardiline.plans import ingest, serving, training, warehouse
+from tardiline.plans import datasets, ingest, serving, training, warehouse
 from tardiline.plans.job import Outcome, report_location
-from tardiline.schemas import Table, typed
+from tardiline.schemas import EVENT_WEATHER, Table, typed
+from tardiline.warehouse.runs import VERDICTS
 
 _TRAINING_REPORT = Table(
     "training_report",
@@ -38,6 +39,16 @@ def weather_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.convert_weather(spark, folder, _output(spark)).table
 
 
+def import_training_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that is stored of the delivered training datasets."""
+    return datasets.import_training_files(spark, folder, _output(spark)).table.select(
+        *("dataset", "table_name", "record_no"),
+        *("trip_id", "route_id", "direction_id", "route_short_name", "route_long_name"),
+        *("stop_id", "stop_name", "stop_lat", "stop_lon", "stop_sequence", "arrival_time", "departure_time"),
+        *("event_time", "arrival_delay_sec", "departure_delay_sec", *EVENT_WEATHER),
+    )
+
+
 def clean_delay_history(spark: SparkSession, folder: str) -> DataFrame:
     """The clean delays of the snow season."""
     return warehouse.clean_history(spark, folder, _output(spark)).table
@@ -53,6 +64,11 @@ def archives_to_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.build_warehouse(spark, folder, _output(spark)).table
 
 
+def run_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scheduled run, with how much of it the log observed and how late it began and ended."""
+    return warehouse.measure_adherence(spark, folder, _output(spark)).table
+
+
 def edge_rate_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The typical seconds of delay gained per scheduled minute on every edge."""
     return training.build_priors(spark, folder, _output(spark)).table
@@ -64,10 +80,18 @@ def train_delay_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_on_warehouse_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The same report for a model that learns from the delay log, the daily schedules and the hourly weather."""
+    """The same report for a model that learns from the delay log, the daily schedules and the hourly weather.
+
+    It also counts the log rows that were used, and those that were not by reason.
+    """
     return _training_report(spark, folder, from_warehouse=True)
 
 
+def compare_model_presets(spark: SparkSession, folder: str) -> DataFrame:
+    """Both presets' rates for the segments of unseen trips, alone and blended with the priors, and their errors."""
+    return training.compare_presets(spark, folder, _output(spark)).table
+
+
 def predict_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """The delay that a newly trained model predicts for every requested journey."""
     return serving.predict_requests(spark, folder, _output(spark), _trained_bundle(spark, folder)).table
@@ -96,7 +120,8 @@ def _output(spark: SparkSession) -> str:
 def _training_report(spark: SparkSession, folder: str, from_warehouse: bool) -> DataFrame:
     bundle = scratch_folder(spark, "bundle")
     training.train_model(spark, folder, bundle, from_warehouse=from_warehouse)
-    return spark.read.json(report_location(bundle, training.train_model), _TRAINING_REPORT.ddl, multiLine=True)
+    schema = ", ".join([_TRAINING_REPORT.ddl, *(f"n_log_{verdict} bigint" for verdict in VERDICTS if from_warehouse)])
+    return spark.read.json(report_location(bundle, training.train_model), schema, multiLine=True)
 
 
 def _trained_bundle(spark: SparkSession, folder: str) -> str:

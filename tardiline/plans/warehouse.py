@@ -1,23 +1,26 @@
 """Jobs that build the warehouse of daily delay facts."""
 
 from collections import Counter
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.operators.concurrent import run_together
-from tardiline.operators.scratch import materialize
+from tardiline.operators.scratch import materialize, scratch_folder
 from tardiline.plans.ingest import extract_completed_stops, read_stored_schedules, store_schedules
-from tardiline.plans.job import Outcome, job
+from tardiline.plans.job import Outcome, count_by, job
 from tardiline.schemas import DELAY_LOG, WEATHER_HOURS
 from tardiline.sources.sinks import read_parquet, write_json_lines, write_parquet
 from tardiline.sources.tables import read_table
-from tardiline.warehouse.cleaning import dated_delays, in_winter, malformed_rows, winter_delays, with_trip
-from tardiline.warehouse.daily_store import finished_dates, write_dates
-from tardiline.warehouse.facts import FACTS, join_facts
+from tardiline.warehouse import adherence
+from tardiline.warehouse.cleaning import dated_delays, in_winter, malformed_rows, winter_delays, with_trip, without_days
+from tardiline.warehouse.daily_store import fingerprint_dates, finished_dates, was_made_from, write_dates
+from tardiline.warehouse.facts import FACTS, hourly_weather, join_facts
 from tardiline.warehouse.profiles import count_nulls, count_seasons
 from tardiline.warehouse.versions import COMPLETE, MISSING, PARTIAL, ScheduleVersions
 
@@ -49,19 +52,33 @@ def clean_history(spark: SparkSession, source: str, output: str) -> Outcome:
 
 @job
 def build_daily_facts(
-    spark: SparkSession, source: str, output: str, before: date | None = None, zone: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    before: date | None = None,
+    zone: str | None = None,
+    recheck_dates: int = 3,
 ) -> Outcome:
     """Join the log's winter delays to their day's schedule and weather, for the dates not yet written.
 
-    `before` leaves later dates to another run. Days and hours are UTC unless schedule and weather are kept in
-    another `zone`. `read_date_report` tells what happened to each date.
+    The last `recheck_dates` written dates are redone if their delays have changed since; the log of the earlier ones
+    is not read. `before` leaves later dates to another run. Days and hours are UTC unless schedule and weather are
+    kept in another `zone`. `read_date_report` tells what happened to each date.
     """
-    delays = winter_delays(read_table(spark, source, DELAY_LOG), zone=zone)
+    written = sorted(day for day in finished_dates(spark, FACTS.location(output)) if before is None or day < before)
+    settled = set(written[: max(0, len(written) - recheck_dates)])
+    # A local day takes in hours of the UTC days next to it.
+    reach = [timedelta(days) for days in ((-1, 0, 1) if zone else (0,))]
+    unneeded = {day for day in settled if all(day + offset in settled for offset in reach)}
+    delays = winter_delays(without_days(read_table(spark, source, DELAY_LOG), unneeded), zone=zone)
     if before is not None:
         delays = delays.where(F.col("date") < before)
-    versions = ScheduleVersions.read(spark, source)
-    schedules = dict(versions.availability(delays).select("date", "status").collect())
-    return _write_facts(join_facts(delays, versions, read_table(spark, source, WEATHER_HOURS)), schedules, output)
+
+    fingerprints = {day: found for day, found in fingerprint_dates(delays=delays).items() if day not in settled}
+    versions = ScheduleVersions.read(spark, source).on_dates(list(fingerprints))
+    schedules = dict.fromkeys(fingerprints, MISSING) | dict(versions.sizes().select("date", "status").collect())
+    join = partial(join_facts, versions=versions, weather=read_table(spark, source, WEATHER_HOURS))
+    return _write_facts(delays, join, schedules, fingerprints, output, settled)
 
 
 @job
@@ -69,7 +86,8 @@ def build_warehouse(spark: SparkSession, source: str, output: str, suffix: str =
     """Run the whole warehouse: from realtime and schedule archives and hourly weather to daily delay facts.
 
     Every intermediate table is stored in the output folder. Each feed is joined to its own schedule, and the
-    days on which a feed has none are listed in `days_without_schedule`. Finished dates are kept.
+    days on which a feed has none are listed in `days_without_schedule`. A finished date is kept unless
+    its delays, schedules or weather have changed, so the result is that of a fresh run however the input arrived.
     """
     weather = read_table(spark, source, WEATHER_HOURS)
     stops, schedules = run_together(
@@ -89,8 +107,25 @@ def build_warehouse(spark: SparkSession, source: str, output: str, suffix: str =
     write_json_lines(days.where(F.isnull("status")), f"{output}/days_without_schedule")
     dates = dict(days.groupBy("date").agg(F.coalesce(F.max("status"), F.lit(MISSING))).collect())
 
-    facts = _write_facts(join_facts(winter.join(scheduled, key, "semi"), versions, weather), dates, output)
-    return Outcome(facts.table, {"realtime": stops.report, "schedule": schedules.report, **facts.report})
+    delays = winter.join(scheduled, key, "semi")
+    lookups = {"trips": versions.trips, "routes": versions.routes, "stop_times": versions.stop_times}
+    fingerprints = fingerprint_dates(delays=delays, weather=hourly_weather(weather), **lookups)
+    facts = _write_facts(delays, partial(join_facts, versions=versions, weather=weather), dates, fingerprints, output)
+    return replace(facts, report={"realtime": stops.report, "schedule": schedules.report, **facts.report})
+
+
+@job
+def measure_adherence(spark: SparkSession, source: str, output: str) -> Outcome:
+    """Hold every scheduled run against the delay log: how much of it was seen, and how late it began and ended.
+
+    Replaces `run_adherence.parquet`, unobserved runs included, and reports how many log rows count for no run, and why.
+    """
+    versions = ScheduleVersions.read(spark, source)
+    calls = materialize(adherence.scheduled_calls(versions), "calls")
+    runs = materialize(adherence.scheduled_runs(calls), "runs")
+    reports = materialize(adherence.assign_reports(read_table(spark, source, DELAY_LOG), runs, calls), "reports")
+    stored = write_parquet(adherence.summarize_runs(runs, reports, versions), f"{output}/run_adherence.parquet")
+    return Outcome(stored, {"log_rows": count_by(reports, "verdict")})
 
 
 def read_date_report(spark: SparkSession, output: str) -> DataFrame:
@@ -103,14 +138,27 @@ def _store_delays(clean: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return stored, write_parquet(in_winter(stored), f"{output}/winter_delays.parquet")
 
 
-def _write_facts(facts: DataFrame, schedules: Mapping[date, str], output: str) -> Outcome:
-    """Write the dates that have a complete schedule and are not done yet, and account for every date."""
-    spark = facts.sparkSession
-    location = FACTS.location(output)
-    done = finished_dates(spark, location)
+def _write_facts(
+    delays: DataFrame,
+    join: Callable[[DataFrame], DataFrame],
+    schedules: Mapping[date, str],
+    fingerprints: Mapping[date, str],
+    output: str,
+    settled: Collection[date] = (),
+) -> Outcome:
+    """Write the dates that have a complete schedule and are new or changed, and account for every date."""
+    spark, location, facts = delays.sparkSession, FACTS.location(output), join(delays)
+    written = finished_dates(spark, location) & schedules.keys()
+    done = {*settled, *(day for day in written if was_made_from(spark, location, day, fingerprints[day]))}
+    schedules = {**schedules, **dict.fromkeys(settled, COMPLETE)}
     pending = sorted(day for day, schedule in schedules.items() if schedule == COMPLETE and day not in done)
+
+    def facts_by_date() -> DataFrame:
+        due = delays.where(F.col("date").isin(pending))
+        return join(write_parquet(due, scratch_folder(spark, "pending-delays"), ["date"]))
+
     failures = {day: "the schedule lacks a table" for day, schedule in schedules.items() if schedule == PARTIAL}
-    failures |= write_dates(facts, location, pending)
+    failures |= write_dates(facts, location, pending, fingerprints, facts_by_date)
 
     def status(day: date) -> str:
         if schedules[day] == MISSING:
@@ -124,7 +172,7 @@ def _write_facts(facts: DataFrame, schedules: Mapping[date, str], output: str) -
     sizes = stored.groupBy("date").agg(F.count("*").alias("n_rows"))
     report = spark.createDataFrame(pa.Table.from_pylist(lines, _DATE_REPORT)).join(sizes, "date", "left")
     write_parquet(report.fillna({"n_rows": 0}), _date_report_location(output))
-    return Outcome(stored, {"dates": dict(Counter(map(status, schedules)))})
+    return Outcome(stored, {"dates": dict(Counter(map(status, schedules)))}, has_failures=bool(failures))
 
 
 def _date_report_location(output: str) -> str:

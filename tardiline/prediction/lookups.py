@@ -31,19 +31,18 @@ class RouteLookups:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(
-            read_stop_lists(spark, f"{folder}/{STOP_ORDER}"),
-            read_csv(spark, f"{folder}/{EDGE_MINUTES.name}", EDGE_MINUTES.ddl),
-            Priors.load(spark, folder),
-        )
+        # This comes first, as it refuses a folder whose save was cut short.
+        priors = Priors.load(spark, folder)
+        stop_lists = read_stop_lists(spark, f"{folder}/{STOP_ORDER}")
+        return cls(stop_lists, read_csv(spark, f"{folder}/{EDGE_MINUTES.name}", EDGE_MINUTES.ddl), priors)
 
-    def save(self, folder: str, with_priors: bool = True) -> None:
+    def write(self, folder: str, with_priors: bool = True) -> None:
         steps = [
             lambda: write_stop_lists(self.stop_lists, f"{folder}/{STOP_ORDER}"),
             lambda: write_csv(self.edge_minutes, f"{folder}/{EDGE_MINUTES.name}"),
         ]
         if with_priors:
-            steps.append(lambda: self.priors.save(folder))
+            steps.append(lambda: self.priors.write(folder))
         run_together(self.stop_lists.sparkSession, *steps)
 
     def onward_hops(self) -> DataFrame:

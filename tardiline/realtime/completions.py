@@ -50,7 +50,7 @@ def detect_completions(snapshots: DataFrame, skip_corrupt: bool = False, close_o
     """
     if skip_corrupt:
         snapshots = snapshots.where(~F.col("is_corrupt"))
-    sequence, sightings = _follow_stops(snapshots)
+    sequence, sightings = follow_stops(snapshots)
     has_next = F.col("next").isNotNull()
     return (
         sightings.where(~F.col("stays"))
@@ -85,7 +85,7 @@ def last_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def compare_neighbours(snapshots: DataFrame) -> DataFrame:
     """For each snapshot with a next one: how many stops left, were kept and entered between the two."""
-    sequence, sightings = _follow_stops(snapshots)
+    sequence, sightings = follow_stops(snapshots)
     counts = sightings.groupBy(*_SNAPSHOT).agg(F.count("*").alias("n_live"), F.count_if("stays").alias("n_kept"))
     counts = materialize(counts, "stop-counts")
     counts_after = counts.select("feed", F.col("snapshot_no") - 1, "n_live").toDF(*_SNAPSHOT, "n_live_after")
@@ -105,7 +105,7 @@ def compare_neighbours(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _follow_stops(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def follow_stops(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored sequence of snapshots, and each one's live stops with whether the stop `stays` in the next.
 
     Every snapshot repeats all live stops, so this is the largest shuffle of the warehouse. Stops go through it

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import COMPLETED_STOPS, compare_neighbours, detect_completions
+from tardiline.realtime.forecasts import accuracy_by_lead, forecast_errors
 from tardiline.realtime.updates import live_stops
 from tardiline.schemas import FEED_SNAPSHOTS
 from tardiline.sources.tables import read_table
@@ -27,3 +29,8 @@ def completed_stops_corrected(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_difference(spark: SparkSession, folder: str) -> DataFrame:
     """How many stops left, stayed and entered between neighbouring snapshots, which shows outages."""
     return compare_neighbours(read_table(spark, folder, FEED_SNAPSHOTS))
+
+
+def feed_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feed's forecasts lie from the delay finally reported, by lead time: a yardstick for the model."""
+    return accuracy_by_lead(materialize(forecast_errors(read_table(spark, folder, FEED_SNAPSHOTS)), "forecast-errors"))

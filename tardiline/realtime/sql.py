@@ -57,3 +57,22 @@ counted AS (
 SELECT snapshot_path, feed, next_path AS next_snapshot_path, n_left, n_before - n_left AS n_kept,
        n_after - (n_before - n_left) AS n_entered
 FROM counted"""
+
+FEED_FORECAST_ACCURACY = f"""WITH {_with_gone('true')},
+numbered AS (
+    SELECT snapshot_path, row_number() OVER (PARTITION BY feed ORDER BY feed_date, snapshot_path) AS no
+    FROM feed_snapshots),
+series AS (
+    SELECT *, no - row_number() OVER (PARTITION BY feed, trip_id, stop_sequence ORDER BY no) AS series_no
+    FROM live JOIN numbered USING (snapshot_path)),
+actuals AS (
+    SELECT * FROM series SEMI JOIN (SELECT * FROM gone WHERE next_path IS NOT NULL)
+    USING (snapshot_path, trip_id, stop_sequence) WHERE trip_id <> ''),
+errors AS (
+    SELECT feed, trip_id, stop_sequence, series_no, (a.feed_epoch - f.feed_epoch) // 300 * 5 AS lead_min,
+           f.actual_arrival_delay::DOUBLE - a.actual_arrival_delay AS error
+    FROM actuals a JOIN series f USING (feed, trip_id, stop_sequence, series_no)
+    WHERE f.no < a.no AND f.feed_epoch > 0 AND f.feed_epoch < a.feed_epoch)
+SELECT feed, lead_min, count(*) AS n_forecasts, count(DISTINCT (trip_id, stop_sequence, series_no)) AS n_actuals,
+       avg(error) AS bias_sec, avg(abs(error)) AS mae_sec, median(abs(error)) AS median_abs_error_sec
+FROM errors WHERE error IS NOT NULL GROUP BY ALL"""

@@ -20,6 +20,10 @@ class Table:
         """Where a data folder keeps the table as Parquet, be it one file or a folder of them."""
         return f"{folder}/{self.name}.parquet"
 
+    def partition(self, folder: str) -> str:
+        """Where the table is in a folder that was written together with many others."""
+        return f"{folder}/table={self.name}"
+
 
 def typed(kind: str, *names: str) -> dict[str, str]:
     """Columns that share a type."""
@@ -63,6 +67,7 @@ _TRIP_UPDATE = f"struct<trip_id:string,stop_time_updates:array<{_UPDATE}>>"
 ENTITIES = f"array<struct<entity_id:string,trip_update:{_TRIP_UPDATE}>>"
 
 RAW_FILES = Table("raw_files", {"file_path": "string", "file_bytes": "binary"})
+TRAINING_FILES = Table("training_files", RAW_FILES.columns)
 
 FEED_SNAPSHOTS = Table(
     "feed_snapshots",
@@ -104,6 +109,8 @@ WEATHER_HOURS = Table(
     "weather_hours", {"obs_date": "date", "hod": "int", **typed("double", *WEATHER_MEASURES)}
 )
 
+SKY_HOURS = Table("sky_hours", {"obs_date": "date", "hod": "int", **typed("double", "visibility_km", "cloud_cover")})
+
 STOP_EVENTS = Table(
     "stop_events",
     {

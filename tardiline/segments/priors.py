@@ -13,12 +13,16 @@ from tardiline.operators.medians import describe_tallies, exact_median, tally
 from tardiline.operators.scratch import materialize
 from tardiline.operators.selection import top_per_group
 from tardiline.schemas import EDGE, Table, typed
-from tardiline.sources.sinks import empty_table, read_csv, write_csv
+from tardiline.sources.marks import LEFT_OUT, saved_parts, saving
+from tardiline.sources.sinks import empty_table, write_csv
+from tardiline.sources.tables import read_csv_table
 
 EDGE_RATES = Table(
     "edge_rate_baseline",
     {**typed("string", *EDGE), **typed("double", "edge_rate_med", "edge_rate_mean"), "n": "bigint"},
+    optional={"edge_rate_mean": None, "n": 0},
 )
+PRIORS_PART = "priors"
 _GLOBAL_MEDIAN_FILE = "global_rate_median.json"
 
 
@@ -90,15 +94,25 @@ class Priors:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Load saved priors. Either part may be absent: then no edge has a prior, or there is no median."""
+        """Load saved priors. Either part may be absent: then no edge has a prior, or there is no median.
+
+        A table without the column `n` counts as resting on no observations.
+        """
         table, median = f"{folder}/{EDGE_RATES.name}", f"{folder}/{_GLOBAL_MEDIAN_FILE}"
-        has_table, has_median = files.exists(spark, table), files.exists(spark, median)
+        are_current = saved_parts(spark, folder).get(PRIORS_PART) != LEFT_OUT
+        has_table, has_median = (are_current and files.exists(spark, part) for part in (table, median))
         return cls(
-            read_csv(spark, table, EDGE_RATES.ddl) if has_table else empty_table(spark, EDGE_RATES.ddl),
+            read_csv_table(spark, table, EDGE_RATES) if has_table else empty_table(spark, EDGE_RATES.ddl),
             files.read_json(spark, median) if has_median else None,
         )
 
     def save(self, folder: str) -> None:
+        """Replace the folder's priors. If this is cut short, loading them is refused."""
+        with saving(self.edges.sparkSession, folder, [PRIORS_PART]):
+            self.write(folder)
+
+    def write(self, folder: str) -> None:
+        """The writing alone, for a caller who guards it together with other parts."""
         write_csv(self.edges, f"{folder}/{EDGE_RATES.name}")
         files.write_json(self.edges.sparkSession, f"{folder}/{_GLOBAL_MEDIAN_FILE}", self.global_median)
 

@@ -1,6 +1,5 @@
 """Opening one zip or 7z archive inside a task. Members are streamed, never held together or put on disk."""
 
-import io
 import lzma
 import os
 import shutil
@@ -18,7 +17,7 @@ _SEVEN_ZIP_SIGNATURE = b"7z\xbc\xaf\x27\x1c"
 _READ_SIZE = 1 << 20
 
 # What the codecs raise for cut-off, garbled, encrypted or oddly compressed archives.
-_DAMAGE = (
+DAMAGE = (
     EOFError,
     OSError,
     OverflowError,
@@ -36,45 +35,55 @@ class MissingCodecError(Exception):
     """The executor cannot open this kind of archive, which says nothing against the archive."""
 
 
-def checked_names(archive: bytes, must_be_whole: Callable[[str], bool]) -> list[str] | None:
+def checked_names(archive: BinaryIO, must_be_whole: Callable[[str], bool]) -> list[str] | None:
     """The members' names in stored order; None if the archive or a member that must be whole is damaged."""
     names = []
     try:
-        for name, content in _members(archive):
-            while must_be_whole(name) and content.read(_READ_SIZE):
-                pass
+        for name, content in all_members(archive):
+            if must_be_whole(name):
+                read_through(content)
             names.append(name)
-    except _DAMAGE:
+    except DAMAGE:
         return None
     return names
 
 
-def read_members(archive: bytes, names: list[str], wanted: Callable[[str], bool]) -> Members:
+def read_members(archive: BinaryIO, names: list[str], wanted: Callable[[str], bool]) -> Members:
     """The wanted members of an archive with these `checked_names`. Of equally named ones the last counts."""
     last_place = {name: place for place, name in enumerate(names)}
-    for place, (name, content) in enumerate(_members(archive)):
+    for place, (name, content) in enumerate(all_members(archive)):
         if wanted(name) and last_place[name] == place:
             yield name, content
 
 
-def _members(archive: bytes) -> Members:
-    return _seven_zip_members(archive) if archive.startswith(_SEVEN_ZIP_SIGNATURE) else _zip_members(archive)
+def read_through(content: BinaryIO) -> None:
+    """Read a member to its end, which has its checksum tested."""
+    while content.read(_READ_SIZE):
+        pass
 
 
-def _zip_members(archive: bytes) -> Members:
-    with zipfile.ZipFile(io.BytesIO(archive)) as opened:
+def all_members(archive: BinaryIO) -> Members:
+    """Every member in stored order. `DAMAGE` may be raised at any point, also while one is read."""
+    archive.seek(0)
+    is_seven_zip = archive.read(len(_SEVEN_ZIP_SIGNATURE)) == _SEVEN_ZIP_SIGNATURE
+    archive.seek(0)
+    return _seven_zip_members(archive) if is_seven_zip else _zip_members(archive)
+
+
+def _zip_members(archive: BinaryIO) -> Members:
+    with zipfile.ZipFile(archive) as opened:
         for member in opened.infolist():
             with opened.open(member) as content:
                 yield member.filename, content
 
 
-def _seven_zip_members(archive: bytes) -> Members:
+def _seven_zip_members(archive: BinaryIO) -> Members:
     """Have libarchive restream the archive as tar. It has to seek, so it reads from an in-memory file."""
     program = shutil.which("bsdtar")
     if program is None:
         raise MissingCodecError("7z archives need the bsdtar program on the executors' PATH")
     with open(os.memfd_create("archive"), "w+b") as source:
-        source.write(archive)
+        shutil.copyfileobj(archive, source)
         source.seek(0)
         command = [program, "--create", "--file", "-", "--format", "pax", "@/dev/stdin"]
         with subprocess.Popen(command, stdin=source, stdout=subprocess.PIPE, stderr=subprocess.DEVNULL) as run:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tardiline.sources import delivered
 from tardiline.sources.archives import checked_names, read_members
 
 UNREADABLE = "unreadable"
@@ -38,7 +39,7 @@ _CHUNKS = pa.schema(
 
 def chunk_files(csv_files: DataFrame) -> DataFrame:
     """Split UTF-8 CSV files into rows of `file_path`, `header`, `first_record_no` and `records`."""
-    chunks = csv_files.select("file_path", "file_bytes").mapInArrow(_split_files, from_arrow_schema(_CHUNKS))
+    chunks = csv_files.select(*delivered.COLUMNS).mapInArrow(_split_files, from_arrow_schema(_CHUNKS))
     return chunks.drop("member", "problem").repartition("file_path", "first_record_no")
 
 
@@ -48,7 +49,7 @@ def chunk_archives(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     An archive that is unreadable or lacks one of them gives a single row that names its `problem`.
     """
     split = partial(_split_archives, frozenset(members))
-    chunks = archives.select("file_path", "file_bytes").mapInArrow(split, from_arrow_schema(_CHUNKS))
+    chunks = archives.select(*delivered.COLUMNS).mapInArrow(split, from_arrow_schema(_CHUNKS))
     return chunks.repartition("file_path", "member", "first_record_no")
 
 
@@ -92,21 +93,18 @@ def profile_headers(chunks: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(*batch.columns):
-            yield from _split(io.BytesIO(content.as_py()), file_path=path.as_py())
+    for path, stream in delivered.open_files(batches):
+        yield from _split(stream, file_path=path)
 
 
 def _split_archives(members: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(*batch.columns):
-            archive = content.as_py()
-            names = checked_names(archive, members.__contains__)
-            if names is None or not members.issubset(names):
-                yield _chunk(file_path=path.as_py(), problem=UNREADABLE if names is None else INCOMPLETE)
-                continue
-            for member, stream in read_members(archive, names, members.__contains__):
-                yield from _split(stream, file_path=path.as_py(), member=member)
+    for path, archive in delivered.open_files(batches):
+        names = checked_names(archive, members.__contains__)
+        if names is None or not members.issubset(names):
+            yield _chunk(file_path=path, problem=UNREADABLE if names is None else INCOMPLETE)
+            continue
+        for member, stream in read_members(archive, names, members.__contains__):
+            yield from _split(stream, file_path=path, member=member)
 
 
 def _split(stream: BinaryIO, **origin: str) -> Iterator[pa.RecordBatch]:

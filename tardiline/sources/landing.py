@@ -1,14 +1,20 @@
-"""The landing area: delivered files as rows of `file_path` and `file_bytes`, and the archives among them."""
+"""The landing area: delivered files as rows, and the archives among them.
+
+A row has the file's `file_path` and `size_bytes`, and either its `file_bytes` or, for a large loose file, the
+`location` from which a task streams it.
+"""
 
 from datetime import date
-from urllib.parse import unquote, urlsplit
+from functools import reduce
+from operator import or_
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardiline import files
 from tardiline.functions.times import parse_date
-from tardiline.schemas import RAW_FILES
+from tardiline.schemas import RAW_FILES, Table
 from tardiline.sources.sinks import empty_table
 from tardiline.sources.tables import read_table
 
@@ -20,37 +26,48 @@ EVENTS = "events"
 REQUESTS = "requests"
 GTFS = "gtfs"
 
+Suffix = str | tuple[str, ...]
+
+_INLINE_BYTES = 1 << 20
+
 # Each kind's path, without its suffix, from the feed's name and the date.
 _ARCHIVE_PATHS = {REALTIME: "realtime/%s-TripUpdates-%s", SCHEDULE: "schedule/GTFS-%s-%s"}
 _FEED_AND_DATE = ("([a-z0-9]+)", r"(\d{4}-\d\d-\d\d)")
 
 
-def read_landing(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
-    """The folder's `raw_files` table or, without one, the files of these subfolders, which may be missing."""
-    if files.exists(spark, RAW_FILES.location(folder)):
-        return read_table(spark, folder, RAW_FILES)
+def read_landing(spark: SparkSession, folder: str, *subfolders: str, table: Table = RAW_FILES) -> DataFrame:
+    """The folder's table of files or, without one, the files of these subfolders, which may be missing."""
+    if files.exists(spark, table.location(folder)):
+        return packed_files(read_table(spark, folder, table))
     present = [f"{folder}/{name}" for name in subfolders if files.exists(spark, f"{folder}/{name}")]
     if not present:
-        return empty_table(spark, RAW_FILES.ddl)
+        return packed_files(empty_table(spark, table.ddl))
     loose = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
-    filled = as_landing(loose, folder)
+    is_small = F.col("length") <= min(_INLINE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    small = located_files(loose.where(is_small), folder, F.col("content"))
+    return small.unionByName(located_files(loose.where(~is_small), folder)).unionByName(_empty_files(loose, folder))
 
-    # Spark lists files without a byte but reads no row for them, and here they are worth reporting.
-    root = urlsplit(files.qualified(spark, folder)).path
-    listed = [(unquote(urlsplit(uri).path).removeprefix(f"{root}/"), b"") for uri in loose.inputFiles()]
-    return filled.unionByName(spark.createDataFrame(listed, RAW_FILES.ddl).join(filled, "file_path", "anti"))
+
+def packed_files(raw_files: DataFrame) -> DataFrame:
+    """Rows of `file_path` and `file_bytes` as a landing table."""
+    size, location = F.length("file_bytes").cast("bigint"), F.lit(None).cast("string")
+    return raw_files.select("file_path", size.alias("size_bytes"), "file_bytes", location.alias("location"))
 
 
-def as_landing(binary_files: DataFrame, folder: str) -> DataFrame:
-    """The rows of Spark's binary file source as a landing table, with paths relative to the folder."""
-    relative = F.substr("path", F.lit(len(files.qualified(binary_files.sparkSession, folder)) + 2))
-    return binary_files.select(relative.alias("file_path"), F.col("content").alias("file_bytes"))
+def located_files(binary_files: DataFrame, folder: str, content: Column | None = None) -> DataFrame:
+    """The `path` and `length` of files below a folder as a landing table. Without `content`, none is opened."""
+    spark = binary_files.sparkSession
+    steps = F.transform(F.split("file_path", "/"), lambda name: F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")))
+    location = F.concat_ws("/", F.lit(files.task_location(spark, folder)), steps)
+    size, file_bytes = F.col("length").alias("size_bytes"), F.lit(content).cast("binary").alias("file_bytes")
+    return binary_files.select(_relative_path(spark, folder), size, file_bytes).withColumn("location", location)
 
 
-def files_in(landing: DataFrame, subfolder: str, suffix: str) -> DataFrame:
-    """The files under a subfolder that end in the suffix."""
+def files_in(landing: DataFrame, subfolder: str, suffix: Suffix) -> DataFrame:
+    """The files under a subfolder that end in the suffix, or in one of several."""
     path = F.col("file_path")
-    return landing.where(path.startswith(f"{subfolder}/") & path.endswith(suffix))
+    endings = map(path.endswith, [suffix] if isinstance(suffix, str) else suffix)
+    return landing.where(path.startswith(f"{subfolder}/") & reduce(or_, endings))
 
 
 def archive_identity(kind: str) -> dict[str, Column]:
@@ -62,7 +79,7 @@ def archive_identity(kind: str) -> dict[str, Column]:
     }
 
 
-def find_archives(landing: DataFrame, kind: str, suffix: str = ".zip") -> DataFrame:
+def find_archives(landing: DataFrame, kind: str, suffix: Suffix = ".zip") -> DataFrame:
     """The daily archives of one kind, with `kind`, `feed` and `feed_date`."""
     named = files_in(landing, kind, suffix).withColumns({"kind": F.lit(kind), **archive_identity(kind)})
     return named.where(F.col("feed_date").isNotNull())
@@ -77,7 +94,7 @@ def list_archives(landing: DataFrame, realtime_suffix: str = ".zip") -> DataFram
         "kind",
         "feed",
         "feed_date",
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         F.row_number().over(one_per_day).alias("archive_no"),
     )
 
@@ -101,3 +118,17 @@ def plan_backfill(landing: DataFrame, first: date, last: date, realtime_suffix:
         .withColumn("file_path", F.printf(template, "feed", F.col("feed_date").cast("string")))
         .withColumn("status_total", F.count("*").over(Window.partitionBy("feed", "kind", "status")))
     )
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_path")
+
+
+def _empty_files(loose: DataFrame, folder: str) -> DataFrame:
+    """Spark lists files without a byte but reads no row for them, and here they are worth reporting."""
+    spark = loose.sparkSession
+    root = urlsplit(files.qualified(spark, folder)).path
+    path = F.url_decode(F.replace(F.regexp_replace("uri", "^[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    listed = files.input_files(loose).select(F.substr(path, F.lit(len(root) + 2)).alias("file_path"))
+    empty = listed.join(loose.select(_relative_path(spark, folder)), "file_path", "anti")
+    return packed_files(empty.withColumn("file_bytes", F.lit(b"")))

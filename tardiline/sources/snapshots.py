@@ -1,38 +1,51 @@
 """From daily realtime archives to one row per decoded snapshot."""
 
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from tardiline.schemas import ENTITIES
-from tardiline.sources.archives import checked_names, read_members
+from tardiline.schemas import ENTITIES, Table, typed
+from tardiline.sources import delivered
+from tardiline.sources.archives import DAMAGE, all_members, read_through
 from tardiline.sources.feed_messages import feed_message_class, parse_snapshot
-from tardiline.sources.landing import REALTIME, archive_identity, find_archives
+from tardiline.sources.landing import REALTIME, Suffix, archive_identity, find_archives
 
 BAD_ARCHIVE = "bad_archive"
 NO_SNAPSHOTS = "no_snapshots"
 CORRUPT = "corrupt"
+PROBLEMS = Table(
+    "realtime_problems", {"feed": "string", "feed_date": "date", **typed("string", "member_path", "status")}
+)
 
+_WITHDRAWN = "withdrawn"
 _MEMBERS = pa.schema(
-    {"file_path": pa.string(), "member_path": pa.string(), "problem": pa.string(), "payload": pa.binary()}
+    {
+        **dict.fromkeys(("file_path", "member_path", "problem"), pa.string()),
+        "place": pa.int64(),
+        "payload": pa.binary(),
+    }
 )
 _PARSED = f"is_corrupt boolean, feed_epoch bigint, n_updates bigint, entities {ENTITIES}"
 _BATCH_BYTES = 16 << 20
 
 
-def decode_archives(landing: DataFrame, suffix: str = ".zip") -> DataFrame:
+def decode_archives(landing: DataFrame, suffix: Suffix = ".zip") -> DataFrame:
     """One row per `*.pb` member of the realtime archives, and one per archive that has none to give.
 
     Besides the columns of a snapshot table, rows have `member_path`, `n_updates` and a `status`: ok, empty or
     corrupt for a member; bad_archive or no_snapshots for an archive. Unpacking is cheap and decoding is not,
     so members are dealt out again in between and the largest archive does not set the pace.
     """
-    archives = find_archives(landing, REALTIME, suffix).select("file_path", "file_bytes")
+    archives = find_archives(landing, REALTIME, suffix).select(*delivered.COLUMNS)
     members = archives.mapInArrow(_unpack, from_arrow_schema(_MEMBERS)).repartition("file_path", "member_path")
+    latest_first = Window.partitionBy("file_path", "member_path").orderBy(F.desc("place"))
+    members = members.withColumn("age", F.row_number().over(latest_first))
+    members = members.where((F.col("age") == 1) & ~F.col("problem").eqNullSafe(_WITHDRAWN))
 
     parsed_type = StructType.fromDDL(_PARSED)
     arrow_type = to_arrow_type(parsed_type)
@@ -60,33 +73,41 @@ def snapshots_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("status").isin(BAD_ARCHIVE, NO_SNAPSHOTS))
 
 
+def problems_of(decoded: DataFrame) -> DataFrame:
+    """`PROBLEMS`: the archives that gave no snapshot, and the corrupt snapshots."""
+    return decoded.where(F.col("status").isin(BAD_ARCHIVE, NO_SNAPSHOTS, CORRUPT)).select(*PROBLEMS.columns)
+
+
 def barren_archives(decoded: DataFrame) -> DataFrame:
     """The decoded rows that stand for an archive which gave no snapshot."""
     return decoded.where(F.col("status").isin(BAD_ARCHIVE, NO_SNAPSHOTS))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, archive in zip(*batch.columns):
-            pending, size = [], 0
-            for member in _snapshot_members(archive.as_py()):
-                pending.append({"file_path": path.as_py(), **member})
-                size += len(member["payload"])
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, _MEMBERS)
-                    pending, size = [], 0
-            if pending:
+    for path, archive in delivered.open_files(batches):
+        pending, size = [], 0
+        for place, member in enumerate(_snapshot_members(archive)):
+            pending.append({"file_path": path, "place": place, **member})
+            size += len(member["payload"])
+            if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, _MEMBERS)
-
-
-def _snapshot_members(archive: bytes) -> Iterator[dict]:
-    names = checked_names(archive, must_be_whole=lambda _: True)
-    if names is None or not any(map(_is_snapshot, names)):
-        yield {"member_path": "", "payload": b"", "problem": BAD_ARCHIVE if names is None else NO_SNAPSHOTS}
-        return
-    for name, content in read_members(archive, names, _is_snapshot):
-        yield {"member_path": name, "payload": content.read()}
-
-
-def _is_snapshot(name: str) -> bool:
-    return name.endswith(".pb")
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, _MEMBERS)
+
+
+def _snapshot_members(archive: BinaryIO) -> Iterator[dict]:
+    """An archive's snapshots in a single pass. Of rows with one name the last counts, so damage withdraws them."""
+    names = []
+    try:
+        for name, content in all_members(archive):
+            if name.endswith(".pb"):
+                names.append(name)
+                yield {"member_path": name, "payload": content.read()}
+            read_through(content)
+    except DAMAGE:
+        yield from ({"member_path": name, "payload": b"", "problem": _WITHDRAWN} for name in names)
+        yield {"member_path": "", "payload": b"", "problem": BAD_ARCHIVE}
+    else:
+        if not names:
+            yield {"member_path": "", "payload": b"", "problem": NO_SNAPSHOTS}

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardiline import files
 from tardiline.schemas import Table
+from tardiline.sources.sinks import read_csv
 
 _WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
 _ALSO_READS = {"int": _WHOLE_NUMBERS, "bigint": _WHOLE_NUMBERS, "double": {"float", *_WHOLE_NUMBERS}}
@@ -14,8 +16,19 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder, with exactly the table's columns."""
-    return conform(spark.read.parquet(table.location(folder)), table)
+    """Read `<folder>/<name>.parquet`, a file or a folder, with exactly the table's columns.
+
+    An imported dataset has its tables as the partitions `<folder>/table=<name>` instead.
+    """
+    partition = table.partition(folder)
+    return conform(spark.read.parquet(partition if files.exists(spark, partition) else table.location(folder)), table)
+
+
+def read_csv_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """Read CSV files that share a header, which may lack the table's optional columns or have others."""
+    header = spark.read.csv(location, header=True).columns or list(table.columns)
+    schema = ", ".join(f"`{name}` {table.columns.get(name, 'string')}" for name in header)
+    return conform(read_csv(spark, location, schema), table)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -4,22 +4,23 @@ A stop completes by being absent, and Spark's keyed state is never called for an
 feed's last snapshot, which is exactly its live stops, is handed from batch to batch and compared as usual.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tardiline import files
 from tardiline.operators.concurrent import run_together
 from tardiline.operators.ordered import max_before, scan_groups
 from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import COMPLETED_STOPS, FEED_ORDER, detect_completions, feed_place, last_snapshots
-from tardiline.schemas import FEED_SNAPSHOTS, WEATHER_HOURS, Table, typed
-from tardiline.sources.landing import REALTIME
-from tardiline.sources.snapshots import decode_archives, snapshots_of
+from tardiline.schemas import FEED_SNAPSHOTS, RAW_FILES, WEATHER_HOURS, Table, typed
+from tardiline.sources.landing import REALTIME, find_archives, packed_files, read_landing
+from tardiline.sources.snapshots import PROBLEMS, decode_archives, problems_of, snapshots_of
 from tardiline.sources.tables import read_table
-from tardiline.streaming.runner import run_batches, watch_inbox, watch_landing
+from tardiline.streaming.runner import Handler, Listing, list_inbox, list_landing, run_in_order
 from tardiline.streaming.stores import BatchLog, Handover
 from tardiline.warehouse.cleaning import as_delays, in_winter, with_trip
 from tardiline.warehouse.facts import FACTS, join_facts
@@ -30,9 +31,18 @@ ARRIVALS = Table("snapshot_arrivals", {**typed("string", "snapshot_path", "feed"
 LATE_SNAPSHOTS = Table("late_snapshots", FEED_SNAPSHOTS.columns)
 UNSCHEDULED_DATES = Table("dates_without_schedule", {"date": "date", "status": "string", "n_delays": "bigint"})
 
+ARRIVAL_ORDER = ("landed_at", "snapshot_path")
+BATCH_SNAPSHOTS = 100_000
+_ARCHIVE_SUFFIXES = (".zip", ".7z")
+
 
 def stream_completed_stops(
-    spark: SparkSession, inbox: str, output: str, by_arrival: bool = False, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    by_arrival: bool = False,
+    batch_snapshots: int = BATCH_SNAPSHOTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the stops that each batch of snapshots completes to `DETECTED_STOPS`.
 
@@ -41,20 +51,51 @@ def stream_completed_stops(
     makes the result independent of where batches end.
     """
     handle = partial(_advance_feeds, output, BatchLog(spark, output, DETECTED_STOPS).append, by_arrival=by_arrival)
-    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS), output, handle, every)
+    order = ARRIVAL_ORDER if by_arrival else FEED_ORDER
+    return _run_over_snapshots(spark, inbox, order, batch_snapshots, output, handle, every)
 
 
 def stream_archives(
-    spark: SparkSession, inbox: str, output: str, suffix: str = ".zip", every: str | None = None
+    spark: SparkSession, inbox: str, output: str, batch_archives: int = 256, every: str | None = None
 ) -> StreamingQuery:
-    """Like `stream_completed_stops`, straight from the daily archives that arrive in a landing folder."""
-    snapshots = snapshots_of(decode_archives(watch_landing(spark, inbox, REALTIME), suffix))
-    handle = partial(_advance_feeds, output, BatchLog(spark, output, DETECTED_STOPS).append)
-    return run_batches(snapshots.withColumn("landed_at", F.localtimestamp()), output, handle, every)
+    """Like `stream_completed_stops`, straight from the daily zip or 7z archives that arrive in a landing area.
+
+    They arrive as loose files or in new files of the folder `raw_files.parquet`. `read_archive_problems` lists the
+    unreadable ones and the corrupt snapshots.
+    """
+    is_packed = files.exists(spark, RAW_FILES.location(inbox))
+    if is_packed:
+        landing = list_inbox(spark, RAW_FILES.location(inbox), RAW_FILES, "file_path")
+    else:
+        landing = list_landing(spark, inbox, REALTIME)
+
+    def handle(archives: DataFrame, batch_id: int) -> None:
+        if is_packed:
+            archives = packed_files(archives)
+        else:
+            # A stream has no rows for files without a byte.
+            archives = archives.unionByName(read_landing(spark, inbox, REALTIME).where("size_bytes = 0"), True)
+        decoded = materialize(decode_archives(archives, _ARCHIVE_SUFFIXES), "snapshots")
+        BatchLog(spark, output, PROBLEMS).append(problems_of(decoded), batch_id)
+        snapshots = snapshots_of(decoded).withColumn("landed_at", F.localtimestamp())
+        _advance_feeds(output, BatchLog(spark, output, DETECTED_STOPS).append, snapshots, batch_id)
+
+    listing = Listing(find_archives(landing.entries, REALTIME, _ARCHIVE_SUFFIXES), landing.fetch)
+    return run_in_order(listing, ["feed_date", "file_path"], batch_archives, output, handle, every)
+
+
+def read_archive_problems(spark: SparkSession, output: str) -> DataFrame:
+    """The archives that gave `stream_archives` no snapshot, and the snapshots that were corrupt."""
+    return BatchLog(spark, output, PROBLEMS).rows().distinct()
 
 
 def stream_daily_facts(
-    spark: SparkSession, inbox: str, output: str, tables: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    tables: str,
+    batch_snapshots: int = BATCH_SNAPSHOTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the winter delay facts of each batch of snapshots to `FACTS`, divided by date.
 
@@ -72,7 +113,7 @@ def stream_daily_facts(
         run_together(spark, lambda: facts.append(joined, batch_id), lambda: unscheduled.append(gaps, batch_id))
 
     handle = partial(_advance_feeds, output, store_facts)
-    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS), output, handle, every)
+    return _run_over_snapshots(spark, inbox, FEED_ORDER, batch_snapshots, output, handle, every)
 
 
 def read_arrival_audit(spark: SparkSession, output: str) -> DataFrame:
@@ -84,6 +125,13 @@ def read_arrival_audit(spark: SparkSession, output: str) -> DataFrame:
     return arrivals.withColumn("n_completed", F.coalesce(completed, F.lit(0)))
 
 
+def _run_over_snapshots(
+    spark: SparkSession, inbox: str, order: Sequence[str], size: int, output: str, handle: Handler, every: str | None
+) -> StreamingQuery:
+    listing = list_inbox(spark, inbox, FEED_SNAPSHOTS, "snapshot_path", "feed_date", "landed_at")
+    return run_in_order(listing, [*order, "inbox_file"], size, output, handle, every)
+
+
 def _advance_feeds(
     output: str, store: Callable[[DataFrame, int], None], batch: DataFrame, batch_id: int, by_arrival: bool = False
 ) -> None:
@@ -108,8 +156,7 @@ def _mark_late(batch: DataFrame, carried: DataFrame, by_arrival: bool) -> DataFr
     listing = batch.select("feed", "landed_at", *FEED_ORDER)
     reached = F.col("carried")
     if by_arrival:
-        order = ["landed_at", "snapshot_path"]
-        listing = scan_groups(listing, ["feed"], order, {"in_batch": max_before(feed_place())})
+        listing = scan_groups(listing, ["feed"], ARRIVAL_ORDER, {"in_batch": max_before(feed_place())})
         reached = F.greatest("carried", "in_batch")
     placed = listing.join(carried.select("feed", feed_place().alias("carried")), "feed", "left")
     return placed.select("snapshot_path", "feed", (feed_place() <= reached).eqNullSafe(True).alias("is_late"))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tardiline.operators.joins import as_lookup
-from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import FEED_ORDER, feed_place
 from tardiline.realtime.updates import STOP_KEY, live_stops
 from tardiline.schemas import FEED_SNAPSHOTS, STOP_RECORD, Table
-from tardiline.streaming.runner import run_batches, watch_inbox
-from tardiline.streaming.stores import DEFAULT_BUCKETS, BatchLog, BucketedTable
+from tardiline.streaming.runner import BATCH_BYTES, run_batches, watch_inbox
+from tardiline.streaming.stores import MergedLog
 
 _KEY = ("feed", *STOP_KEY)
 _PLACE = {"feed_date": "date", "snapshot_path": "string"}
@@ -20,17 +19,16 @@ FEED_HEADS = Table("feed_heads", {"feed": "string", **_PLACE})
 
 
 def stream_stop_states(
-    spark: SparkSession, inbox: str, output: str, buckets: int = DEFAULT_BUCKETS, every: str | None = None
+    spark: SparkSession, inbox: str, output: str, batch_bytes: int = BATCH_BYTES, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each batch of snapshots into `STOP_STATES`. A late snapshot never overwrites a newer record."""
-    states, heads = BucketedTable(spark, output, STOP_STATES, _KEY, buckets), BatchLog(spark, output, FEED_HEADS)
+    states, heads = _tables(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        news = materialize(_latest(live_stops(batch, "feed", *FEED_ORDER), *_KEY), "stop-news")
-        states.rewrite(states.touched_by(news), lambda known: _latest(known.unionByName(news), *_KEY), batch_id)
-        heads.append(_latest(batch.select(*FEED_HEADS.columns), "feed"), batch_id)
+        states.add(states.merge(live_stops(batch, "feed", *FEED_ORDER)), batch_id)
+        heads.add(heads.merge(batch.select(*FEED_HEADS.columns)), batch_id)
 
-    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS), output, handle, every)
+    return run_batches(watch_inbox(spark, inbox, FEED_SNAPSHOTS, batch_bytes), output, handle, every)
 
 
 def read_stop_states(spark: SparkSession, output: str) -> DataFrame:
@@ -38,12 +36,19 @@ def read_stop_states(spark: SparkSession, output: str) -> DataFrame:
 
     The flag is worked out on reading, since storing it would make each batch rewrite stops it does not hold.
     """
-    heads = BatchLog(spark, output, FEED_HEADS).rows().groupBy("feed").agg(F.max(feed_place()).alias("head"))
-    states = BucketedTable(spark, output, STOP_STATES, _KEY).rows().join(as_lookup(heads), "feed", "left")
+    states, heads = (table.rows() for table in _tables(spark, output))
+    states = states.join(as_lookup(heads.select("feed", feed_place().alias("head"))), "feed", "left")
     is_live = F.coalesce(feed_place() >= F.col("head"), F.lit(True))
     return states.withColumn("is_live", is_live).drop("head", "feed_date")
 
 
+def _tables(spark: SparkSession, output: str) -> tuple[MergedLog, MergedLog]:
+    return (
+        MergedLog(spark, output, STOP_STATES, lambda rows: _latest(rows, *_KEY)),
+        MergedLog(spark, output, FEED_HEADS, lambda rows: _latest(rows, "feed")),
+    )
+
+
 def _latest(rows: DataFrame, *key: str) -> DataFrame:
     record = F.struct(*(name for name in rows.columns if name not in key))
     return rows.groupBy(*key).agg(F.max_by(record, feed_place()).alias("record")).select(*key, "record.*")

@@ -10,16 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tardiline.network.schedule import Schedule
 from tardiline.operators.concurrent import run_together
+from tardiline.operators.joins import join_null_safe
 from tardiline.operators.medians import tally
 from tardiline.operators.scratch import materialize
 from tardiline.schemas import EDGE, STOP_EVENTS, Table, typed
 from tardiline.segments.priors import EDGE_RATES, edge_rates, segment_rates
 from tardiline.segments.records import TripRecords
-from tardiline.streaming.runner import run_batches, watch_inbox
-from tardiline.streaming.stores import DEFAULT_BUCKETS, BatchLog, BucketedTable
+from tardiline.streaming.runner import BATCH_BYTES, run_batches, watch_inbox
+from tardiline.streaming.stores import BatchLog, MergedLog
 
 TRIPS_SEEN = Table("trips_seen", {"trip_id": "string"})
 RATE_TALLIES = Table("rate_tallies", {**typed("string", *EDGE), "value": "double", "copies": "bigint"})
+# A version without `n` says that the edge has lost its last segment.
+EDGE_VERSIONS = Table(EDGE_RATES.name, {**EDGE_RATES.columns, "as_of_batch": "bigint"})
 
 
 def stream_edge_priors(
@@ -27,7 +30,7 @@ def stream_edge_priors(
     inbox: str,
     output: str,
     tables: str,
-    buckets: int = DEFAULT_BUCKETS,
+    batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> StreamingQuery:
     """After each batch of stop events, make the stored edge table that of all events so far.
@@ -36,8 +39,8 @@ def stream_edge_priors(
     """
     schedule = Schedule.read(spark, tables)
     events, trips_seen = BatchLog(spark, output, STOP_EVENTS), BatchLog(spark, output, TRIPS_SEEN)
-    tallies = BucketedTable(spark, output, RATE_TALLIES, EDGE, buckets)
-    edges = BucketedTable(spark, output, EDGE_RATES, EDGE, buckets)
+    tallies = MergedLog(spark, output, RATE_TALLIES, lambda changes: _net(tally(changes, EDGE, "value", "copies")))
+    edges = MergedLog(spark, output, EDGE_VERSIONS, _newest)
 
     def earlier_events(trips: DataFrame, batch_id: int) -> DataFrame:
         """The trips' events of earlier batches. Only the batches that hold any are opened."""
@@ -55,16 +58,23 @@ def stream_edge_priors(
             lambda: events.append(batch, batch_id),
             lambda: trips_seen.append(trips, batch_id),
         )
-        touched = tallies.touched_by(changes)
-        tallies.rewrite(touched, lambda old: _net(tally(old.unionByName(changes), EDGE, "value", "copies")), batch_id)
-        edges.rewrite(touched, lambda _: edge_rates(tallies.rows(touched)), batch_id)
+        tallies.add(changes, batch_id)
+        touched = materialize(changes.select(*EDGE).distinct(), "touched-edges")
+        current = materialize(tallies.rows(lambda rows: join_null_safe(rows, touched, EDGE, "semi")), "tallies")
+        versions = join_null_safe(touched, edge_rates(current), EDGE)
+        edges.add(versions.withColumn("as_of_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return run_batches(watch_inbox(spark, inbox, STOP_EVENTS), output, handle, every)
+    return run_batches(watch_inbox(spark, inbox, STOP_EVENTS, batch_bytes), output, handle, every)
 
 
 def read_edge_priors(spark: SparkSession, output: str) -> DataFrame:
     """The edge table as of the last finished batch."""
-    return BucketedTable(spark, output, EDGE_RATES, EDGE).rows()
+    return MergedLog(spark, output, EDGE_VERSIONS, _newest).rows().dropna(subset="n").drop("as_of_batch")
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    version = F.struct(*(name for name in versions.columns if name not in EDGE))
+    return versions.groupBy(*EDGE).agg(F.max_by(version, "as_of_batch").alias("version")).select(*EDGE, "version.*")
 
 
 def _tally_changes(before: TripRecords, after: TripRecords) -> DataFrame:

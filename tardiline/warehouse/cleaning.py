@@ -1,5 +1,8 @@
 """From the log of completed stops to clean delays."""
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,16 @@ def winter_delays(log: DataFrame, *keep: str, zone: str | None = None) -> DataFr
     return in_winter(with_trip(as_delays(log, moment, *keep)))
 
 
+def without_days(log: DataFrame, days: Collection[date]) -> DataFrame:
+    """The timed log rows of other UTC days. The test is on the raw text, so Parquet skips whole row groups."""
+    step, time = timedelta(1), F.col("event_time")
+    starts = sorted(str(day) for day in days if day - step not in days)
+    ends = sorted(str(day + step) for day in days if day + step not in days)
+    for start, end in zip(starts, ends):
+        log = log.where((time < start) | (time >= end))
+    return log
+
+
 def localize_delays(log: DataFrame, zone: str) -> DataFrame:
     """Every log row with its feed time as the wall time, date and hour of a time zone."""
     wall_time = F.col("local_time")

@@ -1,6 +1,8 @@
 """Sanity counts of the delay history. Each takes one pass, however many columns and stages it covers."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardiline.functions.times import is_winter
@@ -68,26 +70,42 @@ def estimate_trip_stops(clean_delays: DataFrame) -> DataFrame:
     return periods.unionByName(overall).select("period", "n_rows", estimate)
 
 
-def cover_dates(clean_delays: DataFrame, versions: ScheduleVersions, weather: DataFrame) -> DataFrame:
-    """For every day that the schedule versions span: its delays, its `schedule` status and hours of weather.
+def cover_dates(
+    clean_delays: DataFrame,
+    versions: ScheduleVersions,
+    weather: DataFrame,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """For every day from `first` to `last`: its delays, its `schedule` status and its hours of weather.
 
-    `is_ready` marks the days on which nothing is lacking; the others are what a backfill has to supply.
+    `status` is `ready` or names what a backfill has to supply, and `status_total` counts the days with that status.
+    The range defaults to all days with delays or a schedule; delays of 1970, which is what a feed without a clock
+    reports, don't widen it. A reversed range is empty.
     """
     sizes = materialize(versions.sizes(), "version-sizes")
-    days = sizes.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
-    delays = clean_delays.groupBy("date").agg(F.count("*").alias("n_delays"))
+    delays = materialize(clean_delays.groupBy("date").agg(F.count("*").alias("n_delays")), "delays-per-date")
+    known = sizes.select("date").union(delays.select("date").where(F.year("date") != 1970))
+    start, end = F.coalesce(F.lit(first), F.min("date")), F.coalesce(F.lit(last), F.max("date"))
+    days = known.agg(F.when(start <= end, F.sequence(start, end)).alias("days")).select(F.explode("days").alias("date"))
     hours = (
         weather.where(F.col("hod").between(0, 23))
         .groupBy(F.col("obs_date").alias("date"))
         .agg(F.count_distinct("hod").alias("n_weather_hours"))
     )
-    is_ready = (F.col("n_delays") > 0) & (F.col("schedule") == COMPLETE) & (F.col("n_weather_hours") == 24)
+    gaps = {
+        "no_delays": F.col("n_delays") == 0,
+        "no_schedule": F.col("schedule") != COMPLETE,
+        "no_weather": F.col("n_weather_hours") < 24,
+    }
+    lacking = F.concat_ws("+", *(F.when(is_lacking, name) for name, is_lacking in gaps.items()))
     return (
         days.join(delays, "date", "left")
         .join(sizes.select("date", F.col("status").alias("schedule")), "date", "left")
         .join(hours, "date", "left")
         .fillna({"n_delays": 0, "schedule": MISSING, "n_weather_hours": 0})
-        .withColumn("is_ready", is_ready)
+        .withColumns({"is_ready": lacking == "", "status": F.when(lacking == "", "ready").otherwise(lacking)})
+        .withColumn("status_total", F.count("*").over(Window.partitionBy("status")))
     )
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardiline.operators.scratch import scratch_folder
+from tardiline.operators.scratch import materialize, scratch_folder
 from tardiline.schemas import DAILY_STOP_TIMES, DELAY_LOG, WEATHER_HOURS
 from tardiline.sources.sinks import write_parquet
 from tardiline.sources.tables import read_table
@@ -19,7 +19,7 @@ from tardiline.warehouse.profiles import (
     estimate_trip_stops,
 )
 from tardiline.warehouse.reports import compare_weather, profile_route_hours
-from tardiline.warehouse.runs import observed_calls, planned_calls
+from tardiline.warehouse.runs import observed_calls, place_reports, planned_calls, read_model_weather
 from tardiline.warehouse.versions import ScheduleVersions, type_stop_times
 
 
@@ -88,16 +88,18 @@ def join_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_matches(*_fact_inputs(spark, folder))
 
 
-def date_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Day by day, whether delays, schedule and weather are all there."""
+def date_coverage(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Day by day over a range, by default that of all data, whether delays, schedule and weather are there."""
     delays = with_trip(dated_delays(read_table(spark, folder, DELAY_LOG)))
-    return cover_dates(delays, ScheduleVersions.read(spark, folder), read_table(spark, folder, WEATHER_HOURS))
+    weather = read_table(spark, folder, WEATHER_HOURS)
+    return cover_dates(delays, ScheduleVersions.read(spark, folder), weather, first, last)
 
 
 def warehouse_stop_events(spark: SparkSession, folder: str) -> DataFrame:
     """The delay log as the model's stop events: one per run and scheduled stop, with that hour's weather."""
-    calls = planned_calls(ScheduleVersions.read(spark, folder))
-    return observed_calls(read_table(spark, folder, DELAY_LOG), calls, read_table(spark, folder, WEATHER_HOURS))
+    calls = materialize(planned_calls(ScheduleVersions.read(spark, folder)), "planned-calls")
+    reports = place_reports(read_table(spark, folder, DELAY_LOG), calls)
+    return observed_calls(reports, read_model_weather(spark, folder))
 
 
 def _fact_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ScheduleVersions, DataFrame]:

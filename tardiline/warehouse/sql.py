@@ -125,35 +125,51 @@ versions AS (
     FROM (SELECT DISTINCT feed_date FROM daily_trips UNION ALL SELECT DISTINCT feed_date FROM daily_routes
           UNION ALL SELECT DISTINCT feed_date FROM daily_stop_times)
     GROUP BY ALL),
-days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM versions),
+days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+         FROM (SELECT date FROM versions UNION SELECT date FROM clean WHERE year(date) <> 1970)),
 counted AS (
     SELECT date, (SELECT count(*) FROM clean WHERE clean.date = days.date) AS n_delays,
            CASE WHEN n_tables = 3 THEN 'complete' WHEN n_tables > 0 THEN 'partial' ELSE 'missing' END AS schedule,
            (SELECT count(DISTINCT hod) FROM weather_hours
             WHERE obs_date = days.date AND hod BETWEEN 0 AND 23) AS n_weather_hours
-    FROM days LEFT JOIN versions USING (date))
-SELECT *, n_delays > 0 AND schedule = 'complete' AND n_weather_hours = 24 AS is_ready FROM counted"""
+    FROM days LEFT JOIN versions USING (date)),
+judged AS (
+    SELECT *, n_delays > 0 AND schedule = 'complete' AND n_weather_hours = 24 AS is_ready,
+           if(is_ready, 'ready', concat_ws('+', if(n_delays = 0, 'no_delays', NULL),
+                                           if(schedule <> 'complete', 'no_schedule', NULL),
+                                           if(n_weather_hours < 24, 'no_weather', NULL))) AS status
+    FROM counted)
+SELECT *, count(*) OVER (PARTITION BY status) AS status_total FROM judged"""
 
 WAREHOUSE_STOP_EVENTS = f"""WITH {WITH_WINTER},
 calls AS (
     SELECT * FROM ({TYPED_SCHEDULE}) WHERE stop_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY feed_date, trip_id, stop_sequence
                                ORDER BY arrival_sec DESC, departure_sec DESC, stop_id DESC) = 1),
-reports AS (
-    SELECT * FROM logged JOIN calls USING (trip_id, stop_sequence, stop_id)
+placed AS (
+    SELECT * FROM (SELECT *, row_number() OVER () AS row_no FROM logged)
+    JOIN calls USING (trip_id, stop_sequence, stop_id)
     WHERE logged_at::DATE - feed_date IN (0, CASE WHEN hour(logged_at) < 12 THEN 1 END)
       AND abs(epoch(logged_at) - epoch(feed_date) - coalesce(arrival_sec, departure_sec, 43200)) < 43200
+    QUALIFY feed_date = max(feed_date) OVER (PARTITION BY row_no)),
+reports AS (
+    SELECT * FROM placed
     QUALIFY row_number() OVER (PARTITION BY feed_date, trip_id, stop_sequence
                                ORDER BY logged_at DESC, actual_arrival_delay DESC,
                                         actual_departure_delay DESC) = 1),
-hours AS (
+ground AS (
     SELECT obs_date, hod, avg({finite('temperature')}) AS temp_c, avg({finite('wind_speed')}) AS wind_ms,
-           avg({finite('precipitation')}) AS fall,
-           CASE WHEN fall <= 0 THEN 'clear' WHEN fall > 0 AND temp_c <= 0 THEN 'snow'
-                WHEN fall > 0 THEN 'rain' END AS state
-    FROM weather_hours GROUP BY obs_date, hod)
+           avg({finite('precipitation')}) AS fall
+    FROM weather_hours GROUP BY ALL),
+sky AS (
+    SELECT obs_date, hod, avg({finite('visibility_km')}) AS sight, avg({finite('cloud_cover')}) AS cloud
+    FROM sky_hours GROUP BY ALL),
+hours AS (
+    SELECT *, CASE WHEN fall <= 0 AND cloud >= 60 THEN 'clouds' WHEN fall <= 0 THEN 'clear'
+                   WHEN fall > 0 AND temp_c <= 0 THEN 'snow' WHEN fall > 0 AND temp_c > 0 THEN 'rain' END AS state
+    FROM ground FULL JOIN sky USING (obs_date, hod))
 SELECT feed_date::VARCHAR || '/' || trip_id AS trip_id, stop_sequence, stop_id, event_time,
        actual_arrival_delay::DOUBLE AS arrival_delay_sec, actual_departure_delay::DOUBLE AS departure_delay_sec,
-       state, temp_c, wind_ms, 8::DOUBLE AS visibility_km, (state = 'rain')::INT AS is_rain,
+       state, temp_c, wind_ms, coalesce(sight, 8) AS visibility_km, (state = 'rain')::INT AS is_rain,
        (state = 'snow')::INT AS is_snow
 FROM reports LEFT JOIN hours ON obs_date = logged_at::DATE AND hod = hour(logged_at)"""

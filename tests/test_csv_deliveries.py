@@ -11,7 +11,6 @@ import pytest
 
 from tardiline.plans import ingest
 from tardiline.plans.queries import schedule_archives_to_tables
-from tardiline.plans.training import build_priors
 from tardiline.schemas import DELAY_LOG, RAW_FILES
 from tardiline.sources import queries
 from tests.feeds import zipped
@@ -148,21 +147,3 @@ def test_log_batches_count_once_and_only_when_whole(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="batch name"):
         ingest.append_log_batch(published, folder, "../elsewhere")
-
-
-def test_plain_files_can_be_imported_and_learned_from(spark, tmp_path):
-    delivered = {
-        "gtfs/trips.txt": "route_id,trip_id,direction_id\n01,007,0\n",
-        "gtfs/routes.txt": "route_id,route_short_name\n01,T\n",
-        "gtfs/stops.txt": "stop_id,stop_name,stop_lat,stop_lon\nA,Mill,59.3,18.0\nB,Quay,59.4,18.1\n",
-        "gtfs/stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\n"
-        "007,08:00:00,08:00:00,A,1\n007,08:04:00,08:04:00,B,2\n",
-        "events/all.csv": "trip_id,stop_id,timestamp,arrival_delay_sec,departure_delay_sec\n"
-        "007,B,2024-01-01 08:04:30,30,30\n007,A,2024-01-01 08:00:10,0,10\n",
-    }
-    store(tmp_path / "in", RAW_FILES, [(path, text.encode()) for path, text in delivered.items()])
-    imported = ingest.import_training_files(spark, str(tmp_path / "in"), str(tmp_path), time_title="timestamp")
-    assert values(imported.table, "event_no", "event_time") == [(1, "2024-01-01 08:04:30"), (2, "2024-01-01 08:00:10")]
-    priors = build_priors(spark, str(tmp_path), str(tmp_path / "priors"))
-    assert values(priors.table) == [("01", "0", "A", "B", 5.0, 5.0, 1)]
-    assert priors.report == {"n_segments": 1, "n_segments_without_route": 0, "global_rate_med": 5.0}

@@ -10,6 +10,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tardiline.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from tests.support import assert_same_rows, configured, duckdb_over, physical_plan, run_side_by_side, sample_data
@@ -25,6 +26,7 @@ TABLES = {
     "daily_routes": (("feed_date", "line_no"), False),
     "daily_stop_times": (("feed_date",), True),
     "weather_hours": ((), True),
+    "sky_hours": ((), True),
     "stop_events": (("event_no",), False),
     "trips": (("trip_id", "route_id"), False),
     "stop_times": (("trip_id", "stop_id", "stop_sequence"), False),
@@ -65,20 +67,37 @@ def rough_data(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, rough_data):
+def plans():
+    """The plan of every result, and of every table that was stored on the way to one."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def results(spark, rough_data, plans):
+    write = DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
     def run(query):
         result = query(spark, rough_data)
-        return result.toArrow(), physical_plan(result)
+        plans.append(physical_plan(result))
+        return result.toArrow()
 
-    with configured(spark, {MIN_BLOCK_ROWS_SETTING: "2"}):
+    with configured(spark, {MIN_BLOCK_ROWS_SETTING: "2"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
         return run_side_by_side(run, STATEMENTS)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_agrees_with_its_statement(rough_data, results, query):
-    rows, plan = results[query].result()
     expected = duckdb_over(rough_data).sql(STATEMENTS[query]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(rows, expected)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+    assert_same_rows(results[query].result(), expected)
+
+
+@pytest.mark.parametrize("slow_step", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
+def test_no_step_of_any_query_is_slow_by_nature(results, plans, slow_step):
+    assert len(plans) > 2 * len(results)
+    assert not [plan for plan in plans if slow_step in plan]

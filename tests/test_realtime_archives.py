@@ -2,8 +2,10 @@
 
 import io
 import json
+import os
 import shutil
 import subprocess
+import tarfile
 import zipfile
 from datetime import date, datetime
 
@@ -14,7 +16,7 @@ from tardiline.schemas import RAW_FILES
 from tardiline.sources import queries
 from tardiline.sources.archives import MissingCodecError, checked_names, read_members
 from tests.feeds import NEW_YEAR, field, message, zipped
-from tests.support import duckdb_over, sample_data, store, values
+from tests.support import configured, duckdb_over, physical_plan, sample_data, store, values
 
 
 def archive_path(day, feed="a"):
@@ -109,6 +111,18 @@ def test_live_stops_cross_bad_archives_and_a_rerun_doubles_nothing(spark, source
     assert all(part.read_text().count("feed,event_time,") == 1 for part in tmp_path.rglob("part-*.csv"))
 
 
+def test_archives_too_large_for_a_cell_are_streamed(spark, source):
+    whole = values(queries.snapshot_manifest(spark, source))
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "20"}):
+        assert values(queries.snapshot_manifest(spark, source)) == whole
+
+
+def test_a_listing_reads_no_loose_file(spark, source):
+    plan = physical_plan(queries.archive_listing(spark, source))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any("content" in schema for schema in schemas)
+
+
 def test_finding_no_archive_is_no_error(spark, tmp_path):
     assert extract_completed_stops(spark, str(tmp_path / "absent"), str(tmp_path)).table.isEmpty()
 
@@ -191,15 +205,28 @@ def test_seven_zip_archives(spark, tmp_path):
     path.parent.mkdir(parents=True)
     subprocess.run(["bsdtar", "--format", "7zip", "-cf", path, *snapshots], cwd=tmp_path, check=True)
 
-    archive = path.read_bytes()
+    archive = io.BytesIO(path.read_bytes())
     members = read_members(archive, checked_names(archive, bool), bool)
     assert {name: content.read() for name, content in members} == snapshots
-    assert checked_names(archive[:-20], bool) is None
+    assert checked_names(io.BytesIO(path.read_bytes()[:-20]), bool) is None
     stops = extract_completed_stops(spark, str(tmp_path / "landing"), str(tmp_path / "out"), suffix=".7z").table
     assert values(stops, "trip_id", "actual_arrival_delay") == [("A", 5)]
 
 
+def test_the_unpacking_program_is_fed_the_archive_and_its_failure_is_noticed(tmp_path, monkeypatch):
+    # A made-up stand-in for bsdtar, to which a 7z archive is its signature followed by a tar file.
+    program, tar = tmp_path / "bsdtar", io.BytesIO()
+    monkeypatch.setenv("PATH", str(tmp_path), prepend=os.pathsep)
+    (tmp_path / "1.pb").write_bytes(b"payload")
+    with tarfile.open(fileobj=tar, mode="w") as packer:
+        packer.add(tmp_path / "1.pb", "1.pb")
+    for status, names in [(0, ["1.pb"]), (1, None)]:
+        program.write_text(f"#!/bin/sh\ntail -c +7\nexit {status}\n")
+        program.chmod(0o700)
+        assert checked_names(io.BytesIO(b"7z\xbc\xaf\x27\x1c" + tar.getvalue()), bool) == names
+
+
 def test_a_missing_codec_is_not_blamed_on_the_archive(monkeypatch):
     monkeypatch.setenv("PATH", "")
     with pytest.raises(MissingCodecError):
-        checked_names(b"7z\xbc\xaf\x27\x1c", bool)
+        checked_names(io.BytesIO(b"7z\xbc\xaf\x27\x1c"), bool)

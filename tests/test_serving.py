@@ -2,20 +2,23 @@
 
 import json
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tardiline import cli
-from tardiline.model.boosting import MissingModelError
-from tardiline.plans import serving
+from tardiline.model.boosting import Boosting, MissingModelError
+from tardiline.plans import serving, training
 from tardiline.prediction.bundle import Bundle
 from tardiline.prediction.journeys import read_requests
 from tardiline.prediction.rollout import Predictor
 from tardiline.prediction.scenarios import compare_scenarios, requested_journeys
 from tardiline.prediction.sql import BACKTEST_ROLLOUT_REPORT, INFERENCE_FEATURES, JOURNEY_HOPS, RESOLVE_DIRECTION
-from tests.support import assert_same_rows, duckdb_over, sample_data, values
+from tardiline.segments.priors import Priors
+from tardiline.sources.marks import UnfinishedSaveError
+from tests.support import assert_same_rows, data_files, duckdb_over, sample_data, values
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +93,45 @@ def test_a_bundle_may_lack_its_priors_but_not_its_model(spark, source, bundle_fo
             Predictor.load(spark, without(part))
 
 
+def failing(rows):
+    return rows.where(F.raise_error(F.lit("made-up fault")).isNull())
+
+
+@pytest.mark.parametrize("part", ["priors", "edge_minutes", "stop_lists"])
+def test_a_bundle_cut_off_in_any_part_is_refused(spark, bundle_folder, tmp_path, part):
+    bundle, folder = Bundle.load(spark, bundle_folder), str(shutil.copytree(bundle_folder, tmp_path / "bundle"))
+    whole = getattr(bundle.lookups, part)
+    broken = replace(whole, edges=failing(whole.edges)) if part == "priors" else failing(whole)
+    with pytest.raises(Exception, match="made-up fault"):
+        replace(bundle, lookups=replace(bundle.lookups, **{part: broken})).save(folder)
+    with pytest.raises(UnfinishedSaveError):
+        Predictor.load(spark, folder)
+
+
+def test_a_bundle_saved_without_priors_ignores_older_ones(spark, source, bundle_folder, tmp_path):
+    folder = str(shutil.copytree(bundle_folder, tmp_path / "bundle"))
+    Bundle.load(spark, bundle_folder).save(folder, with_priors=False)
+    steps = Predictor.load(spark, folder).trace(read_requests(spark, source))
+    assert set(values(steps, "prior_rate", "prior_n")) == {(4.4, 0)}
+
+
+def test_priors_without_counts_rest_on_no_observations(spark, tmp_path):
+    (tmp_path / "edge_rate_baseline").mkdir()
+    (tmp_path / "edge_rate_baseline/by-hand.csv").write_text(
+        "edge_rate_med,route_id,direction_id,origin_stop_id,dest_stop_id\n2.5,007,0,A,B\n"
+    )
+    assert values(Priors.load(spark, str(tmp_path)).edges) == [("007", "0", "A", "B", 2.5, None, 0)]
+
+
+def test_a_failed_validation_leaves_the_old_bundle(spark, bundle_folder, tmp_path, monkeypatch):
+    folder = shutil.copytree(bundle_folder, tmp_path / "bundle")
+    before = data_files(folder)
+    monkeypatch.setattr(training, "validation_report", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.train_model(spark, sample_data("sf0.001"), str(folder), Boosting(max_depth=2, max_trees=1))
+    assert data_files(folder) == before
+
+
 def test_backtest_accounts_for_every_segment(spark, source, bundle_folder, tmp_path):
     outcome = serving.run_backtest(spark, source, str(tmp_path), bundle_folder)
     (untrained,) = stated(source, BACKTEST_ROLLOUT_REPORT).to_pylist()

@@ -1,5 +1,6 @@
 """The streams, each stopped after every batch and made to run a batch twice."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -21,10 +22,10 @@ from tardiline.schemas import (
     Table,
 )
 from tardiline.streaming import completions, live_stops, predictions, priors, stores
-from tardiline.streaming.stores import BatchLog, BucketedTable
+from tardiline.streaming.stores import BatchLog, MergedLog
 from tardiline.warehouse.facts import FACTS
 from tests import feeds
-from tests.support import assert_same_rows, frame, sample_data, store, values
+from tests.support import assert_same_rows, data_files, frame, sample_data, store, values
 from tests.trips import calls, numbered, seen
 
 COMPLETION = ("snapshot_path", "trip_id", "stop_sequence", "actual_arrival_delay")
@@ -50,6 +51,8 @@ class Rig:
         """Forget that the last batch finished, as a crash at its very end would, and restart."""
         for record in self.commits.glob(f"*{self.batches - 1}*"):
             record.unlink()
+        for mark in self.commits.parents[1].glob(f"batches/{self.batches - 1}/*"):
+            mark.unlink()
         restarted = self.start()
         restarted.awaitTermination()
         assert restarted.recentProgress[0].numInputRows > 0
@@ -106,6 +109,44 @@ def test_archives_can_be_followed_as_they_arrive(spark, tmp_path):
     assert values(stops, *COMPLETION) == [("a-TripUpdates-2024-01-01.zip/1.pb", "A", 1, 10)]
 
 
+def test_a_backlog_of_snapshots_is_drained_in_order_and_in_bounded_batches(spark, tmp_path, monkeypatch):
+    rows, advance = feeds.random_snapshots(60, seed=6), completions._advance_feeds
+    rig = Rig(spark, tmp_path, FEED_SNAPSHOTS, partial(completions.stream_completed_stops, batch_snapshots=25))
+    for number in range(2):
+        store(rig.inbox / str(number), FEED_SNAPSHOTS, rows[::-1][number::2])
+    handled = []
+
+    def crash_once(output, store_stops, batch, batch_id, **options):
+        advance(output, store_stops, batch, batch_id, **options)
+        handled.append((batch_id, batch.count()))
+        if len(handled) == 2:
+            raise OSError("made-up crash")
+
+    monkeypatch.setattr(completions, "_advance_feeds", crash_once)
+    with pytest.raises(Exception, match="made-up crash"):
+        rig.catch_up()
+    rig.catch_up()
+    assert handled == [(0, 25), (1, 25), (1, 25), (2, 10)]
+    found = values(BatchLog(spark, rig.output, completions.DETECTED_STOPS).rows(), *COMPLETION)
+    assert len(found) == len(set(found))
+    assert set(found) == feeds.expected_completions(rows)
+
+
+def test_a_backlog_of_archives_goes_by_their_names_and_survives_bad_ones(spark, tmp_path):
+    rig = Rig(spark, tmp_path, None, partial(completions.stream_archives, batch_archives=1))
+    (rig.inbox / "realtime").mkdir(parents=True)
+    first, last = (feeds.zipped({"1.pb": feeds.message(feeds.NEW_YEAR, delays)}) for delays in ({"A": 10}, {"B": 5}))
+    for day, archive in enumerate([first, b"", first[:-9], last], start=1):
+        path = rig.inbox / f"realtime/a-TripUpdates-2024-01-0{day}.zip"
+        path.write_bytes(archive)
+        os.utime(path, (feeds.NEW_YEAR - day,) * 2)
+    rig.catch_up()
+    stops = BatchLog(spark, rig.output, completions.DETECTED_STOPS).with_batch_ids()
+    assert values(stops, "trip_id", "actual_arrival_delay", "batch_id") == [("A", 10, 2)]
+    problems = values(completions.read_archive_problems(spark, rig.output), "feed_date", "status")
+    assert problems == [(date(2024, 1, day), "bad_archive") for day in (2, 3)]
+
+
 def test_stop_states_ignore_the_order_of_arrival(spark, tmp_path):
     rows, expected = feeds.random_snapshots(60, seed=5), {}
     for feed in feeds.in_feed_order(rows):
@@ -145,7 +186,7 @@ def test_a_late_event_splits_a_segment(spark, tmp_path):
     store(tables, TRIPS, [("t", "r", "0"), ("u", "r", "0")])
     store(tables, STOP_TIMES, calls("t", "ABC") + calls("u", "ABC"))
     events = numbered([seen("t", "A"), seen("t", "C", 16), seen("u", "A"), seen("u", "B", 12), seen("t", "B", 4)])
-    rig = Rig(spark, tmp_path, STOP_EVENTS, partial(priors.stream_edge_priors, tables=str(tables), buckets=64))
+    rig = Rig(spark, tmp_path, STOP_EVENTS, partial(priors.stream_edge_priors, tables=str(tables)))
 
     def edges():
         stored = priors.read_edge_priors(spark, rig.output)
@@ -158,26 +199,44 @@ def test_a_late_event_splits_a_segment(spark, tmp_path):
     assert edges() == [("A", "B", 2, 2), ("B", "C", 3, 1)]
 
 
+COUNTERS = Table("counters", {"key": "string", "n": "bigint"})
+
+
+def counters(spark, folder):
+    return MergedLog(spark, str(folder), COUNTERS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+
+
 def test_a_crash_while_publishing_does_not_apply_a_batch_twice(spark, tmp_path, monkeypatch):
-    counters = Table("counters", {"key": "string", "n": "int"})
-    table = BucketedTable(spark, str(tmp_path), counters, ["key"], buckets=1)
-    table.rewrite([0], lambda _: frame(spark, counters, [("a", 1)]), batch_id=0)
-    publish = stores.replace_partitions
-
-    def count_up(rows):
-        return rows.withColumn("n", F.col("n") + 1)
-
-    def lose_rows_and_crash(rows, *arguments):
-        publish(rows.limit(0), *arguments)
-        raise OSError("made-up crash")
-
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
-        patched.setattr(stores, "replace_partitions", lose_rows_and_crash)
-        table.rewrite([0], count_up, batch_id=1)
-    table.rewrite([0], count_up, batch_id=1)
+    table, change = counters(spark, tmp_path), frame(spark, COUNTERS, [("a", 1)])
+    table.add(change, batch_id=0)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(stores.files, "touch", lambda *_: 1 / 0)
+        table.add(change, batch_id=1)
+    assert values(table.rows()) == [("a", 1)]
+    table.add(change, batch_id=1)
     assert values(table.rows()) == [("a", 2)]
 
 
+def test_a_batch_leaves_older_state_files_alone_and_readers_open_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "_FAN_IN", 2)
+    table = counters(spark, tmp_path)
+    for batch_id in range(5):
+        before = data_files(tmp_path)
+        table.add(frame(spark, COUNTERS, [("all", 1), (str(batch_id % 2), batch_id)]), batch_id)
+        assert before.items() <= data_files(tmp_path).items()
+    assert values(table.rows()) == [("0", 6), ("1", 4), ("all", 5)]
+    assert {path.split("/")[-2] for path in table.rows().inputFiles()} == {"through=3", "through=4"}
+
+
+def test_a_backlog_of_files_is_cut_by_their_bytes(spark, tmp_path):
+    rig = Rig(spark, tmp_path, FEED_SNAPSHOTS, partial(live_stops.stream_stop_states, batch_bytes=1))
+    for number in range(2):
+        store(rig.inbox / str(number), FEED_SNAPSHOTS, [feeds.delays_by_trip(number, {"A": number})])
+    rig.catch_up()
+    assert len(list(rig.commits.glob("[0-9]"))) == 2
+    assert values(live_stops.read_stop_states(spark, rig.output), "actual_arrival_delay") == [1]
+
+
 def test_streamed_answers_equal_batch_answers(spark, tmp_path, bundle_folder):
     requests = read_requests(spark, sample_data("sf0.01"))
     rows = requests.toArrow().to_pylist()

@@ -30,6 +30,7 @@ QUERIES = (
     model.learning_curve,
     plans.train_delay_model,
     plans.train_on_warehouse_facts,
+    plans.compare_model_presets,
     plans.predict_journeys,
     plans.score_form_requests,
     plans.backtest_model,
@@ -133,6 +134,25 @@ def test_reports_show_that_the_rates_were_learned(result, query, repeats):
     assert 0.95 < report.cv_r2_mean <= 1
 
 
+def test_every_log_row_is_accounted_for(result):
+    counts = result(plans.train_on_warehouse_facts).filter(like="n_log_").iloc[0]
+    assert counts[counts > 0].to_dict() == {"n_log_used": 4 * TRIPS, "n_log_superseded": 9, "n_log_unreadable_time": 2}
+
+
+def test_presets_are_compared_on_every_fifth_trip(result):
+    compared = result(plans.compare_model_presets)
+    assert compared.groupby("model_type").max_depth.max().to_dict() == {"categorical": 8, "target_encoded": 10}
+    assert (compared.uncounted_rate == compared.model_rate).all()
+    weight = compared.prior_n / (compared.prior_n + 20)
+    np.testing.assert_allclose(compared.blended_rate, weight * compared.prior_rate + (1 - weight) * compared.model_rate)
+    for _, rows in compared.groupby("model_type"):
+        assert set(rows.trip_id) == {f"{number:03d}" for number in range(0, TRIPS, 5)}
+        assert set(rows.prior_n) == {0, TRIPS * 4 // 5}
+        for way in ("model", "blended"):
+            np.testing.assert_allclose(rows[f"{way}_mae"], (rows[f"{way}_rate"] - rows[TARGET]).abs().mean())
+        assert rows.model_mae.max() < 1
+
+
 def test_journeys_get_the_delay_that_was_planted(result):
     answers = result(plans.predict_journeys).set_index("request_id").sort_index()
     assert answers.error.tolist() == [None] * 4 + ["bad_stop_order", "invalid_request"]

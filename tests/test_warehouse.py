@@ -6,13 +6,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tardiline import cli
 from tardiline.plans import warehouse
-from tardiline.schemas import DAILY_ROUTES, DAILY_STOP_TIMES, DAILY_TRIPS, DELAY_LOG, RAW_FILES, WEATHER_HOURS
+from tardiline.schemas import (
+    DAILY_ROUTES,
+    DAILY_STOP_TIMES,
+    DAILY_TRIPS,
+    DELAY_LOG,
+    RAW_FILES,
+    SKY_HOURS,
+    WEATHER_HOURS,
+)
 from tardiline.warehouse import queries
+from tardiline.warehouse.cleaning import without_days
 from tardiline.warehouse.daily_store import finished_dates, write_dates
+from tardiline.warehouse.runs import read_model_weather, read_runs
 from tardiline.warehouse.sql import WITH_WINTER
 from tests.feeds import NEW_YEAR, message, zipped
-from tests.support import data_files, duckdb_over, sample_data, store, values
+from tests.support import data_files, duckdb_over, physical_plan, sample_data, store, values
 
 
 def day(number):
@@ -103,6 +114,98 @@ def test_a_failing_date_does_not_stop_the_others(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path)), "date") == [day(1), day(3)]
 
 
+def test_a_general_failure_reads_the_log_once_more_and_ends_in_an_error_status(spark, source, tmp_path, monkeypatch):
+    reads_log = []
+
+    def fail(rows, *_):
+        reads_log.append(any("delay_log" in path for path in rows.inputFiles()))
+        spark.sql("SELECT raise_error('made-up fault')").collect()
+
+    monkeypatch.setattr("tardiline.warehouse.daily_store.write_partitions", fail)
+    assert cli.main(["build-daily-facts", source, str(tmp_path), "--before", "2024-01-03"], lambda: spark) == 1
+    assert reads_log == [True, False, False]
+    assert values(warehouse.read_date_report(spark, str(tmp_path)), "status") == ["failed", "failed"]
+
+
+def test_recent_dates_are_redone_when_their_log_grows(spark, source, tmp_path):
+    log = [logged("2024-01-01 08:00:00", "a"), logged("2024-01-02 08:00:00", "b")]
+    for rows in (log, [*log, logged("2024-01-02 09:00:00", "c")]):
+        store(tmp_path / "in", DELAY_LOG, rows)
+        outcome = warehouse.build_daily_facts(spark, source, str(tmp_path), recheck_dates=1)
+    assert values(outcome.table, "trip_id") == ["a", "b", "c"]
+    assert outcome.report == {"dates": {"skipped": 1, "written": 1}}
+
+
+def test_settled_days_are_skipped_by_the_scan(spark, source):
+    rest = without_days(spark.read.parquet(DELAY_LOG.location(source)), {day(1), day(2), day(4)})
+    assert [time[:10] for time in values(rest, "event_time")] == ["2024-01-03", "2024-05-01", "event_time"]
+    assert "Or(LessThan(event_time,2024-01-01),GreaterThanOrEqual(event_time,2024-01-03))" in physical_plan(rest)
+
+
+def test_a_warehouse_built_in_two_steps_equals_a_fresh_one(spark, tmp_path):
+    def archive(number, *snapshots):
+        epoch = NEW_YEAR + 86_400 * (number - 1)
+        return zipped({f"{place}.pb": message(epoch, delays) for place, delays in enumerate(snapshots)})
+
+    schedule = zipped({"trips.txt": "trip_id,route_id\nA,r\n", "routes.txt": "", "stop_times.txt": ""})
+    first = {
+        "realtime/a-TripUpdates-2024-01-01.zip": archive(1, {"A": 1}, {}),
+        "realtime/a-TripUpdates-2024-01-02.zip": archive(2, {"A": 2, "B": 3}, {"B": 3}),
+        "realtime/b-TripUpdates-2024-01-02.zip": archive(2, {"A": 4}, {}),
+        **{f"schedule/GTFS-a-2024-01-0{number}.zip": schedule for number in (1, 2)},
+    }
+    second = {"realtime/a-TripUpdates-2024-01-03.zip": archive(3, {}), "schedule/GTFS-b-2024-01-02.zip": schedule}
+    source, quiet_day = tmp_path / "in", tmp_path / "out/delay_facts.parquet/date=2024-01-01"
+    store(source, WEATHER_HOURS, [])
+    store(source, RAW_FILES, first.items())
+    assert values(warehouse.build_warehouse(spark, str(source), str(tmp_path / "out")).table, "delay") == [1, 2]
+    unchanged = data_files(quiet_day)
+
+    store(source, RAW_FILES, (first | second).items())
+    facts = warehouse.build_warehouse(spark, str(source), str(tmp_path / "out")).table
+    assert values(facts, "delay", "feed", "route_id") == [(1, "a", "r"), (2, "a", "r"), (3, "a", None), (4, "b", "r")]
+    assert data_files(quiet_day) == unchanged
+
+
+def test_coverage_lists_delay_days_beyond_the_schedules_span(spark, source, tmp_path):
+    days = ("1970-01-01", "2023-12-31", day(1), day(4))
+    store(tmp_path / "in", DELAY_LOG, [logged(f"{when} 08:00:00", "t") for when in days])
+    store(tmp_path / "in", WEATHER_HOURS, [(day(number), hour) for number in (1, 2) for hour in range(24)])
+    assert values(queries.date_coverage(spark, source), "date", "n_delays", "status", "status_total") == [
+        (date(2023, 12, 31), 1, "no_schedule+no_weather", 2),
+        (day(1), 1, "ready", 1),
+        (day(2), 0, "no_delays", 1),
+        (day(3), 0, "no_delays+no_schedule+no_weather", 1),
+        (day(4), 1, "no_schedule+no_weather", 2),
+    ]
+    assert values(queries.date_coverage(spark, source, day(4), day(6)), "date") == [day(4), day(5), day(6)]
+    assert queries.date_coverage(spark, source, day(6), day(4)).isEmpty()
+
+
+def test_log_rows_that_teach_nothing_are_counted_by_reason(spark, source):
+    _, counts = read_runs(spark, source)
+    assert counts == dict(used=2, superseded=0, unreadable_time=2, incomplete=1, unscheduled=4, far_from_schedule=0)
+
+
+def test_the_weather_state_is_not_guessed(spark, tmp_path):
+    readings = [(None, 1.0), (2.0, 1.0), (0.0, 1.0), (5.0, 0.0), (5.0, 0.0), (5.0, None)]
+    store(tmp_path, WEATHER_HOURS, [(day(1), hour, *reading) for hour, reading in enumerate(readings)])
+    store(tmp_path, SKY_HOURS, [(day(1), 3, 4.0, 90.0), (day(1), 3, 6.0, float("nan"))])
+    hours = values(read_model_weather(spark, str(tmp_path)), "hod", "state", "visibility_km")
+    assert [state for _, state, _ in hours] == [None, "rain", "snow", "clouds", "clear", None]
+    assert hours[3][2] == 5.0
+
+
+def test_runs_are_held_against_the_log(spark, source, tmp_path):
+    outcome = warehouse.measure_adherence(spark, source, str(tmp_path))
+    assert values(outcome.table) == [
+        (day(1), "night", None, None, 1, 1, 1, None, 60),
+        (day(1), "t1", "r1", "0", 2, 1, 1, None, 60),
+        (day(2), "night", None, None, 1, 0, 0, None, None),
+    ]
+    assert outcome.report == {"log_rows": {"counted": 2, "unreadable_time": 2, "no_trip": 1, "no_run_nearby": 4}}
+
+
 def test_the_sequence_tells_a_loops_visits_apart(spark, source):
     joined = queries.schedule_join_by_sequence(spark, source)
     assert values(joined, "trip_id", "shape_dist_traveled") == [("night", 7.0), ("t1", 900.5), ("unknown", None)]
