@@ -8,7 +8,6 @@ encoding from right to left, grows when text is appended, and after an edit chan
 
 import base64
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -45,8 +44,9 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
+        self._n_ids = max(self._bytes) + 1
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._fits = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._fits: dict[int, bool] = {}
         self._tokens = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._tokens.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -86,7 +86,14 @@ class PrefixEncoder:
         """Complete a piece's table, of which `last` is the beginning."""
         fits, filled = self._fits, len(last)
         for end, (token, length) in self._tokens.iter(piece.decode("latin-1")):
-            if end == filled and fits(last[end - length] if end >= length else _START, token):
+            if end < filled:
+                continue
+            before = last[end - length] if end >= length else _START
+            if (pair := before * self._n_ids + token) not in fits:
+                if len(fits) == _REMEMBERED_PAIRS:
+                    fits.clear()
+                fits[pair] = self._stay_apart(before, token)
+            if fits[pair]:
                 last.append(token)
                 filled += 1
         # A piece that is itself in the vocabulary is one token, even if no merges lead to it.
@@ -121,7 +128,7 @@ class ByteBpe:
         cache, token_bytes = self._cache, self._token_bytes
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in arrays.bounded(batches, "text"):
+            for batch in arrays.bounded(batches, "text", arrays.BATCH_BYTES // 2):
                 ids = cache.get().encode_texts(*arrays.flat_bytes(batch["text"]))
                 encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.list_array(*ids)})
                 yield _with_decoded(encoded, token_bytes.get()) if and_decode else encoded

@@ -29,6 +29,7 @@ class PerWorker[T]:
         held = self._shared.value
         if "built" not in held:
             held["built"] = self._build(*held["arguments"])
+            del held["arguments"]
         return held["built"]
 
 
@@ -82,6 +83,8 @@ class ChunkCache:
             entries[missing] = len(self._ids) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, encoded])
             self._known.add(new)
+            # Arrow would keep the outgrown arrays' memory, several times the cache's own.
+            pa.default_memory_pool().release_unused()
         packed, bounds = arrays.concatenate_entries(self._ids.take(entries), chunks.indices, offsets)
         return packed.view(np.int32), bounds // 4
 

@@ -24,9 +24,11 @@ from tardiline.sources.sinks import read_parquet, write_parquet
 
 _STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Stores would otherwise hold on to their memory long after the stream has stopped.
+    "unloadOnCommit": "true",
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.boundedMemoryUsage": "true",
-    "rocksdb.maxMemoryUsageMB": "256",
+    "rocksdb.maxMemoryUsageMB": "128",
     # Otherwise every partition's store reserves megabytes of disk before it holds a row.
     "rocksdb.allowFAllocate": "false",
     "rocksdb.trackTotalNumberOfRows": "false",
