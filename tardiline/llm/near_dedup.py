@@ -61,8 +61,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     labels = link(no_labels(documents.sparkSession), members)
     doubtful = _in_mixed_buckets(members, labels).select("node", "component").distinct()
     rare = materialize(_by_rare_shingles(sets.join(doubtful, "node"), similarity), "rare-shingles")
+    rare = materialize(_within_reach(rare), "rare-shingles")
     for draw_stars in (_stars_around_centres, _stars_around_minorities):
-        rare = materialize(_in_mixed_buckets(_within_reach(rare), labels), "rare-shingles")
+        rare = materialize(_in_mixed_buckets(rare, labels), "rare-shingles")
         if not rare.count():
             break
         labels = link(labels, draw_stars(rare))
