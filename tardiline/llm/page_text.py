@@ -21,9 +21,10 @@ from tardiline.llm import arrays
 from tardiline.llm.corpus import spread, text_or_empty
 from tardiline.llm.html_lines import Line, page_lines
 from tardiline.operators.joins import join_null_safe
-from tardiline.operators.ordered import next_row, previous_row, scan_groups
+from tardiline.operators.ordered import measure_groups, next_row, previous_row, scan_groups
 from tardiline.operators.scratch import materialize
 
+_LEAST_BLOCK_PAGES = 256
 _HOST_AND_PATH = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
 
@@ -38,7 +39,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = materialize(_outline(keyed), "outlines")
     distinct = outlines.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
     neighbours = {"before": previous_row("path", "lines"), "after": next_row("path", "lines")}
-    paired = scan_groups(materialize(distinct, "distinct-pages"), ["host"], ["path", "content"], neighbours)
+    distinct = materialize(distinct, "distinct-pages")
+    sizes = measure_groups(distinct, ["host"], _LEAST_BLOCK_PAGES)
+    paired = scan_groups(distinct, ["host"], ["path", "content"], neighbours, sizes)
     shared = paired.mapInArrow(_difference, "host string, content bigint, shared array<int>")
     per_page = outlines.join(shared, ["host", "content"]).select("page_id", "version", "shared").distinct()
 
