@@ -84,10 +84,10 @@ class Network:
         d_scores -= _row_sums(d_gathered * gathered).reshape(-1, self.stride, 1)
         d_scores *= attention
         d_queries = (d_scores @ embedded).reshape(current.shape)
-        g["query"][:] = current.T @ d_queries
+        g["query"][:] = current.T @ d_queries / self.width
         d_embedded = attention.mT @ d_gathered.reshape(queries.shape)
         d_embedded += d_scores.mT @ queries
-        d_embedded[:, -self.stride :] += (d_attended + d_queries @ w["query"].T).reshape(queries.shape)
+        d_embedded[:, -self.stride :] += (d_attended + d_queries @ (w["query"].T / self.width)).reshape(queries.shape)
 
         g["position"][:] = d_embedded.sum(axis=0)
         cells = np.arange(g["token"].size).reshape(g["token"].shape).take(inputs, axis=0)
@@ -98,7 +98,8 @@ class Network:
         embedded = w["token"].take(inputs, axis=0)
         embedded += w["position"]
         current = embedded[:, -self.stride :].reshape(-1, self.width)
-        queries = (current @ w["query"]).reshape(-1, self.stride, self.width)
+        # Unscaled scores grow so fast that attention settles before it has learned where to look.
+        queries = (current @ (w["query"] / self.width)).reshape(-1, self.stride, self.width)
         future = np.triu(np.full((self.stride, self.context), -np.inf, embedded.dtype), self.context - self.stride + 1)
         attention = _odds(queries @ embedded.mT, future)
         attention *= 1 / _row_sums(attention)
