@@ -77,7 +77,7 @@ def write_token_files(
 
     The tokenizer must split words from the blanks and punctuation around them, as byte-level and word-end BPE do.
     Special tokens in a text are ordinary text. A null or empty text is just the end id. Null ids come first, and rows
-    that share an id all stay, in the order of their tokens' bytes. A shard ends with the document that takes it to
+    that share an id all stay, ordered by a hash of their tokens. A shard ends with the document that takes it to
     `shard_tokens`; documents are never split. Other columns are ignored, and no rows give a folder without shards.
     """
     spark = documents.sparkSession
@@ -103,7 +103,7 @@ def write_token_files(
                 _publish(system, root, name, _shard_bytes(rows["doc_id"], np.diff(offsets) // id_type.itemsize, ranks))
                 yield pa.record_batch({"shard": [name], "n_documents": [rows.num_rows], "n_tokens": [len(ranks)]})
 
-        ordered = tokenized.repartitionByRange("doc_id", "ids").sortWithinPartitions("doc_id", "ids")
+        ordered = tokenized.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
         numbered = ordered.withColumn("part", F.spark_partition_id())
         written = materialize(numbered.mapInArrow(write_shards, _INDEX), "shards")
         index = scan_groups(written, [], ["shard"], {"start": sum_before(F.col("n_tokens"))})
@@ -161,7 +161,7 @@ def _tokenize(documents: DataFrame, definition: str, end_id: int, id_type: np.dt
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
 
     texts = spread(documents, F.col("doc_id").cast("bigint"), text_or_empty())
-    return texts.mapInArrow(tokenize, "doc_id bigint, ids binary")
+    return texts.mapInArrow(tokenize, "doc_id bigint, ids binary").withColumn("tie", F.xxhash64("ids"))
 
 
 def _cached_tokenizer(definition: str) -> ChunkCache:
