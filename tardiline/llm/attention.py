@@ -2,7 +2,7 @@
 
 Token and position embeddings feed one masked attention head and a feed-forward layer, both with residual
 connections, and a softmax over classes of tokens. With a single head, the query and key projections fold into one
-matrix, as do the value and output projections.
+matrix, as do the value and output projections. There are no biases; the position embedding can play their part.
 
 A window holds `context` inputs and predicts only after the last `stride` of them. Consecutive windows therefore
 overlap, and every token is predicted once, after at least `context - stride + 1` others or the text's beginning.
@@ -31,13 +31,11 @@ class Network:
     context: int = 24
     stride: int = 16
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights with which the classes are predicted at about their overall shares."""
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Random weights with which all classes are about equally likely."""
         size = sum(math.prod(shape) for shape in self._shapes().values())
         weights = 0.2 * np.random.default_rng(seed).standard_normal(size, np.float32)
-        named = self._named(weights)
-        named["output"] *= 0.1
-        named["output_bias"][:] = np.log(class_shares * self.classes)
+        self._named(weights)["output"] *= 0.1
         return weights
 
     def windows(
@@ -70,12 +68,11 @@ class Network:
         d_logits *= share / _row_sums(d_logits)
         d_logits[np.arange(len(share)), targets.ravel()] -= share.ravel()
 
-        ones = np.ones(len(share), weights.dtype)
-        g["output"][:], g["output_bias"][:] = final.T @ d_logits, ones @ d_logits
+        g["output"][:] = final.T @ d_logits
         d_final = d_logits @ w["output"].T
         d_hidden = d_final @ w["narrow"].T
         d_hidden *= hidden > 0
-        g["narrow"][:], g["widen"][:], g["widen_bias"][:] = hidden.T @ d_final, attended.T @ d_hidden, ones @ d_hidden
+        g["narrow"][:], g["widen"][:] = hidden.T @ d_final, attended.T @ d_hidden
         d_attended = d_final + d_hidden @ w["widen"].T
 
         g["value"][:] = gathered.T @ d_attended
@@ -105,9 +102,9 @@ class Network:
         attention *= 1 / _row_sums(attention)
         gathered = (attention @ embedded).reshape(current.shape)
         attended = current + gathered @ w["value"]
-        hidden = np.maximum(_plus(attended @ w["widen"], w["widen_bias"], self.stride), 0)
+        hidden = np.maximum(attended @ w["widen"], 0)
         final = attended + hidden @ w["narrow"]
-        odds = _odds(_plus(final @ w["output"], w["output_bias"], self.stride))
+        odds = _odds(final @ w["output"])
         return embedded, current, queries, attention, gathered, attended, hidden, final, odds
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
@@ -117,10 +114,8 @@ class Network:
             "query": (self.width, self.width),
             "value": (self.width, self.width),
             "widen": (self.width, self.hidden),
-            "widen_bias": (self.hidden,),
             "narrow": (self.hidden, self.width),
             "output": (self.width, self.classes),
-            "output_bias": (self.classes,),
         }
 
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -163,9 +158,3 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along a short last axis, which a matrix product does much faster than `sum`."""
     length = values.shape[-1]
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
-
-
-def _plus(rows: np.ndarray, bias: np.ndarray, together: int) -> np.ndarray:
-    """Add a bias in place, to several short rows per step of NumPy's loop."""
-    rows.reshape(-1, together * len(bias))[:] += np.tile(bias, together)
-    return rows

@@ -63,7 +63,6 @@ class Vocabulary:
     rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
-    class_shares: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, begins_word: np.ndarray, network: Network) -> "Vocabulary":
@@ -81,7 +80,7 @@ class Vocabulary:
                 taken, left = np.split(left, [np.searchsorted(mass, mass[-1] / to_go) + 1])
                 classes[taken] = number
         mass = np.bincount(classes, smoothed)
-        return cls(rows.astype(np.int32), classes, np.log10(smoothed / mass[classes]), mass / mass.sum())
+        return cls(rows.astype(np.int32), classes, np.log10(smoothed / mass[classes]))
 
     def steps(self, windows: np.ndarray, stride: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """The windows in batches that fit a processor's cache: their slice, input rows and target tokens."""
@@ -176,7 +175,7 @@ def train_language_model(documents: DataFrame, ranks_path: str, settings: Traini
 
     counts = np.append(_count_subwords(word_counts, subwords, len(begins_word) - 1), n_documents)
     vocabulary = Vocabulary.from_counts(counts, begins_word, settings.network)
-    weights = settings.network.initial_weights(vocabulary.class_shares, settings.seed)
+    weights = settings.network.initial_weights(settings.seed)
     for phase, shards in enumerate(_phases(texts, n_tokens, settings)):
         weights = _descend(shards, subwords, vocabulary, settings.network, weights, settings.rate / (1 + phase))
     n_distinct += min(1, n_documents)

@@ -17,7 +17,7 @@ from tests.llm.samples import documents, in_order, odd_rows, words
 from tests.support import duckdb_over, sample_data, values
 
 SMALL = Network(inputs=9, width=4, hidden=5, classes=3, context=6, stride=4)
-QUICK = Training(least_words=300_000, shard_words=250_000, common_words=4)
+SETTINGS = Training(common_words=4)
 PAIRS = {"red": "fox", "blue": "bird", "green": "frog", "black": "cat"}
 
 
@@ -37,7 +37,7 @@ def baseline(training, texts):
 
 @pytest.fixture(scope="module")
 def weights():
-    return 0.4 * np.random.default_rng(0).standard_normal(len(SMALL.initial_weights(np.ones(3), 0)))
+    return 0.4 * np.random.default_rng(0).standard_normal(len(SMALL.initial_weights(0)))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return train_language_model(documents(spark, training), tokenizer_file(queries.BYTE_VOCABULARY), QUICK)
+    return train_language_model(documents(spark, training), tokenizer_file(queries.BYTE_VOCABULARY), SETTINGS)
 
 
 def test_gradients_agree_with_finite_differences(weights):
@@ -101,12 +101,12 @@ def test_odd_rows_get_the_exact_baseline_although_few_words_are_broadcast(spark,
 
 def test_the_model_does_not_depend_on_partitions(spark, model, training):
     dealt_anew = documents(spark, training).repartition(5)
-    again = train_language_model(dealt_anew, tokenizer_file(queries.BYTE_VOCABULARY), QUICK)
+    again = train_language_model(dealt_anew, tokenizer_file(queries.BYTE_VOCABULARY), SETTINGS)
     assert (again.weights == model.weights).all()
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark, model):
-    blank = train_language_model(documents(spark, []), tokenizer_file(queries.BYTE_VOCABULARY), replace(QUICK, seed=1))
+    blank = train_language_model(documents(spark, []), tokenizer_file(queries.BYTE_VOCABULARY), replace(SETTINGS, seed=1))
     ((*counts, score),) = values(blank.score(documents(spark, [(1, "word")])))
     assert counts == [1, 2, 0, 0, 0]
     assert score == pytest.approx(-2 * math.log10(50_000), abs=1)
