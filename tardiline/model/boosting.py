@@ -7,8 +7,6 @@ for MLlib's first tree, which takes means whatever the loss and would otherwise
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import Self
@@ -210,13 +208,12 @@ class Examples:
 
 def fit_model(features: DataFrame, settings: Boosting = Boosting()) -> DelayModel:
     """Fit on all rows of a stored training table that have a target, with as many trees as pay off."""
-    with arranged_examples(features, settings) as examples:
-        return examples.fit(examples.useful_trees())
+    examples = arrange_examples(features, settings)
+    return examples.fit(examples.useful_trees())
 
 
-@contextmanager
-def arranged_examples(features: DataFrame, settings: Boosting) -> Iterator[Examples]:
-    """Encode, shuffle and cache the rows that have a target, once for all the fits within the block."""
+def arrange_examples(features: DataFrame, settings: Boosting) -> Examples:
+    """Encode, shuffle and checkpoint the rows that have a target, once for any number of fits."""
     spark, segments = features.sparkSession, with_targets(features)
     is_watched = draw_below(F.lit(_TRIPS_PER_WATCHED_TRIP), settings.seed, F.lit("watched"), "trip_id") == 0
     (n_rows, centre, spread), scatter = run_together(
@@ -240,10 +237,8 @@ def arranged_examples(features: DataFrame, settings: Boosting) -> Iterator[Examp
     rows = _assemble(arranged, schema).select("_features", label.alias("_label"), is_watched.alias("_is_watched"))
     settings = replace(settings, min_leaf_rows=min(settings.min_leaf_rows, math.ceil(n_rows / _LEAST_LEAVES)))
     enable_checkpoints(spark)
-    try:
-        yield Examples(rows.persist(), schema, codes, settings)
-    finally:
-        rows.unpersist()
+    # A checkpoint keeps the partitions, and spares every level of every tree from shipping the encoding's plan.
+    return Examples(rows.checkpoint(), schema, codes, settings)
 
 
 def _measure_targets(segments: DataFrame) -> tuple[int, float, float]:
@@ -306,6 +301,7 @@ def _learner(settings: Boosting) -> GBTRegressor:
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
-        cacheNodeIds=True,
+        # Walking down a tree of the presets' depth is cheaper than storing every row's node at every level.
+        cacheNodeIds=False,
         seed=settings.seed,
     )
