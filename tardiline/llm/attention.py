@@ -9,14 +9,20 @@ overlap, and every token is predicted once, after at least `context - stride + 1
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tardiline.llm import arrays
 
-_SAFE_EXPONENT = 30
+_LOG2_E = math.log2(math.e)
+# Powers of 2 within this range, and their ratios, fit single precision.
+_SAFE_EXPONENT = 56
+_LEAST_EXPONENT = -86
+_WINDOWS_AT_ONCE = 48
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 
@@ -56,57 +62,18 @@ class Network:
 
     def probabilities(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The probability of each target class, for windows of input rows."""
-        odds = self._forward(self._named(weights), inputs)[-1]
-        return (odds[np.arange(len(odds)), targets.ravel()] / _row_sums(odds).ravel()).reshape(targets.shape)
+        block = _Block(self, self._named(weights))
+        return np.concatenate([block.probabilities(inputs[part], targets[part]) for part in _parts(inputs)])
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the `counted` targets."""
-        gradient = np.empty_like(weights)
-        w, g = self._named(weights), self._named(gradient)
-        embedded, current, queries, attention, gathered, attended, hidden, final, d_logits = self._forward(w, inputs)
-        share = (counted / counted.sum()).astype(weights.dtype).reshape(-1, 1)
-        d_logits *= share / _row_sums(d_logits)
-        d_logits[np.arange(len(share)), targets.ravel()] -= share.ravel()
-
-        g["output"][:] = final.T @ d_logits
-        d_final = d_logits @ w["output"].T
-        d_hidden = d_final @ w["narrow"].T
-        d_hidden *= hidden > 0
-        g["narrow"][:], g["widen"][:] = hidden.T @ d_final, attended.T @ d_hidden
-        d_attended = d_final + d_hidden @ w["widen"].T
-
-        g["value"][:] = gathered.T @ d_attended
-        d_gathered = d_attended @ w["value"].T
-        d_scores = d_gathered.reshape(queries.shape) @ embedded.mT
-        d_scores -= _row_sums(d_gathered * gathered).reshape(-1, self.stride, 1)
-        d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(current.shape)
-        g["query"][:] = current.T @ d_queries / self.width
-        d_embedded = attention.mT @ d_gathered.reshape(queries.shape)
-        d_embedded += d_scores.mT @ queries
-        d_embedded[:, -self.stride :] += (d_attended + d_queries @ (w["query"].T / self.width)).reshape(queries.shape)
-
-        g["position"][:] = d_embedded.sum(axis=0)
-        cells = np.arange(g["token"].size).reshape(g["token"].shape).take(inputs, axis=0)
-        g["token"][:] = np.bincount(cells.ravel(), d_embedded.ravel(), g["token"].size).reshape(g["token"].shape)
+        gradient = np.zeros_like(weights)
+        block, totals = _Block(self, self._named(weights)), self._named(gradient)
+        shares = counted * weights.dtype.type(1 / np.count_nonzero(counted))
+        for part in _parts(inputs):
+            block.add_gradient(totals, inputs[part], targets[part], shares[part].ravel())
         return gradient
 
-    def _forward(self, w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        embedded = w["token"].take(inputs, axis=0)
-        embedded += w["position"]
-        current = embedded[:, -self.stride :].reshape(-1, self.width)
-        # Unscaled scores grow so fast that attention settles before it has learned where to look.
-        queries = (current @ (w["query"] / self.width)).reshape(-1, self.stride, self.width)
-        future = np.triu(np.full((self.stride, self.context), -np.inf, embedded.dtype), self.context - self.stride + 1)
-        attention = _odds(queries @ embedded.mT, future)
-        attention *= 1 / _row_sums(attention)
-        gathered = (attention @ embedded).reshape(current.shape)
-        attended = current + gathered @ w["value"]
-        hidden = np.maximum(attended @ w["widen"], 0)
-        final = attended + hidden @ w["narrow"]
-        odds = _odds(final @ w["output"])
-        return embedded, current, queries, attention, gathered, attended, hidden, final, odds
-
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         return {
             "token": (self.inputs, self.width),
@@ -125,6 +92,76 @@ class Network:
         return named
 
 
+class _Block:
+    """The forward and backward pass for one set of weights. Softmaxes take powers of 2, which cost half of `exp`."""
+
+    def __init__(self, network: Network, weights: dict[str, np.ndarray]) -> None:
+        self._w, self._width, self._stride = weights, network.width, network.stride
+        # Unscaled scores grow so fast that attention settles before it has learned where to look.
+        self._query = weights["query"] * (_LOG2_E / network.width)
+        self._output = weights["output"] * _LOG2_E
+        self._visible = _visible(network.context, network.stride)
+        # Small products are twice as fast if their right side is stored row by row.
+        self._back = {name: weights[name].T.copy() for name in ("query", "value", "widen", "narrow", "output")}
+        self._back["query"] /= network.width
+
+    def probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The probability of each target class."""
+        odds = self._forward(inputs)[-1]
+        return (odds.take(_cells_of(targets, odds)) / _row_sums(odds).ravel()).reshape(targets.shape)
+
+    def add_gradient(
+        self, g: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray
+    ) -> None:
+        """Add to `g` the gradient of the targets' negative log probabilities, weighted by `shares`."""
+        embedded, keys, current, queries, attention, gathered, attended, hidden, final, d_logits = self._forward(inputs)
+        d_logits *= shares[:, None] / _row_sums(d_logits)
+        d_logits.ravel()[_cells_of(targets, d_logits)] -= shares
+        g["output"] += final.T @ d_logits
+        # One array carries the gradient down the residual connections.
+        d_residual = np.matmul(d_logits, self._back["output"], out=final)
+
+        g["narrow"] += hidden.T @ d_residual
+        is_active = hidden > 0
+        d_hidden = np.matmul(d_residual, self._back["narrow"], out=hidden)
+        d_hidden *= is_active
+        g["widen"] += attended.T @ d_hidden
+        d_residual += np.matmul(d_hidden, self._back["widen"], out=attended)
+
+        g["value"] += gathered.T @ d_residual
+        d_gathered = np.matmul(d_residual, self._back["value"], out=attended).reshape(queries.shape)
+        d_scores = d_gathered @ keys
+        d_scores -= _row_sums(d_gathered * gathered.reshape(queries.shape))
+        d_scores *= attention
+        d_queries = (d_scores @ embedded).reshape(current.shape)
+        g["query"] += current.T @ d_queries / self._width
+        d_residual += np.matmul(d_queries, self._back["query"], out=gathered)
+        d_embedded = np.matmul(attention.mT, d_gathered, out=embedded)
+        d_embedded += d_scores.mT @ np.multiply(queries, 1 / _LOG2_E, out=queries)
+        d_embedded[:, -self._stride :] += d_residual.reshape(queries.shape)
+
+        g["position"] += d_embedded.sum(axis=0)
+        _add_rows(g["token"], inputs, d_embedded)
+
+    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        embedded = self._w["token"].take(inputs, axis=0)
+        embedded += self._w["position"]
+        keys = embedded.mT.copy()
+        current = embedded[:, -self._stride :].reshape(-1, self._width)
+        queries = (current @ self._query).reshape(-1, self._stride, self._width)
+        attention = _odds(queries @ keys, self._visible)
+        attention *= 1 / _row_sums(attention)
+        gathered = (attention @ embedded).reshape(current.shape)
+        attended = gathered @ self._w["value"]
+        attended += current
+        hidden = attended @ self._w["widen"]
+        hidden.clip(0, np.inf, out=hidden)
+        final = hidden @ self._w["narrow"]
+        final += attended
+        odds = _odds(final @ self._output)
+        return embedded, keys, current, queries, attention, gathered, attended, hidden, final, odds
+
+
 class Adam:
     """Gradient descent with momentum and a step size per weight (Kingma and Ba, 2015), on a copy of the weights."""
 
@@ -143,15 +180,45 @@ class Adam:
         self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
-def _odds(scores: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """The softmax of each row up to a factor, in place. Row maxima are slow, and subtracted only if need be."""
+def _parts(windows: np.ndarray) -> Iterator[slice]:
+    """So few windows at a time that their activations stay in a core's own cache."""
+    return (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(windows), _WINDOWS_AT_ONCE))
+
+
+@cache
+def _visible(context: int, stride: int) -> np.ndarray:
+    """The causal mask: 1 where a predicting place may look at an input, 0 where that lies in its future."""
+    return np.tri(stride, context, context - stride, np.float32)
+
+
+def _odds(scores: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
+    """The base-2 softmax of each row up to a factor, in place. Only extreme rows need their maximum subtracted."""
     if not -_SAFE_EXPONENT < scores.min() <= scores.max() < _SAFE_EXPONENT:
-        scores -= (scores if mask is None else scores + mask).max(axis=-1, keepdims=True)
+        extreme = np.flatnonzero(np.abs(scores) >= _SAFE_EXPONENT) // scores.shape[-1]
+        where = np.unravel_index(extreme[np.diff(extreme, prepend=-1) > 0], scores.shape[:-1])
+        rows = scores[where] if visible is None else np.where(visible[where[-1]], scores[where], -np.inf)
         # The floor keeps every probability above zero.
-        np.maximum(scores, -2 * _SAFE_EXPONENT, out=scores)
-    if mask is not None:
-        scores += mask
-    return np.exp(scores, out=scores)
+        scores[where] = np.maximum(rows - rows.max(axis=1, keepdims=True), _LEAST_EXPONENT)
+    np.exp2(scores, out=scores)
+    if visible is not None:
+        scores *= visible
+    return scores
+
+
+def _cells_of(targets: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    return np.arange(0, odds.size, odds.shape[1]) + targets.ravel()
+
+
+def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the table's row of that number. Read as complex numbers, they need half as many additions."""
+    pair = table.dtype if table.shape[1] % 2 else np.result_type(table, np.complex64)
+    pairs = table.view(pair)
+    np.add.at(pairs.ravel(), _cell_numbers(pairs.shape).take(numbers, axis=0).ravel(), rows.view(pair).ravel())
+
+
+@cache
+def _cell_numbers(shape: tuple[int, int]) -> np.ndarray:
+    return np.arange(math.prod(shape)).reshape(shape)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

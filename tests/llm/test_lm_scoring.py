@@ -50,15 +50,26 @@ def model(spark, training):
     return train_language_model(documents(spark, training), tokenizer_file(queries.BYTE_VOCABULARY), SETTINGS)
 
 
-def test_gradients_agree_with_finite_differences(weights):
+@pytest.mark.parametrize("n", [5, 101])
+def test_gradients_agree_with_finite_differences(weights, n):
     draw = np.random.default_rng(1)
-    inputs, targets, counted = draw.integers(9, size=(5, 6)), draw.integers(3, size=(5, 4)), draw.random((5, 4)) < 0.8
+    inputs, targets, counted = draw.integers(9, size=(n, 6)), draw.integers(3, size=(n, 4)), draw.random((n, 4)) < 0.8
 
     def loss(at):
         return -np.log(SMALL.probabilities(at, inputs, targets))[counted].mean()
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(SMALL.gradient(weights, inputs, targets, counted), slopes, rtol=0.02, atol=1e-3)
+    np.testing.assert_allclose(SMALL.gradient(weights, inputs, targets, counted), slopes, rtol=1e-5, atol=1e-7)
+
+
+def test_huge_scores_still_give_causal_distributions(weights):
+    huge = (12 * weights).astype(np.float32)
+    inputs = np.random.default_rng(2).integers(9, size=(60, 6))
+    inputs[30:, :4] = inputs[:30, :4]
+    by_class = np.stack([SMALL.probabilities(huge, inputs, np.full((60, 4), target)) for target in range(3)])
+    assert (by_class > 0).all()
+    np.testing.assert_allclose(by_class.sum(axis=0), 1, rtol=1e-5)
+    np.testing.assert_allclose(by_class[:, :30, :2], by_class[:, 30:, :2], rtol=1e-3)
 
 
 def test_predictions_are_distributions_that_see_only_the_past(weights):
