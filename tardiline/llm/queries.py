@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.llm.byte_bpe import ByteBpe
+from tardiline.llm.collocations import mine_collocations
 from tardiline.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
+from tardiline.llm.decontamination import Benchmark, find_contamination
 from tardiline.llm.exact_dedup import find_exact_duplicates
 from tardiline.llm.language_id import identify_languages, learn_references
 from tardiline.llm.licenses import scan_licenses
@@ -13,6 +15,7 @@ from tardiline.llm.mixing import cycling_weights, plan_mix
 from tardiline.llm.near_dedup import Similarity, find_near_duplicates
 from tardiline.llm.neighbours import build_index, search_index
 from tardiline.llm.page_text import extract_main_text
+from tardiline.llm.periodic_runs import find_periodic_runs, strongest_run
 from tardiline.llm.token_files import read_token_files, write_token_files
 from tardiline.operators.scratch import scratch_folder
 
@@ -86,3 +89,35 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of documents that share four fifths of their four-word shingles."""
     return find_near_duplicates(read_corpus_table(spark, folder, "documents"), Similarity(words=4))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those that occur 30 times."""
+    return mine_collocations(read_corpus_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words lie in ten-word windows of benchmark items, and of which items."""
+    documents, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, Benchmark(items)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """For every document, its number of periodic runs, the strongest, and digests of all and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    found = find_periodic_runs(documents).withColumn("strongest", strongest_run(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(f"strongest.{name}" for name in ("start", "length", "period")),
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.array_append(lines, ""), "\n"), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
