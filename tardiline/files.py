@@ -6,7 +6,7 @@ from typing import Any
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -49,14 +49,6 @@ def partition_folder(spark: SparkSession, table: str, column: str, value: str) -
     return f"{table}/{catalog.getPartitionPathString(column, value)}"
 
 
-def input_files(rows: DataFrame) -> DataFrame:
-    """The `uri` of every file that the rows are read from. Spark's listing becomes a table without leaving the JVM."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
-    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(uris.toDF(), spark).toDF("uri")
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in the folder, which may be missing."""
     return [path.getName() for path in _glob(spark, folder, "*")]
@@ -67,6 +59,12 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
     return [path.getParent().getName() for path in _glob(spark, folder, f"*/{file_name}")]
 
 
+def notes_in_subfolders(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
+    """For each direct subfolder with a file whose name begins with the prefix, the rest of that name."""
+    found = _glob(spark, folder, f"*/{prefix}*")
+    return {path.getParent().getName(): path.getName().removeprefix(prefix) for path in found}
+
+
 def holds_only_output(spark: SparkSession, location: str) -> bool:
     """Whether the location is free, or a folder of nothing but Spark's part files, partitions and markers."""
     system, path = locate(spark, location)
@@ -96,10 +94,15 @@ def write_json(spark: SparkSession, location: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """Load a document stored by `write_json`."""
+    return json.loads(read_text(spark, location))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
     system, path = locate(spark, location)
     stream = system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 

@@ -1,5 +1,6 @@
 """Opening one zip or 7z archive inside a task. Members are streamed, never held together or put on disk."""
 
+import io
 import lzma
 import os
 import shutil
@@ -9,6 +10,7 @@ import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 Members = Iterator[tuple[str, BinaryIO]]
@@ -78,13 +80,11 @@ def _zip_members(archive: BinaryIO) -> Members:
 
 
 def _seven_zip_members(archive: BinaryIO) -> Members:
-    """Have libarchive restream the archive as tar. It has to seek, so it reads from an in-memory file."""
+    """Have libarchive restream the archive as tar."""
     program = shutil.which("bsdtar")
     if program is None:
         raise MissingCodecError("7z archives need the bsdtar program on the executors' PATH")
-    with open(os.memfd_create("archive"), "w+b") as source:
-        shutil.copyfileobj(archive, source)
-        source.seek(0)
+    with _seekable_descriptor(archive) as source:
         command = [program, "--create", "--file", "-", "--format", "pax", "@/dev/stdin"]
         with subprocess.Popen(command, stdin=source, stdout=subprocess.PIPE, stderr=subprocess.DEVNULL) as run:
             with tarfile.open(fileobj=run.stdout, mode="r|") as stream:
@@ -94,3 +94,28 @@ def _seven_zip_members(archive: BinaryIO) -> Members:
             run.stdout.read()
         if run.returncode:
             raise tarfile.ReadError(f"bsdtar ended with status {run.returncode}")
+
+
+@contextmanager
+def _seekable_descriptor(archive: BinaryIO) -> Iterator[int]:
+    """A descriptor at the archive's first byte in which another program can seek, as the 7z format requires.
+
+    A file on a mounted store lends its own, so nothing is copied. Any other archive is copied into memory.
+    """
+    try:
+        descriptor = archive.fileno()
+    except io.UnsupportedOperation:
+        descriptor = None
+    if descriptor is None:
+        with open(os.memfd_create("archive"), "w+b") as copy:
+            shutil.copyfileobj(archive, copy)
+            copy.flush()
+            os.lseek(copy.fileno(), 0, os.SEEK_SET)
+            yield copy.fileno()
+        return
+    place = os.lseek(descriptor, 0, os.SEEK_CUR)
+    os.lseek(descriptor, 0, os.SEEK_SET)
+    try:
+        yield descriptor
+    finally:
+        os.lseek(descriptor, place, os.SEEK_SET)

@@ -1,8 +1,8 @@
 """CSV files that each have a header of their own.
 
 Spark's CSV reader binds every file to one column order and cannot look into archives or number records.
-Here a task only splits a file into chunks of records. Each chunk is a row that carries its header, so that
-binding by name, typing and counting are Spark expressions and a long file is shared between tasks.
+Here files are cut into chunks of whole records, which any task can parse. Each chunk is a row that carries its
+header, so that binding by name, typing and counting are Spark expressions.
 """
 
 import csv
@@ -10,7 +10,7 @@ import io
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import count, islice
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,29 +18,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tardiline.operators.joins import shuffle_partitions
 from tardiline.sources import delivered
 from tardiline.sources.archives import checked_names, read_members
+from tardiline.sources.csv_ranges import record_blocks, record_ranges, skip_byte_order_mark
 
 UNREADABLE = "unreadable"
 INCOMPLETE = "incomplete"
 
-_CHUNK_RECORDS = 4096
-_CHUNKS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "member": pa.string(),
-        "problem": pa.string(),
-        "header": pa.list_(pa.string()),
-        "first_record_no": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
-)
+RANGE_BYTES_SETTING = "spark.tardiline.csvRangeBytes"
+_RANGE_BYTES = 8 << 20
+_CHUNK_BYTES = 256 << 10
+
+_ABOUT_CHUNK = {
+    **dict.fromkeys(["file_path", "member", "problem"], pa.string()),
+    "header": pa.list_(pa.string()),
+    "first_record_no": pa.int64(),
+}
+_UNPARSED = pa.schema({**_ABOUT_CHUNK, "text": pa.binary()})
+_CHUNKS = pa.schema({**_ABOUT_CHUNK, "records": pa.list_(pa.list_(pa.string()))})
 
 
 def chunk_files(csv_files: DataFrame) -> DataFrame:
-    """Split UTF-8 CSV files into rows of `file_path`, `header`, `first_record_no` and `records`."""
-    chunks = csv_files.select(*delivered.COLUMNS).mapInArrow(_split_files, from_arrow_schema(_CHUNKS))
-    return chunks.drop("member", "problem").repartition("file_path", "first_record_no")
+    """Split UTF-8 CSV files into rows of `file_path`, `header`, `first_record_no` and `records`.
+
+    A loose file longer than `RANGE_BYTES_SETTING` is read in byte ranges by many tasks. Any other is cut by the task
+    that holds it, and its chunks are dealt out to be parsed.
+    """
+    range_bytes = int(csv_files.sparkSession.conf.get(RANGE_BYTES_SETTING, str(_RANGE_BYTES)))
+    is_large = F.col("location").isNotNull() & (F.col("size_bytes") > range_bytes)
+    whole = csv_files.where(~is_large).select(*delivered.COLUMNS).mapInArrow(_cut_files, from_arrow_schema(_UNPARSED))
+    ranged = record_ranges(csv_files.where(is_large), range_bytes).mapInArrow(_read_ranges, from_arrow_schema(_CHUNKS))
+    return _deal_and_parse(whole).unionByName(ranged).drop("member", "problem")
 
 
 def chunk_archives(archives: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -48,9 +57,8 @@ def chunk_archives(archives: DataFrame, members: Sequence[str]) -> DataFrame:
 
     An archive that is unreadable or lacks one of them gives a single row that names its `problem`.
     """
-    split = partial(_split_archives, frozenset(members))
-    chunks = archives.select(*delivered.COLUMNS).mapInArrow(split, from_arrow_schema(_CHUNKS))
-    return chunks.repartition("file_path", "member", "first_record_no")
+    cut = partial(_cut_archives, frozenset(members))
+    return _deal_and_parse(archives.select(*delivered.COLUMNS).mapInArrow(cut, from_arrow_schema(_UNPARSED)))
 
 
 def bind_columns(
@@ -92,33 +100,61 @@ def profile_headers(chunks: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_and_parse(unparsed: DataFrame) -> DataFrame:
+    dealt = unparsed.repartition(shuffle_partitions(unparsed), "file_path", "member", "first_record_no")
+    return dealt.mapInArrow(_parse_chunks, from_arrow_schema(_CHUNKS))
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, stream in delivered.open_files(batches):
-        yield from _split(stream, file_path=path)
+        yield from _cut(stream, file_path=path)
 
 
-def _split_archives(members: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_archives(members: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, archive in delivered.open_files(batches):
         names = checked_names(archive, members.__contains__)
         if names is None or not members.issubset(names):
-            yield _chunk(file_path=path, problem=UNREADABLE if names is None else INCOMPLETE)
+            problem = UNREADABLE if names is None else INCOMPLETE
+            yield pa.RecordBatch.from_pylist([{"file_path": path, "problem": problem}], _UNPARSED)
             continue
         for member, stream in read_members(archive, names, members.__contains__):
-            yield from _split(stream, file_path=path, member=member)
+            yield from _cut(stream, file_path=path, member=member)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        with delivered.open_stored(row["location"]) as stream:
+            header = _read_header(stream)
+            stream.seek(max(row["start"], stream.tell()))
+            blocks = record_blocks(stream, _CHUNK_BYTES, row["end"] - stream.tell())
+            first_record_no = max(1, row["records_before"])
+            yield from _parse_chunks(_numbered(blocks, first_record_no, file_path=row["file_path"], header=header))
+
+
+def _cut(stream: BinaryIO, **origin: str) -> Iterator[pa.RecordBatch]:
+    header = _read_header(stream)
+    return _numbered(record_blocks(stream, _CHUNK_BYTES), 1, **origin, header=header)
+
+
+def _read_header(stream: BinaryIO) -> list[str]:
+    """The first record's cells. The stream is left just behind it."""
+    skip_byte_order_mark(stream)
+    return next((record for text, _ in record_blocks(stream, 1) for record in _parse(text)), [])
+
+
+def _numbered(blocks: Iterator[tuple[bytes, int]], first_record_no: int, **about: object) -> Iterator[pa.RecordBatch]:
+    """The blocks as chunks. There is always one, so that a file without records still shows its header."""
+    for text, n_records in chain([next(blocks, (b"", 0))], blocks):
+        yield pa.RecordBatch.from_pylist([{**about, "first_record_no": first_record_no, "text": text}], _UNPARSED)
+        first_record_no += n_records
+
+
+def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+        records = None if chunk["problem"] else _parse(chunk["text"])
+        yield pa.RecordBatch.from_pylist([{**chunk, "records": records}], _CHUNKS)
 
 
-def _split(stream: BinaryIO, **origin: str) -> Iterator[pa.RecordBatch]:
-    """A file's chunks. There is always one, so that a file without records still shows its header."""
+def _parse(text: bytes) -> list[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    lines = filter(None, csv.reader(text))
-    header = next(lines, [])
-    for first_record_no in count(1, _CHUNK_RECORDS):
-        records = list(islice(lines, _CHUNK_RECORDS))
-        yield _chunk(**origin, header=header, first_record_no=first_record_no, records=records)
-        if len(records) < _CHUNK_RECORDS:
-            return
-
-
-def _chunk(**fields: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([fields], _CHUNKS)
+    return list(filter(None, csv.reader(io.StringIO(text.decode(errors="replace"), newline=""))))

@@ -1,21 +1,25 @@
 """The landing area: delivered files as rows, and the archives among them.
 
-A row has the file's `file_path` and `size_bytes`, and either its `file_bytes` or, for a large loose file, the
-`location` from which a task streams it.
+A row has the file's `file_path` and `size_bytes`, and either its `file_bytes` or, for a loose file, the `location`
+from which a task streams it.
 """
 
+import re
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
 from operator import or_
-from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardiline import files
 from tardiline.functions.times import parse_date
+from tardiline.operators.joins import shuffle_partitions
 from tardiline.schemas import RAW_FILES, Table
-from tardiline.sources.sinks import empty_table
+from tardiline.sources.delivered import open_stored
+from tardiline.sources.listing import list_files
 from tardiline.sources.tables import read_table
 
 # The subfolders of a landing area.
@@ -28,7 +32,8 @@ GTFS = "gtfs"
 
 Suffix = str | tuple[str, ...]
 
-_INLINE_BYTES = 1 << 20
+_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
+_FILES_AT_ONCE = 64
 
 # Each kind's path, without its suffix, from the feed's name and the date.
 _ARCHIVE_PATHS = {REALTIME: "realtime/%s-TripUpdates-%s", SCHEDULE: "schedule/GTFS-%s-%s"}
@@ -39,13 +44,8 @@ def read_landing(spark: SparkSession, folder: str, *subfolders: str, table: Tabl
     """The folder's table of files or, without one, the files of these subfolders, which may be missing."""
     if files.exists(spark, table.location(folder)):
         return packed_files(read_table(spark, folder, table))
-    present = [f"{folder}/{name}" for name in subfolders if files.exists(spark, f"{folder}/{name}")]
-    if not present:
-        return packed_files(empty_table(spark, table.ddl))
-    loose = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
-    is_small = F.col("length") <= min(_INLINE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
-    small = located_files(loose.where(is_small), folder, F.col("content"))
-    return small.unionByName(located_files(loose.where(~is_small), folder)).unionByName(_empty_files(loose, folder))
+    listed = list_files(spark, folder, subfolders)
+    return located_files(listed.repartition(shuffle_partitions(listed), "file_path"), folder)
 
 
 def packed_files(raw_files: DataFrame) -> DataFrame:
@@ -54,13 +54,31 @@ def packed_files(raw_files: DataFrame) -> DataFrame:
     return raw_files.select("file_path", size.alias("size_bytes"), "file_bytes", location.alias("location"))
 
 
-def located_files(binary_files: DataFrame, folder: str, content: Column | None = None) -> DataFrame:
-    """The `path` and `length` of files below a folder as a landing table. Without `content`, none is opened."""
-    spark = binary_files.sparkSession
+def located_files(listed: DataFrame, folder: str) -> DataFrame:
+    """The `file_path` and `size_bytes` of files below a folder as a landing table. None is opened."""
     steps = F.transform(F.split("file_path", "/"), lambda name: F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")))
-    location = F.concat_ws("/", F.lit(files.task_location(spark, folder)), steps)
-    size, file_bytes = F.col("length").alias("size_bytes"), F.lit(content).cast("binary").alias("file_bytes")
-    return binary_files.select(_relative_path(spark, folder), size, file_bytes).withColumn("location", location)
+    location = F.concat_ws("/", F.lit(files.task_location(listed.sparkSession, folder)), steps)
+    return listed.withColumns({"file_bytes": F.lit(None).cast("binary"), "location": location})
+
+
+def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The `file_path` within a folder of a file that Spark names by its URI."""
+    root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder))
+    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
+
+
+def with_contents(landing: DataFrame, most_bytes: int) -> DataFrame:
+    """`file_path` and `file_bytes`, for which loose files are read; they stay null for one of over `most_bytes`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (few for batch in batches for few in pa.table(batch).to_batches(_FILES_AT_ONCE)):
+            contents = [location and _read_whole(location) for location in rows["location"].to_pylist()]
+            yield pa.record_batch({"file_path": rows["file_path"], "file_bytes": pa.array(contents, pa.binary())})
+
+    packed = landing.where(F.isnull("location")).select(*RAW_FILES.columns)
+    readable = F.when(F.col("size_bytes") <= most_bytes, F.col("location")).alias("location")
+    return packed.union(landing.dropna(subset="location").select("file_path", readable).mapInArrow(read, RAW_FILES.ddl))
 
 
 def files_in(landing: DataFrame, subfolder: str, suffix: Suffix) -> DataFrame:
@@ -120,15 +138,6 @@ def plan_backfill(landing: DataFrame, first: date, last: date, realtime_suffix:
     )
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_path")
-
-
-def _empty_files(loose: DataFrame, folder: str) -> DataFrame:
-    """Spark lists files without a byte but reads no row for them, and here they are worth reporting."""
-    spark = loose.sparkSession
-    root = urlsplit(files.qualified(spark, folder)).path
-    path = F.url_decode(F.replace(F.regexp_replace("uri", "^[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    listed = files.input_files(loose).select(F.substr(path, F.lit(len(root) + 2)).alias("file_path"))
-    empty = listed.join(loose.select(_relative_path(spark, folder)), "file_path", "anti")
-    return packed_files(empty.withColumn("file_bytes", F.lit(b"")))
+def _read_whole(location: str) -> bytes:
+    with open_stored(location) as stream:
+        return stream.read()

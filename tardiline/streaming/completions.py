@@ -17,10 +17,10 @@ from tardiline.operators.ordered import max_before, scan_groups
 from tardiline.operators.scratch import materialize
 from tardiline.realtime.completions import COMPLETED_STOPS, FEED_ORDER, detect_completions, feed_place, last_snapshots
 from tardiline.schemas import FEED_SNAPSHOTS, RAW_FILES, WEATHER_HOURS, Table, typed
-from tardiline.sources.landing import REALTIME, find_archives, packed_files, read_landing
+from tardiline.sources.landing import REALTIME, find_archives, packed_files
 from tardiline.sources.snapshots import PROBLEMS, decode_archives, problems_of, snapshots_of
 from tardiline.sources.tables import read_table
-from tardiline.streaming.runner import Handler, Listing, list_inbox, list_landing, run_in_order
+from tardiline.streaming.runner import Handler, list_inbox, list_landing, run_in_order
 from tardiline.streaming.stores import BatchLog, Handover
 from tardiline.warehouse.cleaning import as_delays, in_winter, with_trip
 from tardiline.warehouse.facts import FACTS, join_facts
@@ -67,20 +67,16 @@ def stream_archives(
     if is_packed:
         landing = list_inbox(spark, RAW_FILES.location(inbox), RAW_FILES, "file_path")
     else:
-        landing = list_landing(spark, inbox, REALTIME)
+        landing = list_landing(spark, inbox, REALTIME, output)
 
     def handle(archives: DataFrame, batch_id: int) -> None:
-        if is_packed:
-            archives = packed_files(archives)
-        else:
-            # A stream has no rows for files without a byte.
-            archives = archives.unionByName(read_landing(spark, inbox, REALTIME).where("size_bytes = 0"), True)
+        archives = packed_files(archives) if is_packed else archives
         decoded = materialize(decode_archives(archives, _ARCHIVE_SUFFIXES), "snapshots")
         BatchLog(spark, output, PROBLEMS).append(problems_of(decoded), batch_id)
         snapshots = snapshots_of(decoded).withColumn("landed_at", F.localtimestamp())
         _advance_feeds(output, BatchLog(spark, output, DETECTED_STOPS).append, snapshots, batch_id)
 
-    listing = Listing(find_archives(landing.entries, REALTIME, _ARCHIVE_SUFFIXES), landing.fetch)
+    listing = landing.narrowed(lambda entries: find_archives(entries, REALTIME, _ARCHIVE_SUFFIXES))
     return run_in_order(listing, ["feed_date", "file_path"], batch_archives, output, handle, every)
 
 

@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -84,6 +85,22 @@ def run_side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
         return {case: pool.submit(work, case) for case in cases}
 
 
+def stages_run_by(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's own figures, such as `inputRecords()`, of every stage that the work runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in newest_first()), -1)
+    work()
+    return list(takewhile(lambda stage: stage.stageId() > last_before, newest_first()))
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The data files below a folder and when each was written."""
     return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("part-*")}

@@ -6,6 +6,7 @@ import os
 import shutil
 import subprocess
 import tarfile
+import tracemalloc
 import zipfile
 from datetime import date, datetime
 
@@ -15,8 +16,10 @@ from tardiline.plans.ingest import extract_completed_stops
 from tardiline.schemas import RAW_FILES
 from tardiline.sources import queries
 from tardiline.sources.archives import MissingCodecError, checked_names, read_members
+from tardiline.sources.delivered import open_stored
+from tardiline.sources.landing import read_landing, with_contents
 from tests.feeds import NEW_YEAR, field, message, zipped
-from tests.support import configured, duckdb_over, physical_plan, sample_data, store, values
+from tests.support import duckdb_over, physical_plan, sample_data, store, values
 
 
 def archive_path(day, feed="a"):
@@ -111,16 +114,27 @@ def test_live_stops_cross_bad_archives_and_a_rerun_doubles_nothing(spark, source
     assert all(part.read_text().count("feed,event_time,") == 1 for part in tmp_path.rglob("part-*.csv"))
 
 
-def test_archives_too_large_for_a_cell_are_streamed(spark, source):
-    whole = values(queries.snapshot_manifest(spark, source))
-    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "20"}):
-        assert values(queries.snapshot_manifest(spark, source)) == whole
+def test_loose_archives_never_have_to_fit_a_cell(spark, source):
+    assert read_landing(spark, source, "realtime").where("location IS NOT NULL AND file_bytes IS NOT NULL").isEmpty()
 
 
 def test_a_listing_reads_no_loose_file(spark, source):
     plan = physical_plan(queries.archive_listing(spark, source))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and not any("content" in schema for schema in schemas)
+    assert "Arrow" not in plan
+
+
+def test_tasks_list_every_depth_and_files_without_a_byte(spark, tmp_path):
+    folder = tmp_path / "odd [name] #1+?%"
+    listed = {"a/empty": b"", "a/x/y/z/deep é+%20#.zip": b"123", "b/1": b"1"}
+    for path, content in (listed | {"a/.hidden": b"1", "a/_temporary/1": b"1", "c/unasked": b"1"}).items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    landing = read_landing(spark, str(folder), "a", "b", "absent")
+    assert dict(values(landing, "file_path", "size_bytes")) == {path: len(content) for path, content in listed.items()}
+    assert dict(values(with_contents(landing, most_bytes=3))) == listed
+    assert values(with_contents(landing, most_bytes=2), "file_bytes") == [b"", b"1", None]
 
 
 def test_finding_no_archive_is_no_error(spark, tmp_path):
@@ -226,6 +240,29 @@ def test_the_unpacking_program_is_fed_the_archive_and_its_failure_is_noticed(tmp
         assert checked_names(io.BytesIO(b"7z\xbc\xaf\x27\x1c" + tar.getvalue()), bool) == names
 
 
+def test_a_stored_archive_is_handed_over_seekable_and_is_not_copied(tmp_path, monkeypatch):
+    # The same made-up stand-in, which now insists on being given the stored file itself.
+    program, path = tmp_path / "bsdtar", tmp_path / "large.7z"
+    program.write_text(f"#!/bin/sh\n[ /dev/stdin -ef '{path}' ] && tail -c +7\n")
+    program.chmod(0o700)
+    monkeypatch.setenv("PATH", str(tmp_path), prepend=os.pathsep)
+    monkeypatch.delattr(os, "memfd_create")
+    (tmp_path / "member").write_bytes(bytes(1 << 20))
+    with path.open("wb") as packed:
+        packed.write(b"7z\xbc\xaf\x27\x1c")
+        with tarfile.open(fileobj=packed, mode="w|") as packer:
+            for number in range(64):
+                packer.add(tmp_path / "member", f"{number}.pb")
+
+    tracemalloc.start()
+    with open_stored(path.as_uri()) as archive:
+        sizes = [len(content.read()) for _, content in read_members(archive, checked_names(archive, bool), bool)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [1 << 20] * 64
+    assert peak < 8 << 20
+
+
 def test_a_missing_codec_is_not_blamed_on_the_archive(monkeypatch):
     monkeypatch.setenv("PATH", "")
     with pytest.raises(MissingCodecError):
