@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tardiline.network.routes import build_stop_lists
 from tardiline.network.timetable import build_timetable, planned_hops, timed_stops, typical_minutes
@@ -24,9 +24,9 @@ class Schedule:
     def read(cls, spark: SparkSession, folder: str) -> Self:
         return cls(read_table(spark, folder, TRIPS), timed_stops(read_table(spark, folder, STOP_TIMES)))
 
-    def of_trips(self, trip_ids: DataFrame) -> Self:
-        """The part of the schedule that concerns these trips, stored so that the rest is read only once."""
-        tables = (self.trips, self.stop_times)
+    def of_trips(self, trip_ids: DataFrame, near_trips: Column) -> Self:
+        """These trips' part of the schedule, stored. They all pass `near_trips`, which prunes the scan."""
+        tables = (self.trips.where(near_trips), self.stop_times.where(near_trips))
         return type(self)(*(materialize(table.join(trip_ids, "trip_id", "semi"), "schedule") for table in tables))
 
     @cached_property

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from tardiline import files
 
+_PAGE_ROWS = 256
+
 # RFC 4180 quoting, with nothing trimmed and no line ending rewritten.
 _CSV_DIALECT = {
     "header": "true",
@@ -31,6 +33,12 @@ def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] =
     return read_parquet(rows.sparkSession, location, rows.schema)
 
 
+def write_sorted(rows: DataFrame, location: str, key: str) -> None:
+    """Like `write_parquet`, with each file sorted by a key and cut into small pages that a filter on it can skip."""
+    writer = _replacing(rows.sortWithinPartitions(key), location).option("parquet.page.row.count.limit", _PAGE_ROWS)
+    writer.parquet(location, compression="zstd")
+
+
 def write_partitions(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows fall in and leave all others untouched."""
     _write_parquet(rows, location, partition_by, overwrite="dynamic")

@@ -44,8 +44,8 @@ def read_stop_states(spark: SparkSession, output: str) -> DataFrame:
 
 def _tables(spark: SparkSession, output: str) -> tuple[MergedLog, MergedLog]:
     return (
-        MergedLog(spark, output, STOP_STATES, lambda rows: _latest(rows, *_KEY)),
-        MergedLog(spark, output, FEED_HEADS, lambda rows: _latest(rows, "feed")),
+        MergedLog(spark, output, STOP_STATES, lambda rows: _latest(rows, *_KEY), "trip_id"),
+        MergedLog(spark, output, FEED_HEADS, lambda rows: _latest(rows, "feed"), "feed"),
     )
 
 

@@ -1,7 +1,8 @@
 """Edge priors that stay exact while stop events arrive late and out of order.
 
 A new event can split a segment of its own trip, and of no other. So a batch takes back what its trips had
-contributed to the rate tallies and adds what they contribute now; other trips are never recomputed.
+contributed to the rate tallies and adds what they contribute now; other trips are never recomputed. Events are
+kept by trip and tallies by stop, so a batch reads little more than its own trips and edges.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tardiline.network.schedule import Schedule
 from tardiline.operators.concurrent import run_together
 from tardiline.operators.joins import join_null_safe
+from tardiline.operators.key_ranges import within_key_ranges
 from tardiline.operators.medians import tally
 from tardiline.operators.scratch import materialize
 from tardiline.schemas import EDGE, STOP_EVENTS, Table, typed
 from tardiline.segments.priors import EDGE_RATES, edge_rates, segment_rates
 from tardiline.segments.records import TripRecords
 from tardiline.streaming.runner import BATCH_BYTES, run_batches, watch_inbox
-from tardiline.streaming.stores import BatchLog, MergedLog
+from tardiline.streaming.stores import MergedLog
 
-TRIPS_SEEN = Table("trips_seen", {"trip_id": "string"})
 RATE_TALLIES = Table("rate_tallies", {**typed("string", *EDGE), "value": "double", "copies": "bigint"})
 # A version without `n` says that the edge has lost its last segment.
 EDGE_VERSIONS = Table(EDGE_RATES.name, {**EDGE_RATES.columns, "as_of_batch": "bigint"})
 
+# Of an edge's columns, this one narrows the search most.
+_EDGE_KEY = "origin_stop_id"
+
 
 def stream_edge_priors(
     spark: SparkSession,
@@ -38,30 +42,27 @@ def stream_edge_priors(
     The schedule comes from the folder `tables` and must not change during the stream's life.
     """
     schedule = Schedule.read(spark, tables)
-    events, trips_seen = BatchLog(spark, output, STOP_EVENTS), BatchLog(spark, output, TRIPS_SEEN)
-    tallies = MergedLog(spark, output, RATE_TALLIES, lambda changes: _net(tally(changes, EDGE, "value", "copies")))
-    edges = MergedLog(spark, output, EDGE_VERSIONS, _newest)
-
-    def earlier_events(trips: DataFrame, batch_id: int) -> DataFrame:
-        """The trips' events of earlier batches. Only the batches that hold any are opened."""
-        seen = trips_seen.with_batch_ids().where(F.col("batch_id") < batch_id).join(trips, "trip_id", "semi")
-        batches = [number for (number,) in seen.select("batch_id").distinct().collect()]
-        logged = events.with_batch_ids().where(F.col("batch_id").isin(batches)).drop("batch_id")
-        return materialize(logged.join(trips, "trip_id", "semi"), "earlier-events")
+    events = MergedLog(spark, output, STOP_EVENTS, lambda rows: rows, "trip_id")
+    tallies, edges = MergedLog(spark, output, RATE_TALLIES, _add_up, _EDGE_KEY), _edge_versions(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropna(subset="trip_id")
         trips = materialize(batch.select("trip_id").distinct(), "batch-trips")
-        known, planned = run_together(spark, lambda: earlier_events(trips, batch_id), lambda: schedule.of_trips(trips))
-        changes, *_ = run_together(
+        near_trips = within_key_ranges(trips, "trip_id")
+        earlier = events.rows(lambda rows: rows.where(near_trips).join(trips, "trip_id", "semi"), batch_id - 1)
+        known, planned = run_together(
+            spark, lambda: materialize(earlier, "earlier-events"), lambda: schedule.of_trips(trips, near_trips)
+        )
+        changes, _ = run_together(
             spark,
             lambda: _tally_changes(TripRecords(known, planned), TripRecords(known.unionByName(batch), planned)),
-            lambda: events.append(batch, batch_id),
-            lambda: trips_seen.append(trips, batch_id),
+            lambda: events.add(batch, batch_id),
         )
         tallies.add(changes, batch_id)
         touched = materialize(changes.select(*EDGE).distinct(), "touched-edges")
-        current = materialize(tallies.rows(lambda rows: join_null_safe(rows, touched, EDGE, "semi")), "tallies")
-        versions = join_null_safe(touched, edge_rates(current), EDGE)
+        near_edges = within_key_ranges(touched, _EDGE_KEY)
+        current = tallies.rows(lambda rows: join_null_safe(rows.where(near_edges), touched, EDGE, "semi"), batch_id)
+        versions = join_null_safe(touched, edge_rates(materialize(current, "tallies")), EDGE)
         edges.add(versions.withColumn("as_of_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     return run_batches(watch_inbox(spark, inbox, STOP_EVENTS, batch_bytes), output, handle, every)
@@ -69,7 +70,15 @@ def stream_edge_priors(
 
 def read_edge_priors(spark: SparkSession, output: str) -> DataFrame:
     """The edge table as of the last finished batch."""
-    return MergedLog(spark, output, EDGE_VERSIONS, _newest).rows().dropna(subset="n").drop("as_of_batch")
+    return _edge_versions(spark, output).rows().dropna(subset="n").drop("as_of_batch")
+
+
+def _edge_versions(spark: SparkSession, output: str) -> MergedLog:
+    return MergedLog(spark, output, EDGE_VERSIONS, _newest, _EDGE_KEY)
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return _net(tally(changes, EDGE, "value", "copies"))
 
 
 def _newest(versions: DataFrame) -> DataFrame:

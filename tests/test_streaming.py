@@ -1,12 +1,14 @@
 """The streams, each stopped after every batch and made to run a batch twice."""
 
 import os
+import random
 from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tardiline.operators.key_ranges import within_key_ranges
 from tardiline.prediction.journeys import read_requests
 from tardiline.prediction.rollout import Predictor
 from tardiline.schemas import (
@@ -25,7 +27,7 @@ from tardiline.streaming import completions, live_stops, predictions, priors, st
 from tardiline.streaming.stores import BatchLog, MergedLog
 from tardiline.warehouse.facts import FACTS
 from tests import feeds
-from tests.support import assert_same_rows, data_files, frame, sample_data, store, values
+from tests.support import assert_same_rows, configured, data_files, frame, sample_data, stages_run_by, store, values
 from tests.trips import calls, numbered, seen
 
 COMPLETION = ("snapshot_path", "trip_id", "stop_sequence", "actual_arrival_delay")
@@ -142,11 +144,22 @@ def test_a_backlog_of_archives_goes_by_their_names_and_survives_bad_ones(spark,
         os.utime(path, (feeds.NEW_YEAR - day,) * 2)
     rig.catch_up()
     stops = BatchLog(spark, rig.output, completions.DETECTED_STOPS).with_batch_ids()
-    assert values(stops, "trip_id", "actual_arrival_delay", "batch_id") == [("A", 10, 2)]
+    assert values(stops, "trip_id", "actual_arrival_delay", "batch_id") == [("A", 10, 3)]
     problems = values(completions.read_archive_problems(spark, rig.output), "feed_date", "status")
     assert problems == [(date(2024, 1, day), "bad_archive") for day in (2, 3)]
 
 
+def test_an_empty_archive_is_reported_once_by_the_delivery_that_brings_it(spark, tmp_path):
+    rig = Rig(spark, tmp_path / "with space", None, completions.stream_archives)
+    (rig.inbox / "realtime").mkdir(parents=True)
+    with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for day in (1, 2, 3):
+            (rig.inbox / f"realtime/a-TripUpdates-2024-01-0{day}.zip").touch()
+            rig.catch_up()
+    problems = BatchLog(spark, rig.output, completions.PROBLEMS).with_batch_ids()
+    assert values(problems, "feed_date", "batch_id") == [(date(2024, 1, day), day - 1) for day in (1, 2, 3)]
+
+
 def test_stop_states_ignore_the_order_of_arrival(spark, tmp_path):
     rows, expected = feeds.random_snapshots(60, seed=5), {}
     for feed in feeds.in_feed_order(rows):
@@ -203,7 +216,7 @@ COUNTERS = Table("counters", {"key": "string", "n": "bigint"})
 
 
 def counters(spark, folder):
-    return MergedLog(spark, str(folder), COUNTERS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    return MergedLog(spark, str(folder), COUNTERS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), "key")
 
 
 def test_a_crash_while_publishing_does_not_apply_a_batch_twice(spark, tmp_path, monkeypatch):
@@ -217,15 +230,51 @@ def test_a_crash_while_publishing_does_not_apply_a_batch_twice(spark, tmp_path,
     assert values(table.rows()) == [("a", 2)]
 
 
-def test_a_batch_leaves_older_state_files_alone_and_readers_open_few(spark, tmp_path, monkeypatch):
+def test_a_run_leaves_earlier_runs_files_alone_and_readers_open_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "_FAN_IN", 2)
-    table = counters(spark, tmp_path)
     for batch_id in range(5):
-        before = data_files(tmp_path)
+        table, before = counters(spark, tmp_path), data_files(tmp_path)
         table.add(frame(spark, COUNTERS, [("all", 1), (str(batch_id % 2), batch_id)]), batch_id)
         assert before.items() <= data_files(tmp_path).items()
     assert values(table.rows()) == [("0", 6), ("1", 4), ("all", 5)]
     assert {path.split("/")[-2] for path in table.rows().inputFiles()} == {"through=3", "through=4"}
+    assert [part[-1] for part in table.superseded()] == ["0", "1", "2"]
+
+
+def test_a_run_retires_its_own_merged_parts_but_not_what_a_replay_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "_FAN_IN", 2)
+    table, change = counters(spark, tmp_path), frame(spark, COUNTERS, [("a", 1)])
+    for batch_id in range(9):
+        table.add(change, batch_id)
+        counters(spark, tmp_path).add(change, batch_id)
+        assert sum(values(table.rows(through=batch_id - 1), "n")) == batch_id
+    assert values(table.rows()) == [("a", 9)]
+    assert {path.parent.name for path in data_files(tmp_path)} == {"through=7", "through=8"}
+
+
+@pytest.mark.parametrize("keys", [[], [None], ["07", "é", None], [f"{number:02d}" for number in (*range(20), 90, 91)]])
+def test_key_ranges_hold_every_key_and_few_others(spark, keys):
+    everything = frame(spark, "key string", [(None,), ("é",), *((f"{number:02d}",) for number in range(100))])
+    near = within_key_ranges(frame(spark, "key string", [(key,) for key in keys * 2]), "key", most_ranges=4)
+    passed = set(values(everything.where(near), "key"))
+    assert passed == set(keys) if len(keys) < 4 else set(keys) <= passed <= {f"{number:02d}" for number in range(92)}
+
+
+def test_a_small_batch_reads_little_more_after_a_hundred_times_the_history(spark, tmp_path):
+    store(tmp_path / "tables", TRIPS, [])
+    store(tmp_path / "tables", STOP_TIMES, [])
+    rig = Rig(spark, tmp_path, STOP_EVENTS, partial(priors.stream_edge_priors, tables=str(tmp_path / "tables")))
+    names = [str(number) for number in random.Random(1).sample(range(10**6), 101_000)]
+
+    def rows_read_after(trips):
+        rig.deliver(numbered([seen(trip, stop, delay) for trip in trips for delay, stop in enumerate([trip, "hub"])]))
+        late = [seen(trips[0], "depot", 8) | {"event_no": 10**7}]
+        return sum(stage.inputRecords() for stage in stages_run_by(spark, lambda: rig.deliver(late)))
+
+    early, late = rows_read_after(names[:1000]), rows_read_after(names[1000:])
+    assert late < 3 * early < 10_000
+    edges = priors.read_edge_priors(spark, rig.output)
+    assert values(edges.where("dest_stop_id = 'depot'"), "edge_rate_med", "n") == [(2, 2)]
 
 
 def test_a_backlog_of_files_is_cut_by_their_bytes(spark, tmp_path):
