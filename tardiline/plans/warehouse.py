@@ -1,30 +1,41 @@
 """Jobs that build the warehouse of daily delay facts."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tardiline.operators.concurrent import run_together
-from tardiline.operators.scratch import materialize, scratch_folder
+from tardiline.operators.scratch import materialize
 from tardiline.plans.ingest import extract_completed_stops, read_stored_schedules, store_schedules
 from tardiline.plans.job import Outcome, count_by, job
-from tardiline.schemas import DELAY_LOG, WEATHER_HOURS
+from tardiline.schemas import DELAY_LOG, WEATHER_HOURS, Table, typed
 from tardiline.sources.sinks import read_parquet, write_json_lines, write_parquet
 from tardiline.sources.tables import read_table
 from tardiline.warehouse import adherence
-from tardiline.warehouse.cleaning import dated_delays, in_winter, malformed_rows, winter_delays, with_trip, without_days
-from tardiline.warehouse.daily_store import fingerprint_dates, finished_dates, was_made_from, write_dates
+from tardiline.warehouse.cleaning import dated_delays, in_winter, malformed_rows, with_trip
+from tardiline.warehouse.daily_store import fingerprint_dates
 from tardiline.warehouse.facts import FACTS, hourly_weather, join_facts
 from tardiline.warehouse.profiles import count_nulls, count_seasons
+from tardiline.warehouse.refresh import DateChange, update_facts, update_from_tables
 from tardiline.warehouse.versions import COMPLETE, MISSING, PARTIAL, ScheduleVersions
 
-_DATE_REPORT = pa.schema({"date": pa.date32(), "status": pa.string(), "reason": pa.string()})
+DATE_REPORT = Table("date_report", {"date": "date", **typed("string", "status", "reason"), "n_rows": "bigint"})
+DATE_CHANGES = Table(
+    "date_changes",
+    {
+        "date": "date",
+        "status": "string",
+        **typed("bigint", "n_before", "n_after", "n_temperature_before", "n_temperature_after"),
+    },
+)
 
 
 @job
@@ -52,33 +63,38 @@ def clean_history(spark: SparkSession, source: str, output: str) -> Outcome:
 
 @job
 def build_daily_facts(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    before: date | None = None,
-    zone: str | None = None,
-    recheck_dates: int = 3,
+    spark: SparkSession, source: str, output: str, before: date | None = None, zone: str | None = None
 ) -> Outcome:
     """Join the log's winter delays to their day's schedule and weather, for the dates not yet written.
 
-    The last `recheck_dates` written dates are redone if their delays have changed since; the log of the earlier ones
-    is not read. `before` leaves later dates to another run. Days and hours are UTC unless schedule and weather are
-    kept in another `zone`. `read_date_report` tells what happened to each date.
+    A written date is skipped unless its input has changed since. `before` leaves later dates to another run. Days and
+    hours are UTC unless schedule and weather are kept in another `zone`. Returns all facts; `read_date_report` tells
+    what happened to each date.
     """
-    written = sorted(day for day in finished_dates(spark, FACTS.location(output)) if before is None or day < before)
-    settled = set(written[: max(0, len(written) - recheck_dates)])
-    # A local day takes in hours of the UTC days next to it.
-    reach = [timedelta(days) for days in ((-1, 0, 1) if zone else (0,))]
-    unneeded = {day for day in settled if all(day + offset in settled for offset in reach)}
-    delays = winter_delays(without_days(read_table(spark, source, DELAY_LOG), unneeded), zone=zone)
-    if before is not None:
-        delays = delays.where(F.col("date") < before)
-
-    fingerprints = {day: found for day, found in fingerprint_dates(delays=delays).items() if day not in settled}
-    versions = ScheduleVersions.read(spark, source).on_dates(list(fingerprints))
-    schedules = dict.fromkeys(fingerprints, MISSING) | dict(versions.sizes().select("date", "status").collect())
-    join = partial(join_facts, versions=versions, weather=read_table(spark, source, WEATHER_HOURS))
-    return _write_facts(delays, join, schedules, fingerprints, output, settled)
+    return _report_dates(spark, update_from_tables(spark, source, output, before, zone), output, FACTS.ddl)
+
+
+@job
+def refresh_daily_facts(spark: SparkSession, source: str, output: str, zone: str | None = None) -> Outcome:
+    """Fold late delays, weather and schedules into the stored facts, rewriting just the dates that they touch.
+
+    Late rows come as further files of the source's tables, or in files that are replaced. A date whose schedule is
+    incomplete waits for the rest and is no failure. Replaces and returns `date_changes.parquet`: for every date with
+    delays, whether it was added, rewritten or unchanged, has no schedule or failed, and its facts before and after.
+    """
+
+    def line(change: DateChange) -> tuple:
+        before, after = change.before, change.after
+        if change.schedule != COMPLETE:
+            status = "no_schedule"
+        elif change.failure:
+            status = "failed"
+        else:
+            status = "added" if before.fingerprint is None else "unchanged" if before == after else "rewritten"
+        return change.date, status, before.n_rows, after.n_rows, before.n_temperature, after.n_temperature
+
+    changes = update_from_tables(spark, source, output, zone=zone)
+    return _store_report(spark, list(map(line, changes)), DATE_CHANGES, output)
 
 
 @job
@@ -108,9 +124,10 @@ def build_warehouse(spark: SparkSession, source: str, output: str, suffix: str =
     dates = dict(days.groupBy("date").agg(F.coalesce(F.max("status"), F.lit(MISSING))).collect())
 
     delays = winter.join(scheduled, key, "semi")
-    lookups = {"trips": versions.trips, "routes": versions.routes, "stop_times": versions.stop_times}
-    fingerprints = fingerprint_dates(delays=delays, weather=hourly_weather(weather), **lookups)
-    facts = _write_facts(delays, partial(join_facts, versions=versions, weather=weather), dates, fingerprints, output)
+    join = partial(join_facts, versions=versions, weather=weather)
+    lookups = hourly_weather(weather), versions.trips, versions.routes, versions.stop_times
+    changes = update_facts(spark, output, dates, fingerprint_dates(delays, *lookups), lambda _: (delays, join))
+    facts = _report_dates(spark, changes, output, join(delays).schema)
     return replace(facts, report={"realtime": stops.report, "schedule": schedules.report, **facts.report})
 
 
@@ -130,7 +147,7 @@ def measure_adherence(spark: SparkSession, source: str, output: str) -> Outcome:
 
 def read_date_report(spark: SparkSession, output: str) -> DataFrame:
     """What the last run did per `date`: its `status`, the `reason` for a failure and the `n_rows` now stored."""
-    return spark.read.parquet(_date_report_location(output))
+    return spark.read.parquet(DATE_REPORT.location(output))
 
 
 def _store_delays(clean: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -138,45 +155,27 @@ def _store_delays(clean: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return stored, write_parquet(in_winter(stored), f"{output}/winter_delays.parquet")
 
 
-def _write_facts(
-    delays: DataFrame,
-    join: Callable[[DataFrame], DataFrame],
-    schedules: Mapping[date, str],
-    fingerprints: Mapping[date, str],
-    output: str,
-    settled: Collection[date] = (),
-) -> Outcome:
-    """Write the dates that have a complete schedule and are new or changed, and account for every date."""
-    spark, location, facts = delays.sparkSession, FACTS.location(output), join(delays)
-    written = finished_dates(spark, location) & schedules.keys()
-    done = {*settled, *(day for day in written if was_made_from(spark, location, day, fingerprints[day]))}
-    schedules = {**schedules, **dict.fromkeys(settled, COMPLETE)}
-    pending = sorted(day for day, schedule in schedules.items() if schedule == COMPLETE and day not in done)
-
-    def facts_by_date() -> DataFrame:
-        due = delays.where(F.col("date").isin(pending))
-        return join(write_parquet(due, scratch_folder(spark, "pending-delays"), ["date"]))
-
-    failures = {day: "the schedule lacks a table" for day, schedule in schedules.items() if schedule == PARTIAL}
-    failures |= write_dates(facts, location, pending, fingerprints, facts_by_date)
-
-    def status(day: date) -> str:
-        if schedules[day] == MISSING:
-            return "no_schedule"
-        if day in failures:
-            return "failed"
-        return "skipped" if day in done else "written"
-
-    stored = read_parquet(spark, location, facts.schema)
-    lines = [{"date": day, "status": status(day), "reason": failures.get(day)} for day in schedules]
-    sizes = stored.groupBy("date").agg(F.count("*").alias("n_rows"))
-    report = spark.createDataFrame(pa.Table.from_pylist(lines, _DATE_REPORT)).join(sizes, "date", "left")
-    write_parquet(report.fillna({"n_rows": 0}), _date_report_location(output))
-    return Outcome(stored, {"dates": dict(Counter(map(status, schedules)))}, has_failures=bool(failures))
-
-
-def _date_report_location(output: str) -> str:
-    return f"{output}/date_report.parquet"
+def _report_dates(spark: SparkSession, changes: Sequence[DateChange], output: str, schema: StructType | str) -> Outcome:
+    """Store the `DATE_REPORT`, and return all facts."""
+
+    def line(change: DateChange) -> tuple:
+        reason = "the schedule lacks a table" if change.schedule == PARTIAL else change.failure
+        if change.schedule == MISSING:
+            status = "no_schedule"
+        else:
+            status = "failed" if reason else "skipped" if change.before == change.after else "written"
+        return change.date, status, reason, change.after.n_rows
+
+    reported = _store_report(spark, list(map(line, changes)), DATE_REPORT, output)
+    return replace(reported, table=read_parquet(spark, FACTS.location(output), schema))
+
+
+def _store_report(spark: SparkSession, lines: Sequence[tuple], table: Table, output: str) -> Outcome:
+    """Store one line per date, and count the lines by their `status`."""
+    records = [dict(zip(table.columns, line)) for line in lines]
+    rows = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(table.ddl))))
+    statuses = dict(Counter(record["status"] for record in records))
+    return Outcome(write_parquet(rows.coalesce(1), table.location(output)), {"dates": statuses}, "failed" in statuses)
 
 
 def _as_records(few_rows: DataFrame) -> list[dict]:

@@ -16,12 +16,14 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder, with exactly the table's columns.
+    """Read one of a data folder's tables, with exactly the table's columns."""
+    return conform(spark.read.parquet(table_location(spark, folder, table)), table)
 
-    An imported dataset has its tables as the partitions `<folder>/table=<name>` instead.
-    """
+
+def table_location(spark: SparkSession, folder: str, table: Table) -> str:
+    """`<folder>/<name>.parquet`, a file or a folder; for an imported dataset, the partition `<folder>/table=<name>`."""
     partition = table.partition(folder)
-    return conform(spark.read.parquet(partition if files.exists(spark, partition) else table.location(folder)), table)
+    return partition if files.exists(spark, partition) else table.location(folder)
 
 
 def read_csv_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
