@@ -1,7 +1,7 @@
 """The main tables of the jobs that start from tables, stated independently in DuckDB SQL."""
 
 from tardiline.segments.sql import WITH_SEGMENTS
-from tardiline.warehouse.sql import THEN_FACTS, TYPED_SCHEDULE, WITH_WINTER
+from tardiline.warehouse.sql import THEN_FACTS, THEN_LATEST_REPORTS, WITH_WINTER
 
 CLEAN_DELAY_HISTORY = f"WITH {WITH_WINTER} SELECT trip_id, stop_id, delay, date, hod FROM winter"
 
@@ -9,23 +9,7 @@ DAILY_DELAY_FACTS = f"WITH {WITH_WINTER}, {THEN_FACTS} SELECT * FROM facts"
 
 EDGE_RATE_BASELINE = f"WITH {WITH_SEGMENTS} SELECT * FROM edge_rates"
 
-RUN_ADHERENCE = f"""WITH {WITH_WINTER},
-calls AS (
-    SELECT * FROM ({TYPED_SCHEDULE}) WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY feed_date, trip_id, stop_sequence
-                               ORDER BY stop_id, departure_sec, arrival_sec) = 1),
-runs AS (
-    SELECT feed_date, trip_id, count(*) AS n_calls, epoch(feed_date) + coalesce(min(departure_sec), 43200) AS start
-    FROM calls GROUP BY feed_date, trip_id),
-assigned AS (
-    SELECT * FROM (SELECT *, row_number() OVER () AS row_no FROM logged) JOIN runs USING (trip_id)
-    WHERE abs(epoch(logged_at) - start) <= 43200
-    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY abs(epoch(logged_at) - start), start, feed_date) = 1),
-latest AS (
-    SELECT *, count(*) OVER (PARTITION BY feed_date, trip_id, stop_sequence) AS n
-    FROM assigned SEMI JOIN calls USING (feed_date, trip_id, stop_sequence, stop_id)
-    QUALIFY row_number() OVER (PARTITION BY feed_date, trip_id, stop_sequence
-                               ORDER BY logged_at DESC, actual_arrival_delay DESC, actual_departure_delay DESC) = 1),
+RUN_ADHERENCE = f"""WITH {WITH_WINTER}, {THEN_LATEST_REPORTS},
 observed AS (
     SELECT feed_date, trip_id, count(*) AS n_observed, sum(n)::BIGINT AS n_reports,
            first(actual_departure_delay ORDER BY stop_sequence) AS start_delay,

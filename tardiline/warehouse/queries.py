@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardiline.operators.scratch import materialize, scratch_folder
+from tardiline.operators.scratch import scratch_folder
 from tardiline.schemas import DAILY_STOP_TIMES, DELAY_LOG, WEATHER_HOURS
 from tardiline.sources.sinks import write_parquet
 from tardiline.sources.tables import read_table
@@ -19,7 +19,7 @@ from tardiline.warehouse.profiles import (
     estimate_trip_stops,
 )
 from tardiline.warehouse.reports import compare_weather, profile_route_hours
-from tardiline.warehouse.runs import observed_calls, place_reports, planned_calls, read_model_weather
+from tardiline.warehouse.runs import read_runs
 from tardiline.warehouse.versions import ScheduleVersions, type_stop_times
 
 
@@ -97,9 +97,8 @@ def date_coverage(spark: SparkSession, folder: str, first: date | None = None, l
 
 def warehouse_stop_events(spark: SparkSession, folder: str) -> DataFrame:
     """The delay log as the model's stop events: one per run and scheduled stop, with that hour's weather."""
-    calls = materialize(planned_calls(ScheduleVersions.read(spark, folder)), "planned-calls")
-    reports = place_reports(read_table(spark, folder, DELAY_LOG), calls)
-    return observed_calls(reports, read_model_weather(spark, folder))
+    records, _ = read_runs(spark, folder)
+    return records.events.drop("event_no")
 
 
 def _fact_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ScheduleVersions, DataFrame]:

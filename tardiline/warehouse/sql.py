@@ -141,22 +141,26 @@ judged AS (
     FROM counted)
 SELECT *, count(*) OVER (PARTITION BY status) AS status_total FROM judged"""
 
-WAREHOUSE_STOP_EVENTS = f"""WITH {WITH_WINTER},
+# Follows a definition of `logged`.
+THEN_LATEST_REPORTS = f"""
 calls AS (
-    SELECT * FROM ({TYPED_SCHEDULE}) WHERE stop_id IS NOT NULL
+    SELECT * FROM ({TYPED_SCHEDULE}) WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY feed_date, trip_id, stop_sequence
-                               ORDER BY arrival_sec DESC, departure_sec DESC, stop_id DESC) = 1),
-placed AS (
-    SELECT * FROM (SELECT *, row_number() OVER () AS row_no FROM logged)
-    JOIN calls USING (trip_id, stop_sequence, stop_id)
-    WHERE logged_at::DATE - feed_date IN (0, CASE WHEN hour(logged_at) < 12 THEN 1 END)
-      AND abs(epoch(logged_at) - epoch(feed_date) - coalesce(arrival_sec, departure_sec, 43200)) < 43200
-    QUALIFY feed_date = max(feed_date) OVER (PARTITION BY row_no)),
-reports AS (
-    SELECT * FROM placed
+                               ORDER BY stop_id, departure_sec, arrival_sec) = 1),
+runs AS (
+    SELECT feed_date, trip_id, count(*) AS n_calls, epoch(feed_date) + coalesce(min(departure_sec), 43200) AS start
+    FROM calls GROUP BY feed_date, trip_id),
+assigned AS (
+    SELECT * FROM (SELECT *, row_number() OVER () AS row_no FROM logged) JOIN runs USING (trip_id)
+    WHERE abs(epoch(logged_at) - start) <= 43200
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY abs(epoch(logged_at) - start), start, feed_date) = 1),
+latest AS (
+    SELECT *, count(*) OVER (PARTITION BY feed_date, trip_id, stop_sequence) AS n
+    FROM assigned SEMI JOIN calls USING (feed_date, trip_id, stop_sequence, stop_id)
     QUALIFY row_number() OVER (PARTITION BY feed_date, trip_id, stop_sequence
-                               ORDER BY logged_at DESC, actual_arrival_delay DESC,
-                                        actual_departure_delay DESC) = 1),
+                               ORDER BY logged_at DESC, actual_arrival_delay DESC, actual_departure_delay DESC) = 1)"""
+
+WAREHOUSE_STOP_EVENTS = f"""WITH {WITH_WINTER}, {THEN_LATEST_REPORTS},
 ground AS (
     SELECT obs_date, hod, avg({finite('temperature')}) AS temp_c, avg({finite('wind_speed')}) AS wind_ms,
            avg({finite('precipitation')}) AS fall
@@ -172,4 +176,4 @@ SELECT feed_date::VARCHAR || '/' || trip_id AS trip_id, stop_sequence, stop_id,
        actual_arrival_delay::DOUBLE AS arrival_delay_sec, actual_departure_delay::DOUBLE AS departure_delay_sec,
        state, temp_c, wind_ms, coalesce(sight, 8) AS visibility_km, (state = 'rain')::INT AS is_rain,
        (state = 'snow')::INT AS is_snow
-FROM reports LEFT JOIN hours ON obs_date = logged_at::DATE AND hod = hour(logged_at)"""
+FROM latest LEFT JOIN hours ON obs_date = logged_at::DATE AND hod = hour(logged_at)"""

@@ -127,11 +127,11 @@ def test_a_general_failure_reads_the_log_once_more_and_ends_in_an_error_status(s
     assert values(warehouse.read_date_report(spark, str(tmp_path)), "status") == ["failed", "failed"]
 
 
-def test_recent_dates_are_redone_when_their_log_grows(spark, source, tmp_path):
+def test_dates_are_redone_when_their_log_grows(spark, source, tmp_path):
     log = [logged("2024-01-01 08:00:00", "a"), logged("2024-01-02 08:00:00", "b")]
     for rows in (log, [*log, logged("2024-01-02 09:00:00", "c")]):
         store(tmp_path / "in", DELAY_LOG, rows)
-        outcome = warehouse.build_daily_facts(spark, source, str(tmp_path), recheck_dates=1)
+        outcome = warehouse.build_daily_facts(spark, source, str(tmp_path))
     assert values(outcome.table, "trip_id") == ["a", "b", "c"]
     assert outcome.report == {"dates": {"skipped": 1, "written": 1}}
 
@@ -184,7 +184,7 @@ def test_coverage_lists_delay_days_beyond_the_schedules_span(spark, source, tmp_
 
 def test_log_rows_that_teach_nothing_are_counted_by_reason(spark, source):
     _, counts = read_runs(spark, source)
-    assert counts == dict(used=2, superseded=0, unreadable_time=2, incomplete=1, unscheduled=4, far_from_schedule=0)
+    assert counts == dict(n_log_rows=9, n_bad_time=2, n_no_trip=1, n_no_run=4, n_no_call=0, n_superseded=0, n_events=2)
 
 
 def test_the_weather_state_is_not_guessed(spark, tmp_path):
