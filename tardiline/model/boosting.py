@@ -5,37 +5,18 @@ of rates, so no target is cut off, and every gradient, the sign of an error, is
 for MLlib's first tree, which takes means whatever the loss and would otherwise chase single incidents.
 """
 
-import math
-from bisect import bisect_left
-from dataclasses import asdict, dataclass, replace
-from itertools import accumulate
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline import files
-from tardiline.functions.draws import draw_below
 from tardiline.functions.numbers import finite
-from tardiline.model.encoding import (
-    CATEGORIES,
-    CODES_SCHEMA,
-    LEVELS,
-    CategoryCodes,
-    count_digits,
-    encode_out_of_fold,
-    encoded,
-    identity_codes,
-    mean_codes,
-    with_masked_copies,
-    with_targets,
-)
+from tardiline.model.encoding import CODES_SCHEMA, LEVELS, CategoryCodes
 from tardiline.operators.concurrent import run_together
-from tardiline.operators.scratch import enable_checkpoints
-from tardiline.segments.features import TARGET
-from tardiline.segments.observed import SEGMENT
 from tardiline.sources.sinks import read_parquet, write_parquet
 
 CATEGORICAL = "categorical"
@@ -43,6 +24,11 @@ TARGET_ENCODED = "target_encoded"
 
 # Each model type's limits on the depth and the number of its trees.
 PRESETS = {CATEGORICAL: {"max_depth": 8, "max_trees": 1200}, TARGET_ENCODED: {"max_depth": 10, "max_trees": 600}}
+# What each tree sees, without and with sampling. Sampled trees are smaller too: 64 leaves at most.
+_SAMPLING = {
+    False: {"row_share": 1.0, "column_share": 1.0},
+    True: {"row_share": 0.9, "column_share": 0.9, "max_depth": 6},
+}
 
 NUMERIC_FEATURES = (
     "hour",
@@ -69,19 +55,6 @@ _CODES_FOLDER = "encodings"
 # What the trees see in place of a missing number: less than any real one, so that a split can set it apart.
 MISSING = -1e9
 
-# Under absolute loss an MLlib tree moves a prediction by up to the step size in units of the label, however
-# close the prediction already is. The unit is this many times the usual scatter among like segments: large
-# enough for few trees to go a long way, and small enough not to overshoot.
-_LABEL_UNIT = 3.5
-
-# One trip in this many is set aside to choose the number of trees.
-_TRIPS_PER_WATCHED_TRIP = 5
-
-# However few the rows, the least size of a leaf leaves room for this many.
-_LEAST_LEAVES = 32
-
-_ROWS_PER_TASK = (2_000, 1_000_000)
-
 
 class MissingModelError(FileNotFoundError):
     """A folder lacks a part without which its model cannot score."""
@@ -89,25 +62,31 @@ class MissingModelError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit. Depth and trees default to the model type's preset; the shares are sampled for each tree.
+    """How to fit. Depth, trees and the shares drawn for each tree default to the preset of `model_type` and `sampled`.
 
-    Trees are added for as long as each lowers the error on held-out trips by the share `min_gain`.
+    Each of the `leaf_sizes`, the fewest rows that a leaf may hold, is tried on validation trips. Trees are added
+    until `patience` of them in a row have failed to lower the error there by the share `min_gain`.
     """
 
     model_type: str = CATEGORICAL
     max_depth: int | None = None
     max_trees: int | None = None
+    patience: int = 10
     min_gain: float = 0.001
+    leaf_sizes: tuple[int, ...] = (10, 50)
     step: float = 0.08
-    row_share: float = 1.0
-    column_share: float = 1.0
-    min_leaf_rows: int = 50
+    sampled: bool = False
+    row_share: float | None = None
+    column_share: float | None = None
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.model_type not in PRESETS:
             raise ValueError(f"model_type must be {CATEGORICAL} or {TARGET_ENCODED}, not {self.model_type}")
-        for name, preset in PRESETS[self.model_type].items():
+        if min(self.leaf_sizes, default=0) < 1 or self.patience < 1:
+            raise ValueError("patience and every leaf size must be at least 1, and there must be a leaf size")
+        object.__setattr__(self, "leaf_sizes", tuple(sorted(set(self.leaf_sizes))))
+        for name, preset in (PRESETS[self.model_type] | _SAMPLING[self.sampled]).items():
             if getattr(self, name) is None:
                 object.__setattr__(self, name, preset)
 
@@ -132,6 +111,26 @@ class FeatureSchema:
         places = {name: [LEVELS**place for place in range(count)] for name, count in self.digits.items()}
         return [(name, place) for name in self.features for place in places.get(name, [None])]
 
+    def assemble(self, coded: DataFrame) -> DataFrame:
+        """Add the vector `_features`, leaving the rows' own columns as they are."""
+        as_levels = {"ml_attr": {"type": "nominal", "num_vals": LEVELS}}
+        names = [f"_input_{number}" for number, _ in enumerate(self.columns())]
+        inputs = [
+            (F.floor(F.col(feature) / place) % LEVELS).cast("double").alias(name, metadata=as_levels)
+            if place
+            else F.coalesce(finite(F.col(feature).cast("double")), F.lit(MISSING)).alias(name)
+            for name, (feature, place) in zip(names, self.columns())
+        ]
+        return VectorAssembler(inputCols=names, outputCol="_features").transform(coded.select("*", *inputs))
+
+    def label_of(self, rate: Column) -> Column:
+        """What the trees should add up to for this rate."""
+        return F.asinh((rate - self.label_centre) / self.label_spread) / self.label_scale
+
+    def rate_of(self, label: Column) -> Column:
+        """The inverse of `label_of`."""
+        return self.label_centre + self.label_spread * F.sinh(self.label_scale * label)
+
 
 @dataclass(frozen=True)
 class DelayModel:
@@ -143,10 +142,12 @@ class DelayModel:
 
     def score(self, rows: DataFrame, output: str = "predicted_rate") -> DataFrame:
         """Add the predicted rate, which is finite also for missing features and unseen categories."""
-        scored = self.trees.transform(_assemble(self.codes.encode(rows), self.schema))
-        link = F.sinh(self.schema.label_scale * F.col("_label_estimate"))
-        rate = self.schema.label_centre + self.schema.label_spread * link
-        return scored.select(*rows.columns, rate.alias(output))
+        return self.score_encoded(self.codes.encode(rows), output).select(*rows.columns, output)
+
+    def score_encoded(self, coded: DataFrame, output: str) -> DataFrame:
+        """`score` for rows that have their codes already."""
+        scored = self.trees.transform(self.schema.assemble(coded))
+        return scored.select(*coded.columns, self.schema.rate_of(F.col("_label_estimate")).alias(output))
 
     def save(self, folder: str) -> None:
         """Replace the folder's model. The schema is blanked meanwhile, so that a cut-off save cannot be loaded."""
@@ -179,129 +180,3 @@ def load_schema_and_codes(spark: SparkSession, folder: str) -> tuple[FeatureSche
     schema = FeatureSchema(**fields)
     codes = read_parquet(spark, f"{folder}/{_CODES_FOLDER}", CODES_SCHEMA)
     return schema, CategoryCodes(codes, schema.unseen_code)
-
-
-@dataclass(frozen=True)
-class Examples:
-    """Training rows as MLlib takes them. A fifth of the trips are watched: they tell when to stop adding trees."""
-
-    rows: DataFrame
-    schema: FeatureSchema
-    codes: CategoryCodes
-    settings: Boosting
-
-    def useful_trees(self) -> int:
-        """After how many trees fitted on the other trips the error on the watched ones stops falling.
-
-        If trips are too few for both parts, all of them serve as both.
-        """
-        rows, is_watched = self.rows, F.col("_is_watched")
-        if not rows.agg(F.bool_or(is_watched) & F.bool_or(~is_watched)).first()[0]:
-            rows = rows.union(rows.withColumn("_is_watched", ~is_watched))
-        stopping = {"validationIndicatorCol": "_is_watched", "validationTol": self.settings.min_gain}
-        return _learner(self.settings).setParams(**stopping).fit(rows).getNumTrees
-
-    def fit(self, n_trees: int) -> DelayModel:
-        """Fit this many trees on all trips."""
-        return DelayModel(_learner(self.settings).setMaxIter(n_trees).fit(self.rows), self.schema, self.codes)
-
-
-def fit_model(features: DataFrame, settings: Boosting = Boosting()) -> DelayModel:
-    """Fit on all rows of a stored training table that have a target, with as many trees as pay off."""
-    examples = arrange_examples(features, settings)
-    return examples.fit(examples.useful_trees())
-
-
-def arrange_examples(features: DataFrame, settings: Boosting) -> Examples:
-    """Encode, shuffle and checkpoint the rows that have a target, once for any number of fits."""
-    spark, segments = features.sparkSession, with_targets(features)
-    is_watched = draw_below(F.lit(_TRIPS_PER_WATCHED_TRIP), settings.seed, F.lit("watched"), "trip_id") == 0
-    (n_rows, centre, spread), scatter = run_together(
-        spark, lambda: _measure_targets(segments), lambda: _usual_scatter(segments)
-    )
-    if settings.model_type == CATEGORICAL:
-        codes = identity_codes(segments, F.when(~is_watched, (F.col(TARGET) - centre) / (2 * spread)))
-        coded = with_masked_copies(codes.encode(segments), codes, settings.seed)
-        digits, order = count_digits(codes), [*SEGMENT, "_mask"]
-    else:
-        codes = mean_codes(segments)
-        coded = encode_out_of_fold(segments, seed=settings.seed)
-        digits, order = {}, SEGMENT
-    inputs = [*NUMERIC_FEATURES, *map(encoded, CATEGORIES)]
-    scale = _LABEL_UNIT * min(scatter or spread, spread) / spread
-    schema = FeatureSchema(settings.model_type, inputs, digits, codes.unseen, centre, spread, scale)
-
-    # MLlib's result depends on the partitions, so these follow from the rows alone: not from cores or input files.
-    arranged = coded.repartition(_task_count(n_rows), *SEGMENT).sortWithinPartitions(*order)
-    label = F.asinh((F.col(TARGET) - centre) / spread) / scale
-    rows = _assemble(arranged, schema).select("_features", label.alias("_label"), is_watched.alias("_is_watched"))
-    settings = replace(settings, min_leaf_rows=min(settings.min_leaf_rows, math.ceil(n_rows / _LEAST_LEAVES)))
-    enable_checkpoints(spark)
-    # A checkpoint keeps the partitions, and spares every level of every tree from shipping the encoding's plan.
-    return Examples(rows.checkpoint(), schema, codes, settings)
-
-
-def _measure_targets(segments: DataFrame) -> tuple[int, float, float]:
-    """The number of targets, their median and their spread, which is half the interquartile range unless that is 0."""
-    histogram = _histogram(segments, TARGET, F.lit(1))
-    if not histogram:
-        raise ValueError("no segment has a target to learn from")
-    n_rows = sum(histogram.values())
-    lower, centre, upper = (_quantile(histogram, share) for share in (0.25, 0.5, 0.75))
-    mean_distance = sum(count * abs(value - centre) for value, count in histogram.items()) / n_rows
-    return n_rows, centre, (upper - lower) / 2 or mean_distance or 1.0
-
-
-def _usual_scatter(segments: DataFrame) -> float:
-    """The median deviation of the targets that share an edge and a weather state; 0 if none do."""
-    groups = segments.groupBy(*CATEGORIES).agg(F.round(F.stddev(TARGET), 6).alias("scatter"), F.count("*").alias("n"))
-    histogram = _histogram(groups.where("n > 1"), "scatter", F.col("n"))
-    return _quantile(histogram, 0.5) if histogram else 0.0
-
-
-def _histogram(rows: DataFrame, value: str, weight: Column) -> dict[float, int]:
-    """Weights by a value's first three digits, in order. Unlike a sketch, it is the same for any partitioning."""
-    return dict(sorted(rows.groupBy(F.format_string("%.2e", value).cast("double")).agg(F.sum(weight)).collect()))
-
-
-def _quantile(histogram: dict[float, int], share: float) -> float:
-    ranks = list(accumulate(histogram.values()))
-    return list(histogram)[bisect_left(ranks, share * ranks[-1])]
-
-
-def _task_count(n_rows: int) -> int:
-    """Tasks and their rows both grow as the root of all rows, until a task has as many as it should hold."""
-    fewest_rows, most_rows = _ROWS_PER_TASK
-    return max(math.isqrt(n_rows // fewest_rows), math.ceil(n_rows / most_rows))
-
-
-def _assemble(coded: DataFrame, schema: FeatureSchema) -> DataFrame:
-    """Add the vector `_features`, leaving the rows' own columns as they are."""
-    as_levels = {"ml_attr": {"type": "nominal", "num_vals": LEVELS}}
-    names = [f"_input_{number}" for number, _ in enumerate(schema.columns())]
-    inputs = [
-        (F.floor(F.col(feature) / place) % LEVELS).cast("double").alias(name, metadata=as_levels)
-        if place
-        else F.coalesce(finite(F.col(feature).cast("double")), F.lit(MISSING)).alias(name)
-        for name, (feature, place) in zip(names, schema.columns())
-    ]
-    return VectorAssembler(inputCols=names, outputCol="_features").transform(coded.select("*", *inputs))
-
-
-def _learner(settings: Boosting) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_label_estimate",
-        lossType="absolute",
-        maxIter=settings.max_trees,
-        maxDepth=settings.max_depth,
-        maxBins=LEVELS,
-        stepSize=settings.step,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        # Walking down a tree of the presets' depth is cheaper than storing every row's node at every level.
-        cacheNodeIds=False,
-        seed=settings.seed,
-    )

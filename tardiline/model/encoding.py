@@ -1,9 +1,10 @@
 """Turning routes, stops and weather states into numbers.
 
-The codes are tables that are joined to the rows, so a network may have any number of routes and stops.
+The codes are tables that are joined to the rows, so a network may have any number of routes and stops. The models
+of a cross-validation get theirs from one aggregation, in which each leaves out the sums of its own fold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,6 +53,45 @@ class CategoryCodes:
         return rows.withColumns({name: F.coalesce(name, unseen) for name in map(encoded, features)})
 
 
+@dataclass(frozen=True)
+class TripFolds:
+    """Trips dealt into `count` folds. Model k learns from all folds but the k-th, so model `count` learns from all."""
+
+    count: int = 0
+    seed: int = 42
+
+    @property
+    def models(self) -> range:
+        return range(self.count + 1)
+
+    def deal(self, segments: DataFrame) -> DataFrame:
+        """The segments that have a target, with their `trip_fold`; -1 if there are no folds."""
+        fold = draw_below(F.lit(self.count), self.seed, "trip_id").cast("int") if self.count else F.lit(-1)
+        return with_targets(segments).withColumn("trip_fold", fold)
+
+    def per_model(self, aggregate: Callable[[Column], Column], value: Column) -> Column:
+        """An array of each model's aggregate of a value over the dealt segments that it learns from."""
+        return F.array(*(aggregate(F.when(F.col("trip_fold") != model, value)) for model in self.models))
+
+
+@dataclass(frozen=True)
+class FoldCodes:
+    """The `CategoryCodes` of all models of `TripFolds`: `code` and `unseen` have an element for each."""
+
+    table: DataFrame
+    unseen: Sequence[float | None]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's array of codes, which holds null for a model that has not seen the value."""
+        for feature in CATEGORIES:
+            rows = _join_feature(rows, self.table, feature)
+        return rows
+
+    def of_model(self, model: int) -> CategoryCodes:
+        own = self.table.withColumn("code", F.col("code")[model]).dropna(subset="code")
+        return CategoryCodes(own, self.unseen[model])
+
+
 def category_means(segments: DataFrame) -> DataFrame:
     """Per `feature` and `value`: the number `n` of segments with a target, and their `mean_rate`."""
     return (
@@ -68,26 +108,41 @@ def overall_mean(segments: DataFrame) -> float | None:
 
 def mean_codes(segments: DataFrame) -> CategoryCodes:
     """Target encoding: a value's code is its mean target, and the overall mean if it was never seen."""
-    table = category_means(segments).select("feature", "value", F.col("mean_rate").alias("code"))
-    return CategoryCodes(materialize(table, "mean-codes"), overall_mean(segments))
+    return fold_mean_codes(segments, TripFolds()).of_model(0)
+
+
+def fold_mean_codes(segments: DataFrame, folds: TripFolds) -> FoldCodes:
+    """Each model's `mean_codes`."""
+    dealt, means = folds.deal(segments), folds.per_model(F.avg, F.col(TARGET))
+    table = _by_category(dealt, "trip_fold", TARGET).groupBy("feature", "value").agg(means.alias("code"))
+    return FoldCodes(materialize(table, "mean-codes"), dealt.agg(means).first()[0])
 
 
-def identity_codes(segments: DataFrame, leaning: Column) -> CategoryCodes:
+def identity_codes(segments: DataFrame, leaning: Column, folds: TripFolds) -> FoldCodes:
     """Give every value of each feature a number of its own, whose digits to the base `LEVELS` trees split on as sets.
 
-    `leaning` is the target in units of its spread around its centre, or null where it must not be used. The last
-    digit is shared by values that lean alike, rare ones being drawn towards the middle, so that one split can part
-    thousands of stops. The other digits tell those values apart. No value ends in 0, the code of the unseen ones.
+    `leaning` holds, for each model, the target in units of its spread around its centre, or null where it must not be
+    used. The last digit is shared by values that lean alike, rare ones being drawn towards the middle, so that one
+    split can part thousands of stops. The other digits tell those values apart. No value ends in 0, the code of the
+    unseen ones.
     """
-    # Decimals add up to the same sum in any order.
-    leanings = segments.withColumn("leaning", clip(leaning, _USUAL_LEANING).cast("decimal(8, 6)"))
-    smoothed = F.coalesce(F.sum("leaning").cast("double"), F.lit(0.0)) / (F.count("leaning") + _LEVEL_SMOOTHING)
-    level = 1 + F.floor((LEVELS - 1) / (1 + F.exp(-_LEVEL_STEEPNESS * smoothed)))
-    values = _by_category(leanings, "leaning").groupBy("feature", "value")
-    levels = materialize(values.agg(level.alias("level"), (-F.count("*")).alias("rarity")), "levels")
-    numbered = scan_groups(levels, ["feature", "level"], ["rarity", "value"], {"place": position()})
+
+    def standing(model: int) -> Column:
+        is_seen = F.col("trip_fold") != model
+        # Decimals add up to the same sum in any order.
+        leans = F.when(is_seen, clip(F.col("leaning")[model], _USUAL_LEANING).cast("decimal(8, 6)"))
+        smoothed = F.coalesce(F.sum(leans).cast("double"), F.lit(0.0)) / (F.count(leans) + _LEVEL_SMOOTHING)
+        level = 1 + F.floor((LEVELS - 1) / (1 + F.exp(-_LEVEL_STEEPNESS * smoothed)))
+        return F.struct(F.lit(model).alias("model"), level.alias("level"), (-F.count_if(is_seen)).alias("rarity"))
+
+    leanings = _by_category(folds.deal(segments).withColumn("leaning", leaning), "trip_fold", "leaning")
+    standings = leanings.groupBy("feature", "value").agg(F.array(*map(standing, folds.models)).alias("standings"))
+    levels = materialize(standings.select("feature", "value", F.inline("standings")).where("rarity < 0"), "levels")
+    numbered = scan_groups(levels, ["model", "feature", "level"], ["rarity", "value"], {"place": position()})
     code = (F.col("level") + LEVELS * (F.col("place") - 1)).cast("double")
-    return CategoryCodes(materialize(numbered.select("feature", "value", code.alias("code")), "codes"), 0.0)
+    codes = F.array(*(F.max(F.when(F.col("model") == model, code)) for model in folds.models))
+    table = numbered.groupBy("feature", "value").agg(codes.alias("code"))
+    return FoldCodes(materialize(table, "codes"), [0.0 for _ in folds.models])
 
 
 def with_masked_copies(coded: DataFrame, codes: CategoryCodes, seed: int) -> DataFrame:
@@ -124,10 +179,17 @@ def encode_out_of_fold(segments: DataFrame, folds: int = 5, noise: float = 0.02,
     `exact_<feature>` is the mean target of the value in the other folds, or else of all segments, and
     `enc_<feature>` adds Gaussian noise of `noise` times the deviation of that feature's encodings.
     """
+    coded = fold_encodings(segments, TripFolds(seed=seed), folds, noise).drop("trip_fold")
+    names = [name for feature in CATEGORIES for name in (f"exact_{feature}", encoded(feature))]
+    return coded.withColumns({name: F.col(name)[0] for name in names})
+
+
+def fold_encodings(segments: DataFrame, trip_folds: TripFolds, folds: int = 5, noise: float = 0.02) -> DataFrame:
+    """`encode_out_of_fold` with an array of encodings, one for each model."""
     order = [*EDGE, "hour", "origin_seq", *SEGMENT]
-    numbered = scan_groups(with_targets(segments), [], order, {"fold": position()})
+    numbered = scan_groups(trip_folds.deal(segments), [], order, {"fold": position()})
     dealt = materialize(numbered.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int")), "dealt")
-    means = materialize(_other_folds_means(dealt), "fold-means")
+    means = materialize(_other_folds_means(dealt, trip_folds), "fold-means")
     deviations = _code_deviations(means)
 
     rows = dealt
@@ -135,32 +197,40 @@ def encode_out_of_fold(segments: DataFrame, folds: int = 5, noise: float = 0.02,
         rows = _join_feature(rows, means.drop("n"), feature, "fold")
     noisy = {}
     for feature in CATEGORIES:
-        jitter = noise * deviations.get(feature, 0.0) * standard_normal(seed, F.lit(feature), *SEGMENT)
-        noisy[f"exact_{feature}"] = F.col(encoded(feature))
-        noisy[encoded(feature)] = F.col(encoded(feature)) + jitter
+        exact, draw = F.col(encoded(feature)), standard_normal(trip_folds.seed, F.lit(feature), *SEGMENT)
+        jittered = (exact[model] + noise * deviations.get((feature, model), 0.0) * draw for model in trip_folds.models)
+        noisy |= {f"exact_{feature}": exact, encoded(feature): F.array(*jittered)}
     return rows.withColumns(noisy)
 
 
-def _other_folds_means(dealt: DataFrame) -> DataFrame:
-    """Per feature, value and fold: its `n` segments and their `code`."""
-    own_value = Window.partitionBy("feature", "value")
-    total, n = (F.sum(name).over(own_value) - F.col(name) for name in ("total", "n"))
-    code = F.coalesce(F.try_divide(total, n), F.lit(overall_mean(dealt)))
+def _other_folds_means(dealt: DataFrame, trip_folds: TripFolds) -> DataFrame:
+    """Per feature, value and fold: each model's `n` segments and their `code`."""
+    own_value, target = Window.partitionBy("feature", "value"), F.col(TARGET)
+
+    def code(model: int, overall: float | None) -> Column:
+        own = (F.coalesce(F.col(name)[model], F.lit(0)) for name in ("total", "n"))
+        return F.coalesce(F.try_divide(*(F.sum(part).over(own_value) - part for part in own)), F.lit(overall))
+
+    codes = map(code, trip_folds.models, dealt.agg(trip_folds.per_model(F.avg, target)).first()[0])
     return (
-        _by_category(dealt, "fold", TARGET)
+        _by_category(dealt, "trip_fold", "fold", TARGET)
         .groupBy("feature", "value", "fold")
-        .agg(F.sum(TARGET).alias("total"), F.count("*").alias("n"))
-        .select("feature", "value", "fold", "n", code.alias("code"))
+        .agg(trip_folds.per_model(F.sum, target).alias("total"), trip_folds.per_model(F.count, target).alias("n"))
+        .select("feature", "value", "fold", "n", F.array(*codes).alias("code"))
     )
 
 
-def _code_deviations(means: DataFrame) -> dict[str, float]:
-    """The population deviation of each feature's encodings, each counted as often as it is used."""
-    centres = means.groupBy("feature").agg((F.sum(F.col("n") * F.col("code")) / F.sum("n")).alias("centre"))
+def _code_deviations(means: DataFrame) -> dict[tuple[str, int], float]:
+    """By feature and model, the population deviation of the encodings, each counted as often as it is used."""
+    keys = ["feature", "model"]
+    used = means.select("feature", F.posexplode(F.arrays_zip("n", "code")).alias("model", "mean"))
+    used = used.select(*keys, "mean.*").where("n > 0")
+    centres = used.groupBy(*keys).agg((F.sum(F.col("n") * F.col("code")) / F.sum("n")).alias("centre"))
     variance = F.sum(F.col("n") * F.pow(F.col("code") - F.col("centre"), 2)) / F.sum("n")
     deviation = F.when(F.min("code") < F.max("code"), F.sqrt(variance)).otherwise(0.0)
-    # There is one centre per feature.
-    return dict(means.join(F.broadcast(centres), "feature").groupBy("feature").agg(deviation).collect())
+    # There is one centre per feature and model.
+    found = used.join(F.broadcast(centres), keys).groupBy(*keys).agg(deviation).collect()
+    return {(feature, model): value for feature, model, value in found}
 
 
 def _by_category(rows: DataFrame, *keep: str) -> DataFrame:

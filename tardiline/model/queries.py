@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardiline.model import encoding, validation
-from tardiline.model.boosting import CATEGORICAL, TARGET_ENCODED, Boosting, fit_model
+from tardiline.model.boosting import CATEGORICAL, TARGET_ENCODED, Boosting
+from tardiline.model.fitting import fit_model
 from tardiline.operators.scratch import materialize
 from tardiline.schemas import STOPS
 from tardiline.segments.features import TARGET, with_history_by_time
@@ -51,15 +52,15 @@ def train_target_encoded(spark: SparkSession, folder: str, **settings: float) ->
 
 def group_kfold_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Every segment's held-out prediction from a cross-validation by trip, with its fold's metrics."""
-    predictions = materialize(validation.cross_validate(_features(spark, folder)), "held-out")
+    predictions = materialize(validation.validate_by_trip(_features(spark, folder)).predictions, "held-out")
     metrics = validation.fold_metrics(predictions).withColumnsRenamed({"mae": "fold_mae", "r2": "fold_r2"})
     # There is one row of metrics per fold.
     return predictions.join(F.broadcast(metrics), "fold").select(*predictions.columns, "fold_mae", "fold_r2")
 
 
 def learning_curve(spark: SparkSession, folder: str, **settings: float) -> DataFrame:
-    """The training and held-out error after each tree, for choosing the `Boosting` settings."""
-    return validation.trace_learning(_features(spark, folder), Boosting(**settings))
+    """The training and held-out error after each tree, well past the best one, for choosing `Boosting` settings."""
+    return validation.trace_learning(_features(spark, folder), Boosting(**{"patience": 20, **settings}))
 
 
 def time_split_validation(spark: SparkSession, folder: str, cut_off: datetime = datetime(2024, 3, 1)) -> DataFrame:

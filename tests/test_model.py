@@ -19,18 +19,21 @@ from tardiline.model.boosting import (
     Boosting,
     DelayModel,
     MissingModelError,
-    fit_model,
 )
-from tardiline.model.encoding import CATEGORIES
+from tardiline.model.encoding import CATEGORIES, TripFolds, encoded
+from tardiline.model.examples import prepare
+from tardiline.model.fitting import fit_chosen, fit_model, rounds_due, tune, tune_model
+from tardiline.model.importance import FEATURE_GROUPS, permutation_importance, with_donors
 from tardiline.model.queries import target_encoding_oof, time_split_validation
 from tardiline.model.sql import OUT_OF_FOLD_ENCODINGS
 from tardiline.prediction.scorers import BatchScorer
 from tardiline.schemas import STOPS
 from tardiline.segments.features import TARGET, with_history_by_time
+from tardiline.segments.observed import SEGMENT
 from tardiline.segments.records import TripRecords
 from tardiline.segments.sql import HEADWAY_ACROSS_TRIPS
 from tardiline.sources.tables import read_table
-from tests.support import assert_same_rows, duckdb_over, frame, run_side_by_side, sample_data, values
+from tests.support import assert_same_rows, duckdb_over, frame, run_side_by_side, sample_data, stages_run_by, values
 
 QUICK = Boosting(max_depth=3, max_trees=4)
 CUT_OFF = datetime(2024, 3, 1)
@@ -61,8 +64,9 @@ def fitted(spark, features, features_by_time):
     """The full-size fits by name. They mostly wait for Spark, so they run side by side."""
     fits = {
         "later months": lambda: time_split_validation(spark, sample_data("sf0.1")),
-        "folds": lambda: validation.cross_validate(features),
+        "folds": lambda: validation.validate_by_trip(features).predictions,
         "forward": lambda: validation.validate_forward(features_by_time, CUT_OFF),
+        "long curves": lambda: tune_model(features, Boosting(max_trees=80, patience=80)),
         CATEGORICAL: lambda: fit_model(features, Boosting(CATEGORICAL)),
         TARGET_ENCODED: lambda: fit_model(features, Boosting(TARGET_ENCODED)),
     }
@@ -142,13 +146,14 @@ def test_thousands_of_stops_are_told_apart(spark):
     assert values(scored) == values(fit_model(segments.repartition(7), settings).score(segments))
 
 
-def test_rare_bad_weather_is_learned_at_its_true_size(spark):
-    is_snowy = F.col("segment_no") == 0
+@pytest.mark.parametrize("n_snowy", [50, 20])
+def test_rare_bad_weather_is_learned_at_its_true_size(spark, n_snowy):
+    is_snowy = (F.col("segment_no") == 0) & F.col("trip_id").isin([f"trip{visit}" for visit in range(n_snowy)])
     usual = planted_segments(spark, dict.fromkeys(map(str, range(200)), 0.0), visits=50)
     rate = F.when(is_snowy, 100.0).otherwise(4.0) + standard_normal(1, "trip_id", "segment_no")
     segments = usual.withColumns({"origin_stop_id": F.lit("A"), "is_snow": is_snowy.cast("double"), TARGET: rate})
     scored = fit_model(segments, Boosting(max_trees=6)).score(segments)
-    assert values(scored.where(is_snowy), "predicted_rate") == pytest.approx([100] * 50, rel=0.1)
+    assert values(scored.where(is_snowy), "predicted_rate") == pytest.approx([100] * n_snowy, rel=0.1)
 
 
 def test_routes_of_equal_mean_keep_their_own_peaks(spark):
@@ -179,6 +184,84 @@ def test_presets_stop_long_before_their_ceiling(fitted):
     assert all(1 < fitted(kind).trees.getNumTrees < 200 for kind in PRESETS)
 
 
+def test_patience_outlasts_a_plateau_and_counts_small_gains_together():
+    settings = Boosting(patience=3, min_gain=0.01, max_trees=9)
+    assert rounds_due([], settings) == 4
+    assert rounds_due([10, 10, 10.1, 10], settings) == 0
+    assert rounds_due([10, 10.1, 10, 9], settings) == 3
+    assert rounds_due([10, 9.96, 9.92, 9.88], settings) == 3
+    assert rounds_due([9, 8, 7, 6, 5, 4, 3, 2], settings) == 1
+
+
+def test_the_kept_model_is_close_to_the_minimum_of_a_much_longer_curve(fitted):
+    kept, trials = fitted(CATEGORICAL).trees, fitted("long curves").trials
+    (curve,) = (trial.validation_errors for trial in trials if trial.leaf_rows == kept.getMinInstancesPerNode())
+    assert len(curve) == 80
+    assert curve[kept.getNumTrees - 1] <= 1.005 * min(trial.best_error for trial in trials)
+
+
+@pytest.mark.parametrize("sampled", [False, True])
+def test_trees_grown_in_instalments_are_those_of_one_long_fit(features, sampled):
+    settings = Boosting(max_depth=3, max_trees=7, patience=2, min_gain=0.0, leaf_sizes=[20], sampled=sampled)
+    examples = prepare(features.where("segment_no < 4"), settings).examples(0)
+    tuning, is_validation = tune(examples), F.col("_is_validation")
+    at_once = fit_chosen(replace(examples, rows=examples.rows.where(~is_validation)), 20, 7)
+    estimates = [model.trees.transform(examples.rows) for model in (tuning.best_model(), at_once)]
+    assert tuning.best.best_round == 7
+    assert_same_rows(*(rows.select("_row", "_label_estimate") for rows in estimates))
+    miss = F.abs(examples.schema.rate_of(F.col("_label_estimate")) - F.col("_rate"))
+    assert tuning.best.best_error == pytest.approx(estimates[1].where(is_validation).agg(F.avg(miss)).first()[0])
+
+
+def test_noisy_targets_get_the_large_leaves(spark):
+    noise = {name: standard_normal(seed, *SEGMENT) for seed, name in enumerate([TARGET, "temp_c", "hour"])}
+    segments = planted_segments(spark, dict.fromkeys("abcde", 0.0), visits=300).withColumns(noise)
+    assert tune_model(segments, Boosting(max_trees=2, leaf_sizes=[1, 300])).best.leaf_rows == 300
+
+
+@pytest.mark.parametrize("model_type", PRESETS)
+def test_folds_share_one_preparation_that_hides_each_folds_targets_from_its_model(spark, features, model_type):
+    settings = replace(QUICK, model_type=model_type)
+    dealt = TripFolds(5, settings.seed).deal(features)
+    tampered = dealt.withColumn(TARGET, F.when(F.col("trip_fold") == 2, 250.0).otherwise(F.col(TARGET)))
+    honest, misled = (prepare(rows.drop("trip_fold"), settings, 5) for rows in (dealt, tampered))
+
+    def given_to(preparation, model):
+        rows = preparation.examples(model).rows.collect()
+        return np.array([[row["_label"], *row["_features"].toArray()] for row in rows])
+
+    np.testing.assert_allclose(given_to(honest, 2), given_to(misled, 2), atol=1e-9)
+    assert honest.links[3] != misled.links[3]
+    assert sum(stage.shuffleWriteRecords() for stage in stages_run_by(spark, lambda: honest.examples(3))) < 100
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_importance_equals_plain_shuffling(spark, features, fitted, tmp_path):
+    model, segments = fitted(CATEGORICAL), features.dropna(subset=TARGET).withColumn("wind_ms", F.lit(3.0))
+    found = permutation_importance(model, segments, seed=7).toArrow().to_pandas().set_index("feature")
+    assert set(found.index) == {*NUMERIC_FEATURES, *CATEGORIES, *FEATURE_GROUPS}
+    assert sorted(sum(FEATURE_GROUPS.values(), ())) == sorted([*NUMERIC_FEATURES, *CATEGORIES])
+    assert found.importance["wind_ms"] == 0
+
+    def pairs(rows, seed):
+        paired = with_donors(rows.select(*SEGMENT), seed)
+        return values(paired.selectExpr(*SEGMENT, "donor.trip_id AS trip", "donor.segment_no AS segment"))
+
+    drawn = pairs(segments, 7)
+    receivers, donors = [pair[:2] for pair in drawn], [pair[2:] for pair in drawn]
+    assert sorted(donors) == receivers and np.mean([pair[0] == pair[2] for pair in drawn]) < 0.02
+    assert drawn == pairs(segments.repartition(3, "hour"), 7) != pairs(segments, 8)
+
+    model.save(str(tmp_path))
+    scorer = BatchScorer.load(spark, str(tmp_path))
+    coded = scorer.encode(segments, CATEGORIES).toArrow().to_pandas().set_index(list(SEGMENT))
+    own, lent = (coded.loc[keys].reset_index() for keys in (receivers, donors))
+    for feature, row in found.iterrows():
+        moved = [encoded(name) if name in CATEGORIES else name for name in FEATURE_GROUPS.get(feature, [feature])]
+        errors = [np.abs(scorer.model(rows) - own[TARGET]).mean() for rows in (own, own.assign(**lent[moved]))]
+        assert list(row) == pytest.approx([len(own), *errors, errors[1] - errors[0]], abs=1e-9)
+
+
 def test_a_constant_target_is_learned_and_no_target_is_refused(spark):
     constant = planted_segments(spark, {"A": 7.0, "B": 7.0}, visits=30)
     predictions = values(fit_model(constant, QUICK).score(constant), "predicted_rate")
@@ -186,7 +269,7 @@ def test_a_constant_target_is_learned_and_no_target_is_refused(spark):
     with pytest.raises(ValueError, match="no segment has a target"):
         fit_model(planted_segments(spark, {"A": None}, visits=3), QUICK)
     with pytest.raises(ValueError, match="too few trips"):
-        validation.cross_validate(planted_segments(spark, {"A": 1.0}, visits=1), QUICK)
+        validation.validate_by_trip(planted_segments(spark, {"A": 1.0}, visits=1), QUICK)
 
 
 def test_cross_validation_keeps_trips_whole_and_beats_the_median(features, fitted):
@@ -201,7 +284,8 @@ def test_cross_validation_keeps_trips_whole_and_beats_the_median(features, fitte
 def test_held_out_targets_never_reach_their_model(spark):
     draw = random.Random(8)
     noise = planted_segments(spark, {str(stop): draw.gauss(0, 10) for stop in range(1500)}, visits=1)
-    report = validation.validation_report(noise.withColumn("trip_id", F.col("origin_stop_id")), QUICK)
+    noise = noise.withColumn("trip_id", F.col("origin_stop_id"))
+    report = validation.validation_report(noise, validation.validate_by_trip(noise, QUICK).predictions)
     assert report["n_segments"] == 1500
     assert report["baseline_mae"] == pytest.approx(8, abs=0.5)
     assert report["cv_mae_rate_sec_per_min_mean"] > 0.98 * report["baseline_mae"]
