@@ -6,8 +6,8 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
-from typing import get_args
+from datetime import date, datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +26,14 @@ JOBS = (
     datasets.import_training_files,
     warehouse.clean_history,
     warehouse.build_daily_facts,
+    warehouse.refresh_daily_facts,
     warehouse.build_warehouse,
     warehouse.measure_adherence,
     training.build_priors,
     training.train_model,
+    training.retrain_model,
     training.compare_presets,
+    training.measure_importance,
     serving.predict_requests,
     serving.answer_forms,
     serving.run_backtest,
@@ -57,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             if option.annotation is Boosting:
                 for setting in fields(Boosting):
-                    _add_option(command, setting.name, setting.type, setting.default)
+                    # What follows from the preset is left open, since the preset is an option too.
+                    default = None if setting.default is None else getattr(option.default, setting.name)
+                    _add_option(command, setting.name, setting.type, default)
             else:
                 _add_option(command, option.name, option.annotation, option.default)
     return parser
@@ -87,8 +92,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         return
-    parse = date.fromisoformat if kind is date else kind
+    parse = kind.fromisoformat if kind in (date, datetime) else kind
+    count = "+" if get_origin(annotation) is tuple else None
     if default is inspect.Parameter.empty:
-        command.add_argument(flag, type=parse, required=True)
+        command.add_argument(flag, type=parse, nargs=count, required=True)
     else:
-        command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        command.add_argument(flag, type=parse, nargs=count, default=default, help="default: %(default)s")

@@ -7,7 +7,7 @@ from tardiline.operators.scratch import scratch_folder
 from tardiline.plans import datasets, ingest, serving, training, warehouse
 from tardiline.plans.job import Outcome, report_location
 from tardiline.schemas import EVENT_WEATHER, Table, typed
-from tardiline.warehouse.runs import VERDICTS
+from tardiline.warehouse.runs import LOG_COUNTS
 
 _TRAINING_REPORT = Table(
     "training_report",
@@ -82,7 +82,7 @@ def train_delay_model(spark: SparkSession, folder: str) -> DataFrame:
 def train_on_warehouse_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The same report for a model that learns from the delay log, the daily schedules and the hourly weather.
 
-    It also counts the log rows that were used, and those that were not by reason.
+    It also accounts for every log row: as an event, or by the reason why it gave none.
     """
     return _training_report(spark, folder, from_warehouse=True)
 
@@ -92,6 +92,11 @@ def compare_model_presets(spark: SparkSession, folder: str) -> DataFrame:
     return training.compare_presets(spark, folder, _output(spark)).table
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much a newly trained model's error on unseen trips rises when a feature, or a group, is shuffled."""
+    return training.measure_importance(spark, folder, _output(spark)).table
+
+
 def predict_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """The delay that a newly trained model predicts for every requested journey."""
     return serving.predict_requests(spark, folder, _output(spark), _trained_bundle(spark, folder)).table
@@ -120,7 +125,7 @@ def _output(spark: SparkSession) -> str:
 def _training_report(spark: SparkSession, folder: str, from_warehouse: bool) -> DataFrame:
     bundle = scratch_folder(spark, "bundle")
     training.train_model(spark, folder, bundle, from_warehouse=from_warehouse)
-    schema = ", ".join([_TRAINING_REPORT.ddl, *(f"n_log_{verdict} bigint" for verdict in VERDICTS if from_warehouse)])
+    schema = ", ".join([_TRAINING_REPORT.ddl, *(f"{count} bigint" for count in LOG_COUNTS if from_warehouse)])
     return spark.read.json(report_location(bundle, training.train_model), schema, multiLine=True)
 
 

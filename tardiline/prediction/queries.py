@@ -133,13 +133,13 @@ def scenario_grid(spark: SparkSession, folder: str) -> DataFrame:
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Check a bundle before release: every requested hop as the saved folder sees it.
 
-    The model's rate before saving stands next to its rate after loading. The `bare_` priors are those of the
-    same folder before its priors were added.
+    The model's rate before saving stands next to its rate after loading. The `bare_` priors are those of an
+    earlier version, which was saved without any.
     """
     fitted, location = _fit_bundle(spark, folder), scratch_folder(spark, "bundle")
     fitted.save(location, with_priors=False)
     bare = RouteLookups.load(spark, location).priors
-    fitted.lookups.priors.save(location)
+    fitted.save(location)
     loaded = Bundle.load(spark, location)
 
     hops = _requested_hops(spark, folder, loaded.lookups).withColumn("lag1_inc_sec", F.lit(0.0))

@@ -16,6 +16,7 @@ from tardiline.schemas import EDGE, Table, typed
 from tardiline.sources.marks import LEFT_OUT, saved_parts, saving
 from tardiline.sources.sinks import empty_table, write_csv
 from tardiline.sources.tables import read_csv_table
+from tardiline.sources.versions import Versions
 
 EDGE_RATES = Table(
     "edge_rate_baseline",
@@ -96,8 +97,9 @@ class Priors:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load saved priors. Either part may be absent: then no edge has a prior, or there is no median.
 
-        A table without the column `n` counts as resting on no observations.
+        A table without the column `n` counts as resting on no observations. A bundle gives those in service.
         """
+        folder = Versions(spark, folder).current_location()
         table, median = f"{folder}/{EDGE_RATES.name}", f"{folder}/{_GLOBAL_MEDIAN_FILE}"
         are_current = saved_parts(spark, folder).get(PRIORS_PART) != LEFT_OUT
         has_table, has_median = (are_current and files.exists(spark, part) for part in (table, median))

@@ -13,11 +13,13 @@ from tardiline.model.boosting import Boosting, MissingModelError
 from tardiline.plans import serving, training
 from tardiline.prediction.bundle import Bundle
 from tardiline.prediction.journeys import read_requests
+from tardiline.prediction.lookups import RouteLookups
 from tardiline.prediction.rollout import Predictor
 from tardiline.prediction.scenarios import compare_scenarios, requested_journeys
 from tardiline.prediction.sql import BACKTEST_ROLLOUT_REPORT, INFERENCE_FEATURES, JOURNEY_HOPS, RESOLVE_DIRECTION
 from tardiline.segments.priors import Priors
 from tardiline.sources.marks import UnfinishedSaveError
+from tardiline.sources.versions import Versions
 from tests.support import assert_same_rows, data_files, duckdb_over, sample_data, values
 
 
@@ -98,14 +100,30 @@ def failing(rows):
 
 
 @pytest.mark.parametrize("part", ["priors", "edge_minutes", "stop_lists"])
-def test_a_bundle_cut_off_in_any_part_is_refused(spark, bundle_folder, tmp_path, part):
+def test_a_save_cut_off_in_any_part_leaves_the_old_version(spark, source, bundle_folder, predictor, tmp_path, part):
     bundle, folder = Bundle.load(spark, bundle_folder), str(shutil.copytree(bundle_folder, tmp_path / "bundle"))
     whole = getattr(bundle.lookups, part)
     broken = replace(whole, edges=failing(whole.edges)) if part == "priors" else failing(whole)
     with pytest.raises(Exception, match="made-up fault"):
         replace(bundle, lookups=replace(bundle.lookups, **{part: broken})).save(folder)
     with pytest.raises(UnfinishedSaveError):
-        Predictor.load(spark, folder)
+        Predictor.load(spark, Versions(spark, folder).location(2))
+    requests = read_requests(spark, source)
+    assert_same_rows(*(one.predict(requests, "request_id") for one in (Predictor.load(spark, folder), predictor)))
+
+
+def test_the_old_version_answers_during_a_save_and_stays_afterwards(spark, bundle_folder, tmp_path, monkeypatch):
+    folder, write, met = shutil.copytree(bundle_folder, tmp_path / "bundle"), RouteLookups.write, []
+    before, old_median = data_files(folder), Priors.load(spark, bundle_folder).global_median
+
+    def write_and_look(*arguments):
+        write(*arguments)
+        met.append(Bundle.load(spark, str(folder)).lookups.priors.global_median)
+
+    monkeypatch.setattr(RouteLookups, "write", write_and_look)
+    new_median = training.build_priors(spark, sample_data("sf0.001"), str(folder)).report["global_rate_med"]
+    assert met == [old_median] != [new_median] == [Bundle.load(spark, str(folder)).lookups.priors.global_median]
+    assert before.items() < data_files(folder).items()
 
 
 def test_a_bundle_saved_without_priors_ignores_older_ones(spark, source, bundle_folder, tmp_path):

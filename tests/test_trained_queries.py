@@ -1,27 +1,16 @@
 """The queries that train a model, end to end, on a made-up town whose true delay rates are known."""
 
-import json
 import math
-import random
-from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from tardiline import schemas
 from tardiline.model import queries as model
 from tardiline.plans import queries as plans
 from tardiline.prediction import queries as prediction
 from tardiline.segments.features import TARGET
-from tests.support import run_side_by_side, store
-from tests.trips import calls, numbered, seen
-
-# Seconds lost per minute after each stop of the town's one route, and on top of that in snow.
-RATES = {"01": 2, "02": 10, "03": -3}
-SNOW = 6
-STOPS = [*RATES, "04"]
-HOP_MIN = 4
-TRIPS = 120
+from tests.support import run_side_by_side
+from tests.town import HOP_MIN, RATES, SNOW, TRIPS, build_town
 
 QUERIES = (
     model.train_categorical,
@@ -31,6 +20,7 @@ QUERIES = (
     plans.train_delay_model,
     plans.train_on_warehouse_facts,
     plans.compare_model_presets,
+    plans.feature_importance,
     plans.predict_journeys,
     plans.score_form_requests,
     plans.backtest_model,
@@ -42,57 +32,6 @@ QUERIES = (
 )
 
 
-def run_trip(number, draw):
-    """The events of the trip that runs on day `number`; every other day it snows."""
-    snowing, delay = number % 2, 0
-    for place, stop in enumerate(STOPS):
-        time = datetime(2024, 1, 1, 8) + timedelta(days=number, minutes=HOP_MIN * place)
-        weather = {"state": "snow" if snowing else "clear", "is_snow": snowing, "is_rain": 0}
-        yield seen(f"{number:03d}", stop, delay, str(time)) | weather
-        delay += round(HOP_MIN * (RATES.get(stop, 0) + SNOW * snowing + draw.gauss(0, 0.5)))
-
-
-def build_town(folder):
-    draw = random.Random(6)
-    events = [event for number in range(TRIPS) for event in run_trip(number, draw)]
-    unseen = [event for number in range(TRIPS, TRIPS + 8) for event in run_trip(number, draw)]
-    odd = [seen(None, "01"), seen("stray", None, time="soon"), seen("stray", "02", math.nan), events[3]]
-    trip_ids = [f"{number:03d}" for number in range(TRIPS + 8)]
-    store(folder, schemas.STOP_EVENTS, numbered(events + odd))
-    store(folder, schemas.TRIPS, [(trip, "007", "0") for trip in trip_ids])
-    store(folder, schemas.STOP_TIMES, [row for trip in trip_ids for row in calls(trip, STOPS)])
-    store(folder, schemas.STOPS, [(stop, f"Stop {stop}", None, None, line) for line, stop in enumerate(STOPS)])
-
-    journeys = [("01", "04", "snow"), ("01", "04", "snow"), ("01", "04", "clear"), ("02", "03", "hail")]
-    journeys += [("04", "01", "snow"), ("02", "03", None)]
-    requests = [(number, "007", *ends, 8, state, 0, 3, 8) for number, (*ends, state) in enumerate(journeys)]
-    store(folder, schemas.JOURNEY_REQUESTS, requests)
-
-    post = {"route": "7", "start_stop": "Stop 01", "dest_stop": "Stop 03", "departure_time": "2024-01-02T08:00"}
-    post |= {"weather_state": "snow", "temp_c": "0", "wind_ms": "3", "visibility_km": "8"}
-    header, *lines = (",".join(map(str, cells)) for cells in (unseen[0], *(event.values() for event in unseen)))
-    delivered = {
-        "requests/good.json": json.dumps(post),
-        "requests/torn.json": json.dumps(post)[:40],
-        "events/1.csv": "\n".join([header, *lines[:6]]),
-        "events/2.csv": "\n".join([header, *lines[6:]]),
-    }
-    store(folder, schemas.RAW_FILES, [(path, text.encode()) for path, text in delivered.items()])
-
-    days = [date(2024, 1, 1) + timedelta(number) for number in range(TRIPS)]
-    log = [
-        (event["event_time"], "daily", int(event["stop_id"]), event["stop_id"], delay, None, delay)
-        for event in events + events[:9]
-        for delay in [event["arrival_delay_sec"]]
-    ]
-    plan = [(trip, str(sequence), stop, *times) for trip, stop, sequence, *times in calls("daily", STOPS)]
-    store(folder, schemas.DELAY_LOG, [*log, ("event_time", "trip_id"), (None, "daily", 1, "01")])
-    store(folder, schemas.DAILY_STOP_TIMES, [(day, *call) for day in days for call in plan])
-    store(folder, schemas.DAILY_TRIPS, [(day, "daily", "007", "0") for day in days])
-    store(folder, schemas.DAILY_ROUTES, [(day, 1, "007", "7", "3") for day in days])
-    store(folder, schemas.WEATHER_HOURS, [(day, 8, -1, number % 2, 0, 3) for number, day in enumerate(days)])
-
-
 @pytest.fixture(scope="module")
 def result(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("town")
@@ -135,8 +74,18 @@ def test_reports_show_that_the_rates_were_learned(result, query, repeats):
 
 
 def test_every_log_row_is_accounted_for(result):
-    counts = result(plans.train_on_warehouse_facts).filter(like="n_log_").iloc[0]
-    assert counts[counts > 0].to_dict() == {"n_log_used": 4 * TRIPS, "n_log_superseded": 9, "n_log_unreadable_time": 2}
+    counts = result(plans.train_on_warehouse_facts).loc[0, "n_log_rows":]
+    expected = {"n_log_rows": 4 * TRIPS + 11, "n_bad_time": 2, "n_superseded": 9, "n_events": 4 * TRIPS}
+    assert counts[counts > 0].to_dict() == expected
+
+
+def test_the_model_relies_on_what_was_planted(result):
+    rows = result(plans.feature_importance).set_index("feature")
+    assert len(rows) == 24 and set(rows.n_segments) == {3 * TRIPS // 5 + 1}
+    assert rows.model_mae.max() < 1 < rows.baseline_mae.min()
+    np.testing.assert_allclose(rows.importance, rows.shuffled_mae - rows.model_mae, atol=1e-12)
+    assert min(rows.importance[["weather", "place"]]) > 1 > abs(rows.importance["calendar"])
+    assert rows.importance["hour"] == 0
 
 
 def test_presets_are_compared_on_every_fifth_trip(result):
