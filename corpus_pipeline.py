@@ -1,12 +1,14 @@
 """From raw documents to the token ids of a deduplicated, balanced training mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return rows of documents, with whatever columns they were given.
+return rows of documents, with whatever columns they were given. All take very long texts whole and make an empty table
+of an empty one. Repeated rows share their fate, except that exact dedup keeps one of them.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +24,14 @@ from tardiline.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that fit none of the languages labelled in `lang`: null, without letters or in another script."""
-    return keep_identified(docs, learn_references(docs))
+    """Drop the texts that fit none of the languages labelled in `lang`: null, without letters or in another script.
+
+    If no text has a label, no language can be told from another. Then all texts with a letter stay, with a warning.
+    """
+    if references := learn_references(docs):
+        return keep_identified(docs, references)
+    warnings.warn("no text has a label in lang, so only texts without letters are dropped", stacklevel=2)
+    return docs.where(docs["text"].rlike(r"\p{L}"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ A text is cut, from left to right, into the longest phrases that occur in a lang
 automaton of the reference finds them in one step per byte. Phrases per byte, times the logarithm of the reference's
 length, estimate the text's cross entropy, and the language with the lowest wins.
 
-Texts are first reduced to lower-case letters and single blanks. They are parsed whole, in consecutive windows
-that all advance together in NumPy.
+Texts are first reduced to lower-case letters and single blanks. They are parsed whole. Their windows advance together
+in NumPy, and a window is parsed again once it is known in which state the one before it ends.
 """
 
+import math
 import sys
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ from tardiline.operators.scratch import materialize
 UNDETERMINED = "und"
 _WINDOW = 256
 _LOTS = 2**52
-# Excerpts are this many times their share of a reference, since some texts are short and all shrink when reduced.
-_SPARE = 2
+# Texts of which this many fit a reference are taken first, so that no single one fills it.
+_LEAST_TEXTS = 16
+# Fewer windows than this are parsed faster byte by byte than side by side.
+_LEAST_WINDOWS = 32
 _BLANK = ord(" ")
 # Neither occurs in a reduced text.
 _PADDING, _TEXT_END = 0, 1
@@ -102,15 +106,50 @@ class PhraseCounter:
         table[places] = [2 * width * target for known in moves for target in known.values()]
         self._table = table
 
-    def count(self, windows: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes."""
-        rows = np.full(windows.shape[1], self._unmatched, np.int32)
+    def count(self, windows: np.ndarray, first_windows: np.ndarray) -> np.ndarray:
+        """The number of phrases in each text, given its consecutive columns of bytes and the offsets of its columns."""
+        begins = np.full(windows.shape[1], self._unmatched, np.int32)
+        phrases, ends = self._parse_together(windows, begins)
+        continues = np.ones(len(begins) + 1, bool)
+        continues[first_windows] = False
+
+        def out_of_step() -> np.ndarray:
+            return np.flatnonzero(continues[:-1] & (begins != np.roll(ends, 1)))
+
+        # Parses from different states soon fall into step, so few windows end otherwise the second time.
+        wrong, n_before = out_of_step(), math.inf
+        while _LEAST_WINDOWS <= len(wrong) <= n_before / 2:
+            begins[wrong] = ends[wrong - 1]
+            phrases[wrong], ends[wrong] = self._parse_together(windows.take(wrong, axis=1), begins[wrong])
+            wrong, n_before = out_of_step(), len(wrong)
+        for window in wrong.tolist():
+            while continues[window] and begins[window] != ends[window - 1]:
+                begins[window] = ends[window - 1]
+                phrases[window], ends[window] = self._parse_alone(windows[:, window], int(begins[window]))
+                window += 1
+        return np.add.reduceat(phrases, first_windows[:-1])
+
+    def _parse_together(self, windows: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         phrases = np.zeros(windows.shape[1], np.int32)
         for step in windows:
             entries = self._table.take(rows + self._columns.take(step))
             phrases += entries & 1
             rows = entries >> 1
-        return phrases
+        return phrases, rows
+
+    def _parse_alone(self, window: np.ndarray, row: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for column in self._columns.take(window).tolist():
+            row, is_new = divmod(table[row + column], 2)
+            phrases += is_new
+        return phrases, row
+
+
+def in_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A ragged array of texts, none of them empty, as `PhraseCounter.count` takes it."""
+    lengths = np.diff(offsets)
+    padded = np.insert(data, np.repeat(offsets[1:], -lengths % _WINDOW), _PADDING)
+    return np.ascontiguousarray(padded.reshape(-1, _WINDOW).T), arrays.offsets_of(-(-lengths // _WINDOW))
 
 
 class _Identifier:
@@ -130,12 +169,8 @@ class _Identifier:
         lettered = [number for number, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and self._counters:
             data, offsets = self._reduce([texts[number] for number in lettered])
-            lengths = np.diff(offsets)
-            first_windows = arrays.offsets_of(-(-lengths // _WINDOW))
-            padded = np.insert(data, np.repeat(offsets[1:], -lengths % _WINDOW), _PADDING)
-            windows = np.ascontiguousarray(padded.reshape(-1, _WINDOW).T)
-            counts = [np.add.reduceat(counter.count(windows), first_windows[:-1]) for counter in self._counters]
-            phrases = np.stack(counts, axis=1)
+            lengths, windows = np.diff(offsets), in_windows(data, offsets)
+            phrases = np.stack([counter.count(*windows) for counter in self._counters], axis=1)
             costs = phrases * self._phrase_costs
             best = costs.argmin(axis=1)
             share = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
@@ -153,9 +188,10 @@ def learn_references(
 ) -> dict[str, bytes]:
     """A reference text for every value of `lang`, from a bounded sample that doesn't depend on the partitioning.
 
-    Up to `documents_per_language` rows are drawn by a hash, and each gives an equally long excerpt. A reference has
-    at most `bytes_per_language` bytes, and fewer if all together would exceed `total_bytes`; a worker needs about
-    250 bytes of memory for each. Rows with a null label or without a letter teach nothing.
+    Up to `documents_per_language` rows are drawn by a hash, and as many of their whole texts are taken as fit
+    `bytes_per_language`, or an equal share of `total_bytes` if that is less. No text is cut: if none fits, the
+    shortest is the reference. A worker needs about 250 bytes of memory for each byte. Rows with a null label or without
+    a letter teach nothing, and repeated rows count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     lot = draw_below(F.lit(_LOTS), seed, "doc_id", "text") / _LOTS
@@ -167,13 +203,23 @@ def learn_references(
     # A threshold on the lots draws about the right number without sorting a language's rows in one task.
     sample = usable.join(broadcast_if_few(languages), "lang")
     sample = sample.where(F.col("lot") <= F.col("first") + documents_per_language / F.col("n"))
-    length = F.ceil(_SPARE * size / F.least("n", F.lit(documents_per_language))).cast("int")
-    excerpt = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), length)
-    excerpts: dict[str, list[str]] = {}
-    for name, _, text in sorted(sample.select("lang", "lot", F.make_valid_utf8(excerpt)).distinct().collect()):
-        excerpts.setdefault(name, []).append(text)
-    joined = {name: " ".join(texts[:documents_per_language]) for name, texts in excerpts.items()}
-    return {name: _Reducer()([text])[0][:size].tobytes() for name, text in joined.items()}
+    sample = materialize(sample.select("lang", "lot", F.make_valid_utf8("text").alias("text")).distinct(), "sample")
+    drawn = sorted(sample.select("lang", "lot", F.octet_length("text")).collect())
+    by_language = (list(rows)[:documents_per_language] for _, rows in groupby(drawn, lambda row: row.lang))
+    chosen = [(rows[0].lang, lot) for rows in by_language for lot in _lots_that_fit([row[1:] for row in rows], size)]
+    taken = sample.join(labelled.sparkSession.createDataFrame(chosen, sample.drop("text").schema), ["lang", "lot"])
+    texts = groupby(sorted(taken.collect()), lambda row: row.lang)
+    return {name: _Reducer()([" ".join(row.text for row in rows)])[0].tobytes() for name, rows in texts}
+
+
+def _lots_that_fit(drawn: Sequence[tuple[float, int]], size: int) -> list[float]:
+    """Of lots with their texts' lengths, those to take. Every text is followed by a blank, and one comes first."""
+    lots, room = [], size - 1
+    for _, lot, length in sorted((_LEAST_TEXTS * length > size, lot, length) for lot, length in drawn):
+        if length < room:
+            lots.append(lot)
+            room -= length + 1
+    return lots or [min(drawn, key=lambda row: row[::-1])[0]]
 
 
 def identify_languages(documents: DataFrame, references: Mapping[str, bytes]) -> DataFrame:
@@ -181,7 +227,8 @@ def identify_languages(documents: DataFrame, references: Mapping[str, bytes]) ->
 
     The score is the winner's softmax share among the languages, times the share of bytes that continue a match;
     it is near 0 for a script that no reference has. Ties go to the first name. A text that is null or has no letter,
-    and any text if there are no references, is `und` with score 0.
+    and any text if there are no references, is `und` with score 0. A very long text is parsed whole, repeated rows
+    get the same answer, other columns are ignored, and an empty table gives no rows.
     """
     identifier = PerWorker(documents.sparkSession, _Identifier, dict(references))
 
@@ -197,8 +244,11 @@ def identify_languages(documents: DataFrame, references: Mapping[str, bytes]) ->
 def keep_identified(documents: DataFrame, references: Mapping[str, bytes], min_score: float = 0.02) -> DataFrame:
     """The rows, unchanged, that `identify_languages` scores above `min_score`; nothing is shuffled.
 
-    The default rejects texts without letters and texts in a script that no reference has.
+    The default rejects texts without letters and texts in a script that no reference has. Without any reference it
+    would reject everything, which is an error.
     """
+    if not references:
+        raise ValueError("no language is known; learn references from documents that have a label in lang")
     identifier = PerWorker(documents.sparkSession, _Identifier, dict(references))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

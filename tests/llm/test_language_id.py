@@ -1,12 +1,13 @@
 """Language identification: the parse against a plain one, and held-out accuracy."""
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tardiline.llm import queries
-from tardiline.llm.language_id import PhraseCounter, identify_languages, keep_identified, learn_references
+from tardiline.llm.arrays import flat_bytes
+from tardiline.llm.language_id import PhraseCounter, identify_languages, in_windows, keep_identified, learn_references
 from tests.llm.samples import documents, odd_rows, prose
 from tests.support import sample_data, values
 
@@ -24,14 +25,43 @@ def references(labelled):
     return learn_references(labelled)
 
 
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_phrases_are_the_longest_that_the_reference_has(reference, text):
+def plain_phrases(reference, text):
     phrases, start = 0, 0
     while start < len(text):
-        length = max(size for size in range(len(text) - start + 1) if text[start : start + size] in reference)
-        phrases, start = phrases + 1, start + max(1, length)
-    padded = np.frombuffer(text.encode() + bytes(3), np.uint8)
-    assert PhraseCounter(reference.encode()).count(padded[:, None]).tolist() == [phrases]
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
+def assert_parsed_plainly(reference, texts):
+    counted = PhraseCounter(reference.encode()).count(*in_windows(*flat_bytes(pa.array(texts))))
+    assert counted.tolist() == [plain_phrases(reference, text) for text in texts]
+
+
+@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40), st.integers(1, 60))
+def test_phrases_are_the_longest_that_the_reference_has(reference, text, repeats):
+    assert_parsed_plainly(reference, [text, text * repeats])
+
+
+def test_matches_reach_across_windows():
+    reference = f"{prose(2000, 1)} {'z' * 7}"
+    texts = [prose(50 * seed, seed) for seed in range(2, 40)] + [reference, "z" * 256, *["z" * 5000] * 40]
+    assert_parsed_plainly(reference, texts)
+
+
+def test_a_header_that_all_training_texts_share_does_not_hide_their_language(spark):
+    names, header = [*SYLLABLES] * 500, "We use cookies. " * 23
+    rows = [(key, header + prose(60, key, SYLLABLES[name]), name) for key, name in enumerate(names)]
+    unseen = documents(spark, [(key, prose(30, -key - 0.5, SYLLABLES[name])) for key, name in enumerate(names[:150])])
+    found = identify_languages(unseen, learn_references(documents(spark, rows)))
+    assert values(found, "doc_id", "lang_pred") == list(enumerate(names[:150]))
+
+
+def test_a_tie_goes_to_the_first_name(spark):
+    found = identify_languages(documents(spark, [(1, "kalo")]), dict.fromkeys(["west", "east"], b" kalo "))
+    assert values(found) == [(1, "east", 0.5)]
 
 
 def test_held_out_sample_documents_are_identified(spark):
@@ -65,9 +95,12 @@ def test_exactly_the_texts_without_letters_are_undetermined(spark, references):
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(labelled, references):
     assert references.keys() == SYLLABLES.keys()
-    small = learn_references(labelled, documents_per_language=5, total_bytes=900)
-    assert small == learn_references(labelled.repartition(7), documents_per_language=5, total_bytes=900)
-    assert [len(reference) for reference in small.values()] == [300] * 3
+    small = learn_references(labelled, documents_per_language=5, total_bytes=6000)
+    assert small == learn_references(labelled.repartition(7), documents_per_language=5, total_bytes=6000)
+    whole_texts = {f" {text}".encode() for text in values(labelled, "text")}
+    for reference in small.values():
+        assert 1000 < len(reference) == 1 + sum(len(text) for text in whole_texts if text in reference) <= 2000
+    assert {reference[:-1] for reference in learn_references(labelled, total_bytes=9).values()} < whole_texts
 
 
 def test_the_filter_rejects_only_texts_in_no_known_language(spark, references):

@@ -53,5 +53,12 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(lettered)
 
 
+def test_an_unlabelled_corpus_is_kept_with_a_warning(spark):
+    unlabelled = documents(spark, [row[:2] for row in CLEAN + PLANTED])
+    with pytest.warns(UserWarning, match="no text has a label"):
+        assert corpus_pipeline.filter_by_language(spark, unlabelled, "unused").count() == len(CLEAN + PLANTED) - 2
+
+
+@pytest.mark.filterwarnings("ignore:no text has a label")
 def test_no_documents(spark):
     assert all(result.isEmpty() for result in stage_by_stage(spark, documents(spark, [])).values())
