@@ -31,9 +31,10 @@ _CONTROLS = frozenset("audio button canvas label object select svg video".split(
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # Words by which sites commonly name these parts in a class, id or role.
 _FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!category-)(?<!tag-)"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu"
     r"|breadcrumbs?|pagination|footer|contentinfo|sidebar|complementary|widget|related|share|social|newsletter"
-    r"|subscribe|cookies?|consent|notice|popup|modal|dialog|comments?|replies|reply|discussion|disqus)(?![a-z])"
+    r"|subscribe|cookies?|consent|notice|popup|modal|dialog|comments?|replies|reply|disqus)(?![a-z]|-open|-closed)"
 )
 _HEADER_NAMES = re.compile(r"(?<![a-z])(?<!post-)(?<!entry-)(?<!article-)(?:header|masthead|topbar)(?![a-z])")
 _ARTICLE_ROLES = re.compile(r"""(?:role|itemprop)\s*=\s*["']?(?:main|article)""", re.IGNORECASE)
@@ -41,13 +42,14 @@ _ARTICLE_ROLES = re.compile(r"""(?:role|itemprop)\s*=\s*["']?(?:main|article)"""
 
 @dataclass(eq=False)
 class Element:
-    """An open tag, with what it inherits from those around it."""
+    """An open tag, with what it inherits. `furniture` is the nearest element, perhaps itself, that looks like such."""
 
     tag: str = ""
     names: str = ""
     parent: "Element | None" = None
     in_article: bool = False
-    in_furniture: bool = False
+    in_article_tag: bool = False
+    furniture: "Element | None" = None
     in_link: bool = False
     is_invisible: bool = False
 
@@ -55,14 +57,24 @@ class Element:
         """The element that this start tag opens here."""
         names = " ".join(_NAMING.findall(attributes)).lower() if attributes and tag in _BLOCKS else ""
         is_header = tag == "header" or bool(names and _HEADER_NAMES.search(names))
-        is_named_furniture = bool(names and _FURNITURE_NAMES.search(names))
+        # Within an article, a discussion is one of its own sections.
+        is_discussion = "discussion" in names and not self.in_article_tag
+        is_named_furniture = is_discussion or bool(names and _FURNITURE_NAMES.search(names))
         is_furniture = tag in _FURNITURE or is_named_furniture or (is_header and not self.in_article)
         is_article = tag in ("article", "main") or bool(names and _ARTICLE_ROLES.search(attributes))
+        element = Element(
+            tag,
+            names,
+            parent=self,
+            in_article=self.in_article or is_article,
+            in_article_tag=self.in_article_tag or tag == "article",
+            in_link=self.in_link or tag == "a",
+            is_invisible=self.is_invisible or tag in _CONTROLS or bool(attributes and _HIDDEN.search(attributes)),
+        )
         # A page's main element is content even inside a form or a wrapper that is named like furniture.
-        in_furniture = tag not in ("html", "body", "main") and (self.in_furniture or is_furniture)
-        is_invisible = self.is_invisible or tag in _CONTROLS or bool(attributes and _HIDDEN.search(attributes))
-        in_link = self.in_link or tag == "a"
-        return Element(tag, names, self, self.in_article or is_article, in_furniture, in_link, is_invisible)
+        if tag not in ("html", "body", "main"):
+            element.furniture = element if is_furniture else self.furniture
+        return element
 
 
 class Line(NamedTuple):

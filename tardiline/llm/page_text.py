@@ -9,6 +9,7 @@ Only line hashes take part in the pairing, and a host of any size is spread over
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from os.path import commonprefix
 
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardiline.llm import arrays
-from tardiline.llm.corpus import spread, text_or_empty
-from tardiline.llm.html_lines import Line, page_lines
+from tardiline.llm.corpus import broadcast_if_few, spread, text_or_empty
+from tardiline.llm.html_lines import Element, Line, page_lines
 from tardiline.operators.joins import join_null_safe
 from tardiline.operators.ordered import measure_groups, next_row, previous_row, scan_groups
 from tardiline.operators.scratch import materialize
 
 _LEAST_BLOCK_PAGES = 256
+_NEVER_ARTICLES = frozenset("aside dialog footer header menu nav".split())
 _HOST_AND_PATH = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
 
@@ -33,7 +35,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one line feed. A null or empty page gives the empty text. A page without a host, or without a
     different page on its host, is judged by its markup alone. Pages of a host with the same lines count as one, so
-    copies don't erase each other, and equal paths are ordered by content. Other columns are ignored.
+    copies don't erase each other, and equal paths are ordered by content. Other columns are ignored, a very long page is
+    read whole, and an empty table gives no rows.
     """
     keyed = spread(pages, "page_id", "url", text_or_empty("html"), F.xxhash64("url", "html").alias("version"))
     outlines = materialize(_outline(keyed), "outlines")
@@ -43,9 +46,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     sizes = measure_groups(distinct, ["host"], _LEAST_BLOCK_PAGES)
     paired = scan_groups(distinct, ["host"], ["path", "content"], neighbours, sizes)
     shared = paired.mapInArrow(_difference, "host string, content bigint, shared array<int>")
-    per_page = outlines.join(shared, ["host", "content"]).select("page_id", "version", "shared").distinct()
+    per_page = outlines.join(shared.where(F.size("shared") > 0), ["host", "content"])
+    per_page = materialize(per_page.select("page_id", "version", "shared").distinct(), "shared-lines")
 
-    marked = join_null_safe(keyed, materialize(per_page, "shared-lines"), ["page_id", "version"])
+    marked = join_null_safe(keyed, broadcast_if_few(per_page), ["page_id", "version"])
     schema = marked.select("page_id", "url", F.col("html").alias("text"), F.lit(0).alias("n_shared_lines")).schema
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return marked.mapInArrow(_extract, schema).select("page_id", "url", "text", n_chars, "n_shared_lines")
@@ -53,7 +57,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_lines(lines: Sequence[Line], shared: Collection[int]) -> list[str]:
     """The page's text without the lines at the `shared` positions, corrected by what the markup says."""
-    content = {at: line for at, line in enumerate(lines) if not (line.block.in_furniture or _is_navigation(line))}
+    readable = {at: line for at, line in enumerate(lines) if not _is_navigation(line)}
+    holder = _article_holder([line for at, line in readable.items() if at not in shared], is_differenced=bool(shared))
+    content = {at: line for at, line in readable.items() if line.block.furniture in (None, holder)}
     own = [at for at in content if at not in shared] or list(content)
     inside = _declared_article(content) or _around_headline(content, own)
     content, own = {at: content[at] for at in inside}, sorted(set(own) & set(inside)) or inside
@@ -96,6 +102,29 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     return row
 
 
+def _article_holder(own: Sequence[Line], is_differenced: bool) -> Element | None:
+    """The element that looks like furniture by its name, or is a form, and yet holds the page's article; if any.
+
+    It must have more of the page's own text than lies outside all furniture, and a claim: the headline, or article
+    markup where there is none outside, or simply text that differs where nothing outside does.
+    """
+    sizes = Counter({None: 0})
+    for line in own:
+        sizes[line.block.furniture] += len(line.text) * (line.block.tag != "h1")
+    with_headline = {line.block.furniture for line in own if line.block.tag == "h1"}
+    with_article = {line.block.furniture for line in own if line.block.in_article}
+
+    def has_claim(element: Element) -> bool:
+        if element in with_headline:
+            return element in with_article or None not in with_article
+        is_only_article = element in with_article and None not in with_article
+        return is_only_article and not with_headline or not sizes[None] and (is_only_article or is_differenced)
+
+    claimants = [element for element in sizes if element and element.tag not in _NEVER_ARTICLES and has_claim(element)]
+    holders = [element for element in claimants if sizes[element] > sizes[None]]
+    return max(holders, key=lambda element: (element in with_headline, sizes[element]), default=None)
+
+
 def _declared_article(content: Mapping[int, Line]) -> list[int]:
     """The lines that the markup calls the article, if any, and the headline even if that stands outside."""
     article = [at for at, line in content.items() if line.block.in_article]

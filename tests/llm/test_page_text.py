@@ -1,8 +1,10 @@
 """Main-text extraction on made-up sites."""
 
+import random
 import re
 from functools import cache
 from html import unescape
+from posixpath import commonpath
 
 import pytest
 from hypothesis import given
@@ -54,6 +56,21 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<h1>Title</h1><div>stray</div><article><table><tr><td>a<td>b</table></article>", ["Title", "a", "b"]),
         ("<p>Buy<div><div><h1>Title</h1>us</div><p>A longer text</div>Nice!", ["Title", "us", "A longer text"]),
         ("<article>text</article><div id=comments><article>hi", ["text"]),
+        *(
+            (f"<div>Site</div>{opening}<h1>Title</h1><p>A longer text<div class=ad>Buy", ["Title", "A longer text"])
+            for opening in (
+                "<article class='post category-social'>",
+                "<article class='post comments-open'>",
+                "<article class='post share-enabled'>",
+                "<div class=content-sidebar-wrap><article>",
+                "<form><article>",
+                "<form>",
+            )
+        ),
+        ("<form><article>no headline</article></form>", ["no headline"]),
+        ("<article><p>results<section id=discussion>ours</article><div id=discussion>theirs", ["results", "ours"]),
+        ("<h1>Title</h1><p>short<div id=comments><article>a much longer comment</article>", ["Title", "short"]),
+        ("<div class=masthead><h1>Site</h1>a long motto of the site</div><article>brief</article>", ["brief"]),
         ("<div>" * 20_000 + "deep<p", ["deep"]),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
@@ -74,6 +91,36 @@ def test_differencing_finds_each_sections_template_without_help_from_markup(spar
     assert values(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_the_whole_extraction_equals_a_plain_pairing(spark):
+    draw, sites = random.Random(1), {}
+    for number in range(90):
+        host, folder = draw.choice("aaabc"), draw.choice(["x", "x/deep", "y", "z"])
+        # Lines are distinct and keep their order, so those that two pages share are their longest common subsequence.
+        top, bottom = (
+            [f"{side} {owner} {line}" for owner in (host, folder) for line in range(3) if draw.random() < 0.8]
+            for side in ("top", "bottom")
+        )
+        sites.setdefault(host, []).append((f"/{folder}/{number}", number, [*top, prose(12, number), *bottom]))
+
+    rows, expected = [], []
+    for host, site in sites.items():
+        site.sort()
+        for place, (path, number, lines) in enumerate(site):
+            html = "".join(f"<div class=line{at}>{line}</div>" for at, line in enumerate(lines))
+            around = site[max(0, place - 1) : place] + site[place + 1 : place + 2]
+            depths = [len(commonpath([path, other]).rstrip("/").split("/")) for other, *_ in around]
+            nearest = [theirs for (*_, theirs), depth in zip(around, depths) if depth == max(depths)]
+            rows.append((number, f"https://{host}.example{path}", html))
+            expected.append((number, "\n".join(line for line in lines if any(line not in one for one in nearest))))
+    assert values(extract_main_text(pages(spark, rows)), "page_id", "text") == sorted(expected)
+
+
+def test_differencing_overrules_a_name_where_nothing_else_is_the_pages_own():
+    lines = page_lines("<div>Site</div><div class=widget>The story</div><div class=widget>Links</div>")
+    assert main_lines(lines, {0, 2}) == ["The story"]
+
+
 def test_odd_pages(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [(1, None, "<p>no url 🚌"), (2, "x", None), (3, "", ""), *[(4, "http://a/1", "<p>twice")] * 2]
