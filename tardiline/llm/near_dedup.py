@@ -7,7 +7,8 @@
    span several components. The nodes of those are bucketed again, by their rarest shingles, in a way that no
    similar pair escapes (prefix and position filtering; Xiao, Wang, Lin and Yu, 2008). That parts documents which
    merely share a passage. Stars are drawn once more, and finally every node outside the largest component of such a
-   bucket becomes a hub itself.
+   bucket becomes a hub itself, if there are only a few such nodes.
+4. Buckets with more of them are settled exactly in blocks, see `crowds`. So a bucket never has more than a few stars.
 
 So no bucket is capped, and a link is lost only if its two sets agree in no band: 3 in a million at the threshold
 with the default settings, and far fewer above it.
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 from tardiline.llm import arrays, shingles
 from tardiline.llm.components import add_links, distinct_pairs, no_labels, with_component
 from tardiline.llm.corpus import broadcast_if_few, spread, text_or_empty, without
+from tardiline.llm.crowds import crowd_links
 from tardiline.operators.joins import as_lookup, join_null_safe
 from tardiline.operators.scratch import materialize
 
+_MOST_STARS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,7 +48,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     A null or wordless text has no shingles and is linked with nothing. Rows are judged by their own text, so
     repeated rows get the same answer. A null id represents a component only if that has no other. Other columns are
-    ignored. The documents are read twice.
+    ignored. A very long text is shingled whole, and an empty table gives no rows. The documents are read twice.
     """
     texts = spread(documents, F.col("doc_id").cast("bigint"), text_or_empty())
     sketched = materialize(_sketch(texts, similarity), "sketches")
@@ -55,18 +59,23 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     members = materialize(banded.join(broadcast_if_few(materialize(hubs.drop("n"), "hubs")), "bucket"), "members")
     sets = materialize(_full_sets(texts, nodes.join(members, "node", "left_semi"), similarity), "sets")
 
-    def link(labels: DataFrame, candidates: DataFrame) -> DataFrame:
-        return add_links(labels, _confirmed(distinct_pairs(candidates, "hub", "node"), sets, similarity))
+    def confirmed(stars: DataFrame) -> DataFrame:
+        return _confirmed(distinct_pairs(stars, "hub", "node"), sets, similarity)
 
-    labels = link(no_labels(documents.sparkSession), members)
+    labels = add_links(no_labels(documents.sparkSession), confirmed(members))
     doubtful = _in_mixed_buckets(members, labels).select("node", "component").distinct()
     rare = materialize(_by_rare_shingles(sets.join(doubtful, "node"), similarity), "rare-shingles")
     rare = materialize(_within_reach(rare), "rare-shingles")
-    for draw_stars in (_stars_around_centres, _stars_around_minorities):
+    if (rare := materialize(_in_mixed_buckets(rare, labels), "rare-shingles")).count():
+        labels = add_links(labels, confirmed(_stars_around_centres(rare)))
         rare = materialize(_in_mixed_buckets(rare, labels), "rare-shingles")
-        if not rare.count():
-            break
-        labels = link(labels, draw_stars(rare))
+    if rare.count():
+        minorities = materialize(_minorities(rare), "minorities")
+        crowded = materialize(minorities.groupBy("bucket").count().where(F.col("count") > _MOST_STARS), "crowded")
+        links = confirmed(_spokes(minorities.join(crowded, "bucket", "anti"), rare))
+        if crowded.count():
+            links = links.union(crowd_links(rare.join(crowded, "bucket", "semi"), sets, similarity.percent))
+        labels = add_links(labels, links)
     return _per_document(sketched, nodes, labels)
 
 
@@ -165,11 +174,11 @@ def _stars_around_centres(rare: DataFrame) -> DataFrame:
     return _spokes(as_lookup(rare.groupBy("bucket").agg(centre).select("bucket", "centre.*")), rare)
 
 
-def _stars_around_minorities(rare: DataFrame) -> DataFrame:
-    """A star around every member outside its bucket's largest component, which leaves no pair untried."""
+def _minorities(rare: DataFrame) -> DataFrame:
+    """The members outside their bucket's largest component. Stars around all of them leave no pair untried."""
     counts = rare.groupBy("bucket", "component").count()
     largest = counts.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return _spokes(rare.join(largest, ["bucket", "component"], "left_anti"), rare)
+    return rare.join(largest, ["bucket", "component"], "left_anti")
 
 
 def _spokes(hubs: DataFrame, rare: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tardiline.llm import queries, shingles
+from tardiline.llm import crowds, queries, shingles
 from tardiline.llm.components import add_links, no_labels
 from tardiline.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tardiline.llm.sql import NEAR_DUPLICATES
 from tests.llm.samples import documents, in_order, odd_rows, words
-from tests.support import assert_same_rows, duckdb_over, frame, sample_data, values
+from tests.support import assert_same_rows, duckdb_over, frame, sample_data, stages_run_by, values
 
 
 def run_of(first, end, prefix="w"):
@@ -65,6 +65,35 @@ def test_no_link_is_lost_even_if_everything_falls_into_one_bucket(spark, monkeyp
     assert values(find_near_duplicates(documents(spark, rows), Similarity(4, bands=1))) == brute_force(rows, 4)
 
 
+def templated_rows(count):
+    """Texts of one template, in which every tenth word takes one of two values."""
+    draw = random.Random(count)
+    texts = (" ".join(f"w{at}-{draw.randrange(2) * (at % 10 == 5)}" for at in range(200)) for _ in range(count))
+    return list(enumerate(texts))
+
+
+def test_overlaps_are_counted_exactly_for_common_and_rare_shingles():
+    draw = random.Random(4)
+    sets = [{*draw.sample(range(2500), 2000), *draw.sample(range(-9999, 0), draw.randrange(300))} for _ in range(70)]
+    counted = crowds.overlaps(*(pa.array(map(list, side), pa.list_(pa.int64())) for side in (sets[:30], sets[25:])))
+    assert counted.tolist() == [[len(ours & theirs) for theirs in sets[25:]] for ours in sets[:30]]
+
+
+def test_a_crowd_in_many_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_MOST_BLOCK_SETS", 40)
+    rows = templated_rows(200)
+    assert values(find_near_duplicates(documents(spark, rows))) == brute_force(rows, 5)
+
+
+def test_twice_the_crowd_shuffles_about_twice_the_rows(spark):
+    def shuffled(count):
+        given = documents(spark, templated_rows(count))
+        stages = stages_run_by(spark, lambda: find_near_duplicates(given, Similarity(7)))
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled(1200) < 2.4 * shuffled(600)
+
+
 def test_the_sample_documents_agree_with_sql(spark):
     expected = duckdb_over(sample_data("sf0.01")).sql(NEAR_DUPLICATES).to_arrow_table()
     assert_same_rows(queries.near_duplicates(spark, sample_data("sf0.01")), expected)
