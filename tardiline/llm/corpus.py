@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MOST_BROADCAST_ROWS = 500_000
+_MOST_BROADCAST_BYTES = 32 << 20
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
@@ -55,8 +56,11 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Broadcast a stored table of narrow rows if counting shows it to be small; otherwise the join shuffles."""
-    return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_ROWS else keys
+    """Broadcast a stored table if its rows and their bytes, written out, prove few; otherwise the join shuffles."""
+    if keys.count() > _MOST_BROADCAST_ROWS:
+        return keys
+    size = keys.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return F.broadcast(keys) if (size or 0) <= _MOST_BROADCAST_BYTES else keys
 
 
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[Column]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 A RocksDB state store keeps one entry per SHA-256 digest, for ever: where the first text with that digest lies,
 which row stays, and how many there were. It holds no text. When a digest is hit again, the first text is fetched
-from its file and compared in full, so not even a collision of digests merges different texts.
+from its file and compared in full, so not even a collision of digests merges different texts. The hits of all
+batches of one catch-up are compared together, so a backlog reads no file more often than a single batch would.
 
 Texts are equal if they are identical after lower-casing A to Z; null is the empty text. Of equal texts the row with
 the largest `doc_id` stays, a null id counting as the smallest. Rows are told apart by file and position, so of
-repeated rows exactly one stays.
+repeated rows exactly one stays. Very long texts are compared whole, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,11 +17,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardiline.files import literal
+from tardiline.files import literal, names_in, subfolders_holding, touch
 from tardiline.llm.corpus import broadcast_if_few, lower_ascii, text_or_empty, without
 from tardiline.operators.joins import join_null_safe
 from tardiline.operators.scratch import materialize, scratch_folder, scratch_scope
-from tardiline.sources.sinks import read_parquet, write_parquet
+from tardiline.sources.sinks import empty_table, write_parquet
 
 _STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -34,6 +35,7 @@ _STATE_SETTINGS = {
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 _ROW = "struct<doc_id: bigint, file: string, position: bigint>"
+_WHOLE = "_WHOLE"
 _LEDGER = f"digest string, row {_ROW}, keeper {_ROW}, copies bigint, other_text string"
 
 
@@ -73,10 +75,12 @@ class ExactDeduplicator:
         )
         writer = entries.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
         writer.foreachBatch(self._record).trigger(availableNow=True).start().awaitTermination()
+        self._check_hits()
 
     def decisions(self) -> DataFrame:
         """For every row so far: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`, `file` and `position`."""
-        ledger = read_parquet(self.spark, f"{self.folder}/ledger", _LEDGER)
+        parts = [literal(f"{self.folder}/ledger/{first}-{last}") for first, last in self._checked_batches()]
+        ledger = self.spark.read.schema(_LEDGER).parquet(*parts) if parts else empty_table(self.spark, _LEDGER)
         newest = [F.max("keeper").alias("last_keeper"), F.max("copies").alias("last_copies")]
         hits = ledger.where("copies > 1").groupBy("digest").agg(*newest, F.count("other_text").alias("collisions"))
         hits = materialize(hits, "hit-digests")
@@ -105,10 +109,26 @@ class ExactDeduplicator:
         return without(rows, dropped, [origin["file_path"], origin["row_index"]])
 
     def _record(self, entries: DataFrame, batch: int) -> None:
-        """Check a batch's hits against the first text of their digest, and add its rows to the ledger."""
+        """Note the files that a batch has taken and the digests that it has hit."""
+        write_parquet(entries.where("copies > 1 OR file IS NOT NULL"), f"{self.folder}/batches/{batch}")
+
+    def _checked_batches(self) -> list[tuple[int, int]]:
+        """The first and last batch of every whole part of the ledger."""
+        names = subfolders_holding(self.spark, f"{self.folder}/ledger", _WHOLE)
+        return [tuple(map(int, name.split("-"))) for name in names]
+
+    def _check_hits(self) -> None:
+        """Check the hits of all unchecked batches against their first texts, and add their rows to the ledger."""
+        done = max((last for _, last in self._checked_batches()), default=-1)
+        due = [batch for batch in map(int, names_in(self.spark, f"{self.folder}/batches")) if batch > done]
+        if not due:
+            return
+        part = f"{self.folder}/ledger/{min(due)}-{max(due)}"
         with scratch_scope(self.spark):
-            entries = materialize(entries.where("copies > 1 OR file IS NOT NULL"), "entries", self.spark)
-            hits = entries.where("file IS NULL").drop("file")
+            entries = self.spark.read.parquet(*(literal(f"{self.folder}/batches/{batch}") for batch in due))
+            newest = F.max(F.struct("copies", "first", "keeper")).alias("entry")
+            hits = entries.where("file IS NULL").groupBy("digest").agg(newest).select("digest", "entry.*")
+            hits = materialize(hits, "hit-digests")
             arrived = self._read(_files(entries.where("file IS NOT NULL")))
             hashed = arrived.withColumn("digest", self.digest(F.col("text")))
             text_of_hits = F.when(F.col("row") != F.col("first"), F.col("text"))
@@ -123,7 +143,8 @@ class ExactDeduplicator:
             checked = checked.withColumn("other_text", F.when(differs, F.col("text")))
             rows = checked.unionByName(marked.where("text IS NULL"), allowMissingColumns=True)
             ledger = rows.select("digest", "row", "keeper", "copies", "other_text")
-            write_parquet(ledger, f"{self.folder}/ledger/batch={batch}")
+            write_parquet(ledger, part)
+        touch(self.spark, f"{part}/{_WHOLE}")
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
