@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardiline.functions.draws import lottery_number
-from tardiline.llm.corpus import unused_name, word_count
+from tardiline.llm.corpus import broadcast_if_few, unused_name, word_count
 from tardiline.operators.joins import join_null_safe
 from tardiline.operators.ordered import position, scan_groups
 from tardiline.operators.scratch import materialize
@@ -59,7 +59,8 @@ def plan_mix(
     The sources share `budget` times all words by weight. None gets more than `most_copies` times its size; the
     excess goes to the others. Null is a source like any other. A null or wordless text has size 0 and rate 1, unless
     its source has words but no target. Rows that share id, source and size get the same number of copies. The result
-    depends on `seed`, but not on the order or partitioning of the rows.
+    depends on `seed`, but not on the order or partitioning of the rows. A very long text is taken or left whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     sized = documents.select(F.col("doc_id").cast("bigint"), "source", word_count(F.col("text")).alias("size"))
     units = materialize(sized.groupBy("doc_id", "source", "size").agg(F.count("*").alias("n_rows")), "sizes")
@@ -90,6 +91,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": word_count(F.col("text"))}
     names = {name: unused_name(documents, f"planned_{name}") for name in (*keys, "copies", "copy")}
     changes = plan.where("copies != 1").select(*keys, "copies").distinct().withColumnsRenamed(names)
+    changes = broadcast_if_few(materialize(changes, "changes"))
     size = unused_name(documents, "size")
     measured, keys["size"] = documents.withColumn(size, keys["size"]), F.col(size)
     joined = measured.join(changes, [key.eqNullSafe(F.col(names[name])) for name, key in keys.items()], "left")

@@ -44,6 +44,30 @@ def test_rates_are_tilted_exponentially_and_do_not_depend_on_partitions(spark):
         np.testing.assert_allclose(tilts, tilts.mean())
 
 
+def root_of(rising, low, high):
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return high
+
+
+def test_targets_and_rates_equal_those_found_by_bisection(spark):
+    draw, sources = random.Random(2), {"a": 900, "b": 3, "c": 60, "d": 300, "é": 40, None: 5}
+    sizes = {source: np.array([draw.randint(1, 40) for _ in range(count)]) for source, count in sources.items()}
+    rows = [(source, size) for source in sources for size in sizes[source].tolist()]
+    given = documents(spark, [(key, "w " * size, None, source) for key, (source, size) in enumerate(rows)])
+
+    def targets_at(level):
+        return [min(3 * own.sum(), weight * level) for own, weight in zip(sizes.values(), [1, 2, 3] * 2)]
+
+    total, expected = sum(size for _, size in rows), []
+    for own, target in zip(sizes.values(), targets_at(root_of(lambda level: sum(targets_at(level)) - total, 0, total))):
+        tilt = root_of(lambda tilt: np.minimum(3, np.exp(tilt * own)) @ own - target, -5, 5)
+        expected += [(target, rate) for rate in np.minimum(3, np.exp(tilt * own))]
+    planned = values(plan_mix(given, cycling_weights([1, 2, 3])), "doc_id", "target", "rate")
+    np.testing.assert_allclose([row[1:] for row in planned], expected, rtol=1e-3)
+
+
 def test_odd_rows_are_planned_and_copied(spark):
     rows = [(doc_id, text, None, ["a", "b", None][len(text or "") % 3]) for doc_id, text in odd_rows()]
     given = documents(spark, [*rows, (90, "left out", None, "unweighed"), (91, None, None, "wordless")])
