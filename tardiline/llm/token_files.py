@@ -8,7 +8,8 @@ A token folder holds
 
     shards/*.tok    the documents; by file name and then by position they are in ascending `doc_id` order
     index/          Parquet, a row per shard: `shard`, `n_documents`, `n_tokens` and `start`, the tokens before it
-    manifest.json   the totals and the id of every rank; written last, so a folder without it is incomplete
+    manifest.json   the totals, the id of every rank and the name of the shards' folder. It is written last, so a
+                    folder without it is incomplete; written again, that gets its shards in `shards-2`, and so on
 
 and a shard, little-endian throughout,
 
@@ -81,12 +82,15 @@ def write_token_files(
     `shard_tokens`; documents are never split. Other columns are ignored, and no rows give a folder without shards.
     """
     spark = documents.sparkSession
-    if files.exists(spark, f"{folder}/shards"):
+    if files.exists(spark, f"{folder}/manifest.json"):
         raise FileExistsError(f"{folder} already holds token files")
+    shard_folder, attempt = "shards", 1
+    while files.exists(spark, f"{folder}/{shard_folder}"):
+        shard_folder = f"shards-{(attempt := attempt + 1)}"
     definition = Path(tokenizer_path).read_text()
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids)
-    shards = files.task_location(spark, f"{folder}/shards")
+    shards = files.task_location(spark, f"{folder}/{shard_folder}")
 
     with scratch_scope(spark):
         tokenized = write_parquet(_tokenize(documents, definition, end_id, id_type), scratch_folder(spark, "tokens"))
@@ -109,7 +113,7 @@ def write_token_files(
         index = scan_groups(written, [], ["shard"], {"start": sum_before(F.col("n_tokens"))})
         totals = write_parquet(index, f"{folder}/index").agg(F.sum("n_documents"), F.sum("n_tokens")).first()
     manifest = {"n_documents": totals[0] or 0, "n_tokens": totals[1] or 0, "end_id": end_id, "id_of_rank": by_frequency}
-    files.write_json(spark, f"{folder}/manifest.json", manifest)
+    files.write_json(spark, f"{folder}/manifest.json", {"shards": shard_folder, **manifest})
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +121,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` is binary, little-endian unsigned 32-bit numbers, ready for `numpy.frombuffer`.
     """
-    id_of_rank = np.array(files.read_json(spark, f"{folder}/manifest.json")["id_of_rank"], "<u4")
-    shards = files.task_location(spark, f"{folder}/shards")
+    manifest = files.read_json(spark, f"{folder}/manifest.json")
+    id_of_rank = np.array(manifest["id_of_rank"], "<u4")
+    shards = files.task_location(spark, f"{folder}/{manifest.get('shards', 'shards')}")
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(shards)

@@ -80,6 +80,13 @@ def test_damage_is_noticed_and_a_folder_is_not_overwritten(spark, folder, vocabu
         write_token_files(documents(spark, ROWS), str(folder), vocabulary, end_id=1)
 
 
+def test_a_folder_whose_write_was_cut_off_can_be_written_again(spark, vocabulary, encode, tmp_path):
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "shards/0000009-0000000.tok").write_bytes(b"made-up remains")
+    write_token_files(documents(spark, [(1, "again")]), str(tmp_path), vocabulary, end_id=1)
+    assert values(read_token_files(spark, str(tmp_path)), "ids") == [encode("again").tobytes()]
+
+
 def test_no_documents_give_an_empty_folder(spark, vocabulary, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary, end_id=1)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
