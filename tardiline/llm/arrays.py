@@ -4,6 +4,7 @@ A ragged array is a pair of flat values and offsets: item i is `values[offsets[i
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,14 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             first = end
 
 
+def stretches(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever one of these columns changes."""
+    for batch in filter(len, batches):
+        changes = np.any([np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in columns], axis=0)
+        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield batch[first:end]
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts or binary values without nulls as a ragged array of bytes, which are not copied."""
     if not len(strings):

@@ -10,7 +10,7 @@ second pass the blocks spell out those n-grams, and Spark counts them by their t
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -117,7 +117,8 @@ def count_frequent_phrases(
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of one language. Each word is followed by a blank or, at the end of its piece, a line break."""
-    for texts in arrays.bounded(_stretches((batch.sort_by("lang") for batch in batches), "lang"), "text"):
+    by_language = arrays.stretches((batch.sort_by("lang") for batch in batches), "lang")
+    for texts in arrays.bounded(by_language, "text"):
         words = Words.of(texts["text"], _RULE)
         marks = np.flatnonzero(np.isin(arrays.flat_bytes(texts["text"])[0], list(_PIECE_ENDS), kind="table"))
         followers = np.full(len(words.starts) + 1, _BLANK, np.uint8)
@@ -178,7 +179,7 @@ def _summarize_blocks(max_words: int, n_parts: int, batches: Iterator[pa.RecordB
 
 def _answer_blocks(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each partition's summaries, and give every block those of its keys that survive."""
-    stretches = _stretches(arrays.bounded(batches, "keys"), "part", "is_question")
+    stretches = arrays.stretches(arrays.bounded(batches, "keys"), "part", "is_question")
     for _, of_part in groupby(stretches, lambda rows: rows["part"][0].as_py()):
         merged = MisraGries()
         for rows in of_part:
@@ -211,14 +212,6 @@ def _count_survivors(max_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
             )
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut wherever one of these columns changes."""
-    for batch in filter(len, batches):
-        changes = np.any([np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in columns], axis=0)
-        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            yield batch[first:end]
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Rows of megabytes, copied out of their batch one at a time."""
     return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))

@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,10 @@ _SUBWORD_PIECES = r" ?\p{L}+| ?\p{N}+| ?[^ \n\p{L}\p{N}]+"
 _LONGEST_PIECE = 256
 _LONGEST_COMMON_WORD = 64
 _WINDOWS_PER_STEP = 192
+# The first phase starts from random weights, and gets further in many small steps.
+_WINDOWS_PER_EARLY_STEP = 32
 _PHASE_GROWTH = 8
+_MOST_TASKS = 1 << 16
 _FIXED_POINT = 2**24
 _SCORED = "doc_id bigint, n_tokens bigint, score double, n_common bigint, common_gain double, rare array<binary>"
 
@@ -42,16 +46,14 @@ _SCORED = "doc_id bigint, n_tokens bigint, score double, n_common bigint, common
 class Training:
     """How the model is fitted.
 
-    A task descends on about `shard_words` words, or more if a phase would need over `most_shards`. A corpus is passed
-    over once, or up to `most_epochs` times if it has fewer than `least_words`. `common_words` bounds the broadcast.
+    A corpus of any size is passed over `passes` times, in shards of about `shard_words` words. `common_words` bounds
+    the broadcast.
     """
 
     network: Network = Network()
     rate: float = 0.01
     shard_words: int = 500_000
-    most_shards: int = 4096
-    least_words: int = 1_500_000
-    most_epochs: int = 32
+    passes: int = 1
     common_words: int = 1_000_000
     seed: int = 0
 
@@ -82,9 +84,9 @@ class Vocabulary:
         mass = np.bincount(classes, smoothed)
         return cls(rows.astype(np.int32), classes, np.log10(smoothed / mass[classes]))
 
-    def steps(self, windows: np.ndarray, stride: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """The windows in batches that fit a processor's cache: their slice, input rows and target tokens."""
-        count = -(-len(windows) // _WINDOWS_PER_STEP)
+    def steps(self, windows: np.ndarray, stride: int, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The windows in batches of at most `size`: their slice, input rows and target tokens."""
+        count = -(-len(windows) // size)
         # Taking every so-many-th window mixes the documents within a batch.
         for chosen in (slice(first, None, count) for first in range(count)):
             yield chosen, self.rows.take(windows[chosen, :-1]), windows[chosen, -stride:]
@@ -108,7 +110,8 @@ class LanguageModel:
 
         `score` is the model's log10 probability of the whole text. The rest count words and the end: `base_score`
         is their log10 probability by the training counts, each raised by a half. A null or wordless text is just the
-        end. Repeated rows are scored alike, and other columns are ignored.
+        end. Repeated rows are scored alike, and other columns are ignored. A word of over 256 characters is cut into
+        subwords 256 characters at a time, and none of it is left out.
         """
         scored = materialize(self._score_texts(documents).withColumn("row", F.monotonically_increasing_id()), "scores")
         rare = scored.select("row", F.explode("rare").alias("word")).join(self.word_counts, "word")
@@ -136,7 +139,7 @@ class LanguageModel:
                 tokens = subwords.get().encode_chunks(words, offsets)
                 windows, counted, window_offsets = network.windows(*tokens, len(vocabulary.rows) - 1)
                 logs = np.empty(len(windows))
-                for chosen, inputs, targets in vocabulary.steps(windows, network.stride):
+                for chosen, inputs, targets in vocabulary.steps(windows, network.stride, _WINDOWS_PER_STEP):
                     of_class = np.log10(network.probabilities(weights, inputs, vocabulary.classes.take(targets)))
                     logs[chosen] = np.vecdot(of_class + vocabulary.log_shares.take(targets), counted[chosen])
 
@@ -177,41 +180,44 @@ def train_language_model(documents: DataFrame, ranks_path: str, settings: Traini
     vocabulary = Vocabulary.from_counts(counts, begins_word, settings.network)
     weights = settings.network.initial_weights(settings.seed)
     for phase, shards in enumerate(_phases(texts, n_tokens, settings)):
-        weights = _descend(shards, subwords, vocabulary, settings.network, weights, settings.rate / (1 + phase))
+        weights = _descend(shards, subwords, vocabulary, settings, weights, phase)
     n_distinct += min(1, n_documents)
     return LanguageModel(settings, subwords, vocabulary, weights, word_counts, n_documents, n_tokens, n_distinct)
 
 
 def _phases(texts: DataFrame, n_words: int, settings: Training) -> Iterator[DataFrame]:
     """Deal every pass over every text into one phase, and there into one shard, in an order drawn by hash."""
-    epochs = min(settings.most_epochs, max(1, math.ceil(settings.least_words / max(1, n_words))))
-    total, done = epochs * n_words, 0
-    passes = texts.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    total, done = settings.passes * n_words, 0
+    passes = texts.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.passes))))
     drawn = passes.select("text", lottery_number(settings.seed, "doc_id", "epoch", F.length("text")).alias("lot"))
     while done < total:
         until = min(total, max(settings.shard_words, _PHASE_GROWTH * done))
-        shards = min(settings.most_shards, math.ceil((until - done) / settings.shard_words))
+        shards = math.ceil((until - done) / settings.shard_words)
         due = drawn.where(F.pmod("lot", F.lit(total)).between(done, until - 1))
-        dealt = due.repartitionById(shards, F.pmod(F.hash("lot"), F.lit(shards)))
-        yield dealt.sortWithinPartitions("lot", "text").select("text")
+        due = due.withColumn("shard", F.pmod(F.hash("lot"), F.lit(shards)))
+        dealt = due.repartitionById(min(shards, _MOST_TASKS), "shard")
+        yield dealt.sortWithinPartitions("shard", "lot", "text").select("shard", "text")
         done = until
 
 
 def _descend(
-    shards: DataFrame, subwords: PerWorker, vocabulary: Vocabulary, network: Network, weights: np.ndarray, rate: float
+    shards: DataFrame, subwords: PerWorker, vocabulary: Vocabulary, settings: Training, weights: np.ndarray, phase: int
 ) -> np.ndarray:
     """The mean of the weights that the shards reach, summed in fixed point so that their order doesn't matter."""
+    network, step_size = settings.network, _WINDOWS_PER_STEP if phase else _WINDOWS_PER_EARLY_STEP
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam = Adam(weights, rate)
-        for batch in arrays.bounded(batches, "text"):
+    def descend_on(shard: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        adam = Adam(weights, settings.rate / (1 + phase))
+        for batch in arrays.bounded(shard, "text"):
             tokens = subwords.get().encode_chunks(*_spaced_words(batch["text"]))
             windows, counted, _ = network.windows(*tokens, len(vocabulary.rows) - 1)
-            for chosen, inputs, targets in vocabulary.steps(windows, network.stride):
+            for chosen, inputs, targets in vocabulary.steps(windows, network.stride, step_size):
                 adam.step(network.gradient(adam.weights, inputs, vocabulary.classes.take(targets), counted[chosen]))
-        if adam.steps:
-            fixed = (adam.weights * _FIXED_POINT).astype(np.int64)
-            yield pa.record_batch({"at": np.arange(len(fixed)), "value": fixed})
+        return pa.record_batch({"at": np.arange(len(weights)), "value": (adam.weights * _FIXED_POINT).astype(np.int64)})
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby(arrays.stretches(batches, "shard"), lambda rows: rows["shard"][0].as_py()):
+            yield descend_on(shard)
 
     reached = shards.mapInArrow(descend, "at bigint, value bigint").groupBy("at")
     means = reached.agg((F.sum("value") / F.count("*") / _FIXED_POINT).alias("mean")).toArrow().sort_by("at")

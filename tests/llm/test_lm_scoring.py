@@ -8,16 +8,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+import tiktoken
 
-from tardiline.llm import queries
+from tardiline.llm import lm_scoring, queries
 from tardiline.llm.attention import Network
+from tardiline.llm.byte_bpe import read_ranks
 from tardiline.llm.corpus import tokenizer_file
 from tardiline.llm.lm_scoring import Training, train_language_model
 from tests.llm.samples import documents, in_order, odd_rows, words
 from tests.support import duckdb_over, sample_data, values
 
 SMALL = Network(inputs=9, width=4, hidden=5, classes=3, context=6, stride=4)
-SETTINGS = Training(common_words=4)
+SETTINGS = Training(passes=32, common_words=4)
 PAIRS = {"red": "fox", "blue": "bird", "green": "frog", "black": "cat"}
 
 
@@ -110,6 +112,36 @@ def test_odd_rows_get_the_exact_baseline_although_few_words_are_broadcast(spark,
     assert [by_id[2], by_id[4]] == pytest.approx([by_id[3]] * 2, rel=1e-5)
 
 
+def test_scores_equal_a_plain_pass_that_predicts_one_token_at_a_time(spark, model):
+    ranks, network, vocabulary = read_ranks(tokenizer_file(queries.BYTE_VOCABULARY)), SETTINGS.network, model.vocabulary
+    pieces = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
+    encoding, end = tiktoken.Encoding("plain", pat_str=pieces, mergeable_ranks=ranks, special_tokens={}), len(ranks)
+
+    def plain_score(text):
+        tokens = [token for word in words(text) for token in encoding.encode_ordinary(f" {word.decode()}")] + [end]
+        past, total = [end] * (network.context + 1 - network.stride), 0.0
+        for place, token in enumerate(tokens):
+            seen = past[place - place % network.stride :]
+            inputs = vocabulary.rows[[seen + [0] * (network.context - len(seen))]]
+            by_place = network.probabilities(model.weights, inputs, vocabulary.classes[[[token] * network.stride]])
+            total += math.log10(by_place[0, place % network.stride]) + vocabulary.log_shares[token]
+            past.append(token)
+        return total
+
+    texts = [None, "x", phrases(3), "Ünseen WORDS, 12 345.6 日本語 " * 9]
+    scores = [score for _, score in values(model.score(documents(spark, list(enumerate(texts)))), "doc_id", "score")]
+    assert scores == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
+
+
+def test_shards_that_share_a_task_descend_apart(spark, training, monkeypatch):
+    def weights_with(tasks):
+        monkeypatch.setattr(lm_scoring, "_MOST_TASKS", tasks)
+        ranks = tokenizer_file(queries.BYTE_VOCABULARY)
+        return train_language_model(documents(spark, training), ranks, Training(shard_words=4000)).weights
+
+    assert (weights_with(2) == weights_with(64)).all()
+
+
 def test_the_model_does_not_depend_on_partitions(spark, model, training):
     dealt_anew = documents(spark, training).repartition(5)
     again = train_language_model(dealt_anew, tokenizer_file(queries.BYTE_VOCABULARY), SETTINGS)
