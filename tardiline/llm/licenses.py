@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from tardiline.llm.corpus import lower_ascii
 
 UNKNOWN = "unknown"
+GAP = "..."
 # From the least to the most demanding.
 CATEGORIES = ("none", "public-domain", "permissive", "weak-copyleft", "copyleft", UNKNOWN, "restricted", "reserved")
 
 
 class Rule(NamedTuple):
-    """A licence and the sentences, in order, that state it. A name that ends in `?` may be absent."""
+    """A licence and the sentences, in order, that state it. A name that ends in `?` may be absent.
+
+    `GAP` stands for a few sentences of any kind.
+    """
 
     license: str
     category: str
@@ -32,6 +36,11 @@ _CUES = (
     *("licen[cs]", "copyright", "reserved", "permission", "warrant", r"public\W+domain", "redistribut", "endorse"),
     *(r"creative\W*commons", "gpl", r"cc\W+by", "cc0", r"under\W+(?:the\W+)?(?:mit|bsd|isc|apache|mpl|epl)\b"),
 )
+# Cues are everyday words too. A normalised sentence that is not a known one counts only if it has one of these.
+_LEGAL_TERMS = (
+    r"\b(?:licensed under|license (?:agreement|terms)|terms of (?:this )?license|copyright|[al]?gpl|gfdl|cc by|cc0"
+    r"|(?:apache|artistic|bsd|isc|mit|open source|public|software) license|[em]pl \d)\b"
+)
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)(?<!\binc\.)[\"')]*\s+|\n[\s*#/;-]*\n|(?=spdx-licen[cs]e-identifier)"
 # Spellings that mean the same, applied in this order to lower-case sentences.
 _EQUIVALENTS = (
@@ -40,6 +49,7 @@ _EQUIVALENTS = (
     (r"(?:[^a-z0-9.]|(?<!\d)\.|\.(?!\d))++", " "),
     (r"(?:\bversion |\bv ?|(?<=gpl)v)(?=\d)", " "),
     (r"(?<=\d)\.0\b", ""),
+    (r"(?<!not )\b(mit|isc|bsd|[al]?gpl) licensed\b", "licensed under $1"),
     (r"(?:gnu )?affero general public license", "agpl"),
     (r"(?:gnu )?(?:lesser|library) general public license", "lgpl"),
     (r"(?:gnu )?general public license", "gpl"),
@@ -58,7 +68,7 @@ _EQUIVALENTS = (
 _GRANT = (
     r"(?:(?<!not |never |no longer |not be |n t )"
     r"\b(?:licensed|released|distributed|published|available|provided|shared|modify (?:it|this document))"
-    r" under(?: terms(?: and conditions)? of)?|subject to terms of|governed by|spdx license identifier|^license)"
+    r" under(?: terms(?: and conditions)? of)?|subject to(?: terms of)?|governed by|spdx license identifier|^license)"
     r"(?: [a-z0-9. ]{1,40}? (?:or|and)(?: under)?)?? "
 )
 # SPDX identifier, category, and the licence's normalised name.
@@ -66,15 +76,21 @@ _NAMED = (
     ("AGPL-3.0", "copyleft", r"agpl (?:license )?3"),
     ("GPL-3.0", "copyleft", r"gpl (?:license )?3"),
     ("GPL-2.0", "copyleft", r"gpl (?:license )?2"),
-    ("GPL", "copyleft", r"gpl(?! (?:license )?[23]\b)"),
+    ("GPL-1.0", "copyleft", r"gpl (?:license )?1"),
+    ("GPL", "copyleft", r"gpl(?! (?:license )?[123]\b)"),
     ("GFDL", "copyleft", r"gfdl"),
     ("LGPL-3.0", "weak-copyleft", r"lgpl (?:license )?3"),
     ("LGPL-2.1", "weak-copyleft", r"lgpl (?:license )?2\.1"),
+    ("LGPL-2.0", "weak-copyleft", r"lgpl (?:license )?2(?!\.1)"),
+    ("LGPL", "weak-copyleft", r"lgpl(?! (?:license )?[23]\b)"),
+    ("MPL-1.1", "weak-copyleft", r"mpl (?:license )?1\.1"),
     ("MPL-2.0", "weak-copyleft", r"mpl (?:license )?2"),
     ("EPL-2.0", "weak-copyleft", r"epl (?:license )?2"),
     ("Apache-2.0", "permissive", r"apache (?:software )?(?:license )?2"),
     ("BSD-3-Clause", "permissive", r"(?:bsd 3 clause|3 clause bsd|new bsd)"),
     ("BSD-2-Clause", "permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("BSD", "permissive", r"bsd(?! [23] clause)"),
+    ("Artistic", "weak-copyleft", r"artistic license"),
     ("MIT", "permissive", r"mit"),
     ("ISC", "permissive", r"isc"),
     ("CC-BY-NC-ND", "restricted", r"cc by nc nd"),
@@ -86,8 +102,22 @@ _NAMED = (
     ("CC0-1.0", "public-domain", r"(?:cc )?cc0"),
     ("Unlicense", "public-domain", r"unlicense"),
 )
+# A licence's own text is known by its title, which may carry a date, and a sentence that soon follows.
+_EDITION = r"(?:(?: [\d.]+){0,2} [a-z]+ \d{4}\b|$)"
+_OPENINGS = {
+    **dict.fromkeys(["AGPL-3.0", "GPL-3.0", "GPL-2.0", "GPL-1.0", "GFDL"], "verbatim-copies"),
+    **dict.fromkeys(["LGPL-3.0", "LGPL-2.1", "LGPL-2.0"], "verbatim-copies"),
+    **dict.fromkeys(["Apache-2.0", "MPL-2.0", "MPL-1.1"], "defines-license"),
+    "Artistic": "artistic-control",
+}
 # The known sentences: grants that name a licence, and the telling parts of the licence texts themselves.
-SENTENCES = {f"grants-{name}": rf"{_GRANT}{pattern}\b" for name, _, pattern in _NAMED} | {
+SENTENCES = {
+    **{f"grants-{name}": rf"{_GRANT}{pattern}\b" for name, _, pattern in _NAMED},
+    **{f"heads-{name}": rf"^{pattern}{_EDITION}" for name, _, pattern in _NAMED if name in _OPENINGS},
+    "verbatim-copies": r"permitted to copy and distribute verbatim copies of this license document",
+    "defines-license": r"\blicense (?:means this document|shall mean terms and conditions for use)",
+    "artistic-control": r"maintains some semblance of artistic control",
+    "portions-created": r"^portions created by .{0,80}are copyright",
     "free-of-charge": r"permission is hereby granted free of charge to person obtaining copy",
     "include-notice": r"copyright notice and this permission notice shall be included in all copies",
     "with-or-without-fee": r"distribute this software for purpose with or without fee is hereby granted",
@@ -110,6 +140,8 @@ RULES = (
     Rule("MIT-0", "permissive", ["rights-reserved?", "free-of-charge", "as-is"]),
     Rule("ISC", "permissive", ["rights-reserved?", "with-or-without-fee", "as-is?"]),
     Rule("Unlicense", "public-domain", ["unencumbered", "dedication"]),
+    Rule("MPL-1.1", "weak-copyleft", ["grants-MPL-1.1", GAP, "portions-created", "rights-reserved"]),
+    *(Rule(name, kind, [f"heads-{name}", GAP, _OPENINGS[name]]) for name, kind, _ in _NAMED if name in _OPENINGS),
     *(Rule(name, category, [f"grants-{name}"]) for name, category, _ in _NAMED),
     Rule("Public-Domain", "public-domain", ["dedication"]),
     Rule("All-Rights-Reserved", "reserved", ["rights-reserved"]),
@@ -124,7 +156,7 @@ def scan_licenses(
     `licenses` are distinct and sorted, and `category` is the most demanding of theirs. `sentence_ids` names, in order,
     what each sentence about licensing was taken for, or says `unknown`; a text that has such sentences but meets no
     rule has the category `unknown`. A null or empty text has no licences and the category `none`. Repeated rows give
-    repeated results, and other columns are ignored.
+    repeated results, other columns are ignored, and an empty table gives no rows.
     """
     cue = "|".join(_CUES)
     # Most texts have no cue. Testing two letters before trying the alternatives makes finding that out much cheaper.
@@ -157,7 +189,8 @@ def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
         for name, pattern in known.items()
     ]
     found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
-    return F.transform(F.array(found), lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])))[0]
+    unnamed = F.when(sentence.rlike(_LEGAL_TERMS), F.lit([UNKNOWN])).otherwise(F.array())
+    return F.transform(F.array(found), lambda names: F.when(F.size(names) > 0, names).otherwise(unnamed))[0]
 
 
 def _rules_met(names: Column, rules: Sequence[Rule]) -> Column:
@@ -184,4 +217,6 @@ def _rules_met(names: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _step(name: str) -> str:
+    if name == GAP:
+        return "(?:<[^>]*>){0,8}?"
     return rf"(?:\Q<{name.removesuffix('?')}>\E){'?' * name.endswith('?')}"

@@ -1,8 +1,12 @@
 """Licence statements in made-up documents; the holders named in them don't exist."""
 
+import random
+import re
+
 import pytest
+import regex
 
-from tardiline.llm import queries
+from tardiline.llm import licenses, queries
 from tardiline.llm.licenses import Rule, scan_licenses
 from tests.llm.samples import documents, odd_rows, prose
 from tests.support import duckdb_over, physical_plan, sample_data, values
@@ -15,6 +19,10 @@ ENDORSE = "3. The name of the author may not be used to endorse or promote produ
 HEADER = "Copyright (c) 2020 Example Inc. All rights reserved."
 FREE = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+VERBATIM = (
+    "Copyright (C) 2007 Example Inc. <https://example.org/>\n"
+    "Everyone is permitted to copy and distribute verbatim copies of this license document."
+)
 
 CASES = {
     "Released under the MIT Licence.": (["MIT"], "permissive"),
@@ -35,6 +43,14 @@ CASES = {
     f"{FREE}, subject to these conditions: {NOTICE}": (["MIT"], "permissive"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "We discussed the Apache License 2.0 at MIT.": ([], "unknown"),
+    "Licensed under the BSD license.": (["BSD"], "permissive"),
+    "A small, MIT licensed parser.": (["MIT"], "permissive"),
+    "It is licensed under the LGPL version 2 or later.": (["LGPL-2.0"], "weak-copyleft"),
+    f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n{VERBATIM}": (["LGPL-3.0"], "weak-copyleft"),
+    f"GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n{VERBATIM}": (["LGPL-2.0"], "weak-copyleft"),
+    "The contents of this file are subject to the Mozilla Public License Version 1.1. Portions created by Example are "
+    "Copyright (C) 2001 Example. All Rights Reserved.": (["MPL-1.1"], "weak-copyleft"),
+    "He asked permission to leave. His driving licence was reserved for later.": ([], "none"),
     "Submit the form to the committee.": ([], "none"),
     f"{prose(50_000, 1)} released under the MIT license {prose(50_000, 2)}": (["MIT"], "permissive"),
 }
@@ -50,6 +66,43 @@ def test_statements_are_recognised_and_mentions_are_not(scanned, number):
     assert scanned[number][1:3] == list(CASES.values())[number]
 
 
+def plain_scan(text):
+    """The same tables, applied sentence by sentence and rule by rule."""
+    names = []
+    for sentence in regex.split(licenses._SENTENCE_END, text.lower()):
+        if re.search("|".join(licenses._CUES), sentence):
+            for spelling, meaning in licenses._EQUIVALENTS:
+                sentence = regex.sub(spelling, meaning.replace("$", "\\"), sentence)
+            matches = {name: regex.search(pattern, sentence.strip()) for name, pattern in licenses.SENTENCES.items()}
+            known = [name for _, name in sorted((match.start(), name) for name, match in matches.items() if match)]
+            names += known or ["unknown"] * bool(re.search(licenses._LEGAL_TERMS, sentence))
+
+    def end_of(steps, at):
+        if not steps:
+            return at
+        step, is_next = steps[0], rest[at : at + 1] == [steps[0].rstrip("?")]
+        skips = [skip for skip in range(9) if None not in rest[at : at + skip]]
+        lengths = skips if step == licenses.GAP else [1] * is_next + [0] * step.endswith("?")
+        return next(filter(None, (end_of(steps[1:], at + length) for length in lengths)), None)
+
+    rest, met = list(names), []
+    for rule in licenses.RULES:
+        for start in range(len(rest)):
+            if end := end_of(rule.sentences, start):
+                rest[start:end] = [None] * (end - start)
+                met.append(rule)
+    category = max((rule.category for rule in met), key=licenses.CATEGORIES.index, default="unknown")
+    return sorted({rule.license for rule in met}), category if names else "none", names
+
+
+def test_generated_texts_agree_with_a_plain_scan(spark):
+    draw = random.Random(1)
+    parts = [*list(CASES)[:-1], HEADER, PERMITTED, SOURCE, BINARY, ENDORSE, FREE, NOTICE, prose(9, 1)]
+    texts = [draw.choice([" ", "\n\n"]).join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(300)]
+    found = values(scan_licenses(documents(spark, list(enumerate(texts)))))
+    assert [row[1:] for row in found] == list(map(plain_scan, texts))
+
+
 def test_odd_rows_have_no_licence(spark):
     found = values(scan_licenses(documents(spark, odd_rows())), "licenses", "category", "sentence_ids")
     assert found == [([], "none", [])] * len(odd_rows())
