@@ -1,18 +1,20 @@
 """Approximate nearest neighbours with forests of random-projection trees.
 
-The vectors are dealt by hash into shards of bounded size, so that no cluster of them can overload a task, and
-every shard gets a forest of its own. A query descends all trees of a forest through one priority queue, which always
-opens the branch that it is least far from; the vectors in the leaves it reaches are then ranked by their exact
-distance. Blocks of queries visit every shard, and only each shard's best few are shuffled.
+The trees' upper levels are shared: one `Router`, fitted on a sample, parts the vectors into cells of about a shard
+each. A cell that many equal vectors overfill is dealt by hash into several shards. Every shard gets a forest of its
+own. A query descends through a priority queue, which always opens the branch that it is least far from: first to the
+cells that it visits, then in each through all trees. The vectors in the leaves it reaches are ranked by their exact
+distance, and only each shard's best few are shuffled.
 
-How many leaves a query needs depends on the data: few where vectors cluster, many where they fill the space
-evenly. So each forest measures its recall against brute force when it is built, and sets that number by it.
+How many cells and leaves a query needs depends on the data: few where vectors cluster, many where they fill the space
+evenly. So router and forests measure their recall against brute force when they are built, and set those numbers by it.
 """
 
 import heapq
 import io
 import math
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import islice
 
@@ -22,15 +24,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardiline.functions.draws import lottery_number
+from tardiline.llm import arrays
+from tardiline.operators.joins import shuffle_partitions
 from tardiline.operators.scratch import materialize, scratch_folder
 
-_INDEX = "dimensions int, part bigint, forest binary"
+# A row with a `cell` holds a shard's forest, and one without holds a router.
+_INDEX = "dimensions int, cell bigint, part bigint, trees binary"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_LOTS = 2**52
+_LEAST_SAMPLES_PER_CELL = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of an index, and the `recall` of the `k` nearest that it is tuned to on `probes` of each shard."""
+    """The shape of an index, and the `recall` of the `k` nearest that its router and forests are tuned to on `probes`.
+
+    A recall of 1 is the exact way: nothing is tuned, and a query is compared with every vector. The routers are fitted
+    on a sample of about `sample_components` numbers in all, which also bounds their size.
+    """
 
     k: int = 10
     recall: float = 0.98
@@ -38,6 +49,7 @@ class ForestSettings:
     leaf_size: int = 48
     shard_size: int = 16_384
     probes: int = 64
+    sample_components: int = 1 << 22
     seed: int = 0
 
 
@@ -78,22 +90,17 @@ class Forest:
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the k nearest vectors found, other than those with the query's id."""
-        is_candidate = np.zeros(len(self.ids), bool)
-        is_candidate[np.concatenate(list(islice(self._leaves(query), int(self.leaves_to_visit))))] = True
+        is_candidate = np.full(len(self.ids), self.leaves_to_visit >= self.thresholds.size)
+        if not is_candidate[0]:
+            is_candidate[np.concatenate(list(islice(self._leaves(query), int(self.leaves_to_visit))))] = True
         rows, distances = self._rank(np.flatnonzero(is_candidate & (self.ids != query_id)), query, k)
         return self.ids[rows], distances
 
     def _leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows of all trees' leaves, by the summed squared distances to the planes that the query must cross."""
-        (trees, leaves), count = self.thresholds.shape, len(self.ids)
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < leaves:
-                margin = float(self.normals[tree, node] @ query - self.thresholds[tree, node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self.leaf_order[tree, (node - leaves) * count // leaves : (node - leaves + 1) * count // leaves]
+        """The rows of all trees' leaves, nearest first."""
+        leaves, count = self.thresholds.shape[1], len(self.ids)
+        for tree, leaf in _nearest_leaves(self.normals, self.thresholds, query):
+            yield self.leaf_order[tree, leaf * count // leaves : (leaf + 1) * count // leaves]
 
     def _rank(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         differences = self.vectors.take(rows, axis=0)
@@ -105,6 +112,8 @@ class Forest:
 
     def _leaves_needed(self, shuffled_rows: np.ndarray, settings: ForestSettings) -> int:
         """After how many leaves the probes have met the wanted share of their true neighbours."""
+        if settings.recall >= 1:
+            return self.thresholds.size
         found_after = []
         for probe in shuffled_rows[: settings.probes]:
             query = self.vectors[probe]
@@ -118,64 +127,192 @@ class Forest:
         return max(settings.trees, math.ceil(np.quantile(found_after or [0], settings.recall)))
 
 
+@dataclass(frozen=True)
+class Router:
+    """One tree whose leaves are the cells, how many vectors each holds, and how many cells a query visits."""
+
+    normals: np.ndarray
+    thresholds: np.ndarray
+    sizes: np.ndarray
+    cells_to_visit: int
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector."""
+        return np.array([next(_nearest_leaves(self.normals, self.thresholds, one))[1] for one in vectors], np.int64)
+
+    def filled_cells(self, query: np.ndarray) -> Iterator[int]:
+        """All cells that hold a vector, nearest first."""
+        return (cell for _, cell in _nearest_leaves(self.normals, self.thresholds, query) if self.sizes[cell])
+
+    def visits(self, query: np.ndarray, k: int) -> list[int]:
+        """The tuned number of cells, and more for as long as they hold no k vectors besides the query."""
+        cells = []
+        for cell in self.filled_cells(query):
+            cells.append(cell)
+            if len(cells) >= self.cells_to_visit and self.sizes[cells].sum() > k:
+                break
+        return cells
+
+
 def build_index(
     embeddings: DataFrame, settings: ForestSettings = ForestSettings(), folder: str | None = None
 ) -> DataFrame:
     """Index every usable row, and store the index in a new Parquet `folder`, by default a scratch one.
 
     A row is unusable if its `vec_id` is null, or its `embedding` is null, empty, zero or holds a null or non-finite
-    component. Vectors of different lengths are indexed apart and never compared. Other columns are ignored.
+    component. Vectors of different lengths are indexed apart and never compared. Other columns are ignored, and an
+    empty table gives an empty index.
     """
 
     def grow(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("vec_id", "ascending"), ("lot", "ascending")])
-        vectors = shard["vector"].combine_chunks().flatten().to_numpy().reshape(shard.num_rows, -1)
-        stored = io.BytesIO()
-        np.savez(stored, **vars(Forest.grow(shard["vec_id"].to_numpy(), vectors, settings)))
-        return pa.table({"dimensions": [key[0]], "part": [key[1]], "forest": [stored.getvalue()]})
+        forest = Forest.grow(shard["vec_id"].to_numpy(), _matrix(shard["vector"].combine_chunks()), settings)
+        return pa.table({"dimensions": [key[0]], "cell": [key[1]], "part": [key[2]], "trees": [_packed(forest)]})
 
-    spark = embeddings.sparkSession
+    spark, vectors = embeddings.sparkSession, _usable(embeddings, settings.seed)
     folder = folder or f"{scratch_folder(spark, 'forests')}/index"
-    shards = _deal(_usable(embeddings), settings.shard_size, settings.seed).groupBy("dimensions", "part")
-    shards.applyInArrow(grow, _INDEX).write.option("maxRecordsPerFile", 1).parquet(folder)
+    routers, probes = _fit_routers(vectors, settings)
+    placed = materialize(_in_home_cells(vectors, routers), "placed-vectors")
+    tuned = [(size, None, None, _packed(_tune(routers[size], probes[size], placed, settings))) for size in routers]
+    forests = _deal(placed, settings.shard_size).groupBy("dimensions", "cell", "part").applyInArrow(grow, _INDEX)
+    forests.union(spark.createDataFrame(tuned, _INDEX)).write.option("maxRecordsPerFile", 1).parquet(folder)
     return spark.read.schema(_INDEX).parquet(folder)
 
 
+def route_queries(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Every distinct usable query row, once for each `cell` that it visits."""
+    stored = index.where(F.isnull("cell")).select("dimensions", "trees").collect()
+    routers = {size: Router(**np.load(io.BytesIO(trees))) for size, trees in stored}
+
+    @F.arrow_udf("array<bigint>")
+    def visits(vectors: pa.Array) -> pa.Array:
+        arriving = (vector.values.to_numpy() for vector in vectors)
+        cells = [routers[len(query)].visits(query, k) if len(query) in routers else [0] for query in arriving]
+        return pa.array(cells, pa.list_(pa.int64()))
+
+    return _usable(queries, 0).distinct().withColumn("cell", F.explode(visits("vector")))
+
+
 def search_index(index: DataFrame, queries: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
     """The k nearest found for every usable query row: `query_id`, `rank`, `vec_id` and the Euclidean `score`.
 
     Ties go to the smaller id, and no row with the query's own id is a candidate. Repeated index rows are separate
-    candidates; query rows that share an id share one ranking.
+    candidates; query rows that share an id share one ranking. Without queries or candidates there are no rows.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stored, block in (pair for batch in batches for pair in zip(batch["forest"], batch["queries"])):
+        for stored, block in (pair for batch in batches for pair in zip(batch["trees"], batch["queries"])):
             forest = Forest(**np.load(io.BytesIO(stored.as_py())))
-            query_ids, vectors = block.values.field("vec_id").to_numpy(), block.values.field("vector")
-            vectors = vectors.flatten().to_numpy().reshape(len(query_ids), -1)
+            query_ids, vectors = block.values.field("vec_id").to_numpy(), _matrix(block.values.field("vector"))
             ids, scores = zip(*(forest.search(*query, k) for query in zip(query_ids, vectors)))
             columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
             yield pa.record_batch(columns, schema=_FOUND)
 
-    dealt = _deal(_usable(queries).distinct(), block_size, 0)
-    blocks = dealt.groupBy("dimensions", "part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    visits = blocks.drop("part").join(index.select("dimensions", "part"), "dimensions")
+    cell, shards = ["dimensions", "cell"], index.dropna(subset="cell")
+    dealt = _deal(materialize(route_queries(index, queries, k), "routed-queries"), block_size)
+    blocks = dealt.groupBy(*cell, "part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+    visits = blocks.drop("part").join(shards.select(*cell, "part"), cell)
     # A visit is few bytes but much work, so the number of tasks is set rather than left to follow the size.
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = visits.repartition(tasks, "dimensions", "part").join(index.hint("merge"), ["dimensions", "part"])
+    visits = visits.repartition(shuffle_partitions(index), *cell, "part").join(shards.hint("merge"), [*cell, "part"])
     found = visits.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _nearest_leaves(normals: np.ndarray, thresholds: np.ndarray, query: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Every tree and leaf, by the summed squared distances to the planes that the query must cross."""
+    trees, leaves = thresholds.shape
+    queue = [(0.0, tree, 1) for tree in range(trees)]
+    while queue:
+        cost, tree, node = heapq.heappop(queue)
+        while node < leaves:
+            margin = float(normals[tree, node] @ query - thresholds[tree, node])
+            node = 2 * node + (margin > 0)
+            heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+        yield tree, node - leaves
+
+
+def _fit_routers(vectors: DataFrame, settings: ForestSettings) -> tuple[dict[int, Router], dict[int, np.ndarray]]:
+    """An untuned router, and probes to tune it on, for each length of vector that fills more than a shard."""
+    counts = vectors.groupBy("dimensions").agg(F.count("*").alias("n")).where(F.col("n") > settings.shard_size)
+    counts = materialize(counts, "vector-counts")
+    components = counts.agg(F.sum(F.col("n") * F.col("dimensions"))).first()[0]
+    routers, probes = {}, {}
+    if not components:
+        return routers, probes
+    is_drawn = F.pmod("lot", F.lit(_LOTS)) / _LOTS < settings.sample_components / components
+    sample = vectors.where(is_drawn).join(counts, "dimensions").toArrow()
+    sample = sample.sort_by([("dimensions", "ascending"), ("lot", "ascending")]).combine_chunks()
+    for rows in arrays.stretches(sample.to_batches(), "dimensions"):
+        points, per_cell = _matrix(rows["vector"]), len(rows) * settings.shard_size // rows["n"][0].as_py()
+        shape = replace(settings, trees=1, leaf_size=max(_LEAST_SAMPLES_PER_CELL, per_cell), probes=0)
+        tree = Forest.grow(np.arange(len(points)), points, shape)
+        routers[points.shape[1]] = Router(tree.normals, tree.thresholds, np.ones(tree.thresholds.size), 1)
+        probes[points.shape[1]] = points[: 4 * settings.probes].copy()
+    return routers, probes
+
+
+def _in_home_cells(vectors: DataFrame, routers: Mapping[int, Router]) -> DataFrame:
+    """Add the `cell`. All vectors of a length that has no router are in cell 0."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.stretches(batches, "dimensions"):
+            router = routers.get(rows["dimensions"][0].as_py())
+            cells = router.homes(_matrix(rows["vector"])) if router else np.zeros(len(rows), np.int64)
+            yield rows.append_column("cell", pa.array(cells))
+
+    return vectors.mapInArrow(place, vectors.withColumn("cell", F.lit(None).cast("bigint")).schema)
+
+
+def _tune(router: Router, probes: np.ndarray, placed: DataFrame, settings: ForestSettings) -> Router:
+    """Find the probes' true neighbours in one pass over all vectors, and see how many cells it takes to meet them."""
+    own, k = placed.where(F.col("dimensions") == probes.shape[1]), settings.k
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.bounded(batches, "vector", 1 << 18):
+            points, cells = _matrix(rows["vector"]), rows["cell"].to_numpy()
+            # Squared distances, less each probe's own squared length.
+            distances = np.vecdot(points, points) - 2 * probes @ points.T
+            best = np.argpartition(distances, min(k, len(points) - 1))[:, : k + 1]
+            numbers, best = np.repeat(np.arange(len(probes)), best.shape[1]), best.ravel()
+            yield pa.record_batch({"probe": numbers, "cell": cells[best], "distance": distances[numbers, best]})
+
+    sizes = np.zeros(len(router.sizes), np.int64)
+    for cell, count in own.groupBy("cell").count().collect():
+        sizes[cell] = count
+    router = replace(router, sizes=sizes, cells_to_visit=len(sizes))
+    if settings.recall >= 1:
+        return router
+    # A probe's nearest vector is the probe itself.
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("distance", "cell"))
+    ranked = own.mapInArrow(nearest, "probe bigint, cell bigint, distance double").withColumn("rank", rank)
+    met_after = [
+        1 + operator.indexOf(router.filled_cells(probes[row.probe]), row.cell)
+        for row in ranked.where(F.col("rank") <= k + 1).where("rank > 1").collect()
+    ]
+    return replace(router, cells_to_visit=math.ceil(np.quantile(met_after or [1], settings.recall)))
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _packed(trees: Forest | Router) -> bytes:
+    stored = io.BytesIO()
+    np.savez(stored, **vars(trees))
+    return stored.getvalue()
+
+
+def _usable(embeddings: DataFrame, seed: int) -> DataFrame:
+    """The usable rows' `vec_id` and `vector`, with its `dimensions` and a hash `lot`."""
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0))
+    return rows.withColumns({"dimensions": F.size("vector"), "lot": lottery_number(seed, "vec_id", "vector")})
 
 
-def _deal(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Add `dimensions` and a `part` of about `size` vectors of that length, drawn by a hash `lot`."""
-    rows = rows.withColumns({"dimensions": F.size("vector"), "lot": lottery_number(seed, "vec_id", "vector")})
-    counts = materialize(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("parts")), "vector-counts")
-    return rows.join(counts, "dimensions").withColumn("part", F.pmod("lot", "parts"))
+def _deal(rows: DataFrame, size: int) -> DataFrame:
+    """Add a `part` of about `size` vectors of the same length and cell, drawn by their lot."""
+    counts = rows.groupBy("dimensions", "cell").agg(F.ceil(F.count("*") / size).alias("parts"))
+    counted = rows.join(materialize(counts, "cell-sizes"), ["dimensions", "cell"])
+    return counted.withColumn("part", F.pmod("lot", "parts"))

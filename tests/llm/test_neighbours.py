@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tardiline.llm import queries
-from tardiline.llm.neighbours import Forest, ForestSettings, build_index, search_index
+from tardiline.llm.neighbours import Forest, ForestSettings, build_index, route_queries, search_index
 from tests.llm.samples import with_clashing_columns
 from tests.support import duckdb_over, frame, sample_data, values
 
@@ -38,10 +38,31 @@ def test_recall_over_many_shards_and_query_blocks_from_a_saved_index(spark, tmp_
     given = embeddings(spark, enumerate(vectors.tolist()))
     build_index(given, ForestSettings(shard_size=2000, trees=8), str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    assert index.count() == 3
+    assert values(index, "cell") == [0, 1, 2, 3, None]
     assert recall(search_index(index, given.where("vec_id % 100 = 0"), block_size=16), vectors) >= 0.9
 
 
+def test_queries_among_clusters_visit_no_more_shards_as_the_table_grows(spark):
+    def visits_per_query(n_clusters):
+        random = np.random.default_rng(3)
+        centres = random.standard_normal((n_clusters, 16)).repeat(50, axis=0)
+        vectors = (centres + 0.03 * random.standard_normal(centres.shape)).astype(np.float32).astype(float)
+        given = embeddings(spark, enumerate(vectors.tolist()))
+        index, asked = build_index(given, ForestSettings(shard_size=400, trees=4)), given.where("vec_id % 100 = 0")
+        assert recall(search_index(index, asked), vectors) >= 0.9
+        return route_queries(index, asked).join(index.select("cell"), "cell").count() / asked.count()
+
+    small, large = visits_per_query(100), visits_per_query(400)
+    assert large <= small + 1 <= 4
+
+
+def test_a_recall_of_one_is_brute_force(spark):
+    vectors = np.random.default_rng(4).standard_normal((3000, 32), np.float32).astype(float)
+    given = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(given, ForestSettings(recall=1.0, trees=1, shard_size=500, sample_components=9000))
+    assert recall(search_index(index, given.where("vec_id % 100 = 0")), vectors) == 1
+
+
 def test_clustered_vectors_need_far_fewer_leaves_than_scattered_ones():
     random, settings = np.random.default_rng(2), ForestSettings(trees=6, leaf_size=32)
     scattered = random.standard_normal((4000, 48))
