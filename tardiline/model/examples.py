@@ -13,6 +13,7 @@ from tardiline.functions.draws import draw_below
 from tardiline.model.boosting import CATEGORICAL, NUMERIC_FEATURES, Boosting, FeatureSchema
 from tardiline.model.encoding import (
     CATEGORIES,
+    LEVELS,
     CategoryCodes,
     FoldCodes,
     TripFolds,
@@ -45,13 +46,16 @@ _ROWS_PER_TASK = (2_000, 1_000_000)
 class Examples:
     """One model's checkpointed rows: a `_row` number, `_features`, `_label` and the `_rate`, which masked copies lack.
 
-    A fifth of the trips are marked `_is_validation`. They choose the leaf size and the number of trees.
+    A fifth of the trips are marked `_is_validation`. They choose the leaf size and the number of trees, unless trips
+    are too few to be split. MLlib wants a row for every level of a digit, so a tiny table has `copies` of each.
     """
 
     rows: DataFrame
     schema: FeatureSchema
     codes: CategoryCodes
     settings: Boosting
+    is_split: bool
+    copies: int
 
 
 @dataclass(frozen=True)
@@ -72,10 +76,12 @@ class Preparation:
             rate = F.when(F.col("_mask") == "none", rate)
         inputs = [*NUMERIC_FEATURES, *_CODES]
         schema = FeatureSchema(self.settings.model_type, inputs, digits, codes.unseen, *self.links[model])
-        columns = {"_row": F.monotonically_increasing_id(), "_label": schema.label_of(F.col(TARGET)), "_rate": rate}
-        rows = schema.assemble(coded).withColumns(columns).select("_features", "_is_validation", *columns)
-        # A checkpoint keeps the partitions, and spares every level of every tree from shipping the encoding's plan.
-        return Examples(rows.checkpoint(), schema, codes, self.settings)
+        columns = {"_label": schema.label_of(F.col(TARGET)), "_rate": rate}
+        rows = _numbered(schema.assemble(coded).withColumns(columns).select("_features", "_is_validation", *columns))
+        n_training, n_validation = rows.agg(F.count_if(~rows["_is_validation"]), F.count_if("_is_validation")).first()
+        if (copies := math.ceil(LEVELS / (n_training or n_validation))) > 1:
+            rows = _numbered(rows.withColumn("_row", F.explode(F.sequence(F.lit(1), F.lit(copies)))))
+        return Examples(rows, schema, codes, self.settings, bool(n_training and n_validation), copies)
 
 
 def prepare(features: DataFrame, settings: Boosting, n_folds: int = 0) -> Preparation:
@@ -109,6 +115,11 @@ def prepare(features: DataFrame, settings: Boosting, n_folds: int = 0) -> Prepar
     return Preparation(rows.checkpoint() if n_folds else rows, codes, links, settings)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """A checkpoint keeps the partitions, and spares every level of every tree from shipping the encoding's plan."""
+    return rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def _link(targets: Histogram, scatters: Histogram) -> tuple[float, float, float]:
     """The median target, the spread, which is half the interquartile range unless that is 0, and the label's scale."""
     lower, centre, upper = (_quantile(targets, share) for share in (0.25, 0.5, 0.75))

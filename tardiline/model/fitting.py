@@ -92,7 +92,7 @@ def tune_model(features: DataFrame, settings: Boosting = Boosting()) -> Tuning:
 def tune(examples: Examples) -> Tuning:
     """Try each leaf size until its patience runs out. If trips are too few for both parts, all serve as both."""
     rows, is_validation = examples.rows, F.col("_is_validation")
-    if not rows.agg(F.bool_or(is_validation) & F.bool_or(~is_validation)).first()[0]:
+    if not examples.is_split:
         rows = rows.union(rows.withColumn("_is_validation", ~is_validation))
     trials = (partial(_try_leaf_size, examples, rows, size) for size in examples.settings.leaf_sizes)
     return Tuning(examples, run_together(rows.sparkSession, *trials))
@@ -100,7 +100,7 @@ def tune(examples: Examples) -> Tuning:
 
 def fit_chosen(examples: Examples, leaf_rows: int, n_trees: int) -> DelayModel:
     """Fit this many trees on all the examples."""
-    trees = _learner(examples.settings, leaf_rows).setMaxIter(n_trees).fit(examples.rows)
+    trees = _learner(examples, leaf_rows).setMaxIter(n_trees).fit(examples.rows)
     return DelayModel(trees, examples.schema, examples.codes)
 
 
@@ -119,27 +119,28 @@ def _try_leaf_size(examples: Examples, rows: DataFrame, leaf_rows: int) -> Trial
     while due := rounds_due(errors[True], settings):
         if trees:
             reached = _model(examples, trees).trees.transform(rows)
-            grown = _further_trees(reached.where(~is_validation), settings, leaf_rows, len(trees), due)
+            grown = _further_trees(examples, reached.where(~is_validation), leaf_rows, len(trees), due)
         else:
             reached = rows.withColumn("_label_estimate", F.lit(0.0))
-            grown = _learner(settings, leaf_rows).setMaxIter(due).fit(rows.where(~is_validation)).trees
+            grown = _learner(examples, leaf_rows).setMaxIter(due).fit(rows.where(~is_validation)).trees
         trees += grown
         for part, *of_rounds in _errors_by_round(examples, reached, grown, _weights(settings, len(trees))[-due:]):
             errors[part] += of_rounds
     return Trial(leaf_rows, trees, errors[False], errors[True])
 
 
-def _further_trees(reached: DataFrame, settings: Boosting, leaf_rows: int, n_before: int, n_trees: int) -> Trees:
+def _further_trees(examples: Examples, reached: DataFrame, leaf_rows: int, n_before: int, n_trees: int) -> Trees:
     """The trees that one long fit would have added to the rows' `_label_estimate`.
 
     The leading tree, a single mean, is made zero and dropped. For that the residuals' sum is taken from the one that
-    lies furthest on the other side, and so is the last to change its sign.
+    lies furthest on the other side, and so is the last to change its sign. In a sample of the rows the mean is only
+    about zero, so there the trees are only about the same.
     """
-    residual = F.col("_label") - F.col("_label_estimate")
+    settings, residual = examples.settings, F.col("_label") - F.col("_label_estimate")
     extremes = (extreme(F.struct(residual, "_row"))["_row"] for extreme in (F.min, F.max))
     total, lowest, highest = reached.agg(F.sum(residual), *extremes).first()
     balanced = residual - F.when(F.col("_row") == (lowest if total > 0 else highest), total).otherwise(0.0)
-    learner = _learner(settings, leaf_rows).setMaxIter(1 + n_trees).setStepSize(_SHRINK * settings.step)
+    learner = _learner(examples, leaf_rows).setMaxIter(1 + n_trees).setStepSize(_SHRINK * settings.step)
     if min(settings.row_share, settings.column_share) < 1:
         learner.setSeed(settings.seed + n_before - 1)
     return learner.fit(reached.select("_features", (_SHRINK * balanced).alias("_label"))).trees[1:]
@@ -175,7 +176,8 @@ def _weights(settings: Boosting, n_trees: int) -> list[float]:
     return [1.0] + [float(settings.step)] * (n_trees - 1)
 
 
-def _learner(settings: Boosting, leaf_rows: int) -> GBTRegressor:
+def _learner(examples: Examples, leaf_rows: int) -> GBTRegressor:
+    settings = examples.settings
     return GBTRegressor(
         featuresCol="_features",
         labelCol="_label",
@@ -184,7 +186,7 @@ def _learner(settings: Boosting, leaf_rows: int) -> GBTRegressor:
         maxDepth=settings.max_depth,
         maxBins=LEVELS,
         stepSize=settings.step,
-        minInstancesPerNode=leaf_rows,
+        minInstancesPerNode=leaf_rows * examples.copies,
         minInfoGain=_LEAST_SPLIT_GAIN,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),

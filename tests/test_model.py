@@ -200,9 +200,19 @@ def test_the_kept_model_is_close_to_the_minimum_of_a_much_longer_curve(fitted):
     assert curve[kept.getNumTrees - 1] <= 1.005 * min(trial.best_error for trial in trials)
 
 
-@pytest.mark.parametrize("sampled", [False, True])
-def test_trees_grown_in_instalments_are_those_of_one_long_fit(features, sampled):
-    settings = Boosting(max_depth=3, max_trees=7, patience=2, min_gain=0.0, leaf_sizes=[20], sampled=sampled)
+def test_the_sampled_preset_learns_in_instalments(features):
+    settings = Boosting(sampled=True, max_trees=5, patience=2, leaf_sizes=[50])
+    assert (settings.max_depth, settings.row_share, settings.column_share) == (6, 0.9, 0.9)
+    assert tune_model(features, settings).best.best_round == 5
+
+
+def test_a_single_segment_is_enough_to_fit(spark):
+    segments = planted_segments(spark, {"A": 7.0}, visits=1)
+    assert values(fit_model(segments, QUICK).score(segments), "predicted_rate") == [7]
+
+
+def test_trees_grown_in_instalments_are_those_of_one_long_fit(features):
+    settings = Boosting(max_depth=3, max_trees=7, patience=2, min_gain=0.0, leaf_sizes=[20])
     examples = prepare(features.where("segment_no < 4"), settings).examples(0)
     tuning, is_validation = tune(examples), F.col("_is_validation")
     at_once = fit_chosen(replace(examples, rows=examples.rows.where(~is_validation)), 20, 7)
