@@ -22,6 +22,9 @@ from tardiline.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS
 from tardiline.operators.scratch import materialize
 from tardiline.session import build_session
 
+# The stages before the encoder leave the executors' heaps at their largest, so its workers make do with less.
+_WORD_CACHE_BYTES = 12 << 20
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that fit none of the languages labelled in `lang`: null, without letters or in another script.
@@ -51,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: `doc_id`, `ids`, `n_tokens` and a digest of the decoded ids. Null is empty."""
-    encoded = ByteBpe(spark, tokenizer_file(BYTE_VOCABULARY)).encode(docs, and_decode=True)
+    encoded = ByteBpe(spark, tokenizer_file(BYTE_VOCABULARY), _WORD_CACHE_BYTES).encode(docs, and_decode=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 

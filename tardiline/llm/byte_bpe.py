@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tardiline.llm import arrays
-from tardiline.llm.chunks import ChunkCache, PerWorker, ragged_ids, safe_cuts
+from tardiline.llm.chunks import CACHE_BYTES, ChunkCache, PerWorker, ragged_ids, safe_cuts
 from tardiline.llm.corpus import spread, text_or_empty
 
 # The pieces within which the public byte-level vocabularies merge.
@@ -114,12 +114,13 @@ class ByteBpe:
     """Encodes, edits and decodes tables of documents with the vocabulary in a rank file.
 
     Every step maps a row to a row without a shuffle. A null text is empty and has no tokens, a null id stays null,
-    repeated rows are encoded again, and columns that a step doesn't name are ignored.
+    repeated rows are encoded again, and columns that a step doesn't name are ignored. An empty table gives no rows.
+    A worker remembers `cache_bytes` of words and their ids, which trades memory for time and changes no result.
     """
 
-    def __init__(self, spark: SparkSession, ranks_path: str) -> None:
+    def __init__(self, spark: SparkSession, ranks_path: str, cache_bytes: int = CACHE_BYTES) -> None:
         ranks = read_ranks(ranks_path)
-        self._cache = PerWorker(spark, _cached_encoder, ranks)
+        self._cache = PerWorker(spark, _cached_encoder, ranks, cache_bytes)
         self._encoder = PerWorker(spark, PrefixEncoder, ranks)
         self._token_bytes = PerWorker(spark, _bytes_by_id, ranks)
 
@@ -179,14 +180,14 @@ class ByteBpe:
         ).mapInArrow(edit_batches, schema)
 
 
-def _cached_encoder(ranks: dict[bytes, int]) -> ChunkCache:
+def _cached_encoder(ranks: dict[bytes, int], cache_bytes: int) -> ChunkCache:
     encoder = PrefixEncoder(ranks)
 
     def encode(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         return ragged_ids([encoder.ids(encoder.table(text)) for text in texts])
 
-    return ChunkCache(encode)
+    return ChunkCache(encode, cache_bytes)
 
 
 def _with_decoded(batch: pa.RecordBatch, token_bytes: pa.Array) -> pa.RecordBatch:

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tardiline.llm import arrays
 
-_CACHE_BYTES = 48 << 20
+CACHE_BYTES = 48 << 20
 
 
 class PerWorker[T]:
@@ -59,7 +59,7 @@ class ChunkCache:
     `encode` turns an Arrow array of chunks into a ragged array of 32-bit ids.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = _CACHE_BYTES) -> None:
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = CACHE_BYTES) -> None:
         self.encode, self._limit = encode, limit
         self._clear()
 

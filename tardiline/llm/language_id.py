@@ -194,7 +194,7 @@ def learn_references(
     a letter teach nothing, and repeated rows count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lot = draw_below(F.lit(_LOTS), seed, "doc_id", "text") / _LOTS
+    lot = draw_below(F.lit(_LOTS), seed, "doc_id", "text", "lang") / _LOTS
     usable = usable.select("lang", lot.alias("lot"), "text")
     languages = usable.groupBy("lang").agg(F.count("*").alias("n"), F.min("lot").alias("first"))
     languages = materialize(languages, "languages")
@@ -206,8 +206,9 @@ def learn_references(
     sample = materialize(sample.select("lang", "lot", F.make_valid_utf8("text").alias("text")).distinct(), "sample")
     drawn = sorted(sample.select("lang", "lot", F.octet_length("text")).collect())
     by_language = (list(rows)[:documents_per_language] for _, rows in groupby(drawn, lambda row: row.lang))
-    chosen = [(rows[0].lang, lot) for rows in by_language for lot in _lots_that_fit([row[1:] for row in rows], size)]
-    taken = sample.join(labelled.sparkSession.createDataFrame(chosen, sample.drop("text").schema), ["lang", "lot"])
+    lots = [lot for rows in by_language for lot in _lots_that_fit([row[1:] for row in rows], size)]
+    chosen = labelled.sparkSession.createDataFrame(pa.table({"lot": pa.array(lots, pa.float64())}))
+    taken = sample.join(chosen, "lot", "semi").select("lang", "lot", "text")
     texts = groupby(sorted(taken.collect()), lambda row: row.lang)
     return {name: _Reducer()([" ".join(row.text for row in rows)])[0].tobytes() for name, rows in texts}
 
