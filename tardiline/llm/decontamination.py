@@ -134,8 +134,8 @@ class WindowAutomaton:
         for pair in np.unique(owners * len(self._item_sets) + self._set_numbers[patterns]).tolist():
             owner, number = divmod(pair, len(self._item_sets))
             items[owner] |= self._item_sets[number]
-        items = pa.array(map(sorted, items), _FINDINGS["items"].type)
-        return pa.StructArray.from_arrays([np.diff(words.offsets), _spans(texts, words, is_hit), items], _FINDINGS.names)
+        spans, items = _spans(texts, words, is_hit), pa.array(map(sorted, items), _FINDINGS["items"].type)
+        return pa.StructArray.from_arrays([np.diff(words.offsets), spans, items], _FINDINGS.names)
 
     def _matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and pattern of every match that lies within one text."""

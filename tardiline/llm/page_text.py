@@ -35,8 +35,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one line feed. A null or empty page gives the empty text. A page without a host, or without a
     different page on its host, is judged by its markup alone. Pages of a host with the same lines count as one, so
-    copies don't erase each other, and equal paths are ordered by content. Other columns are ignored, a very long page is
-    read whole, and an empty table gives no rows.
+    copies don't erase each other, and equal paths are ordered by content. Other columns are ignored, a very long page
+    is read whole, and an empty table gives no rows.
     """
     keyed = spread(pages, "page_id", "url", text_or_empty("html"), F.xxhash64("url", "html").alias("version"))
     outlines = materialize(_outline(keyed), "outlines")

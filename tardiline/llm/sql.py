@@ -53,7 +53,8 @@ scored AS (
 enclosed AS (
     SELECT lang, array_to_string(part, ' ') AS phrase, f
     FROM (SELECT *, unnest([w[1:2], w[2:3], w[3:4], w[1:3], w[2:4]]) AS part FROM frequent) WHERE len(part) < len(w))
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored s JOIN totals USING (lang)
 WHERE NOT EXISTS (FROM enclosed e WHERE e.lang = s.lang AND e.phrase = s.phrase AND 100 * e.f >= 80 * s.a)
 QUALIFY rank <= 2000"""
@@ -63,7 +64,8 @@ _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]
 BENCHMARK_CONTAMINATION = f"""
 WITH windows AS MATERIALIZED (
     SELECT coalesce(item_id::VARCHAR, '') AS item, least(len(w), 10) AS size,
-           unnest(list_transform(range(1, greatest(len(w) - 8, 2)), lambda i: array_to_string(w[i:i + 9], ' '))) AS words
+           unnest(list_transform(range(1, greatest(len(w) - 8, 2)),
+                                 lambda i: array_to_string(w[i:i + 9], ' '))) AS words
     FROM (SELECT item_id, {_PLAIN_WORDS} AS w FROM benchmark) WHERE len(w) > 0),
 split AS MATERIALIZED (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
 occurrences AS (
@@ -74,7 +76,8 @@ occurrences AS (
           FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM split))
     JOIN windows USING (words)),
 hits AS (
-    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS items FROM occurrences GROUP BY doc_id)
+    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS items
+    FROM occurrences GROUP BY doc_id)
 SELECT doc_id, len(w) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM split LEFT JOIN hits USING (doc_id)"""
