@@ -88,7 +88,7 @@ class History:
 
 @dataclass(frozen=True)
 class Decision:
-    """How a candidate was tuned and how it did against the serving model. Without held-out segments it has no errors."""
+    """How a candidate was tuned and did against the serving model. Without held-out segments it has no errors."""
 
     old_version: int
     new_version: int

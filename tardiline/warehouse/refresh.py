@@ -44,7 +44,7 @@ class StoredDate:
 
 @dataclass(frozen=True)
 class DateChange:
-    """What a run did to a date that has delays: how complete its `schedule` is, and why writing it failed, if it did."""
+    """What a run did to a date with delays: how complete its `schedule` is, and why writing it failed, if it did."""
 
     date: date
     schedule: str

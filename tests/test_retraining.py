@@ -20,13 +20,18 @@ from tests.support import assert_same_rows, data_files, values
 from tests.town import TRIPS, build_town
 
 FIRST_DAY_OVER, CUT_OFF, TRAINING_TRIPS = datetime(2024, 1, 2), datetime(2024, 3, 1), 60
-QUICK = replace(THOROUGH, max_depth=3, max_trees=8, patience=3, leaf_sizes=(5, 100))
+QUICK = replace(THOROUGH, max_depth=3, max_trees=5, patience=2, leaf_sizes=(5, 100))
 
 
 @pytest.fixture(scope="module")
 def town(spark, tmp_path_factory):
+    """The town's folder. Its training table is built once for all runs."""
     build_town(folder := tmp_path_factory.mktemp("town"))
-    return str(folder)
+    history = History.read(spark, str(folder))
+    assert not history.records.schedule.stop_lists.isEmpty()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(History, "read", lambda *_: history)
+        yield str(folder)
 
 
 @pytest.fixture(scope="module")

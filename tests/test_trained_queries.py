@@ -1,10 +1,12 @@
 """The queries that train a model, end to end, on a made-up town whose true delay rates are known."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from tardiline.model import fitting
 from tardiline.model import queries as model
 from tardiline.plans import queries as plans
 from tardiline.prediction import queries as prediction
@@ -36,7 +38,11 @@ QUERIES = (
 def result(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("town")
     build_town(folder)
-    results = run_side_by_side(lambda query: query(spark, str(folder)).toArrow().to_pandas(), QUERIES)
+    rounds_due = fitting.rounds_due
+    with pytest.MonkeyPatch.context() as patch:
+        # A few trees learn all there is to this town, and waiting out the patience would take most of the time.
+        patch.setattr(fitting, "rounds_due", lambda errors, chosen: rounds_due(errors, replace(chosen, max_trees=4)))
+        results = run_side_by_side(lambda query: query(spark, str(folder)).toArrow().to_pandas(), QUERIES)
     return lambda query: results[query].result()
 
 
