@@ -22,8 +22,9 @@ from tardiline.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS
 from tardiline.operators.scratch import materialize
 from tardiline.session import build_session
 
-# The stages before the encoder leave the executors' heaps at their largest, so its workers make do with less.
+# Five stages in a row leave the executors' heaps at their largest, so the Python workers make do with less memory.
 _WORD_CACHE_BYTES = 12 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +32,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     If no text has a label, no language can be told from another. Then all texts with a letter stay, with a warning.
     """
+    _use_small_batches(spark)
     if references := learn_references(docs):
         return keep_identified(docs, references)
     warnings.warn("no text has a label in lang, so only texts without letters are dropped", stacklevel=2)
@@ -44,6 +46,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts connected by 80 % of their five-word shingles, keep the smallest id. Wordless texts all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -54,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: `doc_id`, `ids`, `n_tokens` and a digest of the decoded ids. Null is empty."""
+    _use_small_batches(spark)
     encoded = ByteBpe(spark, tokenizer_file(BYTE_VOCABULARY), _WORD_CACHE_BYTES).encode(docs, and_decode=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -75,6 +79,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """From here on, have the session hand Python a megabyte at a time, unless it names a size of its own."""
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="the folder that holds documents.parquet")

@@ -29,7 +29,7 @@ _STATE_SETTINGS = {
     "unloadOnCommit": "true",
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.boundedMemoryUsage": "true",
-    "rocksdb.maxMemoryUsageMB": "128",
+    "rocksdb.maxMemoryUsageMB": "64",
     # Otherwise every partition's store reserves megabytes of disk before it holds a row.
     "rocksdb.allowFAllocate": "false",
     "rocksdb.trackTotalNumberOfRows": "false",
