@@ -76,6 +76,8 @@ def with_contents(landing: DataFrame, most_bytes: int) -> DataFrame:
             contents = [location and _read_whole(location) for location in rows["location"].to_pylist()]
             yield pa.record_batch({"file_path": rows["file_path"], "file_bytes": pa.array(contents, pa.binary())})
 
+    if "location" not in landing.columns:
+        return landing.select(*RAW_FILES.columns)
     packed = landing.where(F.isnull("location")).select(*RAW_FILES.columns)
     readable = F.when(F.col("size_bytes") <= most_bytes, F.col("location")).alias("location")
     return packed.union(landing.dropna(subset="location").select("file_path", readable).mapInArrow(read, RAW_FILES.ddl))
