@@ -8,6 +8,9 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips a new file that is dated a week before its newest, as a restored one may be.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""

@@ -23,7 +23,7 @@ from tardiline.schemas import (
     WEATHER_HOURS,
     Table,
 )
-from tardiline.streaming import completions, live_stops, predictions, priors, stores
+from tardiline.streaming import completions, live_stops, predictions, priors, runner, stores
 from tardiline.streaming.stores import BatchLog, MergedLog
 from tardiline.warehouse.facts import FACTS
 from tests import feeds
@@ -286,6 +286,23 @@ def test_a_backlog_of_files_is_cut_by_their_bytes(spark, tmp_path):
     assert values(live_stops.read_stop_states(spark, rig.output), "actual_arrival_delay") == [1]
 
 
+def test_a_file_counts_however_old_its_time_of_change(spark, tmp_path):
+    inbox, output, seen_keys = tmp_path / "inbox", str(tmp_path), []
+
+    def note(batch, _):
+        seen_keys.extend(values(batch, "key"))
+
+    def catch_up():
+        runner.run_batches(runner.watch_inbox(spark, str(inbox), COUNTERS), output, note, None).awaitTermination()
+
+    store(inbox / "0", COUNTERS, [("fresh", 1)])
+    catch_up()
+    store(inbox / "1", COUNTERS, [("restored from a backup", 1)])
+    os.utime(COUNTERS.location(str(inbox / "1")), (1, 1))
+    catch_up()
+    assert seen_keys == ["fresh", "restored from a backup"]
+
+
 def test_streamed_answers_equal_batch_answers(spark, tmp_path, bundle_folder):
     requests = read_requests(spark, sample_data("sf0.01"))
     rows = requests.toArrow().to_pylist()
