@@ -28,6 +28,9 @@ _LEAST_SPLIT_GAIN = 1e-30
 # Errors are compared at this many decimals, so that the order of a sum breaks no tie.
 _ERROR_DECIMALS = 9
 
+# Every task of every level is sent all trees since the last checkpoint.
+_TREES_PER_CHECKPOINT = 3
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -192,5 +195,6 @@ def _learner(examples: Examples, leaf_rows: int) -> GBTRegressor:
         featureSubsetStrategy=str(float(settings.column_share)),
         # Walking down a tree of the presets' depth is cheaper than storing every row's node at every level.
         cacheNodeIds=False,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
