@@ -4,7 +4,6 @@ A row has the file's `file_path` and `size_bytes`, and either its `file_bytes` o
 from which a task streams it.
 """
 
-import re
 from collections.abc import Iterator
 from datetime import date
 from functools import reduce
@@ -32,7 +31,6 @@ GTFS = "gtfs"
 
 Suffix = str | tuple[str, ...]
 
-_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 _FILES_AT_ONCE = 64
 
 # Each kind's path, without its suffix, from the feed's name and the date.
@@ -61,13 +59,6 @@ def located_files(listed: DataFrame, folder: str) -> DataFrame:
     return listed.withColumns({"file_bytes": F.lit(None).cast("binary"), "location": location})
 
 
-def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The `file_path` within a folder of a file that Spark names by its URI."""
-    root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder))
-    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
-
-
 def with_contents(landing: DataFrame, most_bytes: int) -> DataFrame:
     """`file_path` and `file_bytes`, for which loose files are read; they stay null for one of over `most_bytes`."""
 

@@ -1,19 +1,46 @@
-"""Listing folders in tasks, so that the names of a landing area's many files never gather in one place."""
+"""Listing folders in tasks, so that the names of a landing area's many files never gather in one place.
 
+A listing can go on from an earlier one. Adding a name to a folder moves that folder's time of change, so a folder whose
+time stands still is not opened again. Object stores keep no such times; their folders are always opened.
+"""
+
+import time
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tardiline import files
 from tardiline.operators.joins import shuffle_partitions
 from tardiline.operators.scratch import materialize
+from tardiline.schemas import Table, typed
+
+# A folder's time of change when it was last opened, and when that was, in epoch seconds.
+KNOWN_FOLDERS = Table("known_folders", {"file_path": "string", **typed("double", "changed_at", "opened_at")})
+
+_FILE, _SUBFOLDER, _OPENED, _UNCHANGED = "file", "subfolder", "opened", "unchanged"
+_FOLDERS = pa.schema({"file_path": pa.string(), "changed_at": pa.float64(), "opened_at": pa.float64()})
+_ENTRIES = pa.schema([*_FOLDERS, ("size_bytes", pa.int64()), ("kind", pa.string())])
+_ENTRIES_AT_ONCE = 10_000
+_STORES_WITH_FOLDER_TIMES = ("local", "hdfs")
+
+# Coarse or skewed clocks can hide a change that closely follows another, so a time this fresh proves nothing.
+_SETTLING_SECONDS = 60
 
-# A folder is an entry without a size.
-_ENTRIES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
+
+@dataclass(frozen=True)
+class FolderScan:
+    """Stored tables: the `files` of the `n_opened` folders that were opened, and all `folders` as `KNOWN_FOLDERS`."""
+
+    files: DataFrame
+    folders: DataFrame
+    n_opened: int
 
 
 def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> DataFrame:
@@ -22,24 +49,54 @@ def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> D
     Unlike Spark's own listing it has the files without a byte; like it, it leaves out names that begin with a dot or
     an underscore. The folders of each depth are dealt out to tasks. A missing subfolder has no files.
     """
-    look_into = partial(_list_folders, files.task_location(spark, folder))
-    pending, levels = spark.createDataFrame(pa.table({"file_path": pa.array(subfolders, pa.string())})), []
-    n_pending = max(1, len(subfolders))
+    return scan_folders(unopened_folders(spark, subfolders), folder).files
+
+
+def unopened_folders(spark: SparkSession, subfolders: Sequence[str]) -> DataFrame:
+    """`KNOWN_FOLDERS` of which nothing but the path is known."""
+    return spark.createDataFrame(pa.Table.from_pylist([{"file_path": path} for path in subfolders], _FOLDERS))
+
+
+def scan_folders(known: DataFrame, folder: str, reopen_seconds: float = 0) -> FolderScan:
+    """Open those `KNOWN_FOLDERS` below a folder that have changed, and all new ones that turn up in them.
+
+    A folder that was last opened `reopen_seconds` ago counts as changed. One that has gone is forgotten.
+    """
+    visit = partial(_visit_folders, files.task_location(known.sparkSession, folder), reopen_seconds)
+    pending, n_pending, levels, n_opened, kind = known, max(1, known.count()), [], 0, F.col("kind")
     while n_pending:
-        dealt = pending.repartition(min(n_pending, shuffle_partitions(pending)), "file_path")
-        level = materialize(dealt.mapInArrow(look_into, from_arrow_schema(_ENTRIES)), "listing")
-        levels.append(level.dropna(subset="size_bytes"))
-        pending = level.where("size_bytes IS NULL")
-        n_pending = pending.count()
-    return reduce(DataFrame.union, levels)
+        dealt = pending.repartition(min(n_pending, shuffle_partitions(known)), "file_path")
+        level = materialize(dealt.mapInArrow(visit, from_arrow_schema(_ENTRIES)), "listing")
+        levels.append(level)
+        pending = level.where(kind == _SUBFOLDER).join(known, "file_path", "anti")
+        counts = dict(pending.unionByName(level.where(kind == _OPENED)).groupBy(kind).count().collect())
+        n_pending, n_opened = counts.get(_SUBFOLDER, 0), n_opened + counts.get(_OPENED, 0)
+    entries = reduce(DataFrame.union, levels)
+    found = entries.where(kind == _FILE).select("file_path", "size_bytes")
+    return FolderScan(found, entries.where(kind.isin(_OPENED, _UNCHANGED)).select(*KNOWN_FOLDERS.columns), n_opened)
 
 
-def _list_folders(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit_folders(location: str, reopen_seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(location)
-    for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
-        entries = [
-            {"file_path": f"{folder}/{entry.base_name}".removeprefix("/"), "size_bytes": entry.size}
-            for entry in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
-            if entry.type in (FileType.File, FileType.Directory) and not entry.base_name.startswith((".", "_"))
-        ]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+    folders = (folder for batch in batches for folder in batch.to_pylist())
+    entries = (entry for folder in folders for entry in _visit(system, root, folder, reopen_seconds))
+    for some in batched(entries, _ENTRIES_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(some, _ENTRIES)
+
+
+def _visit(system: FileSystem, root: str, known: dict, reopen_seconds: float) -> Iterator[dict]:
+    """A folder's own entry and, if it is opened, what it holds. Its time is read first, so no change slips between."""
+    path, now = known["file_path"], time.time()
+    own = system.get_file_info(f"{root}/{path}")
+    if own.type != FileType.Directory:
+        return
+    changed_at = own.mtime_ns / 1e9 if own.mtime_ns and system.type_name in _STORES_WITH_FOLDER_TIMES else None
+    stands_still, opened_at = changed_at is not None and changed_at == known["changed_at"], known["opened_at"]
+    if stands_still and changed_at + _SETTLING_SECONDS < opened_at <= now < opened_at + reopen_seconds:
+        yield known | {"kind": _UNCHANGED}
+        return
+    yield {"file_path": path, "kind": _OPENED, "changed_at": changed_at, "opened_at": now}
+    for entry in system.get_file_info(FileSelector(own.path, allow_not_found=True)):
+        if entry.type in (FileType.File, FileType.Directory) and not entry.base_name.startswith((".", "_")):
+            inner = f"{path}/{entry.base_name}".removeprefix("/")
+            yield {"file_path": inner, "kind": _FILE if entry.is_file else _SUBFOLDER, "size_bytes": entry.size}

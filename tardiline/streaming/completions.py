@@ -20,6 +20,7 @@ from tardiline.schemas import FEED_SNAPSHOTS, RAW_FILES, WEATHER_HOURS, Table, t
 from tardiline.sources.landing import REALTIME, find_archives, packed_files
 from tardiline.sources.snapshots import PROBLEMS, decode_archives, problems_of, snapshots_of
 from tardiline.sources.tables import read_table
+from tardiline.streaming.folder_watch import REOPEN_SECONDS, FolderWatch
 from tardiline.streaming.runner import Handler, list_inbox, list_landing, run_in_order
 from tardiline.streaming.stores import BatchLog, Handover
 from tardiline.warehouse.cleaning import as_delays, in_winter, with_trip
@@ -56,18 +57,24 @@ def stream_completed_stops(
 
 
 def stream_archives(
-    spark: SparkSession, inbox: str, output: str, batch_archives: int = 256, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    batch_archives: int = 256,
+    every: str | None = None,
+    reopen_seconds: int = REOPEN_SECONDS,
 ) -> StreamingQuery:
     """Like `stream_completed_stops`, straight from the daily zip or 7z archives that arrive in a landing area.
 
-    They arrive as loose files or in new files of the folder `raw_files.parquet`. `read_archive_problems` lists the
-    unreadable ones and the corrupt snapshots.
+    They arrive as loose files or in new files of the folder `raw_files.parquet`. A folder of loose files is listed when
+    it has changed, and otherwise after `reopen_seconds`. `read_archive_problems` lists the unreadable archives and the
+    corrupt snapshots.
     """
     is_packed = files.exists(spark, RAW_FILES.location(inbox))
     if is_packed:
         landing = list_inbox(spark, RAW_FILES.location(inbox), RAW_FILES, "file_path")
     else:
-        landing = list_landing(spark, inbox, REALTIME, output)
+        landing = list_landing(FolderWatch(spark, inbox, REALTIME, output, reopen_seconds))
 
     def handle(archives: DataFrame, batch_id: int) -> None:
         archives = packed_files(archives) if is_packed else archives

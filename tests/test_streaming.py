@@ -27,7 +27,7 @@ from tardiline.streaming import completions, live_stops, predictions, priors, ru
 from tardiline.streaming.stores import BatchLog, MergedLog
 from tardiline.warehouse.facts import FACTS
 from tests import feeds
-from tests.support import assert_same_rows, configured, data_files, frame, sample_data, stages_run_by, store, values
+from tests.support import assert_same_rows, data_files, frame, sample_data, stages_run_by, store, values
 from tests.trips import calls, numbered, seen
 
 COMPLETION = ("snapshot_path", "trip_id", "stop_sequence", "actual_arrival_delay")
@@ -107,6 +107,7 @@ def test_archives_can_be_followed_as_they_arrive(spark, tmp_path):
         archive = feeds.zipped({"1.pb": feeds.message(feeds.NEW_YEAR, delays)})
         (rig.inbox / f"realtime/a-TripUpdates-2024-01-0{day}.zip").write_bytes(archive)
         rig.catch_up()
+    rig.crash_before_commit()
     stops = BatchLog(spark, rig.output, completions.DETECTED_STOPS).rows()
     assert values(stops, *COMPLETION) == [("a-TripUpdates-2024-01-01.zip/1.pb", "A", 1, 10)]
 
@@ -152,10 +153,10 @@ def test_a_backlog_of_archives_goes_by_their_names_and_survives_bad_ones(spark,
 def test_an_empty_archive_is_reported_once_by_the_delivery_that_brings_it(spark, tmp_path):
     rig = Rig(spark, tmp_path / "with space", None, completions.stream_archives)
     (rig.inbox / "realtime").mkdir(parents=True)
-    with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-        for day in (1, 2, 3):
-            (rig.inbox / f"realtime/a-TripUpdates-2024-01-0{day}.zip").touch()
-            rig.catch_up()
+    for day in (1, 2, 3):
+        (rig.inbox / f"realtime/a-TripUpdates-2024-01-0{day}.zip").touch()
+        rig.catch_up()
+    rig.catch_up()
     problems = BatchLog(spark, rig.output, completions.PROBLEMS).with_batch_ids()
     assert values(problems, "feed_date", "batch_id") == [(date(2024, 1, day), day - 1) for day in (1, 2, 3)]
 
@@ -277,6 +278,20 @@ def test_a_small_batch_reads_little_more_after_a_hundred_times_the_history(spark
     assert values(edges.where("dest_stop_id = 'depot'"), "edge_rate_med", "n") == [(2, 2)]
 
 
+def test_a_key_costs_about_as_much_after_two_hundred_batches_as_after_two(spark, tmp_path):
+    table, rows_read = counters(spark, tmp_path), {}
+    key = F.when(F.col("id") % 1000 == 0, "8 in every batch").otherwise(F.md5(F.col("id").cast("string")))
+    for batch_id in range(200):
+        changes = spark.range(1000 * batch_id, 1000 * (batch_id + 1), numPartitions=1)
+        table.add(changes.select(key.alias("key"), F.lit(1).cast("bigint").alias("n")), batch_id)
+        if batch_id + 1 in (2, 200):
+            wanted = table.rows(lambda rows: rows.where("key = '8 in every batch'"))
+            rows_read[batch_id + 1] = sum(stage.inputRecords() for stage in stages_run_by(spark, wanted.collect))
+            assert values(wanted, "n") == [batch_id + 1]
+    assert 0 < rows_read[200] <= 2 * rows_read[2] < 2000
+    assert len({path.parent for path in data_files(tmp_path)}) < 12
+
+
 def test_a_backlog_of_files_is_cut_by_their_bytes(spark, tmp_path):
     rig = Rig(spark, tmp_path, FEED_SNAPSHOTS, partial(live_stops.stream_stop_states, batch_bytes=1))
     for number in range(2):
