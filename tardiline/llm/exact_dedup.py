@@ -4,6 +4,7 @@ A RocksDB state store keeps one entry per SHA-256 digest, for ever: where the fi
 which row stays, and how many there were. It holds no text. When a digest is hit again, the first text is fetched
 from its file and compared in full, so not even a collision of digests merges different texts. The hits of all
 batches of one catch-up are compared together, so a backlog reads no file more often than a single batch would.
+A text that has been fetched is kept in a table sorted by digest, and later copies of it reopen no old file.
 
 Texts are equal if they are identical after lower-casing A to Z; null is the empty text. Of equal texts the row with
 the largest `doc_id` stays, a null id counting as the smallest. Rows are told apart by file and position, so of
@@ -17,11 +18,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardiline.files import literal, names_in, subfolders_holding, touch
+from tardiline.files import ANY_FILE_AGE, literal, names_in, subfolders_holding, touch
 from tardiline.llm.corpus import broadcast_if_few, lower_ascii, text_or_empty, without
 from tardiline.operators.joins import join_null_safe
+from tardiline.operators.key_ranges import within_key_ranges
 from tardiline.operators.scratch import materialize, scratch_folder, scratch_scope
-from tardiline.sources.sinks import empty_table, write_parquet
+from tardiline.sources.sinks import empty_table, write_parquet, write_sorted
 
 _STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -37,6 +39,7 @@ _STATE_SETTINGS = {
 _ROW = "struct<doc_id: bigint, file: string, position: bigint>"
 _WHOLE = "_WHOLE"
 _LEDGER = f"digest string, row {_ROW}, keeper {_ROW}, copies bigint, other_text string"
+_FIRST_TEXTS = "digest string, first_text string"
 
 
 def sha256(text: Column) -> Column:
@@ -48,7 +51,8 @@ def sha256(text: Column) -> Column:
 class ExactDeduplicator:
     """Follows `source`, a Parquet file or a folder that gains files, and keeps its state and ledger in `folder`.
 
-    Files must stay in place once read, as the state points into them. A batch takes `files_per_batch` files.
+    Files must stay in place once read, as the state points into them. A new file counts however old its time of change.
+    A batch takes `files_per_batch` files.
     """
 
     spark: SparkSession
@@ -64,9 +68,9 @@ class ExactDeduplicator:
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         parent, _, name = literal(self.source.rstrip("/")).rpartition("/")
         pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
-        arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        reader = session.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, **ANY_FILE_AGE)
         digest, arrival = self.digest(F.col("text")).alias("digest"), F.current_timestamp().alias("arrival")
-        rows = _located(arriving).select("row", "row.file", digest, arrival)
+        rows = _located(reader.parquet(pattern)).select("row", "row.file", digest, arrival)
         # The entries per file tell each batch which files it has taken.
         entries = rows.groupingSets([["digest"], ["file"]], "digest", "file").agg(
             F.min(F.struct("arrival", "row"))["row"].alias("first"),
@@ -79,8 +83,7 @@ class ExactDeduplicator:
 
     def decisions(self) -> DataFrame:
         """For every row so far: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`, `file` and `position`."""
-        parts = [literal(f"{self.folder}/ledger/{first}-{last}") for first, last in self._checked_batches()]
-        ledger = self.spark.read.schema(_LEDGER).parquet(*parts) if parts else empty_table(self.spark, _LEDGER)
+        ledger = self._read_parts("ledger", _LEDGER, self._checked_batches())
         newest = [F.max("keeper").alias("last_keeper"), F.max("copies").alias("last_copies")]
         hits = ledger.where("copies > 1").groupBy("digest").agg(*newest, F.count("other_text").alias("collisions"))
         hits = materialize(hits, "hit-digests")
@@ -123,7 +126,8 @@ class ExactDeduplicator:
         due = [batch for batch in map(int, names_in(self.spark, f"{self.folder}/batches")) if batch > done]
         if not due:
             return
-        part = f"{self.folder}/ledger/{min(due)}-{max(due)}"
+        batches = min(due), max(due)
+        part = self._part("ledger", batches)
         with scratch_scope(self.spark):
             entries = self.spark.read.parquet(*(literal(f"{self.folder}/batches/{batch}") for batch in due))
             newest = F.max(F.struct("copies", "first", "keeper")).alias("entry")
@@ -135,17 +139,33 @@ class ExactDeduplicator:
             marked = hashed.join(broadcast_if_few(hits), "digest", "left").withColumn("text", text_of_hits)
             marked = materialize(marked, "hits")
 
-            wanted = hits.select("first")
-            firsts = self._read(_files(wanted.select("first.file"))).toDF("first", "first_text")
-            firsts = materialize(firsts.join(broadcast_if_few(wanted), "first", "left_semi"), "first-texts")
             differs = ~F.col("text").eqNullSafe(F.col("first_text"))
-            checked = marked.where("text IS NOT NULL").join(firsts, "first", "left")
+            checked = marked.where("text IS NOT NULL").join(self._first_texts(hits, batches), "digest", "left")
             checked = checked.withColumn("other_text", F.when(differs, F.col("text")))
             rows = checked.unionByName(marked.where("text IS NULL"), allowMissingColumns=True)
             ledger = rows.select("digest", "row", "keeper", "copies", "other_text")
             write_parquet(ledger, part)
         touch(self.spark, f"{part}/{_WHOLE}")
 
+    def _first_texts(self, hits: DataFrame, batches: tuple[int, int]) -> DataFrame:
+        """The first text of every hit digest. Those not kept yet are fetched, and kept under these batches."""
+        kept, wanted = empty_table(self.spark, _FIRST_TEXTS), hits.select("digest", "first")
+        if earlier := self._checked_batches():
+            nearby = self._read_parts("first_texts", _FIRST_TEXTS, earlier).where(within_key_ranges(hits, "digest"))
+            kept = materialize(nearby.join(broadcast_if_few(hits.select("digest")), "digest", "semi"), "kept-texts")
+            wanted = materialize(wanted.join(kept, "digest", "anti"), "new-hits")
+        texts = self._read(_files(wanted.select("first.file"))).toDF("first", "first_text")
+        fetched = texts.join(broadcast_if_few(wanted), "first").select("digest", "first_text")
+        write_sorted(fetched, self._part("first_texts", batches), "digest")
+        return self._read_parts("first_texts", _FIRST_TEXTS, [batches]).unionByName(kept)
+
+    def _part(self, table: str, batches: tuple[int, int]) -> str:
+        return f"{self.folder}/{table}/{batches[0]}-{batches[1]}"
+
+    def _read_parts(self, table: str, schema: str, parts: Sequence[tuple[int, int]]) -> DataFrame:
+        paths = [literal(self._part(table, batches)) for batches in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return _located(self.spark.read.parquet(literal(self.source))).limit(0)
