@@ -5,7 +5,8 @@ follows. The probability of a token is that of its class, which a causal self-at
 tokens before, times its share of that class in the training counts.
 
 Every training document takes part in both the counts and the gradient steps. Training runs in a few phases of growing
-size; in each, tasks descend on shards of their own from the same weights, and Spark averages what they reach.
+size and falling rate, each in rounds of a bounded number of shards. In a round, tasks descend on shards of their own
+from the same weights, and Spark averages what they reach.
 
 A word unigram model gives a baseline. Its commonest words, a bounded number, are broadcast; all others are joined.
 """
@@ -28,7 +29,8 @@ from tardiline.llm.attention import Adam, Network
 from tardiline.llm.byte_bpe import read_ranks
 from tardiline.llm.chunks import ChunkCache, PerWorker
 from tardiline.llm.corpus import spread, text_or_empty
-from tardiline.operators.scratch import materialize
+from tardiline.operators.scratch import materialize, scratch_folder, scratch_scope
+from tardiline.sources.sinks import write_parquet
 
 _SUBWORD_PIECES = r" ?\p{L}+| ?\p{N}+| ?[^ \n\p{L}\p{N}]+"
 _LONGEST_PIECE = 256
@@ -46,13 +48,15 @@ _SCORED = "doc_id bigint, n_tokens bigint, score double, n_common bigint, common
 class Training:
     """How the model is fitted.
 
-    A corpus of any size is passed over `passes` times, in shards of about `shard_words` words. `common_words` bounds
-    the broadcast.
+    A corpus of any size is passed over `passes` times, in shards of about `shard_words` words. The weights are averaged
+    after at most `round_shards` shards, so a larger corpus gives more rounds; let that be the cluster's cores or more.
+    `common_words` bounds the broadcast.
     """
 
     network: Network = Network()
     rate: float = 0.01
     shard_words: int = 500_000
+    round_shards: int = 4096
     passes: int = 1
     common_words: int = 1_000_000
     seed: int = 0
@@ -179,27 +183,38 @@ def train_language_model(documents: DataFrame, ranks_path: str, settings: Traini
     counts = np.append(_count_subwords(word_counts, subwords, len(begins_word) - 1), n_documents)
     vocabulary = Vocabulary.from_counts(counts, begins_word, settings.network)
     weights = settings.network.initial_weights(settings.seed)
-    for phase, shards in enumerate(_phases(texts, n_tokens, settings)):
-        weights = _descend(shards, subwords, vocabulary, settings, weights, phase)
+    for phase, (due, n_shards) in enumerate(_phases(texts, n_tokens, settings)):
+        with scratch_scope(documents.sparkSession):
+            for shards in _rounds(due, n_shards, settings.round_shards):
+                weights = _descend(shards, subwords, vocabulary, settings, weights, phase)
     n_distinct += min(1, n_documents)
     return LanguageModel(settings, subwords, vocabulary, weights, word_counts, n_documents, n_tokens, n_distinct)
 
 
-def _phases(texts: DataFrame, n_words: int, settings: Training) -> Iterator[DataFrame]:
-    """Deal every pass over every text into one phase, and there into one shard, in an order drawn by hash."""
+def _phases(texts: DataFrame, n_words: int, settings: Training) -> Iterator[tuple[DataFrame, int]]:
+    """Deal every pass over every text into one phase, by a `lot` drawn by hash. Each phase has a number of shards."""
     total, done = settings.passes * n_words, 0
     passes = texts.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.passes))))
     drawn = passes.select("text", lottery_number(settings.seed, "doc_id", "epoch", F.length("text")).alias("lot"))
     while done < total:
         until = min(total, max(settings.shard_words, _PHASE_GROWTH * done))
-        shards = math.ceil((until - done) / settings.shard_words)
         due = drawn.where(F.pmod("lot", F.lit(total)).between(done, until - 1))
-        due = due.withColumn("shard", F.pmod(F.hash("lot"), F.lit(shards)))
-        dealt = due.repartitionById(min(shards, _MOST_TASKS), "shard")
-        yield dealt.sortWithinPartitions("shard", "lot", "text").select("shard", "text")
+        yield due, math.ceil((until - done) / settings.shard_words)
         done = until
 
 
+def _rounds(due: DataFrame, n_shards: int, round_shards: int) -> Iterator[DataFrame]:
+    """Deal a phase's texts into rounds of shards. Several rounds are stored apart, so that each reads only its own."""
+    n_rounds, place = math.ceil(n_shards / round_shards), F.pmod(F.hash("lot"), F.lit(n_shards))
+    due = due.withColumns({"round": place % n_rounds, "shard": (place / n_rounds).cast("int")})
+    if n_rounds > 1:
+        due = write_parquet(due, scratch_folder(due.sparkSession, "training-rounds"), ["round"])
+    n_tasks = min(math.ceil(n_shards / n_rounds), _MOST_TASKS)
+    for number in range(n_rounds):
+        dealt = due.where(F.col("round") == number).select("shard", "lot", "text").repartitionById(n_tasks, "shard")
+        yield dealt.sortWithinPartitions("shard", "lot", "text").select("shard", "text")
+
+
 def _descend(
     shards: DataFrame, subwords: PerWorker, vocabulary: Vocabulary, settings: Training, weights: np.ndarray, phase: int
 ) -> np.ndarray:

@@ -142,6 +142,22 @@ def test_shards_that_share_a_task_descend_apart(spark, training, monkeypatch):
     assert (weights_with(2) == weights_with(64)).all()
 
 
+def test_rounds_hold_every_text_once_in_a_bounded_number_of_shards(spark):
+    due = spark.range(500).selectExpr("string(id) AS text", "id AS lot")
+    rounds = [values(shards) for shards in lm_scoring._rounds(due, n_shards=11, round_shards=4)]
+    assert [len({shard for shard, _ in rows}) for rows in rounds] == [4, 4, 3]
+    assert sorted(int(text) for rows in rounds for _, text in rows) == list(range(500))
+
+
+def test_more_rounds_make_more_of_the_same_pass(spark, training):
+    def unseen_score(round_shards):
+        settings = Training(shard_words=4000, round_shards=round_shards)
+        trained = train_language_model(documents(spark, training), tokenizer_file(queries.BYTE_VOCABULARY), settings)
+        return trained.score(documents(spark, [(1, phrases(900))])).first().score
+
+    assert unseen_score(2) > unseen_score(100) + 1
+
+
 def test_the_model_does_not_depend_on_partitions(spark, model, training):
     dealt_anew = documents(spark, training).repartition(5)
     again = train_language_model(dealt_anew, tokenizer_file(queries.BYTE_VOCABULARY), SETTINGS)
@@ -149,7 +165,8 @@ def test_the_model_does_not_depend_on_partitions(spark, model, training):
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark, model):
-    blank = train_language_model(documents(spark, []), tokenizer_file(queries.BYTE_VOCABULARY), replace(SETTINGS, seed=1))
+    ranks = tokenizer_file(queries.BYTE_VOCABULARY)
+    blank = train_language_model(documents(spark, []), ranks, replace(SETTINGS, seed=1))
     ((*counts, score),) = values(blank.score(documents(spark, [(1, "word")])))
     assert counts == [1, 2, 0, 0, 0]
     assert score == pytest.approx(-2 * math.log10(50_000), abs=1)
