@@ -90,9 +90,8 @@ def cut_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """All rows, with the spans of `find_contamination` cut out of `text` and all else as it was. Null stays null."""
     name = unused_name(documents, "found")
     spans = F.col(name)["spans"]
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("text"))
-    between = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
-    text = F.when(F.size(spans) > 0, F.array_join(between, "")).otherwise(F.col("text"))
+    cut = F.arrow_udf(_without_spans, "string")(F.when(F.size(spans) > 0, F.col("text")), spans["start"], spans["end"])
+    text = F.coalesce(cut, F.col("text"))
     return _with_findings(documents, benchmark, name).withColumn("text", text).drop(name)
 
 
@@ -171,6 +170,15 @@ def _spans(texts: pa.Array, words: Words, is_hit: np.ndarray) -> pa.ListArray:
     return arrays.list_array(pa.StructArray.from_arrays(fields, _SPAN.names), offsets)
 
 
+def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """One pass over each text; Spark's `substr` would count its characters from the beginning for every span."""
+    rests = (
+        text and "".join(text[first:end] for first, end in zip([0, *span_ends], [*span_starts, None]))
+        for text, span_starts, span_ends in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    )
+    return pa.array(rests, pa.string())
+
+
 def _with_findings(documents: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
     """Add the findings as a column of this name."""
     if benchmark.window < 1:
