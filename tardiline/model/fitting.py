@@ -117,17 +117,17 @@ def rounds_due(errors: Sequence[float], settings: Boosting) -> int:
 
 
 def _try_leaf_size(examples: Examples, rows: DataFrame, leaf_rows: int) -> Trial:
-    settings, is_validation = examples.settings, F.col("_is_validation")
+    settings, reached = examples.settings, rows.withColumn("_label_estimate", F.lit(0.0))
     trees, errors = [], {False: [], True: []}
     while due := rounds_due(errors[True], settings):
+        training = reached.where(~F.col("_is_validation"))
         if trees:
-            reached = _model(examples, trees).trees.transform(rows)
-            grown = _further_trees(examples, reached.where(~is_validation), leaf_rows, len(trees), due)
+            grown = _further_trees(examples, training, leaf_rows, len(trees), due)
         else:
-            reached = rows.withColumn("_label_estimate", F.lit(0.0))
-            grown = _learner(examples, leaf_rows).setMaxIter(due).fit(rows.where(~is_validation)).trees
+            grown = _learner(examples, leaf_rows).setMaxIter(due).fit(training.select("_features", "_label")).trees
         trees += grown
-        for part, *of_rounds in _errors_by_round(examples, reached, grown, _weights(settings, len(trees))[-due:]):
+        reached = _advance(examples, reached, grown, _weights(settings, len(trees))[-due:])
+        for part, *of_rounds in _errors_by_round(reached, due):
             errors[part] += of_rounds
     return Trial(leaf_rows, trees, errors[False], errors[True])
 
@@ -149,16 +149,25 @@ def _further_trees(examples: Examples, reached: DataFrame, leaf_rows: int, n_bef
     return learner.fit(reached.select("_features", (_SHRINK * balanced).alias("_label"))).trees[1:]
 
 
-def _errors_by_round(examples: Examples, reached: DataFrame, trees: Trees, weights: Sequence[float]) -> list[tuple]:
-    """For the training and the validation trips: which they are, and their error after each further tree."""
+def _advance(examples: Examples, reached: DataFrame, trees: Trees, weights: Sequence[float]) -> DataFrame:
+    """Add further trees to the rows' `_label_estimate`, and note the rate's `_misses` after each of them.
+
+    The result is checkpointed, so a row walks down a tree once, however many instalments follow.
+    """
     steps = []
     for number, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
         reached = tree.setFeaturesCol("_features").setPredictionCol(f"_tree_{number}").transform(reached)
         steps.append(weight * F.col(f"_tree_{number}"))
     _, *estimates = accumulate(steps, initial=F.col("_label_estimate"))
-    misses = (F.abs(examples.schema.rate_of(estimate) - F.col("_rate")) for estimate in estimates)
-    parts = reached.where(F.col("_rate").isNotNull()).groupBy("_is_validation")
-    return parts.agg(*(F.round(F.avg(miss), _ERROR_DECIMALS) for miss in misses)).collect()
+    misses = F.transform(F.array(*estimates), lambda label: F.abs(examples.schema.rate_of(label) - F.col("_rate")))
+    carried = (estimates[-1].alias("_label_estimate"), misses.alias("_misses"))
+    return reached.select(*examples.rows.columns, *carried).checkpoint()
+
+
+def _errors_by_round(reached: DataFrame, n_trees: int) -> list[tuple]:
+    """For the training and the validation trips: which they are, and their error after each of the latest trees."""
+    errors = (F.round(F.avg(F.col("_misses")[number]), _ERROR_DECIMALS) for number in range(n_trees))
+    return reached.where(F.col("_rate").isNotNull()).groupBy("_is_validation").agg(*errors).collect()
 
 
 def _model(examples: Examples, trees: Trees) -> DelayModel:

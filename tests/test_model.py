@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tardiline.functions.draws import standard_normal
@@ -223,6 +224,19 @@ def test_trees_grown_in_instalments_are_those_of_one_long_fit(features):
     assert tuning.best.best_error == pytest.approx(estimates[1].where(is_validation).agg(F.avg(miss)).first()[0])
 
 
+def test_a_later_instalment_walks_down_none_of_the_earlier_trees(features, monkeypatch):
+    settings = Boosting(max_depth=2, max_trees=4, patience=1, min_gain=0.0, leaf_sizes=[20])
+    examples, fit, plans = prepare(features.where("segment_no < 4"), settings).examples(0), GBTRegressor.fit, []
+
+    def noting_the_plan(learner, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", noting_the_plan)
+    assert len(tune(examples).best.validation_errors) == 4
+    assert ["UDF" in plan for plan in plans] == [False] * 3
+
+
 def test_noisy_targets_get_the_large_leaves(spark):
     noise = {name: standard_normal(seed, *SEGMENT) for seed, name in enumerate([TARGET, "temp_c", "hour"])}
     segments = planted_segments(spark, dict.fromkeys("abcde", 0.0), visits=300).withColumns(noise)
