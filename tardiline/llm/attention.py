@@ -11,7 +11,6 @@ overlap, and every token is predicted once, after at least `context - stride + 1
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,8 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tardiline.llm import arrays
 
 _LOG2_E = math.log2(math.e)
-# Powers of 2 within this range, and their ratios, fit single precision.
-_SAFE_EXPONENT = 56
+# Sums of odds between this and its inverse leave single precision ample room.
+_SAFE_SUM = 2.0**40
 _LEAST_EXPONENT = -86
 _WINDOWS_AT_ONCE = 48
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
@@ -100,22 +99,30 @@ class _Block:
         # Unscaled scores grow so fast that attention settles before it has learned where to look.
         self._query = weights["query"] * (_LOG2_E / network.width)
         self._output = weights["output"] * _LOG2_E
-        self._visible = _visible(network.context, network.stride)
+        # The causal mask: 1 where a predicting place may look at an input, 0 where that lies in its future.
+        self._visible = np.tri(network.stride, network.context, network.context - network.stride, np.float32)
+        # NumPy compares two arrays faster than an array and a number.
+        self._zeros = np.zeros((_WINDOWS_AT_ONCE * network.stride, network.hidden), weights["widen"].dtype)
+        # Read as complex numbers, rows need half as many additions.
+        self._pair = np.result_type(weights["token"], np.float32 if network.width % 2 else np.complex64)
+        self._token_cells = np.arange(weights["token"].view(self._pair).size).reshape(network.inputs, -1)
         # Small products are twice as fast if their right side is stored row by row.
         self._back = {name: weights[name].T.copy() for name in ("query", "value", "widen", "narrow", "output")}
         self._back["query"] /= network.width
 
     def probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The probability of each target class."""
-        odds = self._forward(inputs)[-1]
-        return (odds.take(_cells_of(targets, odds)) / _row_sums(odds).ravel()).reshape(targets.shape)
+        """The probability of each target class, which is never zero."""
+        *_, odds, sums = self._forward(inputs)
+        shares = odds.take(_cells_of(targets, odds)) / sums.ravel()
+        return np.maximum(shares, 2.0**_LEAST_EXPONENT).reshape(targets.shape)
 
     def add_gradient(
         self, g: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray
     ) -> None:
         """Add to `g` the gradient of the targets' negative log probabilities, weighted by `shares`."""
-        embedded, keys, current, queries, attention, gathered, attended, hidden, final, d_logits = self._forward(inputs)
-        d_logits *= shares[:, None] / _row_sums(d_logits)
+        *activations, d_logits, sums = self._forward(inputs)
+        embedded, keys, current, queries, attention, gathered, attended, hidden, final = activations
+        d_logits *= shares[:, None] / sums
         d_logits.ravel()[_cells_of(targets, d_logits)] -= shares
         g["output"] += final.T @ d_logits
         # One array carries the gradient down the residual connections.
@@ -141,7 +148,8 @@ class _Block:
         d_embedded[:, -self._stride :] += d_residual.reshape(queries.shape)
 
         g["position"] += d_embedded.sum(axis=0)
-        _add_rows(g["token"], inputs, d_embedded)
+        cells = self._token_cells.take(inputs, axis=0).ravel()
+        np.add.at(g["token"].view(self._pair).ravel(), cells, d_embedded.view(self._pair).ravel())
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         embedded = self._w["token"].take(inputs, axis=0)
@@ -149,17 +157,17 @@ class _Block:
         keys = embedded.mT.copy()
         current = embedded[:, -self._stride :].reshape(-1, self._width)
         queries = (current @ self._query).reshape(-1, self._stride, self._width)
-        attention = _odds(queries @ keys, self._visible)
-        attention *= 1 / _row_sums(attention)
+        attention, sums = _odds(queries @ keys, self._visible)
+        attention *= np.reciprocal(sums, out=sums)
         gathered = (attention @ embedded).reshape(current.shape)
         attended = gathered @ self._w["value"]
         attended += current
         hidden = attended @ self._w["widen"]
-        hidden.clip(0, np.inf, out=hidden)
+        np.maximum(hidden, self._zeros[: len(hidden)], out=hidden)
         final = hidden @ self._w["narrow"]
         final += attended
-        odds = _odds(final @ self._output)
-        return embedded, keys, current, queries, attention, gathered, attended, hidden, final, odds
+        odds, sums = _odds(final @ self._output)
+        return embedded, keys, current, queries, attention, gathered, attended, hidden, final, odds, sums
 
 
 class Adam:
@@ -185,42 +193,25 @@ def _parts(windows: np.ndarray) -> Iterator[slice]:
     return (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(windows), _WINDOWS_AT_ONCE))
 
 
-@cache
-def _visible(context: int, stride: int) -> np.ndarray:
-    """The causal mask: 1 where a predicting place may look at an input, 0 where that lies in its future."""
-    return np.tri(stride, context, context - stride, np.float32)
-
-
-def _odds(scores: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
-    """The base-2 softmax of each row up to a factor, in place. Only extreme rows need their maximum subtracted."""
-    if not -_SAFE_EXPONENT < scores.min() <= scores.max() < _SAFE_EXPONENT:
-        extreme = np.flatnonzero(np.abs(scores) >= _SAFE_EXPONENT) // scores.shape[-1]
-        where = np.unravel_index(extreme[np.diff(extreme, prepend=-1) > 0], scores.shape[:-1])
+def _odds(scores: np.ndarray, visible: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The base-2 softmax of each row up to a factor, and that factor. Only extreme rows lose their maximum first."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = np.exp2(scores)
+        if visible is not None:
+            odds *= visible
+        sums = _row_sums(odds)
+    if not 1 / _SAFE_SUM < sums.min() <= sums.max() < _SAFE_SUM:
+        where = np.nonzero(~((1 / _SAFE_SUM < sums) & (sums < _SAFE_SUM)))[:-1]
         rows = scores[where] if visible is None else np.where(visible[where[-1]], scores[where], -np.inf)
-        # The floor keeps every probability above zero.
-        scores[where] = np.maximum(rows - rows.max(axis=1, keepdims=True), _LEAST_EXPONENT)
-    np.exp2(scores, out=scores)
-    if visible is not None:
-        scores *= visible
-    return scores
+        rows = np.exp2(np.maximum(rows - rows.max(axis=1, keepdims=True), _LEAST_EXPONENT)) * np.isfinite(rows)
+        odds[where], sums[where] = rows, _row_sums(rows)
+    return odds, sums
 
 
 def _cells_of(targets: np.ndarray, odds: np.ndarray) -> np.ndarray:
     return np.arange(0, odds.size, odds.shape[1]) + targets.ravel()
 
 
-def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the table's row of that number. Read as complex numbers, they need half as many additions."""
-    pair = table.dtype if table.shape[1] % 2 else np.result_type(table, np.complex64)
-    pairs = table.view(pair)
-    np.add.at(pairs.ravel(), _cell_numbers(pairs.shape).take(numbers, axis=0).ravel(), rows.view(pair).ravel())
-
-
-@cache
-def _cell_numbers(shape: tuple[int, int]) -> np.ndarray:
-    return np.arange(math.prod(shape)).reshape(shape)
-
-
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along a short last axis, which a matrix product does much faster than `sum`."""
     length = values.shape[-1]

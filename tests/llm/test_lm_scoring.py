@@ -2,6 +2,8 @@
 
 import math
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -9,6 +11,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 
 from tardiline.llm import lm_scoring, queries
 from tardiline.llm.attention import Network
@@ -83,6 +86,17 @@ def test_predictions_are_distributions_that_see_only_the_past(weights):
     assert (plain != earlier_changed).all()
 
 
+def test_a_worker_needs_no_installed_copy_of_the_package(weights):
+    inputs, targets = np.arange(6)[None], np.ones((1, 4), int)
+
+    def task():
+        return SMALL.gradient(weights, inputs, targets, targets > 0).sum()
+
+    worker = "import pickle, sys; sys.modules['tardiline'] = None; print(pickle.load(sys.stdin.buffer)())"
+    answer = subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(task))
+    assert float(answer) == pytest.approx(task())
+
+
 def test_overlapping_windows_predict_every_token_and_end_once():
     rows, counted, offsets = SMALL.windows(np.arange(1, 13), np.array([0, 9, 9, 12]), filler=0)
     assert rows[:, -4:][counted].tolist() == [*range(1, 10), 0, 0, 10, 11, 12, 0]
