@@ -7,6 +7,7 @@ A partition then tells each block which of its own fingerprints survived, so the
 second pass the blocks spell out those n-grams, and Spark counts them by their text.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -37,6 +38,8 @@ _BLANK, _BREAK = b" \n"
 
 # Twice the counters that the guarantee needs halve the error, so that rare n-grams can be told from survivors.
 _SPARE_CAPACITY = 2
+_PARTS_PER_TASK = 4
+_MOST_TASKS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ def count_frequent_phrases(
     A to Z are lower-cased; a phrase is words of one piece, joined by a blank. A null text is empty and a null language
     is `und`. Repeated rows count as often as they occur, other columns are ignored, and an empty table gives empty
     tables. A very long text is read whole, as a block of its own. `partition_mass`, the n-grams per hash partition,
-    bounds a summary's memory and changes no result.
+    bounds a summary's memory and sets the size of tasks; it changes no result.
     """
     if min(min_count, max_words, partition_mass) < 1:
         raise ValueError("min_count, max_words and partition_mass must be at least 1")
@@ -96,19 +99,21 @@ def count_frequent_phrases(
     totals = materialize(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
     mass = max_words * (totals.agg(F.sum("n")).first()[0] or 0)
     n_parts = max(shuffle_partitions(blocks), mass // partition_mass + 1)
+    n_tasks = max(shuffle_partitions(blocks), min(math.ceil(n_parts / _PARTS_PER_TASK), _MOST_TASKS))
 
     summarize = partial(_summarize_blocks, max_words, n_parts)
-    summaries = blocks.mapInArrow(summarize, "block bigint, part bigint, mass bigint, keys binary, counts binary")
+    summaries = blocks.mapInArrow(summarize, "block bigint, part int, mass bigint, keys binary, counts binary")
     # A partition's rows come by twice, to be merged and then to be answered, so a task holds only the summary.
     twice = (
-        summaries.withColumn("mass", F.sum("mass").over(Window.partitionBy("part")))
+        summaries.repartitionById(n_tasks, "part")
+        .withColumn("mass", F.sum("mass").over(Window.partitionBy("part")))
         .withColumn("is_question", F.explode(F.lit([False, True])))
         .withColumn("counts", F.when(~F.col("is_question"), F.col("counts")))
         .sortWithinPartitions("part", "is_question")
     )
     answers = twice.mapInArrow(partial(_answer_blocks, min_count), "block bigint, keys binary")
-    survivors = answers.groupBy("block").agg(F.collect_list("keys").alias("survivors"))
-    counted = blocks.join(survivors.hint("merge"), "block").mapInArrow(
+    survivors = answers.repartition(n_tasks, "block").groupBy("block").agg(F.collect_list("keys").alias("survivors"))
+    counted = blocks.repartition(n_tasks, "block").join(survivors.hint("merge"), "block").mapInArrow(
         partial(_count_survivors, max_words), "lang string, phrase string, n_words int, count bigint"
     )
     phrases = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
@@ -164,7 +169,7 @@ def _summarize_blocks(max_words: int, n_parts: int, batches: Iterator[pa.RecordB
         ngrams = _Block(row["lang"], row["pieces"]).ngrams(max_words)
         placed = np.concatenate([((of >> 32) % n_parts << 32) | (of & 0xFFFFFFFF) for _, of in ngrams])
         placed, counts = np.unique(placed, return_counts=True)
-        parts = (placed >> 32).astype(np.int64)
+        parts = (placed >> 32).astype(np.int32)
         offsets = np.flatnonzero(np.diff(parts, prepend=-1, append=n_parts))
         yield pa.record_batch(
             {

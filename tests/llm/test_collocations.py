@@ -15,7 +15,7 @@ from tardiline.llm.frequent_phrases import MisraGries, PhraseCounts, count_frequ
 from tardiline.llm.queries import phrase_collocations
 from tardiline.llm.sql import PHRASE_COLLOCATIONS
 from tests.llm.samples import documents, odd_rows, prose
-from tests.support import assert_same_rows, configured, duckdb_over, frame, sample_data, values
+from tests.support import assert_same_rows, configured, duckdb_over, frame, sample_data, stages_run_by, values
 
 
 def plain_counts(rows, max_words=4):
@@ -86,6 +86,16 @@ def test_a_phrase_that_no_block_holds_twice_survives_at_the_threshold(spark):
     assert frequent["just enough"] == 30 and "one short" not in frequent
 
 
+def test_a_larger_corpus_gets_more_tasks_and_no_further_shuffle(spark):
+    def tasks_after_shuffles(n_rows):
+        texts = documents(spark, [(number, "to be or not " * 25, "en") for number in range(n_rows)])
+        stages = stages_run_by(spark, lambda: count_frequent_phrases(texts, partition_mass=101))
+        return sorted(stage.numTasks() for stage in stages if stage.shuffleReadRecords())
+
+    small, large = tasks_after_shuffles(40), tasks_after_shuffles(80)
+    assert (small.count(40), large.count(80), len(large)) == (2, 2, len(small))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3 * 10**18, 9 * 10**18, 3 * 10**18 + 1
     rows = [("en", "x y", 2, a), ("en", "x", 1, left), ("en", "y", 1, right)]
