@@ -32,6 +32,7 @@ JOBS = (
     training.build_priors,
     training.train_model,
     training.retrain_model,
+    training.switch_model,
     training.compare_presets,
     training.measure_importance,
     serving.predict_requests,

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tardiline import files
+from tardiline.sources.marks import saved_parts
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,7 @@ class Versions:
 
     def history(self) -> list[int]:
         """The versions in the order in which they went into service; one that came back is listed again."""
-        pointers = (re.fullmatch(r"(\d+)-version-(\d+)", name) for name in files.names_in(self.spark, self._pointers))
-        return [version for _, version in sorted(tuple(map(int, found.groups())) for found in pointers if found)]
+        return [version for _, version in self._switches()]
 
     def in_service(self) -> int | None:
         return next(reversed(self.history()), None)
@@ -42,10 +42,17 @@ class Versions:
         return self.folder if version is None else self.location(version)
 
     def put_in_service(self, version: int) -> None:
-        """Switch to a version that is completely written, unless it is in service already."""
-        history = self.history()
-        if history[-1:] != [version]:
-            files.touch(self.spark, f"{self._pointers}/{len(history) + 1}-version-{version}")
+        """Switch to a version, unless it is in service already. One that is missing or half saved is refused."""
+        if not saved_parts(self.spark, self.location(version)):
+            raise FileNotFoundError(f"{self.folder} has no saved version {version}")
+        turn, serving = max(self._switches(), default=(0, None))
+        if serving != version:
+            files.touch(self.spark, f"{self._pointers}/{turn + 1}-version-{version}")
+
+    def _switches(self) -> list[tuple[int, int]]:
+        """Each pointer's turn and version, in order. Turns have gaps if old pointers were cleared away."""
+        pointers = (re.fullmatch(r"(\d+)-version-(\d+)", name) for name in files.names_in(self.spark, self._pointers))
+        return sorted((int(found[1]), int(found[2])) for found in pointers if found)
 
     @property
     def _pointers(self) -> str:
