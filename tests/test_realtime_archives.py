@@ -10,16 +10,17 @@ import tracemalloc
 import zipfile
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 
 from tardiline.plans.ingest import extract_completed_stops
 from tardiline.schemas import RAW_FILES
-from tardiline.sources import queries
+from tardiline.sources import queries, snapshots
 from tardiline.sources.archives import MissingCodecError, checked_names, read_members
 from tardiline.sources.delivered import open_stored
 from tardiline.sources.landing import read_landing, with_contents
 from tests.feeds import NEW_YEAR, field, message, zipped
-from tests.support import duckdb_over, physical_plan, sample_data, store, values
+from tests.support import duckdb_over, frame, physical_plan, sample_data, store, values
 
 
 def archive_path(day, feed="a"):
@@ -141,6 +142,29 @@ def test_finding_no_archive_is_no_error(spark, tmp_path):
     assert extract_completed_stops(spark, str(tmp_path / "absent"), str(tmp_path)).table.isEmpty()
 
 
+def test_the_memory_for_decoding_does_not_grow_with_the_batch(spark):
+    schema = frame(spark, snapshots._DECODED, []).toArrow().schema
+
+    def peak_bytes(count):
+        names = [f"{number}.pb" for number in range(count)]
+        payloads = [message(NEW_YEAR + number, {"long trip id " * 80: number}) for number in range(count)]
+        members = {"file_path": ["a"] * count, "member_path": names, "problem": [None] * count, "payload": payloads}
+        batch, done, in_arrow = pa.record_batch(members), 0, 0
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        for decoded in snapshots._decode(schema, [batch]):
+            in_arrow = max(in_arrow, pa.total_allocated_bytes() - before)
+            for name, epoch in zip(decoded["member_path"], decoded["feed_epoch"]):
+                assert (name.as_py(), epoch.as_py()) == (names[done], NEW_YEAR + done)
+                done += 1
+        _, in_python = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert done == count
+        return in_arrow + in_python
+
+    assert peak_bytes(8000) < 2 * peak_bytes(800)
+
+
 def test_unset_fields_differ_from_zero(spark, tmp_path):
     full = field(1, 3) + field(2, field(1, -40) + field(3, 0)) + field(3, field(1, 0) + field(3, 9)) + field(4, "Å")
     unknown_fields = field(2, field(2, NEW_YEAR)) + field(5, 1)
