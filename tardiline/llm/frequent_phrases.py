@@ -4,13 +4,14 @@ The corpus is packed into blocks. In the first pass each block sends counted 32-
 partitions, which merge them into Misra-Gries summaries. A summary has more counters than its partition's mass divided
 by the threshold, so every frequent n-gram survives; n-grams that share a fingerprint only help each other survive.
 A partition then tells each block which of its own fingerprints survived, so the survivors are never broadcast. In the
-second pass the blocks spell out those n-grams, and Spark counts them by their text.
+second pass the blocks spell out those n-grams and count them by their text. Most frequent phrases occur in most blocks,
+so a task sums its blocks' counts and sends them on in lots; a phrase becomes a row only once its total is known.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from typing import Self
 
@@ -40,6 +41,7 @@ _BLANK, _BREAK = b" \n"
 _SPARE_CAPACITY = 2
 _PARTS_PER_TASK = 4
 _MOST_TASKS = 1 << 16
+_BYTES_PER_SUM = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -113,11 +115,13 @@ def count_frequent_phrases(
     )
     answers = twice.mapInArrow(partial(_answer_blocks, min_count), "block bigint, keys binary")
     survivors = answers.repartition(n_tasks, "block").groupBy("block").agg(F.collect_list("keys").alias("survivors"))
-    counted = blocks.repartition(n_tasks, "block").join(survivors.hint("merge"), "block").mapInArrow(
-        partial(_count_survivors, max_words), "lang string, phrase string, n_words int, count bigint"
-    )
-    phrases = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return PhraseCounts(materialize(phrases.where(F.col("count") >= min_count), "phrases"), totals)
+    answered = blocks.repartition(n_tasks, "block").join(survivors.hint("merge"), "block").sortWithinPartitions("lang")
+    count = partial(_count_survivors, max_words, n_tasks)
+    lots = answered.mapInArrow(count, "lang string, lot int, phrases array<binary>, counts array<bigint>")
+    gathered = lots.repartition("lang", "lot").sortWithinPartitions("lang", "lot")
+    total = partial(_total_lots, min_count)
+    phrases = gathered.mapInArrow(total, "lang string, phrase string, n_words int, count bigint")
+    return PhraseCounts(materialize(phrases, "phrases"), totals)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,22 +203,64 @@ def _answer_blocks(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 merged = merged.merge(MisraGries.of(keys, _numbers(rows["counts"])[0]), capacity)
 
 
-def _count_survivors(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_survivors(max_words: int, n_lots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed counts of a language's blocks, dealt into lots by the phrases' text."""
+    for lang, blocks in groupby(_rows(batches), lambda row: row["lang"]):
+        for sums in _summed(counted for block in blocks for counted in _count_block(block, max_words)):
+            data, bounds = arrays.flat_bytes(sums["phrase"])
+            lots = (arrays.hash_spans(data, bounds[:-1], np.diff(bounds)) % n_lots).astype(np.int32)
+            dealt, (lots, sizes) = sums.take(np.argsort(lots, kind="stable")), np.unique(lots, return_counts=True)
+            phrases, counts = (arrays.list_array(column, arrays.offsets_of(sizes)) for column in dealt.columns)
+            yield pa.record_batch({"lang": [lang] * len(lots), "lot": lots, "phrases": phrases, "counts": counts})
+
+
+def _count_block(row: dict, max_words: int) -> Iterator[pa.RecordBatch]:
     """Count by their text the n-grams whose keys survived. A rare one that slips in stays below the threshold."""
-    for row in _rows(batches):
-        block = _Block(row["lang"], row["pieces"])
-        survivors = pa.array(np.frombuffer(b"".join(row["survivors"]), np.uint32))
-        for n_words, (firsts, hashes) in enumerate(block.ngrams(max_words), 1):
-            spelled = block.spell(firsts[_is_in(hashes.astype(np.uint32), survivors)], n_words)
-            phrases, counts = pc.value_counts(spelled).flatten()
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(row["lang"], len(counts)),
-                    "phrase": pc.binary_slice(phrases, 0, -1).cast(pa.binary()).view(pa.string()),
-                    "n_words": np.full(len(counts), n_words, np.int32),
-                    "count": counts,
-                }
-            )
+    block = _Block(row["lang"], row["pieces"])
+    survivors = pa.array(np.frombuffer(b"".join(row["survivors"]), np.uint32))
+    for n_words, (firsts, hashes) in enumerate(block.ngrams(max_words), 1):
+        spelled = block.spell(firsts[_is_in(hashes.astype(np.uint32), survivors)], n_words)
+        phrases, counts = pc.value_counts(spelled).flatten()
+        yield pa.record_batch({"phrase": pc.binary_slice(phrases, 0, -1).cast(pa.binary()), "count": counts})
+
+
+def _total_lots(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases whose counts add up to the threshold. A task holds the totals of one lot at a time."""
+    stretches = arrays.stretches(batches, "lang", "lot")
+    for (lang, _), of_lot in groupby(stretches, lambda rows: (rows["lang"][0].as_py(), rows["lot"][0].as_py())):
+        counted = ({"phrase": rows["phrases"].flatten(), "count": rows["counts"].flatten()} for rows in of_lot)
+        totals = reduce(_add_up, _summed(map(pa.record_batch, counted)))
+        phrases, counts = totals.filter(pc.greater_equal(totals["count"], threshold)).columns
+        yield pa.record_batch(
+            {
+                "lang": pa.repeat(lang, len(counts)),
+                "phrase": phrases.view(pa.string()),
+                "n_words": pc.count_substring(phrases, " ").to_numpy() + 1,
+                "count": counts,
+            }
+        )
+
+
+def _summed(counted: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_add_up` over a bounded amount of counted phrases at a time."""
+    held, size = [], 0
+    for batch in filter(len, counted):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_SUM:
+            yield _add_up(*held)
+            held, size = [], 0
+    if held:
+        yield _add_up(*held)
+
+
+def _add_up(*counted: pa.RecordBatch) -> pa.RecordBatch:
+    """Each distinct `phrase` with the sum of its `count`."""
+    together = pa.concat_batches(counted)
+    coded = pc.dictionary_encode(together["phrase"])
+    sums = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(sums, coded.indices.to_numpy(), together["count"].to_numpy())
+    return pa.record_batch({"phrase": coded.dictionary, "count": sums})
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

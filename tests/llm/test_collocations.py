@@ -96,6 +96,16 @@ def test_a_larger_corpus_gets_more_tasks_and_no_further_shuffle(spark):
     assert (small.count(40), large.count(80), len(large)) == (2, 2, len(small))
 
 
+def test_phrases_that_all_blocks_share_are_not_shuffled_as_a_row_from_each(spark):
+    rows = [(number, " ".join(f"w{word}" for word in range(2000)), "en") for number in range(30)]
+    found = []
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        stages = stages_run_by(spark, lambda: found.append(count_frequent_phrases(documents(spark, rows))))
+    expected = [(lang, " ".join(phrase), len(phrase), count) for (lang, phrase), count in plain_counts(rows).items()]
+    assert values(found[0].phrases) == sorted(expected)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(expected)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3 * 10**18, 9 * 10**18, 3 * 10**18 + 1
     rows = [("en", "x y", 2, a), ("en", "x", 1, left), ("en", "y", 1, right)]
