@@ -1,27 +1,32 @@
 """Turning a table of keys into a filter that a Parquet scan can use to skip rows."""
 
+import math
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MOST_RANGES = 128
+# Ranges of more keys than this take in most of the gaps between keys, so testing rows against each no longer pays.
+_MOST_KEYS_PER_RANGE = 4
 
 
 def within_key_ranges(rows: DataFrame, key: str, most_ranges: int = _MOST_RANGES) -> Column:
     """A test on the column `key` that every key of the stored rows passes, null included, and few others do.
 
-    Few keys are named one by one. Many are summed up in tight ranges, so the test has a bounded size; join with the
-    rows afterwards to be exact. In a table sorted by the key, only the pages that meet a range are read.
+    Few keys are named one by one, more are summed up in tight ranges, and very many in a single one. So the test has a
+    bounded size, and is cheapest where most rows pass it; join with the rows afterwards to be exact. In a table sorted
+    by the key, only the pages that meet a range are read.
     """
-    column = F.col(key)
-    sample = rows.select(key).distinct().orderBy(column.isNotNull(), F.xxhash64(key)).limit(most_ranges).collect()
-    cuts = sorted(cut for (cut,) in sample if cut is not None)
-    ranges = [(cut, cut) for cut in cuts]
-    if len(sample) == most_ranges:
-        stretch = F.size(F.filter(F.lit(cuts), lambda cut: cut <= column))
-        extents = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key))
-        ranges = [extent for _, *extent in extents.collect()]
+    column, most_keys = F.col(key), _MOST_KEYS_PER_RANGE * most_ranges
+    lowest = rows.select(key).distinct().orderBy(column.asc_nulls_first()).limit(most_keys + 1).collect()
+    keys = [value for (value,) in lowest if value is not None]
+    if len(lowest) > most_keys:
+        ranges = [(keys[0], rows.agg(F.max(key)).first()[0])]
+    else:
+        ranges = [(run[0], run[-1]) for run in batched(keys, max(1, math.ceil(len(keys) / most_ranges)))]
     tests = [column == low if low == high else column.between(low, high) for low, high in ranges]
-    return _any([column.isNull() & F.lit(len(cuts) < len(sample)), *tests])
+    return _any([column.isNull() & F.lit(len(keys) < len(lowest)), *tests])
 
 
 def _any(tests: list[Column]) -> Column:

@@ -261,6 +261,15 @@ def test_key_ranges_hold_every_key_and_few_others(spark, keys):
     assert passed == set(keys) if len(keys) < 4 else set(keys) <= passed <= {f"{number:02d}" for number in range(92)}
 
 
+@pytest.mark.parametrize(("n_keys", "n_ranges"), [(256, 128), (5000, 1)])
+def test_very_many_keys_cost_a_row_no_more_than_one_range(spark, n_keys, n_ranges):
+    keys = frame(spark, "key bigint", [(None,), *((10 + 2 * number,) for number in range(n_keys))])
+    near = within_key_ranges(keys, "key")
+    assert keys.where(near).count() == n_keys + 1
+    passed = values(spark.range(20_000).toDF("key").where(near), "key")
+    assert (passed[0], passed[-1], len(passed)) == (10, 8 + 2 * n_keys, 2 * n_keys - n_ranges)
+
+
 def test_a_small_batch_reads_little_more_after_a_hundred_times_the_history(spark, tmp_path):
     store(tmp_path / "tables", TRIPS, [])
     store(tmp_path / "tables", STOP_TIMES, [])
