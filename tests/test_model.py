@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from tardiline import files
 from tardiline.functions.draws import standard_normal
 from tardiline.model import validation
 from tardiline.model.boosting import (
@@ -237,6 +238,24 @@ def test_a_later_instalment_walks_down_none_of_the_earlier_trees(features, monke
     assert ["UDF" in plan for plan in plans] == [False] * 3
 
 
+def test_tuning_keeps_one_copy_of_the_rows_however_many_instalments_it_takes(spark, features, monkeypatch):
+    settings = Boosting(TARGET_ENCODED, max_depth=2, max_trees=4, patience=1, min_gain=0.0, leaf_sizes=[20])
+    examples, fit, copies = prepare(features.where("segment_no < 4"), settings).examples(0), GBTRegressor.fit, []
+
+    def checkpoints():
+        return set(files.names_in(spark, spark.sparkContext.getCheckpointDir()))
+
+    def noting_the_copies(learner, rows):
+        copies.append(len(checkpoints() - earlier))
+        return fit(learner, rows)
+
+    earlier = checkpoints()
+    monkeypatch.setattr(GBTRegressor, "fit", noting_the_copies)
+    tune(examples)
+    assert copies == [0, 1, 1]
+    assert checkpoints() <= earlier and examples.rows.count() > 0
+
+
 def test_noisy_targets_get_the_large_leaves(spark):
     noise = {name: standard_normal(seed, *SEGMENT) for seed, name in enumerate([TARGET, "temp_c", "hour"])}
     segments = planted_segments(spark, dict.fromkeys("abcde", 0.0), visits=300).withColumns(noise)
