@@ -134,7 +134,7 @@ def challenge(candidate: Candidate, versions: Versions, digest: str) -> Decision
         new_version=new_version,
         leaf_rows=best.leaf_rows,
         best_round=best.best_round,
-        rounds_tried=len(best.trees),
+        rounds_tried=len(best.validation_errors),
         baseline_rate=candidate.baseline_rate,
         old_mae=old_mae,
         new_mae=new_mae,
