@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tardiline import files
 from tardiline.functions.draws import draw_below, standard_normal
-from tardiline.model import binned, fitting
+from tardiline.model import binned, fitting, validation
 from tardiline.model.boosting import NUMERIC_FEATURES, Boosting, DelayModel
 from tardiline.model.encoding import CATEGORIES
 from tardiline.model.examples import prepare
@@ -16,6 +16,7 @@ from tardiline.prediction.scorers import BatchScorer
 from tardiline.segments.features import TARGET
 
 SETTINGS = Boosting(max_depth=6, max_trees=4, patience=2, leaf_sizes=(3, 400))
+SHALLOW = Boosting(max_depth=2, max_trees=3, patience=2, leaf_sizes=(3, 400))
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,18 @@ def test_a_rolling_cache_holds_two_states_and_one_checkpoint_and_leaves_none(spa
         checkpoints = [state.getCheckpointFile() for state in states if state.isCheckpointed()]
         assert [files.exists(spark, folder) for folder in checkpoints] == [False, True]
     assert not any(state.is_cached for state in states) and not files.exists(spark, checkpoints[-1])
+
+
+def test_folds_that_are_fitted_side_by_side_share_the_cores(spark, segments, monkeypatch):
+    count, n_tasks = binned._count, set()
+
+    def noting_the_tasks(signs, trees):
+        n_tasks.add(signs.getNumPartitions())
+        return count(signs, trees)
+
+    monkeypatch.setattr(binned, "_count", noting_the_tasks)
+    monkeypatch.setattr(binned, "_ROWS_PER_TASK", (100, 100_000))
+    monkeypatch.setattr(fitting, "_ROWS_WORTH_BINNING", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    folds = validation.validate_by_trip(segments.where("id < 3000"), SHALLOW, folds=2)
+    assert n_tasks == {2} and folds.predictions.count() == 3000
