@@ -35,8 +35,9 @@ _TALLIES_TO_DRIVER = 32
 
 @dataclass(frozen=True)
 class Growth:
-    """The trees that follow the first, and the rate's mean absolute error after the first and after each of them."""
+    """A leaf size's trees after the first, and the rate's mean absolute error after the first and each of them."""
 
+    leaf_rows: int
     trees: list[SignTree] = field(default_factory=list)
     training_errors: list[float] = field(default_factory=list)
     validation_errors: list[float] = field(default_factory=list)
@@ -81,7 +82,7 @@ def boost(
     goes_on: Callable[[Growth], bool],
 ) -> dict[int, Growth]:
     """By leaf size, add trees to its first one for as long as it `goes_on`. Validation rows are only measured."""
-    settings, growths = examples.settings, {size: Growth() for size in firsts}
+    settings, growths = examples.settings, {size: Growth(size) for size in firsts}
     blocks = _blocks(examples, firsts, thresholds)
     with rolling_cache(examples.rows.sparkSession) as cache:
         while True:

@@ -6,7 +6,7 @@ instalments, each of which goes on from the residuals of those before, and the e
 On a large table MLlib fits only the first tree, and `binned` grows the same further trees at a fraction of the cost.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
@@ -38,6 +38,9 @@ _TREES_PER_CHECKPOINT = 3
 # On fewer rows a fit mostly waits for its jobs to start, and those of MLlib need no Python workers.
 _ROWS_WORTH_BINNING = 50_000
 
+# With no more rows than this for each core, the cores spend most of a binned fit waiting for its next job.
+_ROWS_THAT_LEAVE_A_CORE_IDLE = 150_000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -114,17 +117,38 @@ def tune(examples: Examples) -> Tuning:
     return Tuning(examples, run_together(rows.sparkSession, *trials))
 
 
+def tune_and_refit(examples: Examples) -> tuple[Tuning, DelayModel]:
+    """`tune` and its `refitted_model`, for long tunings.
+
+    Cores that the tuning leaves idle meanwhile grow every leaf size on all the examples. No tree depends on later ones,
+    so the first trees of the size that is then chosen are those of the refit.
+    """
+    spark, settings = examples.rows.sparkSession, examples.settings
+    has_idle_cores = examples.n_rows <= _ROWS_THAT_LEAVE_A_CORE_IDLE * spark.sparkContext.defaultParallelism
+    if not (has_idle_cores and _is_worth_binning(examples)):
+        tuning = tune(examples)
+        return tuning, tuning.refitted_model()
+    wanted = dict.fromkeys(settings.leaf_sizes, settings.max_trees)
+
+    def choose() -> Tuning:
+        chosen = dict.fromkeys(wanted, 0)
+        try:
+            tuning = tune(examples)
+            chosen[tuning.best.leaf_rows] = tuning.best.best_round
+            return tuning
+        finally:
+            wanted.update(chosen)
+
+    tuning, trials = run_together(spark, choose, partial(_grow_on_all, examples, wanted))
+    return tuning, _chosen_model(examples, trials[tuning.best.leaf_rows], tuning.best.best_round)
+
+
 def fit_chosen(examples: Examples, leaf_rows: int, n_trees: int) -> DelayModel:
     """Fit this many trees on all the examples."""
+    if _is_worth_binning(examples):
+        return _chosen_model(examples, _grow_on_all(examples, {leaf_rows: n_trees})[leaf_rows], n_trees)
     learner = _learner(examples, leaf_rows).setMaxIter(n_trees)
-    if not _is_worth_binning(examples):
-        return DelayModel(learner.fit(examples.rows), examples.schema, examples.codes)
-    undivided = replace(examples, rows=examples.rows.withColumn("_is_validation", F.lit(False)))
-    (trial,) = _try_binned(undivided, [leaf_rows], lambda growth: len(growth.training_errors) < n_trees)
-    model = _model(examples, trial.first_trees(n_trees))
-    for setting, value in learner.extractParamMap().items():
-        model.trees.set(model.trees.getParam(setting.name), value)
-    return model
+    return DelayModel(learner.fit(examples.rows), examples.schema, examples.codes)
 
 
 def rounds_due(errors: Sequence[float], settings: Boosting) -> int:
@@ -142,6 +166,24 @@ def _is_worth_binning(examples: Examples) -> bool:
     return examples.n_rows >= _ROWS_WORTH_BINNING and min(settings.row_share, settings.column_share) == 1
 
 
+def _grow_on_all(examples: Examples, n_trees: Mapping[int, int]) -> dict[int, Trial]:
+    """By leaf size, at least this many trees on all the examples. The numbers may be lowered while the trees grow."""
+
+    def lacks_trees(growth: Growth) -> bool:
+        return len(growth.training_errors) < n_trees[growth.leaf_rows]
+
+    undivided = replace(examples, rows=examples.rows.withColumn("_is_validation", F.lit(False)))
+    return {trial.leaf_rows: trial for trial in _try_binned(undivided, list(n_trees), lacks_trees)}
+
+
+def _chosen_model(examples: Examples, trial: Trial, n_trees: int) -> DelayModel:
+    """A trial's first trees, with the settings that MLlib would have noted on a model of them."""
+    model = _model(examples, trial.first_trees(n_trees))
+    for setting, value in _learner(examples, trial.leaf_rows).setMaxIter(n_trees).extractParamMap().items():
+        model.trees.set(model.trees.getParam(setting.name), value)
+    return model
+
+
 def _try_binned(examples: Examples, leaf_sizes: Sequence[int], goes_on: Callable[[Growth], bool]) -> list[Trial]:
     spark = examples.rows.sparkSession
     training = examples.rows.where(~F.col("_is_validation")).select("_features", "_label")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tardiline import files
 from tardiline.functions.checksums import rows_checksum
 from tardiline.model.boosting import Boosting
-from tardiline.model.fitting import Tuning, tune_model
+from tardiline.model.examples import prepare
+from tardiline.model.fitting import Tuning, tune_and_refit
 from tardiline.model.validation import split_by_trip, trips_from
 from tardiline.operators.concurrent import run_together
 from tardiline.operators.medians import exact_median
@@ -77,13 +78,13 @@ class History:
         if training.isEmpty():
             return None
         known = self.records.stored_segments.join(later, "trip_id", "anti")
-        tuning, lookups, baseline_rate = run_together(
+        (tuning, model), lookups, baseline_rate = run_together(
             training.sparkSession,
-            lambda: tune_model(training, settings),
+            lambda: tune_and_refit(prepare(training, settings).examples(0)),
             lambda: RouteLookups.learn(self.records.schedule, known),
             lambda: exact_median(training, TARGET),
         )
-        return Candidate(Bundle(tuning.refitted_model(), lookups), tuning, held_out, baseline_rate)
+        return Candidate(Bundle(model, lookups), tuning, held_out, baseline_rate)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Boosting on binned blocks gives the models of MLlib, which then fits only the first tree."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -99,3 +101,42 @@ def test_folds_that_are_fitted_side_by_side_share_the_cores(spark, segments, mon
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
     folds = validation.validate_by_trip(segments.where("id < 3000"), SHALLOW, folds=2)
     assert n_tasks == {2} and folds.predictions.count() == 3000
+
+
+@pytest.fixture(scope="module")
+def few_examples(segments):
+    return prepare(segments.where("id < 3000"), SHALLOW).examples(0)
+
+
+def test_a_refit_that_grows_beside_the_tuning_equals_one_that_follows_it(few_examples, monkeypatch):
+    both_under_way = Barrier(2, timeout=120)
+
+    def meeting_the_other(*arguments):
+        both_under_way.wait()
+        return binned.boost(*arguments)
+
+    monkeypatch.setattr(fitting, "_ROWS_WORTH_BINNING", 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(fitting, "boost", meeting_the_other)
+        tuning, beside = fitting.tune_and_refit(few_examples)
+    after = tuning.refitted_model()
+    assert beside.trees.transform(few_examples.rows).collect() == after.trees.transform(few_examples.rows).collect()
+    assert beside.trees.getNumTrees == beside.trees.getMaxIter() == tuning.best.best_round
+    assert beside.trees.getMinInstancesPerNode() == tuning.best.leaf_rows
+
+
+def test_a_failed_tuning_ends_the_refit_beside_it(few_examples, monkeypatch):
+    growths = {}
+
+    def failing(_):
+        raise OSError("made-up fault")
+
+    def noting_the_growths(*arguments):
+        growths.update(binned.boost(*arguments))
+        return growths
+
+    for name, value in {"_ROWS_WORTH_BINNING": 1, "tune": failing, "boost": noting_the_growths}.items():
+        monkeypatch.setattr(fitting, name, value)
+    with pytest.raises(OSError, match="made-up fault"):
+        fitting.tune_and_refit(few_examples)
+    assert [growth.trees for growth in growths.values()] == [[], []]
