@@ -48,3 +48,15 @@ def test_a_few_rows_walk_down_many_trees_together(saved, forest):
     rows = {name: values.to_numpy() for name, values in saved[1][:5].items()}
     larger = replace(forest, roots=np.tile(forest.roots, 50))
     assert calls_made(larger, rows) < 2 * len(larger.roots)
+
+
+def test_nodes_are_read_as_columns_and_not_row_by_row(spark, saved, monkeypatch):
+    frame = type(spark.range(0))
+    collect, collected = frame.collect, []
+
+    def noting_the_rows(table):
+        collected.extend(rows := collect(table))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", noting_the_rows)
+    assert len(Forest.read(spark, saved[0], SCHEMA).roots) == len(collected) == N_TREES
