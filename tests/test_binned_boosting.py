@@ -4,6 +4,7 @@ from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tardiline.model import binned, fitting, validation
 from tardiline.model.boosting import NUMERIC_FEATURES, Boosting, DelayModel
 from tardiline.model.encoding import CATEGORIES
 from tardiline.model.examples import prepare
+from tardiline.model.sign_trees import SignTree
 from tardiline.operators.scratch import materialize, rolling_cache
 from tardiline.prediction.scorers import BatchScorer
 from tardiline.segments.features import TARGET
@@ -140,3 +142,16 @@ def test_a_failed_tuning_ends_the_refit_beside_it(few_examples, monkeypatch):
     with pytest.raises(OSError, match="made-up fault"):
         fitting.tune_and_refit(few_examples)
     assert [growth.trees for growth in growths.values()] == [[], []]
+
+
+def test_the_code_of_the_trees_is_not_pickled_again_for_every_job(few_examples, monkeypatch):
+    reducer, pickled = cloudpickle.Pickler.reducer_override, []
+
+    def noting_the_class(pickler, value):
+        pickled.append(value is SignTree)
+        return reducer(pickler, value)
+
+    monkeypatch.setattr(fitting, "_ROWS_WORTH_BINNING", 1)
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noting_the_class)
+    assert fitting.fit_chosen(few_examples, 20, 3).trees.getNumTrees == 3
+    assert pickled and sum(pickled) <= 2
