@@ -1,5 +1,6 @@
 """Boosting on binned blocks gives the models of MLlib, which then fits only the first tree."""
 
+from contextlib import contextmanager
 from threading import Barrier
 
 import numpy as np
@@ -155,3 +156,22 @@ def test_the_code_of_the_trees_is_not_pickled_again_for_every_job(few_examples,
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noting_the_class)
     assert fitting.fit_chosen(few_examples, 20, 3).trees.getNumTrees == 3
     assert pickled and sum(pickled) <= 2
+
+
+def test_a_further_tree_stores_new_estimates_and_not_the_rows_again(few_examples, monkeypatch):
+    stored = []
+
+    @contextmanager
+    def weighing_cache(spark):
+        with rolling_cache(spark) as cache:
+
+            def weigh(state):
+                stored.append(cache(state).map(lambda item: len(cloudpickle.dumps(item))).sum())
+                return state
+
+            yield weigh
+
+    monkeypatch.setattr(fitting, "_ROWS_WORTH_BINNING", 1)
+    monkeypatch.setattr(binned, "rolling_cache", weighing_cache)
+    assert fitting.fit_chosen(few_examples, 20, 3).trees.getNumTrees == 3
+    assert max(stored[-2:]) < 16 * few_examples.n_rows

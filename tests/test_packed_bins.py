@@ -44,3 +44,12 @@ def test_blocks_that_use_different_bins_are_walked_and_counted_exactly(leaf_rows
             counted += expected[tree.counted_nodes()]
         tree, parents = tree.split(tree.whole_level(counted, parents), THRESHOLDS, leaf_rows)
     assert tree.depth > 3
+
+
+@pytest.mark.parametrize("turned_share", [0, 0.02, 1])
+def test_the_tally_of_the_root_follows_from_the_signs_that_turned(turned_share):
+    packed, root, draw = PackedBins.of(random_bins(5000)), SignTree.root(THRESHOLDS), np.random.default_rng(1)
+    before = draw.random(5000) < 0.5
+    signs = before ^ (draw.random(5000) < turned_share)
+    found = root.root_change(packed, before, None) + root.root_change(packed, signs, before)
+    np.testing.assert_array_equal(found, root.tally(packed, signs))
