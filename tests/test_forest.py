@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -60,3 +61,11 @@ def test_nodes_are_read_as_columns_and_not_row_by_row(spark, saved, monkeypatch)
 
     monkeypatch.setattr(frame, "collect", noting_the_rows)
     assert len(Forest.read(spark, saved[0], SCHEMA).roots) == len(collected) == N_TREES
+
+
+def test_inputs_become_a_dense_vector_whose_digits_are_nominal(spark):
+    rows = SCHEMA.assemble(spark.range(1).select(F.lit(0.0).alias("number"), F.lit(0.0).alias("code")))
+    vector = rows.first()["_features"]
+    assert isinstance(vector, DenseVector) and list(vector) == [0, 0, 0]
+    nominal = rows.schema["_features"].metadata["ml_attr"]["attrs"]["nominal"]
+    assert [(column["idx"], column["num_vals"]) for column in nominal] == [(1, 32), (2, 32)]
