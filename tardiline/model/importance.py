@@ -1,5 +1,8 @@
 """How much a model relies on each feature, and on groups of them, measured by shuffling their values."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ FEATURE_GROUPS = {
 }
 
 _MODEL_INPUTS = {name: name for name in NUMERIC_FEATURES} | {name: encoded(name) for name in CATEGORIES}
+_SHUFFLED_TOGETHER = {name: (name,) for name in _MODEL_INPUTS} | FEATURE_GROUPS
 
 
 def permutation_importance(model: DelayModel, segments: DataFrame, seed: int = 42) -> DataFrame:
@@ -32,19 +36,17 @@ def permutation_importance(model: DelayModel, segments: DataFrame, seed: int = 4
     inputs = model.codes.encode(segments).select(*SEGMENT, TARGET, *_MODEL_INPUTS.values())
     scored = materialize(model.score_encoded(inputs, "own_rate"), "scored")
     own_miss, miss = (F.abs(F.col(rate) - F.col(TARGET)) for rate in ("own_rate", "shuffled_rate"))
-    model_mae, importance = F.lit(scored.agg(F.avg(own_miss)).first()[0]).cast("double"), F.avg(miss - own_miss)
-
-    def value(name: str, column: str) -> Column:
-        shuffled_by = [name, *(group for group, members in FEATURE_GROUPS.items() if name in members)]
-        return F.when(F.col("feature").isin(shuffled_by), F.col("donor")[column]).otherwise(F.col(column)).alias(column)
+    n_segments, n_misses, mean_miss = scored.agg(F.count("*"), F.count(own_miss), F.avg(own_miss)).first()
+    model_mae, importance = F.lit(mean_miss).cast("double"), F.try_divide(F.sum("rise"), F.lit(n_misses))
 
-    variants = with_donors(scored, seed).withColumn("feature", F.explode(F.lit([*_MODEL_INPUTS, *FEATURE_GROUPS])))
-    variants = variants.select("feature", TARGET, "own_rate", *map(value, _MODEL_INPUTS, _MODEL_INPUTS.values()))
+    shuffled = model.score_encoded(_changed_variants(with_donors(scored, seed)), "shuffled_rate")
+    unchanged = scored.limit(1).select(F.explode(F.lit([*_SHUFFLED_TOGETHER])), F.lit(0.0))
     return (
-        model.score_encoded(variants, "shuffled_rate")
+        shuffled.select("feature", (miss - own_miss).alias("rise"))
+        .union(unchanged)
         .groupBy("feature")
         .agg(
-            F.count("*").alias("n_segments"),
+            F.lit(n_segments).cast("bigint").alias("n_segments"),
             model_mae.alias("model_mae"),
             (model_mae + importance).alias("shuffled_mae"),
             importance.alias("importance"),
@@ -52,6 +54,22 @@ def permutation_importance(model: DelayModel, segments: DataFrame, seed: int = 4
     )
 
 
+def _changed_variants(paired: DataFrame) -> DataFrame:
+    """A row with its donor's values of each `feature` or group. Values like its own change nothing and are left out."""
+
+    def differs(members: tuple[str, ...]) -> Column:
+        columns = (_MODEL_INPUTS[name] for name in members)
+        return reduce(or_, (~F.col(column).eqNullSafe(F.col("donor")[column]) for column in columns))
+
+    def value(name: str, column: str) -> Column:
+        shuffled_by = [feature for feature, members in _SHUFFLED_TOGETHER.items() if name in members]
+        return F.when(F.col("feature").isin(shuffled_by), F.col("donor")[column]).otherwise(F.col(column)).alias(column)
+
+    changed = F.array(*(F.when(differs(members), feature) for feature, members in _SHUFFLED_TOGETHER.items()))
+    variants = paired.withColumn("feature", F.explode(changed)).dropna(subset="feature")
+    return variants.select("feature", TARGET, "own_rate", *map(value, _MODEL_INPUTS, _MODEL_INPUTS.values()))
+
+
 def with_donors(segments: DataFrame, seed: int) -> DataFrame:
     """Give every row of a stored table of segments one of its rows as its `donor`, each being drawn exactly once.
 
