@@ -175,3 +175,8 @@ def test_a_further_tree_stores_new_estimates_and_not_the_rows_again(few_examples
     monkeypatch.setattr(binned, "rolling_cache", weighing_cache)
     assert fitting.fit_chosen(few_examples, 20, 3).trees.getNumTrees == 3
     assert max(stored[-2:]) < 16 * few_examples.n_rows
+
+
+def test_a_refit_works_out_no_errors(few_examples):
+    trial = fitting._grow_on_all(few_examples, {20: 3})[20]
+    assert trial.training_errors == [] and len(trial.first_trees(4)) == 3
